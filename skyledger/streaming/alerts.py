@@ -1,0 +1,204 @@
+"""Streaming jobs that follow each site through time: wind alerts, rain episodes, silences and delivery.
+
+Their input comes in order of arrival. A result is settled once no timely reading can still change it, and
+until then it is kept up to date after every batch. Each job keeps its tables and progress under `folder`,
+resumes from there, and returns all results as they stand when the run ends.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from skyledger.functions.measures import is_plausible, plausible
+from skyledger.functions.times import micros, micros_between, period_index, shifted
+from skyledger.monitoring.documents import indexed_readings
+from skyledger.operators.sequences import has_long_sequences, time_chunk, with_running
+from skyledger.operators.skew import HotKeys
+from skyledger.operators.temporal import count_in_range
+from skyledger.schemas import SITE, SITE_COLUMNS
+from skyledger.sources.folders import Folder, materialize
+from skyledger.streaming.fold import Step, fold, latest
+from skyledger.streaming.lateness import ALLOWED_LATENESS, is_timely
+from skyledger.streaming.runner import DRAIN, Pace
+
+_ALERTS = (
+    f"opening_id bigint, {SITE_COLUMNS}, opened_at timestamp, closed_at timestamp, readings bigint, "
+    "peak_windspeed float"
+)
+_WINDS = f"{SITE_COLUMNS}, observed_at timestamp, reading_id bigint, windspeed float, weight bigint"
+_EPISODES = f"{SITE_COLUMNS}, first_at timestamp, last_at timestamp, wet_readings bigint, peak_intensity float"
+_SILENCES = f"{SITE_COLUMNS}, last_heard_at timestamp, resumed_at timestamp"
+_SIGNS_OF_LIFE = f"{SITE_COLUMNS}, ingested_at timestamp"
+_MATCHES = "reading_id bigint, matches bigint, first_indexed_at timestamp"
+_ARRIVALS = f"reading_id bigint, {SITE_COLUMNS}, observed_at timestamp, arrived_at timestamp"
+
+
+def wind_alerts(
+    readings: DataFrame, folder: Folder, opens_at: float = 40, closes_below: float = 25, pace: Pace = DRAIN
+) -> DataFrame:
+    """Alerts that open at a strong wind and close at the first calm one after it, by observation time.
+
+    The last day's readings are carried, since late ones can still fall between them. The older readings of
+    an open alert are carried as one, which has their peak wind and their number as its weight.
+    """
+    if closes_below > opens_at:
+        raise ValueError("an alert cannot close at a stronger wind than it opens at")
+
+    def step(batch: DataFrame, carried: DataFrame) -> Step:
+        frontier = _frontier(batch)
+        fresh = batch.where(is_timely() & is_plausible("windspeed")).withColumn("weight", F.lit(1))
+        winds = fresh.select(*carried.columns).unionByName(carried)
+
+        is_calm, is_old = F.col("windspeed") < closes_below, F.col("observed_at") < frontier
+        alerts = materialize(
+            _within_alerts(winds, F.col("windspeed") >= opens_at, is_calm)
+            .groupBy(*SITE, "last_calm")
+            .agg(
+                F.min("place")["reading_id"].alias("opening_id"),
+                F.min("observed_at").alias("opened_at"),
+                F.max(F.when(is_calm, F.col("observed_at"))).alias("closed_at"),
+                F.sum(F.when(~is_calm, F.col("weight"))).alias("readings"),
+                F.max("windspeed").alias("peak_windspeed"),
+                F.sum(F.when(is_old, F.col("weight"))).alias("old_readings"),
+                F.max(F.when(is_old, F.col("windspeed"))).alias("old_peak"),
+            )
+        )
+        is_settled = (F.col("closed_at") < frontier).eqNullSafe(True)
+        summaries = alerts.where(~is_settled & (F.col("opened_at") < frontier)).selectExpr(
+            *SITE,
+            "opened_at AS observed_at",
+            "opening_id AS reading_id",
+            "old_peak AS windspeed",
+            "old_readings AS weight",
+        )
+        return Step(alerts.where(is_settled), alerts.where(~is_settled), winds.where(~is_old).unionByName(summaries))
+
+    needed = readings.select(*SITE, "reading_id", "observed_at", "ingested_at", "windspeed")
+    return fold(needed, step, _ALERTS, _WINDS, folder, pace)
+
+
+def rain_episodes(
+    readings: DataFrame, folder: Folder, max_gap: timedelta = timedelta(hours=3), pace: Pace = DRAIN
+) -> DataFrame:
+    """Episodes of wet readings at most `max_gap` apart. A late reading can join two of them."""
+
+    def step(batch: DataFrame, carried: DataFrame) -> Step:
+        # Readings within one period of `max_gap` share an episode, so a site has one piece per period.
+        pieces = (
+            batch.where(is_timely() & (plausible("rainintensity") > 0))
+            .groupBy(*SITE, period_index("observed_at", max_gap))
+            .agg(
+                F.min("observed_at").alias("first_at"),
+                F.max("observed_at").alias("last_at"),
+                F.count("*").alias("wet_readings"),
+                F.max("rainintensity").alias("peak_intensity"),
+            )
+        )
+        episodes = materialize(_join_episodes(pieces.select(*carried.columns).unionByName(carried), max_gap))
+        is_settled = shifted("last_at", max_gap) < _frontier(batch)
+        return Step(episodes.where(is_settled), episodes.where(~is_settled), episodes.where(~is_settled))
+
+    needed = readings.select(*SITE, "observed_at", "ingested_at", "rainintensity")
+    return fold(needed, step, _EPISODES, _EPISODES, folder, pace)
+
+
+def silences(
+    readings: DataFrame, folder: Folder, patience: timedelta = timedelta(hours=5), pace: Pace = DRAIN
+) -> DataFrame:
+    """Stretches longer than `patience` in which nothing arrived from a site; `resumed_at` is null if ongoing.
+
+    The clock is the latest arrival from any site, so an alert needs no further row of the silent one.
+    """
+
+    def step(batch: DataFrame, carried: DataFrame) -> Step:
+        (clock,) = latest(batch, "ingested_at")
+        # No silence fits inside one period of `patience`, so a site needs one row per period.
+        periods = (
+            batch.unionByName(carried)
+            .groupBy(*SITE, period_index("ingested_at", patience))
+            .agg(F.min("ingested_at").alias("first_heard_at"), F.max("ingested_at").alias("last_heard_at"))
+        )
+        resumed_at = F.lead("first_heard_at").over(Window.partitionBy(*SITE).orderBy("first_heard_at"))
+        is_latest = F.col("resumed_at").isNull()
+        is_silence = micros_between("last_heard_at", F.coalesce("resumed_at", clock)) > micros(patience)
+        pauses = periods.select(*SITE, "last_heard_at", resumed_at.alias("resumed_at"))
+        pauses = materialize(pauses.where(is_silence | is_latest))
+        last_signs = pauses.where(is_latest).withColumnRenamed("last_heard_at", "ingested_at")
+        return Step(pauses.where(~is_latest), pauses.where(is_latest & is_silence), last_signs)
+
+    return fold(readings.select(*SITE, "ingested_at"), step, _SILENCES, _SIGNS_OF_LIFE, folder, pace)
+
+
+def index_matches(
+    readings: DataFrame,
+    docs: DataFrame,
+    folder: Folder,
+    before: timedelta = timedelta(hours=3),
+    after: timedelta = timedelta(hours=1),
+    pace: Pace = DRAIN,
+) -> DataFrame:
+    """For each reading, its documents that were indexed from `before` its ingestion to `after` it.
+
+    A stream-stream join would pair every copy of a reading with every copy of its document, and would hold
+    back the newest unmatched readings. Here a reading is settled once both streams have moved past it.
+    """
+    observation = [*SITE, "observed_at"]
+    is_reading, arrived_at = F.col("reading_id").isNotNull(), F.col("arrived_at")
+
+    def step(batch: DataFrame, carried: DataFrame) -> Step:
+        arrivals = materialize(batch.unionByName(carried))
+        lake_clock, index_clock = latest(arrivals, F.when(is_reading, arrived_at), F.when(~is_reading, arrived_at))
+        both_started = lake_clock.isNotNull() & index_clock.isNotNull()
+        frontier = F.least(lake_clock, shifted(index_clock, -after))
+        is_past = both_started & (arrived_at < F.when(is_reading, frontier).otherwise(shifted(frontier, -before)))
+
+        waiting, indexed = arrivals.where(is_reading), arrivals.where(~is_reading)
+        counted = count_in_range(waiting, indexed, observation, "arrived_at", ["reading_id"], before, after)
+        matched = materialize(counted.withColumnRenamed("first_match", "first_indexed_at"))
+        return Step(matched.where(is_past), matched.where(~is_past), arrivals.where(~is_past))
+
+    from_lake = readings.where("observed_at IS NOT NULL")
+    from_lake = from_lake.selectExpr("reading_id", *observation, "ingested_at AS arrived_at")
+    from_index = indexed_readings(docs).withColumnRenamed("indexed_at", "arrived_at")
+    both = from_lake.unionByName(from_index, allowMissingColumns=True)
+    return fold(both, step, _MATCHES, _ARRIVALS, folder, pace)
+
+
+def _frontier(batch: DataFrame) -> Column:
+    """No timely reading of a later batch was observed before this instant."""
+    (clock,) = latest(batch, "ingested_at")
+    return shifted(clock, -ALLOWED_LATENESS)
+
+
+def _within_alerts(winds: DataFrame, is_strong: Column, is_calm: Column) -> DataFrame:
+    """The readings that open, continue or close an alert. Those of one alert share their `last_calm`."""
+    place = F.col("place")
+    chunks = [time_chunk(winds, SITE, "observed_at")]
+    if has_long_sequences(HotKeys.find(winds, [*SITE, "observed_at"])):
+        chunks.insert(0, F.struct("observed_at", F.shiftright("reading_id", 16).alias("ids")))
+    marked = with_running(
+        winds.withColumn("place", F.struct("observed_at", "reading_id")),
+        SITE,
+        ["observed_at", "reading_id"],
+        chunks,
+        {"last_calm": (F.max, F.when(is_calm, place)), "last_strong": (F.max, F.when(is_strong, place))},
+        include_own=False,
+    )
+    return marked.where(is_strong | (F.greatest("last_calm", "last_strong") == F.col("last_strong")))
+
+
+def _join_episodes(pieces: DataFrame, max_gap: timedelta) -> DataFrame:
+    in_order = Window.partitionBy(*SITE).orderBy("first_at", "last_at")
+    wet_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_start = wet_until.isNull() | (micros_between(wet_until, "first_at") > micros(max_gap))
+    return (
+        pieces.withColumn("start", F.when(is_start, F.col("first_at")))
+        .withColumn("start", F.max("start").over(in_order))
+        .groupBy(*SITE, F.col("start").alias("first_at"))
+        .agg(
+            F.max("last_at").alias("last_at"),
+            F.sum("wet_readings").alias("wet_readings"),
+            F.max("peak_intensity").alias("peak_intensity"),
+        )
+    )
