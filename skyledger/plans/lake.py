@@ -20,10 +20,11 @@ def inspect_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MEASURE_STATISTICS_SQL = f"""
-SELECT measure, count(*) AS total_rows, count(v) AS non_null, count(v) - count(finite) AS non_finite,
+SELECT measure, count(reading_id) AS total_rows, count(v) AS non_null, count(v) - count(finite) AS non_finite,
        avg(finite) AS mean_value, stddev_samp(finite) AS stddev_value,
        min(finite) AS min_value, max(finite) AS max_value
-FROM (SELECT *, CASE WHEN isfinite(v) THEN v::DOUBLE END AS finite FROM {MEASURE_VALUES}) GROUP BY ALL
+FROM (SELECT *, CASE WHEN isfinite(v) THEN v::DOUBLE END AS finite FROM {MEASURE_VALUES})
+RIGHT JOIN unnest(string_split('{LAKE_MEASURES}', ', ')) m(measure) USING (measure) GROUP BY ALL
 """
 
 

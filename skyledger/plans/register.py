@@ -42,12 +42,12 @@ def upsert_location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_locations(warehouse, read_table(spark, data_dir, "sites"))
 
 
-# New ids are the loader's choice, so this has null for them.
+# All columns but `localisation_id`, since new ids are the loader's choice.
 MERGED_LOCATIONS_SQL = f"""
-SELECT localisation_id, latitude, longitude, ville, region, pays, type_zone, 'unchanged' AS outcome
+SELECT latitude, longitude, ville, region, pays, type_zone, 'unchanged' AS outcome
 FROM dim_localisation ANTI JOIN {CURRENT_SITES} USING (latitude, longitude)
 UNION ALL
-SELECT localisation_id, latitude, longitude, s.ville, s.region, s.pays, s.type_zone,
+SELECT latitude, longitude, s.ville, s.region, s.pays, s.type_zone,
        CASE WHEN localisation_id IS NULL THEN 'inserted'
             WHEN (s.ville, s.region, s.pays, s.type_zone) IS DISTINCT FROM (d.ville, d.region, d.pays, d.type_zone)
             THEN 'updated' ELSE 'unchanged' END
