@@ -12,18 +12,17 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import all_plausible, plausible
-from skyledger.functions.times import COLLECTION_INTERVAL, DAY, micros
-from skyledger.lake.series import slot, slot_start, usable
+from skyledger.functions.times import DAY, micros
+from skyledger.lake.series import SLOTS_PER_DAY, slot, slot_start, usable
 from skyledger.operators.skew import join_lookup
 from skyledger.schemas import SITE
 from skyledger.sources.folders import materialize
 
-_SLOTS_PER_DAY = DAY // COLLECTION_INTERVAL
 # A larger change within one slot is a faulty reading rather than weather, and is learned from as this much.
 _LARGEST_CHANGE = 6.0
 # A site's own average counts half once it rests on this many values.
@@ -48,7 +47,7 @@ def forecast_temperatures(readings: DataFrame, cutoff: datetime) -> DataFrame:
     cases = _with_slot_before(slots, ["actual", "sun", "cloud"]).where("before IS NOT NULL")
 
     earlier_days = (
-        Window.partitionBy(*SITE, F.pmod("slot", F.lit(_SLOTS_PER_DAY)))
+        Window.partitionBy(*SITE, F.pmod("slot", F.lit(SLOTS_PER_DAY)))
         .orderBy("slot")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -76,31 +75,30 @@ def forecast_temperatures(readings: DataFrame, cutoff: datetime) -> DataFrame:
 
 def forecast_rain(readings: DataFrame, cutoff: datetime) -> DataFrame:
     """The chance of rain in each slot from `cutoff` on, by logistic regression on the two slots before it."""
+    weather = {
+        "wet_share": (F.col("rainintensity") > 0).cast("double"),
+        "rain": F.log1p("rainintensity"),
+        **{name: _or_typical(name) for name in ("cloudcover", "humidity", "windspeed")},
+    }
     slots = usable(readings, "rainintensity").groupBy(*SITE, slot())
-    slots = slots.agg(
-        (F.max("rainintensity") > 0).alias("rained"),
-        F.array(
-            F.avg((F.col("rainintensity") > 0).cast("double")),
-            F.log1p(F.avg("rainintensity")),
-            *[F.avg(_or_typical(name)) for name in ("cloudcover", "humidity", "windspeed")],
-        ).alias("weather"),
-    )
-    trend = F.zip_with("weather", F.coalesce("before.weather", "weather"), lambda now, before: now - before)
-    states = _with_slot_before(slots, ["weather"]).withColumn("state", F.concat("weather", trend))
+    slots = slots.agg(*[F.avg(value).alias(name) for name, value in weather.items()])
+    levels = [F.col(f"before.{name}") for name in weather]
+    trends = [F.expr(f"coalesce(before.{name} - before.before.{name}, 0)") for name in weather]
     cases = materialize(
-        _with_slot_before(states, ["state"])
+        _with_slot_before(_with_slot_before(slots, list(weather)), [*weather, "before"])
         .where("before IS NOT NULL")
         .select(
             *SITE,
             slot_start(F.col("slot")).alias("slot_start"),
-            "rained",
-            F.col("rained").cast("double").alias("label"),
-            F.col("before.state").alias("inputs"),
+            (F.col("wet_share") > 0).alias("rained"),
+            _packed([*levels, *trends]),
         )
     )
     is_past = F.col("slot_start") < cutoff
-    log_odds = _fit_linear(LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4), cases.where(is_past))
-    return cases.where(~is_past).select(*SITE, "slot_start", "rained", (1 / (1 + F.exp(-log_odds))).alias("rain_chance"))
+    training = cases.where(is_past).withColumn("label", F.col("rained").cast("double"))
+    log_odds = _fit_linear(LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4), training)
+    chance = 1 / (1 + F.exp(-log_odds))
+    return cases.where(~is_past).select(*SITE, "slot_start", "rained", chance.alias("rain_chance"))
 
 
 def estimate_humidity(readings: DataFrame, cutoff: datetime) -> DataFrame:
@@ -161,8 +159,8 @@ def cluster_climates(readings: DataFrame, types: int = 4, min_rows: int = 24, st
 
 def _with_slot_before(slots: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the struct `before`, with the columns of the site's directly preceding slot if it has one."""
-    just_before = Window.partitionBy(*SITE).orderBy("slot").rangeBetween(-1, -1)
-    return slots.withColumn("before", F.first(F.struct(*columns)).over(just_before))
+    last = F.lag(F.struct("slot", *columns)).over(Window.partitionBy(*SITE).orderBy("slot"))
+    return slots.withColumn("before", last).withColumn("before", F.expr("IF(before.slot = slot - 1, before, NULL)"))
 
 
 def _solar_angle() -> Column:
@@ -180,8 +178,9 @@ def _packed(inputs: Sequence[Column]) -> Column:
 
 
 def _least_squares() -> Estimator:
-    # One pass over the data. The slight penalty keeps the equations solvable if an input is constant.
-    return LinearRegression(solver="normal", regParam=1e-6)
+    """One pass over the data, where `LinearRegression` takes a second for its summary."""
+    # The slight penalty keeps the equations solvable if an input is constant.
+    return GeneralizedLinearRegression(family="gaussian", regParam=1e-6)
 
 
 def _fit_linear(estimator: Estimator, training: DataFrame) -> Column:

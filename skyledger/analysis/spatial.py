@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.frames import union_all
 from skyledger.functions.geo import EARTH_RADIUS_KM, distance_km, on_globe
 from skyledger.lake.series import daily_temperatures, slot, slot_start, usable
-from skyledger.operators.proximity import join_nearby, linked_groups, sites_in_reach
+from skyledger.operators.proximity import Neighbourhoods, linked_groups
 from skyledger.schemas import SITE
 from skyledger.sources.folders import materialize
 
@@ -76,17 +76,14 @@ def spread_to_silent_sites(readings: DataFrame, locations: DataFrame, radius_km:
     Values spread outward one hop at a time; `fill_round` counts the hops. A site takes the average of its
     neighbours that have a value, and those all got it in the last hop, or the site would be filled already.
     """
-    sites = locations.where(on_globe()).select("localisation_id", *SITE)
-    site_day = ["localisation_id", "observed_date"]
-    hops = [materialize(daily_temperatures(readings).join(sites, list(SITE)).withColumn("fill_round", F.lit(0)))]
-    while not hops[-1].isEmpty():
+    sites, site_day = locations.where(on_globe()).select("localisation_id", *SITE), [*SITE, "observed_date"]
+    neighbourhoods = Neighbourhoods(sites, radius_km)
+    hops, reached = [], daily_temperatures(readings)
+    while True:
+        hops.append(materialize(reached.join(sites, list(SITE)).withColumn("fill_round", F.lit(len(hops)))))
+        if hops[-1].isEmpty():
+            return union_all(hops).select("localisation_id", "observed_date", "temperature", "fill_round")
+        around = neighbourhoods.totals(hops[-1], ["observed_date"], {"sites": F.lit(1), "total": F.col("temperature")})
         # The neighbours of the last hop's sites lie in that hop, in the one before, or are still silent.
-        silent = sites_in_reach(sites, hops[-1], radius_km, on=["observed_date"])
-        silent = silent.join(union_all(hops[-2:]), site_day, "left_anti")
-        reached = (
-            join_nearby(silent, hops[-1], radius_km, on=["observed_date"])
-            .groupBy(*site_day, *SITE)
-            .agg(F.avg("near.temperature").alias("temperature"), F.lit(len(hops)).alias("fill_round"))
-        )
-        hops.append(materialize(reached))
-    return union_all(hops).select(*site_day, "temperature", "fill_round")
+        silent = around.join(union_all(hops[-2:]), site_day, "left_anti")
+        reached = silent.selectExpr(*site_day, "total / sites AS temperature")

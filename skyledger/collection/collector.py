@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from skyledger.collection.messages import encode_messages
-from skyledger.collection.responses import extract_reading, gate_responses
+from skyledger.collection.responses import extract_reading, gate_responses, judge_responses
+from skyledger.functions.frames import cached
 from skyledger.functions.geo import on_globe
 from skyledger.schemas import SITE
 from skyledger.sources.folders import Folder
@@ -26,6 +27,7 @@ def store_responses(responses: DataFrame, folder: Folder, run_label: str) -> Dat
 
 def publish_readings(responses: DataFrame, topic: Topic, failures: Folder, run_label: str) -> None:
     """Publish one message per accepted response, and keep the others with their status and reason."""
-    accepted, failed = gate_responses(responses)
-    topic.publish(encode_messages(extract_reading(accepted)), run_label)
-    Table(failures, failed.schema).append(failed, run_label)
+    with cached(judge_responses(responses)) as judged:
+        accepted, failed = gate_responses(judged)
+        topic.publish(encode_messages(extract_reading(accepted)), run_label)
+        Table(failures, failed.schema).append(failed, run_label)

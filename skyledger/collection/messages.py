@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import names_where
-from skyledger.functions.json_text import is_object, member_types, once, parse_fields, parse_object, utf8_text
+from skyledger.functions.json_text import (
+    is_object,
+    member_name,
+    member_type,
+    once,
+    parse_fields,
+    parse_object,
+    tagged_members,
+    utf8_text,
+)
 from skyledger.functions.measures import MEASURES, finite
 from skyledger.functions.times import from_epoch_seconds, parse_iso_time, utc_wall_time
 from skyledger.schemas import (
@@ -68,8 +77,15 @@ def site_or_default(fields: Column) -> list[Column]:
     latitude, longitude = fields["latitude"].try_cast(LATITUDE_TYPE), fields["longitude"].try_cast(LONGITUDE_TYPE)
     is_named = latitude.isNotNull() & longitude.isNotNull()
     return [
-        F.when(is_named, latitude).otherwise(F.lit(DEFAULT_LATITUDE).cast(LATITUDE_TYPE)).alias("latitude"),
-        F.when(is_named, longitude).otherwise(F.lit(DEFAULT_LONGITUDE).cast(LONGITUDE_TYPE)).alias("longitude"),
+        F.when(is_named, named).otherwise(default).alias(name)
+        for name, named, default in zip(SITE, (latitude, longitude), default_site())
+    ]
+
+
+def default_site() -> list[Column]:
+    return [
+        F.lit(DEFAULT_LATITUDE).cast(LATITUDE_TYPE).alias("latitude"),
+        F.lit(DEFAULT_LONGITUDE).cast(LONGITUDE_TYPE).alias("longitude"),
     ]
 
 
@@ -99,17 +115,11 @@ def payload_bytes() -> Column:
 
 def count_fields(messages: DataFrame) -> DataFrame:
     """Which top-level keys and JSON types the strict JSON messages carry, how often and since when."""
-    text, members = F.col("json_value"), F.col("members")
-    typed = decode_value(messages).select(
-        "msg_time", once(F.when(is_object(text), F.reverse(member_types(text)))).alias("members")
-    )
-    # The members are in reverse order, so a repeated key's first place holds its last value.
-    names = members["field_name"]
-    last_values = F.filter(members, lambda member, i: F.array_position(names, member["field_name"]) == i + 1)
-    has_repeats = F.array_size(F.array_distinct(names)) < F.array_size(names)
+    text = F.col("json_value")
     return (
-        typed.select("msg_time", F.inline(F.when(has_repeats, last_values).otherwise(members)))
-        .groupBy("field_name", "json_type")
+        decode_value(messages)
+        .select("msg_time", F.inline(F.when(is_object(text), tagged_members(text))))
+        .groupBy(member_name("key").alias("field_name"), member_type("value").alias("json_type"))
         .agg(
             F.count("*").alias("messages"),
             F.min("msg_time").alias("first_seen"),

@@ -1,14 +1,12 @@
 """Accounting for the topic's offsets: holes in the log, and where its consumers stand."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, floor_time
 from skyledger.operators.merging import latest_by
-from skyledger.operators.sequences import time_chunk, with_adjacent, with_running
-from skyledger.operators.skew import join_lookup
+from skyledger.operators.sequences import serial_chunk, time_chunk, with_adjacent, with_running
+from skyledger.operators.skew import HotKeys
 
 _COMMIT_ORDER = ("committed_at", "next_offset")
 
@@ -16,8 +14,8 @@ _COMMIT_ORDER = ("committed_at", "next_offset")
 def find_offset_gaps(messages: DataFrame) -> DataFrame:
     """The stretches of offsets missing inside each partition, with the times of the messages around them."""
     log = messages.select("partition_id", "msg_offset", "msg_time")
-    chunks = [F.shiftright("msg_offset", 12), F.shiftright("msg_offset", 28)]
-    linked = with_adjacent(log, ["partition_id"], "msg_offset", chunks, ["msg_time"])
+    chunk = serial_chunk(HotKeys.find(log, ["partition_id"]), "msg_offset")
+    linked = with_adjacent(log, ["partition_id"], "msg_offset", chunk, ["msg_time"])
     return linked.where("next.msg_offset - 1 > msg_offset").selectExpr(
         "partition_id",
         "msg_offset + 1 AS first_missing",
@@ -41,7 +39,7 @@ def hourly_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
         timeline.withColumn("is_commit", F.col("sent").isNull()),
         ["partition_id"],
         ["at", "is_commit"],
-        [time_chunk(messages, ["partition_id"], "at")],
+        [time_chunk(HotKeys.find(messages, ["partition_id"]), "at")],
         {"end_offset": (F.max, F.col("sent") + 1)},
     )
     lag = F.col("end_offset") - F.least("end_offset", "next_offset")
@@ -57,18 +55,6 @@ def stored_offsets(commits: DataFrame, consumer_group: str) -> DataFrame:
     return latest.selectExpr("partition_id", "next_offset AS start_offset")
 
 
-def split_log_at(messages: DataFrame, instant: datetime) -> tuple[DataFrame, DataFrame]:
-    """The log as it stood at `instant`, and the rest.
-
-    Senders' clocks disagree, so a partition then held everything up to its last offset stamped earlier.
-    """
-    earlier = messages.where(F.col("msg_time") < instant)
-    ends = earlier.groupBy("partition_id").agg(F.max("msg_offset").alias("last_held"))
-    marked = join_lookup(messages, ends, ["partition_id"], ["msg_offset"], "left")
-    was_held = (F.col("msg_offset") <= F.col("last_held")).eqNullSafe(True)
-    return marked.where(was_held).drop("last_held"), marked.where(~was_held).drop("last_held")
-
-
 def account_for_ingestion(messages: DataFrame, lake: DataFrame, start: DataFrame | None = None) -> DataFrame:
     """Per partition of the topic: what reached the lake, what was skipped, and how many offsets were lost.
 

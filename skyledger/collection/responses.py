@@ -15,8 +15,8 @@ _VALUES = ", ".join(f"{measure.message_key}: double" for measure in MEASURES.val
 _BODY = f"data struct<time: variant, values: struct<{_VALUES}>>"
 
 
-def gate_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split into accepted responses, with their parsed `answer`, and failed ones, with their `reason`.
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """Add the parsed `answer`, and the `reason` why a response failed; it is null for an accepted one.
 
     A response is accepted if its status is 200, its body is one JSON object, and `data` and `data.values`
     are objects where present. Otherwise the reason is `no_answer`, `http_error`, `bad_json` or `bad_shape`.
@@ -32,7 +32,11 @@ def gate_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(is_misshapen, "bad_shape")
     )
     parsed = responses.withColumn("answer", once(F.when(status == 200, parse_object(body, _BODY))))
-    judged = parsed.withColumn("reason", reason)
+    return parsed.withColumn("reason", reason)
+
+
+def gate_responses(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split judged responses into the accepted and the failed ones."""
     return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL").drop("answer")
 
 
@@ -45,7 +49,7 @@ def extract_reading(accepted: DataFrame) -> DataFrame:
 
 def summarise_failures(responses: DataFrame) -> DataFrame:
     """The calls that gave no reading, by UTC date, reason and status (0 where there was no answer)."""
-    _, failed = gate_responses(responses)
+    _, failed = gate_responses(judge_responses(responses))
     return failed.groupBy(
         utc_date("requested_at").alias("request_date"),
         "reason",
@@ -74,8 +78,7 @@ def summarise_runs(responses: DataFrame) -> DataFrame:
         F.count_if(F.col("served") & ~F.col("at_once")).alias("sites_recovered"),
         F.count_if(~F.col("served")).alias("sites_failed"),
     )
-    latencies = responses.where("latency_ms IS NOT NULL").groupBy("run_at", "latency_ms").count()
-    slowest = values_at_ranks(latencies, ["run_at"], "latency_ms", {"p95_latency_ms": percentile_rank(95)}, 1024)
+    slowest = values_at_ranks(responses, ["run_at"], "latency_ms", {"p95_latency_ms": percentile_rank(95)}, 64)
     return runs.join(slowest, "run_at", "left")
 
 

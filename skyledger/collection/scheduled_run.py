@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.collection.collector import publish_readings, store_responses
 from skyledger.functions.frames import union_all
 from skyledger.lake.inspection import verify_write
-from skyledger.lake.store import open_lake
+from skyledger.lake.store import read_lake
 from skyledger.monitoring.fan_out import MonitoringStores, fan_out
 from skyledger.monitoring.search import summarise_indices
 from skyledger.sources.folders import Folder
@@ -42,7 +42,7 @@ def run_collection(responses: DataFrame, topic: Topic, locations: Locations, run
     the lake when collection fails; its error is raised afterwards. Retrying with the same `run_label`
     finishes what is missing and doubles nothing.
     """
-    stores, lake = MonitoringStores(locations.monitoring), open_lake(locations.lake)
+    stores = MonitoringStores(locations.monitoring)
     try:
         stored = store_responses(responses, locations.responses, run_label)
         publish_readings(stored, topic, locations.failures, run_label)
@@ -52,17 +52,18 @@ def run_collection(responses: DataFrame, topic: Topic, locations: Locations, run
     finally:
         fan_out(topic, stores.sinks(), stores.progress)
         summarise_indices(stores.index.read()).show(truncate=False)
-        ingest(topic, lake, locations.lake_progress, pace=DRAIN)
-        verify_write(lake.read())
+        ingest(topic, locations.lake, locations.lake_progress, pace=DRAIN)
 
+    lake = read_lake(locations.lake)
+    verify_write(lake)
     stages = {
         "responses": Table(locations.responses, ANSWER_COLUMNS).read(),
         "failed": Table(locations.failures, ANSWER_COLUMNS).read(),
         "published": topic.read(),
         "index": stores.index.read(),
         "list": stores.list.read(),
-        "lake": lake.read(),
-        "lake_with_temperature": lake.read().where("temperature IS NOT NULL"),
+        "lake": lake,
+        "lake_with_temperature": lake.where("temperature IS NOT NULL"),
     }
     return union_all(
         rows.agg(F.lit(stage).alias("stage"), F.count("*").alias("row_count")) for stage, rows in stages.items()

@@ -1,6 +1,6 @@
 """Small helpers for building columns."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +21,8 @@ def floor_div(value: ColumnOrName, divisor: Column | int) -> Column:
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in order and joined by commas; empty text if none does."""
     return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])
+
+
+def integer_array(values: Iterable[int]) -> Column:
+    """A constant `array<bigint>`. Unlike `F.lit`, it takes one call to the JVM and not several per value."""
+    return F.expr(f"CAST(array({', '.join(map(str, values))}) AS array<bigint>)")

@@ -1,6 +1,7 @@
-"""Small helpers for shaping frames."""
+"""Small helpers for combining and reusing frames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,3 +9,12 @@ from pyspark.sql import DataFrame
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep costly rows for the actions inside the block. Parts lost with an executor are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -46,13 +46,15 @@ def chord_of_arc(arc_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(min(arc_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
 
 
-def length(*components: Column) -> Column:
-    return F.sqrt(sum(component * component for component in components))
+def length(component: str) -> Column:
+    """The length of the vector that has the SQL expression `component` along each `{axis}`."""
+    return F.sqrt(F.expr(" + ".join(f"({component}) * ({component})".format(axis=axis) for axis in AXES)))
 
 
 def chord_km(point_a: ColumnOrName, point_b: ColumnOrName) -> Column:
     point_a, point_b = as_column(point_a), as_column(point_b)
-    return length(*[point_a[axis] - point_b[axis] for axis in AXES])
+    x, y, z = (point_a[axis] - point_b[axis] for axis in AXES)
+    return F.sqrt(x * x + y * y + z * z)
 
 
 def curve_position() -> Column:

@@ -1,7 +1,8 @@
 """Exact questions about JSON text, answered by Spark's own parser.
 
-`from_json` is forgiving: it takes single quotes and infinities, and ignores whatever follows the first
-value. These expressions close those gaps without leaving the JVM.
+`from_json` is forgiving: it takes single quotes and infinities, and ignores whatever follows the first value.
+To close the last gap, text is parsed as the first of two array elements. The parser reaches the second, an end
+mark, only if the text is a single whole value.
 """
 
 from pyspark.sql import Column
@@ -9,7 +10,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, as_column
 
-_END_MARK = "end-of-text-5f1c9a7e"
+_MARK = "end_of_text_5f1c9a7e"
+_FAULT = "fault_5f1c9a7e"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": _FAULT,
+    "maxNestingDepth": "100000",
+    "maxNumLen": "100000",
+}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
 
@@ -19,15 +27,8 @@ def utf8_text(payload: ColumnOrName) -> Column:
 
 
 def is_object(text: Column, allow_nan: bool = False) -> Column:
-    """Whether the text is one complete JSON object and nothing else; never null.
-
-    The text is parsed as the first of two array elements. The parser reaches the second, an end mark,
-    only if the text is a single whole value.
-    """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    elements = parse_fields(wrapped, f"array<struct<`{_END_MARK}`: boolean>>", allow_nan)
-    expected = F.array(*[F.struct(F.lit(mark).cast("boolean").alias(_END_MARK)) for mark in (None, True)])
-    return elements.eqNullSafe(expected)
+    """Whether the text is one complete JSON object and nothing else; never null."""
+    return _holds_one_object(parse_fields(_with_end_mark(text), f"array<struct<{_MARK} boolean>>", allow_nan))
 
 
 def parse_fields(text: Column, schema: str, allow_nan: bool = False) -> Column:
@@ -36,13 +37,25 @@ def parse_fields(text: Column, schema: str, allow_nan: bool = False) -> Column:
         # The parser's switch for NaN also admits these spellings of infinity, but not in lower case.
         for spelling in ("Infinity", "INF"):
             text = F.replace(text, F.lit(spelling), F.lit(spelling.lower()))
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
-    return F.from_json(text, schema, options)
+    return F.from_json(text, schema, {**_OPTIONS, "allowNonNumericNumbers": str(allow_nan).lower()})
 
 
 def parse_object(text: Column, schema: str, allow_nan: bool = False) -> Column:
-    """Typed fields as a struct, which is null unless the text is one complete JSON object."""
-    return F.when(is_object(text, allow_nan), parse_fields(text, schema, allow_nan))
+    """Typed fields as a struct, which is null unless the text is one complete JSON object.
+
+    Ordinary text is parsed once. A fault in that pass may be broken syntax or just a mistyped field, and only
+    then is the syntax checked on its own.
+    """
+    fields = f"{schema}, {_MARK} boolean"
+    envelope = F.concat(F.lit(f'{{"{_MARK}":'), _with_end_mark(text), F.lit("}"))
+
+    def settle(attempt: Column) -> Column:
+        is_clean = attempt[_FAULT].isNull() & _holds_one_object(attempt[_MARK])
+        with_care = F.when(is_object(text, allow_nan), parse_fields(text, fields, allow_nan))
+        return F.when(is_clean, F.get(attempt[_MARK], 0)).otherwise(with_care)
+
+    strict_pass = parse_fields(envelope, f"{_MARK} array<struct<{fields}>>, {_FAULT} string")
+    return F.transform(F.array(strict_pass), settle)[0]
 
 
 def once(value: Column) -> Column:
@@ -64,24 +77,42 @@ def key_count(text: Column) -> Column:
     return F.array_size(F.array_distinct(F.json_object_keys(text)))
 
 
-def member_types(text: Column) -> Column:
-    """The `field_name` and `json_type` of each member of a valid JSON object, in order, repeats included.
+def tagged_members(text: Column) -> Column:
+    """The `key` and `value` of each member of a valid JSON object; of a repeated key, the last.
 
-    Every string literal is first prefixed with `s`. Read as plain text, a value then shows its type in its
-    first character, whatever its size or depth.
+    Every string literal is tagged with a leading `s`. Read as plain text, a value then shows its type in its
+    first character, whatever its size or depth. `member_name` and `member_type` undo the tagging.
     """
-    members = F.from_json(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string,string>")
-
-    def describe(member: Column) -> Column:
-        initial = F.substring(member["value"], 1, 1)
-        json_type = (
-            F.when(initial.isNull(), "null")
-            .when(initial == "s", "string")
-            .when(initial == "{", "object")
-            .when(initial == "[", "array")
-            .when(initial.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(member["key"], F.lit(2)).alias("field_name"), json_type.alias("json_type"))
-
-    return F.transform(F.map_entries(members), describe)
+
+    def without_repeats(backwards: Column) -> Column:
+        keys = backwards["key"]
+        firsts = F.filter(backwards, lambda member, index: F.array_position(keys, member["key"]) == index + 1)
+        return F.when(F.array_size(F.array_distinct(keys)) < F.array_size(backwards), firsts).otherwise(backwards)
+
+    members = parse_fields(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string,string>")
+    return F.transform(F.array(F.reverse(F.map_entries(members))), without_repeats)[0]
+
+
+def member_name(tagged_key: ColumnOrName) -> Column:
+    return F.substr(tagged_key, F.lit(2))
+
+
+def member_type(tagged_value: ColumnOrName) -> Column:
+    initial = F.ascii(tagged_value)
+    return (
+        F.when(initial.isNull(), "null")
+        .when(initial <= ord("9"), "number")
+        .when(initial == ord("s"), "string")
+        .when(initial == ord("{"), "object")
+        .when(initial == ord("["), "array")
+        .otherwise("boolean")
+    )
+
+
+def _with_end_mark(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":true}}]'))
+
+
+def _holds_one_object(elements: Column) -> Column:
+    is_pair = (F.array_size(elements) == 2) & F.get(elements, 0).isNotNull()
+    return (is_pair & F.get(elements, 1)[_MARK]).eqNullSafe(True)

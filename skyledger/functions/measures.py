@@ -73,6 +73,12 @@ def round_as_written(value: Column, target: DecimalType) -> Column:
     return F.when(ordinary, by_arithmetic.try_cast(target)).otherwise(value.cast("string").try_cast(target))
 
 
+def is_unfit(value: Column, target: DecimalType) -> Column:
+    """Whether `round_as_written` refuses the float, found without rounding it; null for null."""
+    rounds_out_of_range = 10 ** (target.precision - target.scale) - 0.5 / 10**target.scale
+    return F.abs(value) >= F.lit(rounds_out_of_range).cast("float")
+
+
 def exact_sum(name: str) -> Column:
     """Sum of a warehouse measure, in the widest decimal that Spark still adds as a plain integer."""
     return F.sum(F.col(name).cast("decimal(8,3)"))

@@ -15,7 +15,14 @@ COLLECTION_INTERVAL = timedelta(hours=2)
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _MINUTE = r"[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(\.\d+)?"
-_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+_FULL_TIME = rf"\A{_DATE}{_MINUTE}{_SECONDS}(Z|[+-]\d\d(:?\d\d)?)\z"
+# Rewrites that add, in turn, the separators, the time, the seconds and the offset that shorter forms omit.
+_COMPLETIONS = (
+    (r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)", "$1-$2-$3T$4:$5:$6"),
+    (rf"\A{_DATE}\z", "$0T00:00"),
+    (rf"\A{_DATE}{_MINUTE}(?![:.])", "$0:00"),
+    (rf"\A{_DATE}{_MINUTE}{_SECONDS}\z", "$0Z"),
+)
 # Epoch seconds of the years 1 to 9999, the range that ISO 8601 text covers too.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
@@ -59,19 +66,15 @@ def utc_wall_time(time: ColumnOrName) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """ISO 8601 text in the extended format, UTC unless it has an offset; null for anything else.
+    """An ISO 8601 calendar date and time, UTC unless it has an offset; null for anything else.
 
     A bare cast would also take text such as `2024` or `12:00`, and would use the session's zone.
     """
-    zoned = (
-        F.when(text.rlike(rf"\A{_DATE}{_MINUTE}{_SECONDS}{_OFFSET}\z"), text)
-        .when(text.rlike(rf"\A{_DATE}{_MINUTE}{_OFFSET}\z"), F.regexp_replace(text, _MINUTE, "$0:00"))
-        .when(
-            text.rlike(rf"\A{_DATE}({_MINUTE}({_SECONDS})?)?\z"),
-            F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z")),
-        )
-    )
-    return zoned.try_cast("timestamp")
+    completed = text
+    for pattern, replacement in _COMPLETIONS:
+        completed = F.regexp_replace(completed, pattern, replacement)
+    in_full = F.when(text.rlike(_FULL_TIME), text).otherwise(F.regexp_extract(completed, _FULL_TIME, 0))
+    return in_full.try_cast("timestamp")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

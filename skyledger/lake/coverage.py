@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import floor_div
 from skyledger.functions.times import COLLECTION_INTERVAL, micros, micros_between, utc_date
-from skyledger.lake.series import usable
+from skyledger.lake.series import site_chunk, usable
 from skyledger.operators.quantiles import percentile_rank, values_at_ranks
-from skyledger.operators.sequences import time_chunk, with_running
+from skyledger.operators.sequences import with_running
 from skyledger.operators.skew import join_lookup
 from skyledger.schemas import SITE
+from skyledger.sources.folders import materialize
 
 SKETCH_COLUMNS = "ingest_date date, readings bigint, sites binary, observations binary"
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8 percent.
@@ -51,31 +52,21 @@ def daily_delays(readings: DataFrame, late_after: timedelta = timedelta(hours=6)
 
     A reading is out of order if a later observation of its site was ingested strictly before it.
     """
-    timed = usable(readings).select("reading_id", *SITE, "observed_at", "ingested_at")
-    deliveries = timed.groupBy(*SITE, "ingested_at").agg(F.max("observed_at").alias("newest"))
-    newest_before = with_running(
-        deliveries,
-        SITE,
-        ["ingested_at"],
-        [time_chunk(readings, SITE, "ingested_at")],
-        {"newest_before": (F.max, F.col("newest"))},
-        include_own=False,
+    timed = usable(readings).withColumns(
+        {"ingest_date": utc_date("ingested_at"), "delay": micros_between("observed_at", "ingested_at")}
     )
-
-    day, delay = utc_date("ingested_at").alias("ingest_date"), micros_between("observed_at", "ingested_at")
     tallies = (
-        join_lookup(timed, newest_before, [*SITE, "ingested_at"], ["reading_id"])
-        .groupBy(day)
+        join_lookup(timed, _overtaken_deliveries(timed), [*SITE, "ingested_at"], ["reading_id"], "left")
+        .groupBy("ingest_date")
         .agg(
             F.count("*").alias("readings"),
-            F.count_if(delay < 0).alias("early"),
-            F.count_if(delay > micros(late_after)).alias("late"),
+            F.count_if(F.col("delay") < 0).alias("early"),
+            F.count_if(F.col("delay") > micros(late_after)).alias("late"),
             F.count_if(F.col("newest_before") > F.col("observed_at")).alias("out_of_order"),
         )
     )
     ranks = {"p50_delay": percentile_rank(50), "p99_delay": percentile_rank(99), "max_delay": percentile_rank(100)}
-    histogram = timed.groupBy(day, delay.alias("delay")).count()
-    percentiles = values_at_ranks(histogram, ["ingest_date"], "delay", ranks, bucket_width=4 * _SECOND)
+    percentiles = values_at_ranks(timed, ["ingest_date"], "delay", ranks, bucket_width=10 * _SECOND)
     return tallies.join(percentiles.withColumns({name: F.col(name) / _SECOND for name in ranks}), "ingest_date")
 
 
@@ -106,3 +97,18 @@ def estimate_coverage(sketches: DataFrame, days: int = 7) -> DataFrame:
     counted_on = F.explode(F.sequence("ingest_date", F.date_add("ingest_date", days - 1)))
     trailing = sketches.withColumn("ingest_date", counted_on).groupBy("ingest_date").agg(*estimates("week"))
     return daily.join(trailing, "ingest_date")
+
+
+def _overtaken_deliveries(timed: DataFrame) -> DataFrame:
+    """The sites and ingestion times that brought something older than `newest_before`, the site's newest so far."""
+    deliveries = timed.groupBy(*SITE, "ingested_at")
+    deliveries = deliveries.agg(F.min("observed_at").alias("oldest"), F.max("observed_at").alias("newest"))
+    compared = with_running(
+        deliveries,
+        SITE,
+        ["ingested_at"],
+        [site_chunk(timed, "ingested_at")],
+        {"newest_before": (F.max, F.col("newest"))},
+        include_own=False,
+    )
+    return materialize(compared.where("newest_before > oldest").drop("oldest", "newest"))

@@ -1,20 +1,16 @@
-"""Checks on the values in the lake: against physical limits, a site's own series and its neighbours."""
+"""Checks on the values in the lake: against physical limits and against a site's own series."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import on_globe
 from skyledger.functions.measures import MEASURES, finite, is_finite, is_plausible
 from skyledger.functions.times import micros, micros_between
-from skyledger.lake.series import daily_temperatures, finite_values, linked_series, slot, slot_start, usable
-from skyledger.operators.merging import latest_by
-from skyledger.operators.proximity import join_neighbours
-from skyledger.operators.sequences import equal_runs, time_chunk
+from skyledger.lake.series import finite_values, linked_series, site_chunk, usable
+from skyledger.operators.sequences import equal_runs
 from skyledger.schemas import SITE
-from skyledger.sources.folders import materialize
 
 
 def classify_values(readings: DataFrame) -> DataFrame:
@@ -57,68 +53,10 @@ def find_stuck_values(
     readings: DataFrame, measures: Sequence[str] = ("temperature", "windspeed"), min_readings: int = 4
 ) -> DataFrame:
     """Runs in which a site reports the very same finite value at successive instants."""
-    series = [*SITE, "measure"]
-    values = finite_values(usable(readings), [*SITE, "observed_at", "reading_id"], measures)
-    instants = latest_by(values, [*series, "observed_at"], ["reading_id"])
-    runs = equal_runs(instants, series, "observed_at", time_chunk(readings, SITE, "observed_at"), "value")
-    return runs.where(F.col("length") >= min_readings).selectExpr(
+    instant, series = [*SITE, "observed_at"], [*SITE, "measure"]
+    last_finite = [F.max_by(name, F.when(is_finite(name), F.col("reading_id"))).alias(name) for name in measures]
+    values = finite_values(usable(readings).groupBy(*instant).agg(*last_finite), instant, measures)
+    runs = equal_runs(values, series, "observed_at", site_chunk(readings, "observed_at"), "value", min_readings)
+    return runs.selectExpr(
         *series, "first AS first_at", "last AS last_at", "length AS readings", "value AS stuck_value"
     )
-
-
-def compare_with_neighbours(
-    readings: DataFrame, radius_km: float = 50, tolerance: float = 8, min_neighbours: int = 3
-) -> DataFrame:
-    """The slots in which a site's mean temperature is more than `tolerance` from its neighbours' median."""
-    slots = usable(readings, "temperature").where(on_globe()).groupBy(*SITE, slot())
-    means = materialize(slots.agg(F.avg("temperature").alias("site_temperature")))
-    own, other = F.col("site_temperature"), F.col("near.site_temperature")
-
-    # The median is that far off only if half of the neighbours are. Counting is far cheaper than sorting.
-    disagreeing = F.greatest(F.count_if(other - own > tolerance), F.count_if(own - other > tolerance))
-    suspects = materialize(
-        join_neighbours(means, means, radius_km, on=["slot"])
-        .groupBy(*means.columns)
-        .agg(F.count("*").alias("neighbours"), disagreeing.alias("disagreeing"))
-        .where((F.col("neighbours") >= min_neighbours) & (F.col("disagreeing") * 2 >= F.col("neighbours")))
-    )
-    return (
-        join_neighbours(suspects, means, radius_km, on=["slot"])
-        .groupBy(*SITE, slot_start(F.col("slot")).alias("slot_start"), "site_temperature")
-        .agg(F.median(other).alias("neighbour_median"), F.count("*").alias("neighbours"))
-        .where(F.abs(own - F.col("neighbour_median")) > tolerance)
-    )
-
-
-def find_shifts(
-    readings: DataFrame, radius_km: float = 50, min_days: int = 5, min_degrees: float = 1
-) -> DataFrame:
-    """The date from which a site's temperature most plausibly shifted against its neighbours' average.
-
-    The best split of the daily offsets into two levels is found from running sums, one row per date.
-    """
-    days = daily_temperatures(readings)
-    offsets = (
-        join_neighbours(days, days, radius_km, on=["observed_date"])
-        .groupBy(*days.columns)
-        .agg((F.col("temperature") - F.avg("near.temperature")).alias("offset"), F.count("*").alias("neighbours"))
-        .where("neighbours >= 2")
-    )
-
-    by_date = Window.partitionBy(*SITE).orderBy("observed_date")
-    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    every = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    splits = offsets.select(
-        *SITE,
-        F.col("observed_date").alias("shift_date"),
-        F.count("*").over(earlier).cast("int").alias("days_before"),
-        (F.count("*").over(every) - F.count("*").over(earlier)).cast("int").alias("days_after"),
-        F.sum("offset").over(earlier).alias("sum_before"),
-        (F.sum("offset").over(every) - F.sum("offset").over(earlier)).alias("sum_after"),
-    ).where(F.least("days_before", "days_after") >= min_days)
-
-    shift = F.try_divide("sum_after", "days_after") - F.try_divide("sum_before", "days_before")
-    strength = F.col("days_before").cast("double") * F.col("days_after") * shift * shift
-    rank = F.row_number().over(Window.partitionBy(*SITE).orderBy(strength.desc(), "shift_date"))
-    best = splits.withColumns({"shift_degrees": shift, "rank": rank}).where("rank = 1")
-    return best.where(F.abs("shift_degrees") >= min_degrees).drop("sum_before", "sum_after", "rank")

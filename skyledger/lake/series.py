@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import all_plausible, is_finite
-from skyledger.functions.times import COLLECTION_INTERVAL, period_index, period_start, utc_date
+from skyledger.functions.times import COLLECTION_INTERVAL, DAY, period_index, period_start, utc_date
 from skyledger.operators.merging import latest_by
 from skyledger.operators.sequences import time_chunk, with_adjacent
+from skyledger.operators.skew import HotKeys
 from skyledger.schemas import SITE
 
+SLOTS_PER_DAY = DAY // COLLECTION_INTERVAL
+
 
 def usable(readings: DataFrame, *measures: str) -> DataFrame:
     """The readings that have a time and a plausible value of each of the measures."""
@@ -29,7 +32,12 @@ def linked_series(readings: DataFrame, measure: str) -> DataFrame:
     """
     values = usable(readings, measure).select(*SITE, "observed_at", "reading_id", measure)
     instants = latest_by(values, [*SITE, "observed_at"], ["reading_id"])
-    return with_adjacent(instants, SITE, "observed_at", [time_chunk(readings, SITE, "observed_at")], [measure])
+    return with_adjacent(instants, SITE, "observed_at", site_chunk(readings, "observed_at"), [measure])
+
+
+def site_chunk(rows: DataFrame, time: str) -> Column:
+    """Find the sites with too many rows for one task, and return the chunk that cuts their series by time."""
+    return time_chunk(HotKeys.find(rows, SITE), time)
 
 
 def daily_temperatures(readings: DataFrame) -> DataFrame:

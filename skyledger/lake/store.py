@@ -1,20 +1,54 @@
-"""The lake's two layouts: as ingestion appends it, and compacted by observation date."""
+"""The lake's layouts: as ingestion appends it, compacted by observation date, and without sites."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.schemas import POSITION_COLUMNS, READING_COLUMNS, TABLES
+from skyledger.collection.messages import default_site
+from skyledger.functions.measures import MEASURES
+from skyledger.operators.numbering import number_rows
+from skyledger.operators.skew import join_lookup
+from skyledger.schemas import POSITION, POSITION_COLUMNS, READING_COLUMNS, TABLES
 from skyledger.sources.folders import Folder
 from skyledger.sources.table import Table
 
-_INGESTED = f"{POSITION_COLUMNS}, msg_time timestamp, {READING_COLUMNS}, ingested_at timestamp, batch_no bigint"
+_INGESTED = f"{POSITION_COLUMNS}, msg_time timestamp, {READING_COLUMNS}, ingested_at timestamp"
 _OFFSETS_PER_PARTITION = 2**48
+_ROWS_PER_FILE = 2**32
 
 
-def open_lake(folder: Folder) -> Table:
-    """The append-only lake: one row per message, with the message's position."""
-    return Table(folder, _INGESTED)
+def read_lake(lake: Folder) -> DataFrame:
+    """The finished batches of the append-only lake: one row per message, with the message's position."""
+    return lake.spark.read.schema(_INGESTED).parquet(lake.path)
+
+
+def scan_lake(lake: Folder) -> DataFrame:
+    """The append-only lake as `lake_readings`, the shape that every analysis and loader takes."""
+    reading_id = F.col("partition_id") * _OFFSETS_PER_PARTITION + F.col("msg_offset")
+    identified = read_lake(lake).withColumns({"reading_id": reading_id, "source_file": F.col("_metadata.file_name")})
+    return _as_lake_readings(identified)
+
+
+def scan_single_site_lake(lake: Folder) -> DataFrame:
+    """A lake that holds just the six fields of the default site's messages, as `lake_readings`.
+
+    Ids come from each row's place in its file, with the files in the order in which they were written.
+    """
+    fields = {measure.message_key: name for name, measure in MEASURES.items()}
+    schema = ", ".join([*[f"{key} float" for key in fields], "timestamp timestamp"])
+    stored = lake.spark.read.schema(schema).parquet(lake.path)
+    rows = stored.selectExpr(
+        *[f"{key} AS {name}" for key, name in fields.items()],
+        "timestamp AS observed_at",
+        "_metadata.file_name AS source_file",
+        "_metadata.file_modification_time AS ingested_at",
+        "_metadata.file_path",
+        "_metadata.row_index",
+    )
+    file = ["ingested_at", "file_path"]
+    numbered = join_lookup(rows, number_rows(rows.select(*file).distinct(), "file_no", 0, file), file, ["row_index"])
+    reading_id = F.col("file_no") * _ROWS_PER_FILE + F.col("row_index")
+    return _as_lake_readings(numbered.select("*", reading_id.alias("reading_id"), *default_site()))
 
 
 def open_dated_lake(folder: Folder) -> Table:
@@ -22,9 +56,11 @@ def open_dated_lake(folder: Folder) -> Table:
     return Table(folder, f"{TABLES['lake_readings']}, observed_date date", partition_by="observed_date")
 
 
-def scan_lake(lake: Table) -> DataFrame:
-    """The append-only lake as `lake_readings`, the shape that every analysis and loader takes."""
-    identified = lake.read(file_column="source_file").withColumn(
-        "reading_id", F.col("partition_id") * _OFFSETS_PER_PARTITION + F.col("msg_offset")
-    )
-    return identified.select(*StructType.fromDDL(TABLES["lake_readings"]).names)
+def with_batch_numbers(ingested: DataFrame) -> DataFrame:
+    """Add `batch_no` to rows of the append-only lake, counting from 0 the batches that wrote any."""
+    batches = number_rows(ingested.select("ingested_at").distinct(), "batch_no", 0, ["ingested_at"])
+    return join_lookup(ingested, batches, ["ingested_at"], POSITION)
+
+
+def _as_lake_readings(rows: DataFrame) -> DataFrame:
+    return rows.select(*StructType.fromDDL(TABLES["lake_readings"]).names)

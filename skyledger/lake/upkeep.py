@@ -1,39 +1,45 @@
 """Compaction and retention."""
 
-from datetime import datetime
+import math
+from collections import defaultdict
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_date
+from skyledger.lake.series import observed_date
 from skyledger.operators.merging import by_date
-from skyledger.operators.skew import join_lookup
 from skyledger.schemas import SITE
-from skyledger.sources.folders import Folder, materialize
+from skyledger.sources.folders import Folder
 from skyledger.sources.table import Table
 
 
-def compact(readings: DataFrame, dated_lake: Table, rows_per_file: int = 5_000_000) -> None:
+def compact(
+    readings: DataFrame, dated_lake: Table, min_file_rows: int = 100_000, max_file_rows: int = 5_000_000
+) -> None:
     """Rewrite the readings into few large files by observation date, changing and losing nothing.
 
-    A date gets as many files as its rows need, each written by a task of its own. The new lake takes the
-    place of the old one only if every date has its full row count.
+    Files are as large as the limits allow while all cores still have one to write. The new lake takes the place
+    of the old one only if every date has its full row count.
     """
-    dated = readings.withColumn("observed_date", utc_date("observed_at")).withColumn("day", _day_key())
-    sizes = materialize(dated.groupBy("day").count())
-    file_no = F.pmod(F.xxhash64("reading_id"), F.ceil(F.col("count") / rows_per_file))
-    laid_out = (
-        join_lookup(dated, sizes, ["day"], ["reading_id"])
-        .repartition("day", file_no)
-        .sortWithinPartitions("observed_date", *SITE, "observed_at")
-    )
+    dated = readings.select("*", observed_date())
+    sizes = _rows_per_date(dated)
+    per_core = sum(sizes.values()) // readings.sparkSession.sparkContext.defaultParallelism
+    file_rows = min(max(per_core, min_file_rows), max_file_rows)
+
+    dates_by_file_count = defaultdict(list)
+    for day, size in sizes.items():
+        dates_by_file_count[math.ceil(size / file_rows)].append(day)
+    several = [F.when(dated_lake.in_partitions(days), n) for n, days in dates_by_file_count.items() if n > 1]
+    file_no = F.pmod(F.xxhash64("reading_id"), F.coalesce(*several, F.lit(1)))
 
     def verify(staged: Folder) -> None:
-        written = staged.spark.read.schema(dated_lake.schema).parquet(staged.path)
-        surplus = written.groupBy(_day_key().alias("day")).count().unionByName(sizes.selectExpr("day", "-count AS count"))
-        if wrong := surplus.groupBy("day").agg(F.sum("count").alias("rows")).where("rows != 0").first():
-            raise RuntimeError(f"compaction changed the row count of {wrong.day} by {wrong.rows}")
+        written = _rows_per_date(staged.spark.read.schema(dated_lake.schema).parquet(staged.path))
+        if changed := {str(day) for day, _ in written.items() ^ sizes.items()}:
+            raise RuntimeError(f"compaction changed the row counts of {', '.join(sorted(changed))}")
 
+    laid_out = dated.repartition("observed_date", file_no).sortWithinPartitions("observed_date", *SITE, "observed_at")
     dated_lake.replace(laid_out, before_commit=verify)
 
 
@@ -89,5 +95,6 @@ def _age_time() -> Column:
     return F.coalesce("observed_at", "ingested_at")
 
 
-def _day_key() -> Column:
-    return F.coalesce(F.col("observed_date").cast("string"), F.lit("the untimed rows"))
+def _rows_per_date(dated: DataFrame) -> dict[date | None, int]:
+    """One count per folder of the lake, so no more values than Spark's own listing of it holds."""
+    return dict(dated.groupBy("observed_date").count().collect())

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from skyledger.functions.frames import cached
 from skyledger.monitoring.documents import (
     INDEX_COLUMNS,
     LIST_COLUMNS,
@@ -15,7 +16,7 @@ from skyledger.monitoring.documents import (
 from skyledger.sources.folders import Folder
 from skyledger.sources.table import Table
 from skyledger.sources.topic import Topic
-from skyledger.streaming.runner import DRAIN, Batch, Pace, run_batches
+from skyledger.streaming.runner import DRAIN, Batch, Pace, batch_writer, run_streams
 
 # Takes a batch of documents and its label. Given the same label again, it must store nothing more.
 Sink = Callable[[DataFrame, str], None]
@@ -50,11 +51,8 @@ def fan_out(topic: Topic, sinks: Sequence[Sink], progress: Folder, pace: Pace =
     """
 
     def deliver(documents: DataFrame, batch: Batch) -> None:
-        documents.persist()
-        try:
+        with cached(documents):
             for sink in sinks:
                 sink(documents, batch.label)
-        finally:
-            documents.unpersist()
 
-    run_batches(decode_documents(topic.stream(progress)), deliver, progress, pace)
+    run_streams(batch_writer(decode_documents(topic.stream(progress)), deliver, progress), pace=pace)

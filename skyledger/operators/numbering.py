@@ -1,35 +1,49 @@
-"""Consecutive row numbers without moving the rows through one task."""
+"""Numbering rows without moving them through one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import ColumnOrName
+from skyledger.functions.columns import integer_array
 from skyledger.sources.folders import materialize
 from skyledger.sources.table import Table
 
 # `monotonically_increasing_id` holds the task above this many bits and the row within it below.
 _ROW_BITS = 33
+_ROW_MASK = 2**_ROW_BITS - 1
 
 
-def number_rows(rows: DataFrame, name: str, first: int = 1, order_by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows from `first` without holes, in the order of the unique key `order_by` if given.
+def row_in_task() -> Column:
+    """0, 1, 2 and so on, anew in each task."""
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)
 
-    Each task numbers its own rows, and only one count per task is gathered to shift them. The rows are
-    stored in between, so a row keeps its number however often the result is read.
+
+def with_unique_ids(rows: DataFrame, name: str, first: int) -> DataFrame:
+    """Give the rows distinct ids from `first` up, in the pass that writes them. Ids may have holes.
+
+    The tasks take numbers in turn, so they need no shuffle and no count, and use up few more ids than there
+    are rows. Computing the result again may hand out the ids differently: write it once and read that.
+    """
+    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(tasks).withColumn(name, row_in_task() * tasks + F.spark_partition_id() + first)
+
+
+def number_rows(rows: DataFrame, name: str, first: int, order_by: Sequence[str]) -> DataFrame:
+    """Number the rows from `first` without holes, in the order of the unique key `order_by`.
+
+    Each task numbers its own range of the key, and only one count per task is gathered to shift them. The
+    rows are stored in between, so a row keeps its number however often the result is read.
     """
-    ordered = rows.orderBy(*order_by) if order_by else rows
-    stored = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
+    stored = materialize(rows.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
     task = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(task).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
-    start_of_task = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
-    return stored.withColumn(name, start_of_task[task] + F.col(name).bitwiseAND(2**_ROW_BITS - 1))
+    return stored.withColumn(name, integer_array(starts)[task] + F.col(name).bitwiseAND(_ROW_MASK))
 
 
-def next_number(table: Table, serial: ColumnOrName, if_empty: int = 1) -> int:
+def next_number(table: Table, serial: str, if_empty: int = 1) -> int:
     """One more than the table's highest serial. Serials rise from commit to commit, so one commit is read."""
     for rows in table.newest_first():
         (highest,) = rows.agg(F.max(serial)).first()

@@ -1,197 +1,108 @@
-"""Spatial joins on the sphere: within a radius, chains of links, and nearest neighbours.
-
-Points are hashed to cubes of a three-dimensional grid, and a search meets only the cubes within its reach,
-so every join here is an equi-join.
-"""
+"""Sites within a radius of one another: pairs, totals over neighbourhoods, and chains of links."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import (
-    AXES,
-    EARTH_RADIUS_KM,
-    chord_km,
-    chord_of_arc,
-    curve_position,
-    distance_km,
-    length,
-    site_point,
-)
+from skyledger.functions.geo import AXES, chord_km, chord_of_arc, site_point
 from skyledger.operators.components import connected_components
+from skyledger.operators.grid import bounding_box, farthest_in_box, join_points, nearest_in_box, own_cube
 from skyledger.operators.skew import join_lookup
 from skyledger.schemas import SITE
 from skyledger.sources.folders import materialize
 
-_CUBE = tuple(f"cube_{axis}" for axis in AXES)
-_METRE = 0.001
+_CELLS_PER_RADIUS = 8
+_RADII_PER_AREA = 8
+_WHOLE_CELL = -1
 
 
-def join_nearby(centres: DataFrame, others: DataFrame, radius_km: float, on: Sequence[str]) -> DataFrame:
-    """Pair each centre with the `others` that equal it in `on` and lie within the radius.
+def join_neighbours(centres: DataFrame, others: DataFrame, radius_km: float, on: Sequence[str]) -> DataFrame:
+    """Pair each centre with the rows of other sites that equal it in `on` and lie within the radius.
 
-    Both frames have a site. The other row comes as the struct `near`; a site is near itself. Joining on a
-    time in `on` spreads a crowded area over one task per time.
+    The other row comes as the struct `near`. This is for a few centres; for all sites, use `Neighbourhoods`.
     """
-    reach = chord_of_arc(radius_km)
-    pairs = _join_points(
-        centres.withColumn("point", site_point()), others.withColumn("point", site_point()), reach, on
-    )
-    return pairs.drop("point")
+    centres, others = (rows.withColumn("point", site_point()) for rows in (centres, others))
+    pairs = join_points(centres, others, chord_of_arc(radius_km), on)
+    return pairs.where("latitude != near.latitude OR longitude != near.longitude").drop("point")
 
 
-def join_neighbours(centres: DataFrame, others: DataFrame, radius_km: float, on: Sequence[str]) -> DataFrame:
-    """As `join_nearby`, but a site is not its own neighbour."""
-    pairs = join_nearby(centres, others, radius_km, on)
-    return pairs.where("latitude != near.latitude OR longitude != near.longitude")
+class Neighbourhoods:
+    """Which sites lie within a radius of which, worked out once and without listing every pair.
 
-
-def sites_in_reach(sites: DataFrame, others: DataFrame, radius_km: float, on: Sequence[str]) -> DataFrame:
-    """Each site with each value of `on` at which some of `others` may lie within the radius.
-
-    It misses no such combination, may hold a few more, and pairs up no sites to find them.
+    Sites are binned into small cells. A cell that lies wholly inside a site's circle is linked to that site as
+    one, however many sites crowd into it. Only in the cells that the circle cuts are members linked one by one.
     """
-    reach = chord_of_arc(radius_km)
-    side = F.lit(2 * reach)
-    reached = _to_cubes_in_reach(others.withColumn("point", site_point()), F.lit(reach), side)
-    placed = _to_own_cube(sites.withColumn("point", site_point()), side)
-    return placed.join(reached.select(*_CUBE, *on).distinct(), list(_CUBE)).select(*sites.columns, *on)
+
+    def __init__(self, sites: DataFrame, radius_km: float):
+        reach = chord_of_arc(radius_km)
+        side = reach / _CELLS_PER_RADIUS
+        placed = sites.select(*SITE).distinct().withColumn("point", site_point())
+        places = {"area": own_cube(reach * _RADII_PER_AREA), "cell": own_cube(side)}
+        self._members = materialize(placed.withColumns({**places, "member": F.monotonically_increasing_id()}))
+
+        cells = self._members.groupBy("cell").agg(bounding_box()).withColumn("point", F.col("box.low"))
+        touched = (
+            join_points(self._members.select(*SITE, "point"), cells, reach + 2 * side)
+            .where(nearest_in_box("point", "point", "near.box") <= reach)
+            .select(*SITE, "point", "near.cell", (farthest_in_box("point", "near.box") <= reach).alias("is_inside"))
+        )
+        inside = touched.where("is_inside").select(*SITE, "cell", F.lit(_WHOLE_CELL).alias("member"))
+        candidates = self._members.selectExpr("cell", "member", "point AS member_point")
+        on_rim = touched.where("NOT is_inside").join(candidates, "cell")
+        on_rim = on_rim.where(chord_km("point", "member_point") <= reach).select(*inside.columns)
+        self._links = materialize(inside.unionByName(on_rim))
+
+    def totals(self, rows: DataFrame, on: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+        """Per site and `on`, the sums of `values` over the rows of all sites in its circle, its own included."""
+        sums = [F.sum(name).alias(name) for name in values]
+        # With an area's rows in one task, most sums are complete before the last shuffle.
+        sources = (
+            rows.withColumns(dict(values))
+            .join(self._members, list(SITE))
+            .repartition("area", *on)
+            .withColumn("member", F.explode(F.array("member", F.lit(_WHOLE_CELL))))
+            .groupBy("area", *on, "cell", "member")
+            .agg(*sums)
+        )
+        return join_lookup(self._links, sources, ["cell", "member"], SITE).groupBy(*SITE, *on).agg(*sums)
 
 
 def linked_groups(points: DataFrame, point_id: str, radius_km: float, step: str | None = None) -> DataFrame:
     """Add `group`, equal for all points that a chain of links of at most `radius_km` connects.
 
-    With `step`, an integer column, only points of equal or consecutive steps are linked. The cubes are so
-    small that all points in one are linked, and the graph has a node per cube and step. A crowd of points
+    With `step`, an integer column, only points of equal or consecutive steps are linked. The cells are so
+    small that all points in one are linked, and the graph has a node per cell and step. A crowd of points
     is thus one node with few edges, however many pairs it holds.
     """
     reach = chord_of_arc(radius_km)
-    placed = points.withColumns({"point": site_point(), "_step": F.col(step) if step else F.lit(0)})
-    members = materialize(_to_own_cube(placed, F.lit(reach / math.sqrt(3))))
-    cell = [*_CUBE, "_step"]
-    cells = materialize(
-        members.groupBy(*cell).agg(
-            F.min(point_id).alias("node"),
-            _per_axis(lambda value: F.min_by(value, point_id)).alias("point"),
-            _per_axis(F.min).alias("low"),
-            _per_axis(F.max).alias("high"),
-        )
-    )
-    components = connected_components(_cell_links(cells, members, cell, reach, steps=[0, 1] if step else [0]))
-    groups = cells.join(components, "node", "left").select(*cell, F.coalesce("component", "node").alias("group"))
-    return join_lookup(members, groups, cell, [point_id]).select(*points.columns, "group")
+    cell = F.struct(own_cube(reach / math.sqrt(3)).alias("cube"), (F.col(step) if step else F.lit(0)).alias("step"))
+    members = materialize(points.withColumn("point", site_point()).withColumn("cell", cell))
+    sample = F.struct(*[F.min_by(f"point.{axis}", point_id).alias(axis) for axis in AXES]).alias("point")
+    cells = materialize(members.groupBy("cell").agg(F.min(point_id).alias("node"), sample, bounding_box()))
 
+    components = connected_components(_cell_links(cells, members, reach, steps=[0, 1] if step else [0]))
+    groups = cells.join(components, "node", "left").select("cell", F.coalesce("component", "node").alias("group"))
+    return join_lookup(members, groups, ["cell"], [point_id]).select(*points.columns, "group")
 
-def nearest_neighbours(sites: DataFrame, site_id: str, k: int) -> DataFrame:
-    """The `k` nearest other sites of each site, however far: `nearness`, `neighbour_id` and `distance_km`.
 
-    Distances rank in whole metres, and ties go to the lower id. Each site first gets a radius that surely
-    holds `k` others, then searches a grid whose cubes suit that radius: fine in towns, coarse at sea.
-    """
-    placed = sites.select(site_id, *SITE, site_point().alias("point"))
-    grid_level = F.ceil(F.log(4.0, F.col("reach") / _METRE))
-    searches = materialize(_with_sure_reach(placed, site_id, k).withColumn("level", grid_level))
-    side = F.pow(4.0, "level") * _METRE
-
-    # Sites at the very same place tie from everywhere, so only their lowest ids can be anyone's nearest.
-    seniority = F.row_number().over(Window.partitionBy(*SITE).orderBy(site_id))
-    # Cubes grow fourfold per level, so there are at most 13 levels from a metre to the whole Earth.
-    levels = [level for (level,) in searches.select("level").distinct().collect()]
-    candidates = (
-        placed.withColumn("seniority", seniority)
-        .where(F.col("seniority") <= k + 1)
-        .withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
-    )
-    indexed = _to_own_cube(candidates, side).select(
-        "level", *_CUBE, F.col(site_id).alias("neighbour_id"), F.struct(*SITE, "point").alias("near")
-    )
-    probes = _to_cubes_in_reach(searches, F.col("reach"), side)
-    pairs = join_lookup(indexed, probes, ["level", *_CUBE], ["neighbour_id"]).where(
-        (F.col("neighbour_id") != F.col(site_id)) & (chord_km("point", "near.point") <= F.col("reach"))
-    )
+def _cell_links(cells: DataFrame, members: DataFrame, reach: float, steps: list[int]) -> DataFrame:
+    """Edges `a`, `b` between the cells that have some pair of points within reach of each other.
 
-    distance = distance_km(*SITE, "near.latitude", "near.longitude")
-    by_distance = Window.partitionBy(site_id).orderBy(F.round(F.col("distance_km") * 1000), "neighbour_id")
-    return (
-        pairs.select(site_id, "neighbour_id", distance.alias("distance_km"))
-        .select(site_id, F.row_number().over(by_distance).alias("nearness"), "neighbour_id", "distance_km")
-        .where(F.col("nearness") <= k)
-    )
-
-
-def _with_sure_reach(placed: DataFrame, site_id: str, k: int) -> DataFrame:
-    """Add `reach`: the k-th distance among a site's neighbours along a space-filling curve."""
-    stretches = (
-        placed.withColumn("position", curve_position())
-        .repartitionByRange("position", site_id)
-        .withColumn("stretch", F.spark_partition_id())
-    )
-    along_curve = Window.partitionBy("stretch").orderBy("position", site_id).rowsBetween(-k, k)
-    around = stretches.withColumn("around", F.collect_list("point").over(along_curve))
-    chords = F.array_sort(F.transform("around", lambda other: chord_km("point", other)))
-    # The site itself is at index 0. The margin takes in all sites that tie once rounded to metres.
-    reach = F.coalesce(F.get(chords, k), F.lit(2 * EARTH_RADIUS_KM)) + 2 * _METRE
-    return around.select(*placed.columns, reach.alias("reach"))
-
-
-def _cell_links(
-    cells: DataFrame, members: DataFrame, cell: Sequence[str], reach: float, steps: list[int]
-) -> DataFrame:
-    """Edges between the cells that have some pair of points within reach of each other."""
-    keyed = cells.select(F.struct(*cell).alias("cell"), "_step", "node", "point", "low", "high")
-    onward = keyed.withColumn("_step", F.explode(F.array(*[F.col("_step") + step for step in steps])))
-    box_gap = length(
-        *[
-            F.expr(f"greatest(low.{axis} - near.high.{axis}, near.low.{axis} - high.{axis}, 0D)")
-            for axis in AXES
-        ]
-    )
+    Boxes rule most cells out and one sample point each rules most in. Only for the rest are points compared.
+    """
+    onward = cells.withColumn("step", F.explode(F.array(*[F.col("cell.step") + step for step in steps])))
     # Each cell's sample point lies within `reach` of all its points, hence three times the reach.
-    pairs = _join_points(onward, keyed, 3 * reach, ["_step"]).where(
-        F.expr("cell._step < _step OR node < near.node") & (box_gap <= reach)
-    )
-    samples_link = chord_km("point", "near.point") <= reach
     pairs = materialize(
-        pairs.select(
-            F.col("node").alias("a"),
-            F.col("near.node").alias("b"),
-            "cell",
-            F.col("near.cell").alias("other_cell"),
-            samples_link.alias("is_sure"),
-        )
+        join_points(onward, cells.withColumn("step", F.col("cell.step")), 3 * reach, ["step"])
+        .where("cell.step < step OR node < near.node")
+        .where(nearest_in_box("box.low", "box.high", "near.box") <= reach)
+        .withColumn("is_sure", chord_km("point", "near.point") <= reach)
+        .selectExpr("node AS a", "near.node AS b", "cell", "near.cell AS other_cell", "is_sure")
     )
 
-    points = members.select(F.struct(*cell).alias("cell"), "point")
-    far_side = points.selectExpr("cell AS far_cell", "point AS far_point")
+    points, far_side = members.select("cell", "point"), members.selectExpr("cell AS far_cell", "point AS far_point")
     links = (F.col("other_cell") == F.col("far_cell")) & (chord_km("point", "far_point") <= reach)
     confirmed = pairs.where("NOT is_sure").join(points, "cell").join(far_side, links, "left_semi")
     return pairs.where("is_sure").select("a", "b").unionByName(confirmed.select("a", "b").distinct())
-
-
-def _join_points(centres: DataFrame, others: DataFrame, reach: float, on: Sequence[str]) -> DataFrame:
-    side = F.lit(2 * reach)
-    near = F.struct(*[name for name in others.columns if name not in on]).alias("near")
-    reaching = _to_cubes_in_reach(others, F.lit(reach), side).select(*_CUBE, *on, near)
-    pairs = _to_own_cube(centres, side).join(reaching, [*_CUBE, *on])
-    return pairs.where(chord_km("point", "near.point") <= reach).drop(*_CUBE)
-
-
-def _to_own_cube(points: DataFrame, side: Column) -> DataFrame:
-    return points.withColumns({f"cube_{axis}": F.floor(F.col(f"point.{axis}") / side) for axis in AXES})
-
-
-def _to_cubes_in_reach(points: DataFrame, reach: Column, side: Column) -> DataFrame:
-    """Repeat each point for every cube that the ball of radius `reach` around it touches."""
-    gaps = []
-    for axis, cube in zip(AXES, _CUBE):
-        value = F.col(f"point.{axis}")
-        span = F.sequence(F.floor((value - reach) / side), F.floor((value + reach) / side))
-        points = points.withColumn(cube, F.explode(span))
-        gaps.append(F.greatest(F.col(cube) * side - value, value - (F.col(cube) + 1) * side, F.lit(0.0)))
-    return points.where(length(*gaps) <= reach)
-
-
-def _per_axis(aggregate) -> Column:
-    return F.struct(*[aggregate(F.col(f"point.{axis}")).alias(axis) for axis in AXES])

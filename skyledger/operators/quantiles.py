@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import floor_div
+from skyledger.sources.folders import materialize
 
 # From the number of values in a group, the rank (from 1) of the value that is wanted.
 Rank = Callable[[Column], Column]
@@ -17,18 +18,18 @@ def percentile_rank(percent: int) -> Rank:
 
 
 def values_at_ranks(
-    histogram: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank], bucket_width: int
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank], bucket_width: int
 ) -> DataFrame:
-    """One row per group, with the value at each of the named ranks.
+    """One row per group, with the integer in `value` at each of the named ranks. Nulls are left out.
 
-    `histogram` has the `count` of each group's distinct, non-null integers in `value`. Counts per bucket of
-    `bucket_width` integers show which bucket holds a rank, and only that bucket's values are sorted.
+    No group is sorted. A first pass counts the rows per bucket of `bucket_width` integers, which shows the
+    bucket that holds a rank. A second counts the values in those buckets alone.
     """
-    bucketed = histogram.withColumn("bucket", floor_div(value, bucket_width))
+    bucketed = rows.select(*keys, value, floor_div(value, bucket_width).alias("bucket")).where(F.isnotnull(value))
     group = Window.partitionBy(*keys)
     buckets = (
         bucketed.groupBy(*keys, "bucket")
-        .agg(F.sum("count").alias("size"))
+        .agg(F.count("*").alias("size"))
         .withColumn("before", F.sum("size").over(group.orderBy("bucket")) - F.col("size"))
         .withColumn("total", F.sum("size").over(group))
     )
@@ -36,14 +37,13 @@ def values_at_ranks(
         F.struct(F.lit(name).alias("name"), (rank(F.col("total")) - F.col("before")).alias("rank"))
         for name, rank in ranks.items()
     ]
-    holding = buckets.select(*keys, "bucket", "size", F.inline(F.array(*targets))).where(
-        F.col("rank").between(1, F.col("size"))
-    )
+    holding = buckets.select(*keys, "bucket", "size", F.inline(F.array(*targets))).where("rank BETWEEN 1 AND size")
 
-    reached = F.sum("count").over(Window.partitionBy(*keys, "name").orderBy(value))
     return (
-        bucketed.join(holding, [*keys, "bucket"])
-        .withColumn("reached", reached)
+        bucketed.join(materialize(holding), [*keys, "bucket"])
+        .groupBy(*keys, "name", "rank", value)
+        .count()
+        .withColumn("reached", F.sum("count").over(Window.partitionBy(*keys, "name").orderBy(value)))
         .where("reached >= rank")
         .groupBy(*keys)
         .agg(*[F.min(F.when(F.col("name") == name, F.col(value))).alias(name) for name in ranks])

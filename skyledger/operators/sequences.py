@@ -1,13 +1,13 @@
-"""Window functions over sequences that are too long for one task.
+"""Window functions over sequences that may be too long for one task.
 
-`Window.partitionBy(site)` sends all of a busy site's readings to one task. Here a sequence is cut into
-chunks that are windowed in parallel, and only a row or two per chunk carries the answer across the cuts.
+`Window.partitionBy(site)` sends all of a busy site's readings to one task. Here the sequence of a hot key is
+cut into chunks that are windowed in parallel, and one summary per chunk carries the answer across the cuts.
 
-A chunk is any expression that never falls as the sequence's order rises. Where a function takes several, they
-go from fine to coarse: a second serves when the fine chunks of one key are themselves too many for a task.
-Keys must not be null.
+A chunk is any expression that never falls as the sequence's order rises. It is null in all rows of a key that
+is not cut, and such a key costs no more than under a plain window. Keys must not be null.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
@@ -30,67 +30,68 @@ Total = tuple[Callable[[Column], Column], Column]
 MERGE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.max: F.greatest, F.min: F.least}
 
 
-def has_long_sequences(hot: HotKeys) -> bool:
-    return any(count > ROWS_PER_CHUNK for count in hot.counts.values())
-
-
 def chunk_width(hot: HotKeys) -> Column:
-    """Microseconds per chunk: a day, or less for a key whose rows could overfill a task in one day."""
+    """Microseconds per chunk of a hot key: a day, or less if its rows could overfill a task in one day."""
 
     def width_for(row_count: int) -> int:
         fitting = (width for width in _CHUNK_WIDTHS if row_count * (width / DAY) <= ROWS_PER_CHUNK)
         return micros(next(fitting, _CHUNK_WIDTHS[-1]))
 
-    return hot.by_count(width_for, otherwise=micros(DAY))
+    return hot.by_count(width_for)
+
+
+def time_chunk(hot: HotKeys, time: str) -> Column:
+    """A chunk for sequences in order of a timestamp."""
+    return floor_div(F.unix_micros(time), chunk_width(hot))
 
 
-def time_chunk(rows: DataFrame, keys: Sequence[str], time: str) -> Column:
-    """A chunk for sequences in order of `time`, sized by how many of `rows` each key holds."""
-    return floor_div(F.unix_micros(time), chunk_width(HotKeys.find(rows, keys)))
+def serial_chunk(hot: HotKeys, serial: str) -> Column:
+    """A chunk for sequences in order of a serial number. Its size and the number of chunks grow alike."""
+    return floor_div(serial, hot.by_count(lambda row_count: 4 * math.isqrt(row_count)))
 
 
 def with_adjacent(
-    rows: DataFrame, keys: Sequence[str], order: str, chunks: Sequence[Column], columns: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, columns: Sequence[str] = ()
 ) -> DataFrame:
     """Add the structs `previous` and `next` with `order` and `columns` of the adjacent rows.
 
     `order` must be unique within a key. The structs are null at the ends of a sequence.
     """
-    row = F.struct(order, *columns)
-    at_cut = F.col("previous").isNull() | F.col("next").isNull()
-
-    def link(unfinished: DataFrame, levels: Sequence[Column]) -> DataFrame:
-        window = Window.partitionBy(*keys, *levels[:1]).orderBy(order)
-        linked = unfinished.withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag(row).over(window)),
-                "next": F.coalesce("next", F.lead(row).over(window)),
-            }
-        )
-        return linked.where(~at_cut).unionByName(link(linked.where(at_cut), levels[1:])) if levels else linked
-
-    return link(rows.withColumns({"previous": F.lit(None), "next": F.lit(None)}), chunks)
-
-
-def equal_runs(rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, value: str) -> DataFrame:
-    """One row per longest run of equal, non-null values: the `value`, `first`, `last` and `length`."""
+    row, chunked = F.struct(order, *columns), rows.withColumn(_CHUNK, chunk)
+    across = Window.partitionBy(*keys).orderBy(_CHUNK)
+    beyond_cuts = (
+        chunked.where(F.isnotnull(_CHUNK))
+        .groupBy(*keys, _CHUNK)
+        .agg(F.lag(F.max(row)).over(across).alias("_before"), F.lead(F.min(row)).over(across).alias("_after"))
+    )
+    within = Window.partitionBy(*keys, _CHUNK).orderBy(order)
+    return (
+        chunked.withColumns({"previous": F.lag(row).over(within), "next": F.lead(row).over(within)})
+        .join(beyond_cuts, [*keys, _CHUNK], "left")
+        .withColumns({"previous": F.coalesce("previous", "_before"), "next": F.coalesce("next", "_after")})
+        .drop(_CHUNK, "_before", "_after")
+    )
 
-    def join_pieces(pieces: DataFrame, group: Sequence[str], origin: str) -> DataFrame:
-        # Two pieces of one origin were kept apart there, by rows that may no longer be present.
-        window = Window.partitionBy(*group).orderBy("first")
-        before, after = F.lag(value).over(window), F.lead(value).over(window)
-        continues = before.eqNullSafe(F.col(value)) & (F.lag(origin).over(window) != F.col(origin))
-        marked = pieces.withColumns({"starts": ~continues, "at_cut": before.isNull() | after.isNull()})
-        run = F.count_if("starts").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        merged = {value: F.min, "first": F.min, "last": F.max, "length": F.sum, "at_cut": F.max}
-        runs = marked.withColumn("run", run).groupBy(*group, "run")
-        return runs.agg(*[total(name).alias(name) for name, total in merged.items()]).drop("run")
 
-    own = F.col(order)
-    single_rows = rows.withColumns({_CHUNK: chunk, "first": own, "last": own, "length": F.lit(1)})
-    in_chunks = join_pieces(single_rows, [*keys, _CHUNK], origin=order)
-    across_cuts = join_pieces(in_chunks.where("at_cut"), keys, origin=_CHUNK)
-    return in_chunks.where("NOT at_cut").drop(_CHUNK).unionByName(across_cuts).drop("at_cut")
+def equal_runs(
+    rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, value: str, min_length: int
+) -> DataFrame:
+    """The longest runs of equal, non-null values that reach `min_length`: `value`, `first`, `last`, `length`."""
+    pieces = _runs_within_chunks(rows.withColumn(_CHUNK, chunk), keys, order, value, min_length)
+
+    # Only the pieces that touch a cut leave their chunk, and meet the key's other such pieces.
+    meeting = [*keys, "_meeting"]
+    in_order = Window.partitionBy(*meeting).orderBy("first")
+    continues = (F.lag(value).over(in_order) == F.col(value)) & (F.lag(_CHUNK).over(in_order) != F.col(_CHUNK))
+    return (
+        pieces.withColumn("_meeting", F.when(~F.col("at_cut"), F.col(_CHUNK)))
+        .withColumn("start", F.when(~continues.eqNullSafe(True), F.col("first")))
+        .withColumn("start", F.max("start").over(in_order))
+        .groupBy(*meeting, F.col("start").alias("first"))
+        .agg(F.min(value).alias(value), F.max("last").alias("last"), F.sum("length").alias("length"))
+        .where(F.col("length") >= min_length)
+        .drop("_meeting")
+    )
 
 
 def with_running(
@@ -101,9 +102,9 @@ def with_running(
     totals: Mapping[str, Total],
     include_own: bool = True,
 ) -> DataFrame:
-    """Add running sums, maxima or minima over each key's rows up to the current one.
+    """Add running sums, maxima or minima over each key's rows up to the current one; null over no values.
 
-    A total over no values is null.
+    `chunks` go from fine to coarse: a second serves when a key's fine chunks are themselves too many for a task.
     """
     frame = (Window.unboundedPreceding, Window.currentRow if include_own else -1)
     if not chunks:
@@ -115,9 +116,13 @@ def with_running(
     carried = {name: f"{chunk}_before_{name}" for name in totals}
     chunked = rows.withColumn(chunk, chunks[0])
 
-    summaries = chunked.groupBy(*keys, chunk).agg(
-        *[total(value).alias(name) for name, (total, value) in totals.items()],
-        *[F.min(column).alias(name) for name, column in coarser.items()],
+    summaries = (
+        chunked.where(F.isnotnull(chunk))
+        .groupBy(*keys, chunk)
+        .agg(
+            *[total(value).alias(name) for name, (total, value) in totals.items()],
+            *[F.min(column).alias(name) for name, column in coarser.items()],
+        )
     )
     before_chunk = with_running(
         summaries,
@@ -130,4 +135,33 @@ def with_running(
 
     in_chunk = with_running(chunked, [*keys, chunk], order, [], totals, include_own)
     merged = {name: MERGE[total](F.col(name), F.col(carried[name])) for name, (total, _) in totals.items()}
-    return in_chunk.join(before_chunk, [*keys, chunk]).withColumns(merged).drop(chunk, *carried.values())
+    return in_chunk.join(before_chunk, [*keys, chunk], "left").withColumns(merged).drop(chunk, *carried.values())
+
+
+def _runs_within_chunks(chunked: DataFrame, keys: Sequence[str], order: str, value: str, min_length: int) -> DataFrame:
+    """The runs that are long enough or `at_cut`, found from their first and last rows alone."""
+    in_order = Window.partitionBy(*keys, _CHUNK).orderBy(order)
+    before, after = F.lag(value).over(in_order), F.lead(value).over(in_order)
+    marked = chunked.withColumns({"before": before, "after": after, "place": F.row_number().over(in_order)})
+    marked = marked.selectExpr(
+        "*",
+        f"NOT before <=> {value} AS starts",
+        f"NOT after <=> {value} AS ends",
+        f"{_CHUNK} IS NOT NULL AND (before IS NULL OR after IS NULL) AS at_cut",
+    )
+    own = F.struct(order, "place", "at_cut")
+    return (
+        marked.where(f"starts != ends OR at_cut OR starts AND {min_length} <= 1")
+        .withColumn("end", F.when(F.col("ends"), own).otherwise(F.lead(own).over(in_order)))
+        .where("starts")
+        .selectExpr(
+            *keys,
+            _CHUNK,
+            value,
+            f"{order} AS first",
+            f"end.{order} AS last",
+            "end.place - place + 1 AS length",
+            "at_cut OR end.at_cut AS at_cut",
+        )
+        .where(F.col("at_cut") | (F.col("length") >= min_length))
+    )

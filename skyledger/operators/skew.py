@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-_MOST_HOT_KEYS = 100
-_SKETCH_SIZE = 20_000
-# A hot key is cut into pieces of about this share of an average shuffle partition.
-_PIECE = 0.25
+# A key with fewer rows than this is not worth splitting, whatever its share.
+MIN_HOT_ROWS_SETTING, _MIN_HOT_ROWS = "spark.skyledger.minHotKeyRows", 5_000
+_MOST_HOT_KEYS = 10_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -24,35 +24,44 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return not rows.isStreaming and estimated_bytes(rows) <= limit
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Row counts of the most frequent values of `keys`, by their hash. They steer work, never results."""
+    """The values of `keys` that alone would fill half a shuffle partition, as row counts by their hash.
+
+    The counts are estimates. They decide how work is split and never what it returns.
+    """
 
     keys: Sequence[str]
     counts: Mapping[int, int]
-    rows_per_piece: float = 1.0
+    rows_per_partition: float = 1.0
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Sketch the key columns in one pass. Rows small enough to broadcast are not worth that pass."""
-        if rows.isStreaming or fits_broadcast(rows):
+        """Sketch the key columns in one pass, without a shuffle of rows."""
+        if rows.isStreaming:
             return cls(keys, {})
-        hashes = rows.select(F.xxhash64(*keys).alias("hash"))
-        sketch = f"approx_top_k(hash, {_MOST_HOT_KEYS}, {_SKETCH_SIZE})"
-        frequent, total = hashes.selectExpr(sketch, "count(*)").first()
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        piece = max(total / partitions * _PIECE, 1.0)
-        return cls(keys, {key: count for key, count in frequent if count > 2 * piece}, piece)
-
-    def by_count(self, choose: Callable[[int], int], otherwise: int) -> Column:
-        """`choose(row count)` in the rows of a hot key, and `otherwise` in all others."""
-        if not self.counts:
-            return F.lit(otherwise)
-        entries = ", ".join(f"{key}L, {choose(count)}L" for key, count in self.counts.items())
-        return F.coalesce(F.expr(f"map({entries})")[F.xxhash64(*self.keys)], F.lit(otherwise))
+        settings = rows.sparkSession.conf
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        most = min(2 * partitions, _MOST_HOT_KEYS)
+        frequent, total = rows.selectExpr(f"approx_top_k({_hash(keys)}, {most}, {50 * most})", "count(*)").first()
+        least = max(total / partitions / 2, int(settings.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))))
+        return cls(keys, {key: count for key, count in frequent if count >= least}, total / partitions)
+
+    def __bool__(self) -> bool:
+        return bool(self.counts)
+
+    def by_count(self, choose: Callable[[int], int]) -> Column:
+        """`choose(row count, rounded up to a power of two)` in the rows of a hot key, and null in all others."""
+        if not self:
+            return F.lit(None).cast("bigint")
+        hashes = defaultdict(list)
+        for key, count in self.counts.items():
+            hashes[choose(2 ** count.bit_length())].append(f"{key}L")
+        cases = [f"WHEN {_hash(self.keys)} IN ({', '.join(group)}) THEN {value}L" for value, group in hashes.items()]
+        return F.expr(f"CASE {' '.join(cases)} END")
 
     def scatter(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         """Give each row one of its key's salts. It follows from `row_id`, so a retried task agrees."""
@@ -63,7 +72,8 @@ class HotKeys:
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), self._salt_count() - 1)))
 
     def _salt_count(self) -> Column:
-        return self.by_count(lambda count: math.ceil(count / self.rows_per_piece), otherwise=1)
+        """Enough salts that each holds at most a quarter of a partition."""
+        return F.coalesce(self.by_count(lambda count: math.ceil(4 * count / self.rows_per_partition)), F.lit(1))
 
 
 def join_lookup(
@@ -73,15 +83,26 @@ def join_lookup(
     row_id: Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """Join rows to a lookup that has few rows per key, as an inner, left, semi or anti join.
 
-    Spark broadcasts a lookup within its size limit. Beyond it, the hot keys of `rows` are salted, because
+    Spark broadcasts a side within its size limit. Beyond it, the hot keys of `rows` are salted, because
     adaptive execution does not split a skewed join whose other side is an aggregate. Finding them reads
     the key columns once more; where `rows` is costly or a stream, `keys_like` is read in its place.
     """
-    if not fits_broadcast(lookup):
-        hot = HotKeys.find(rows if keys_like is None else keys_like, keys)
-        if hot.counts:
-            return hot.scatter(rows, row_id).join(hot.replicate(lookup), [*keys, SALT], how).drop(SALT)
-    return rows.join(lookup, list(keys), how)
+    on = list(keys)
+    is_broadcast = fits_broadcast(lookup) or (how == "inner" and fits_broadcast(rows))
+    if not is_broadcast and (hot := HotKeys.find(rows if keys_like is None else keys_like, keys)):
+        if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+            raise TypeError(f"both sides must have the same types in {on}, or their salts would differ")
+        rows, lookup, on = hot.scatter(rows, row_id), hot.replicate(lookup), [*keys, SALT]
+    if condition is None:
+        return rows.join(lookup, on, how).drop(SALT)
+    renamed = {key: f"_lookup_{key}" for key in on}
+    matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    return rows.join(lookup.withColumnsRenamed(renamed), [*matches, condition], how).drop(SALT, *renamed.values())
+
+
+def _hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"

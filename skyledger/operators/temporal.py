@@ -1,4 +1,4 @@
-"""Joins and windows over time that never pair each row with every row in its range."""
+"""Joins and windows over time that never pair each row with every row in a long range."""
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import floor_div
-from skyledger.functions.times import DAY, HOUR, micros
-from skyledger.operators.sequences import MERGE, Total, chunk_width, has_long_sequences, with_running
+from skyledger.functions.times import DAY, HOUR, micros, period_index
+from skyledger.operators.sequences import MERGE, ROWS_PER_CHUNK, Total, chunk_width, with_running
 from skyledger.operators.skew import SALT, HotKeys, join_lookup
+from skyledger.sources.folders import materialize
+
+# Up to this many rows, comparing a row with all of them is cheaper than any cleverness.
+_FEW_ROWS = 64
 
 
 def as_of_join(
@@ -18,53 +22,50 @@ def as_of_join(
     """Give each row the other columns of its key's latest `history` row with `since` at or before `time`.
 
     `history` has one row per key and non-null `since`. Rows without a match, or without a time, get nulls.
-    Both sides are sorted into one timeline; a hot key has many timelines, each with a share of its rows.
+    Short histories are a lookup of periods, which leaves the rows unshuffled if it can be broadcast. If any key
+    has a long one, both sides are sorted into timelines instead.
     """
     attributes = [name for name in history.columns if name not in (*keys, since)]
-    versions = history.select(*keys, F.col(since).alias(time), F.struct(since, *attributes).alias("_version"))
-    hot = HotKeys.find(rows, keys)
-    timeline = (
-        hot.scatter(rows, row_id)
-        .unionByName(hot.replicate(versions), allowMissingColumns=True)
-        .withColumn("_is_row", F.col("_version").isNull())
-    )
-
-    # Rows without a time sort first, and a version comes before the rows of its own instant.
-    busy = HotKeys.find(history, keys)
-    chunk = F.coalesce(floor_div(F.unix_micros(time), chunk_width(busy)), F.lit(-(2**63)))
-    chunks = [chunk] if has_long_sequences(busy) else []
-    in_force = {"_in_force": (F.max, F.col("_version"))}
-    filled = with_running(timeline, [*keys, SALT], [time, "_is_row"], chunks, in_force)
-    return filled.where("_is_row").select(*rows.columns, *[f"_in_force.{name}" for name in attributes])
+    versions = history.select(*keys, F.col(since).alias("_since"), F.struct(since, *attributes).alias("_version"))
+    if versions.groupBy(*keys).count().where(F.col("count") > _FEW_ROWS).isEmpty():
+        periods = versions.withColumn("_until", F.lead("_since").over(Window.partitionBy(*keys).orderBy("_since")))
+        in_period = F.expr(f"_since <= {time} AND (_until IS NULL OR {time} < _until)")
+        matched = join_lookup(rows, periods, keys, row_id, "left", condition=in_period)
+    else:
+        matched = _match_in_timelines(rows, time, row_id, versions.withColumnRenamed("_since", time), keys)
+    return matched.select(*rows.columns, *[f"_version.{name}" for name in attributes])
 
 
 def with_trailing_day(
-    rows: DataFrame, keys: Sequence[str], time: str, row_id: Sequence[str], totals: Mapping[str, Total]
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    row_id: Sequence[str],
+    totals: Mapping[str, Total],
+    rows_per_chunk: int = ROWS_PER_CHUNK,
 ) -> DataFrame:
     """Add totals over the key's rows later than 24 hours before each row and not later than the row.
 
-    A sliding frame would add up the whole window again for every row. Here a window is the tail of one
-    chunk, the whole chunks after it and the head of the row's own, so each row is added a few times at most.
+    A sliding frame adds up its whole window again for every row, so it serves only the keys with few rows a
+    day. For the others, a window is the tail of one chunk, the whole chunks after it and the head of the row's
+    own, and each row is added a few times at most.
     """
-    hot = HotKeys.find(rows, keys)
-    partial = {name: (total, F.col(name)) for name, (total, _) in totals.items()}
-    instants = _summarise(rows, keys, F.unix_micros(time), totals)
-    width = chunk_width(hot)
-    windows = _head_and_tail(instants, keys, width, partial, include_own=True)
+    days = rows.groupBy(*keys, period_index(time, DAY)).count()
+    busy = materialize(days.where(F.col("count") > _FEW_ROWS).groupBy(*keys).agg(F.max("count").alias("_peak")))
+    (peak,) = busy.agg(F.max("_peak")).first()
 
-    if has_long_sequences(hot):
-        chunk_start = floor_div("_at", width) * width
-        chunks = _summarise(instants.where(width < micros(DAY)), keys, chunk_start, partial)
-        between = _head_and_tail(chunks, keys, F.lit(micros(DAY)), partial, include_own=False)
-        between = between.select(*keys, F.col("_at").alias("_start"), F.struct(*totals).alias("_between"))
-        merged = {
-            name: MERGE[total](F.col(name), F.col(f"_between.{name}")) for name, (total, _) in totals.items()
-        }
-        windows = windows.withColumn("_start", chunk_start).join(between, [*keys, "_start"], "left")
-        windows = windows.withColumns(merged)
+    last_day = Window.partitionBy(*keys).orderBy("_at").rangeBetween(1 - micros(DAY), 0)
+    sliding = {name: total(value).over(last_day) for name, (total, value) in totals.items()}
+    quiet_rows = join_lookup(rows, busy, keys, row_id, "left_anti") if peak else rows
+    quiet = quiet_rows.withColumn("_at", F.unix_micros(time)).withColumns(sliding).drop("_at")
+    if not peak:
+        return quiet
 
-    windows = windows.select(*keys, F.timestamp_micros("_at").alias(time), *totals)
-    return join_lookup(rows, windows, [*keys, time], row_id)
+    busy_rows = join_lookup(rows, busy, keys, row_id, "left_semi")
+    # A day has 2^13 as a factor in microseconds, so these chunks line up from one day to the next.
+    chunks_per_day = min(2 ** (peak // rows_per_chunk).bit_length(), 2**13)
+    windows = _trailing_days(busy_rows, keys, time, totals, micros(DAY) // chunks_per_day)
+    return quiet.unionByName(join_lookup(busy_rows, windows, [*keys, time], row_id))
 
 
 def count_in_range(
@@ -91,13 +92,13 @@ def count_in_range(
     timeline = probes.unionByName(passed, allowMissingColumns=True)
 
     is_probe = F.col("_sign").isNotNull()
-    so_far = {"_passed": (F.sum, F.col("_events")), "_oldest": (F.max, F.when(~is_probe, F.col("_age")))}
+    hot = HotKeys.find(rows.select(*keys).unionByName(events.select(*keys)), keys)
     counted = with_running(
         timeline.withColumn("_is_probe", is_probe),
         keys,
         ["_age", "_is_probe"],
-        [floor_div("_age", micros(HOUR))] if has_long_sequences(HotKeys.find(timeline, keys)) else [],
-        so_far,
+        [floor_div("_age", hot.by_count(lambda _: micros(HOUR)))],
+        {"_passed": (F.sum, F.col("_events")), "_oldest": (F.max, F.when(~is_probe, F.col("_age")))},
     )
     matches = F.sum(F.col("_sign") * F.coalesce("_passed", F.lit(0)))
     first_match = F.when(matches > 0, F.timestamp_micros(-F.max("_oldest")))
@@ -106,13 +107,48 @@ def count_in_range(
     return join_lookup(rows, ranges, [*keys, time], row_id)
 
 
+def _match_in_timelines(
+    rows: DataFrame, time: str, row_id: Sequence[str], versions: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """A key with many rows has many timelines, each with a share of them; a very long history is cut by time."""
+    hot = HotKeys.find(rows, keys)
+    timelines = hot.scatter(rows, row_id).unionByName(hot.replicate(versions), allowMissingColumns=True)
+    # Rows without a time sort first, and a version comes before the rows of its own instant.
+    chunk = floor_div(F.coalesce(F.unix_micros(time), F.lit(-(2**62))), chunk_width(HotKeys.find(versions, keys)))
+    filled = with_running(
+        timelines.withColumn("_is_row", F.isnull("_version")),
+        [*keys, SALT],
+        [time, "_is_row"],
+        [chunk],
+        {"_in_force": (F.max, F.col("_version"))},
+    )
+    return filled.where("_is_row").withColumn("_version", F.col("_in_force"))
+
+
+def _trailing_days(
+    rows: DataFrame, keys: Sequence[str], time: str, totals: Mapping[str, Total], width: int
+) -> DataFrame:
+    """The totals of each key's distinct times, from chunks of `width` microseconds."""
+    partial = {name: (total, F.col(name)) for name, (total, _) in totals.items()}
+    instants = _summarise(rows, keys, F.unix_micros(time), totals)
+    windows = _head_and_tail(instants, keys, width, partial, include_own=True)
+    if width < micros(DAY):
+        chunk_start = floor_div("_at", width) * width
+        chunks = _summarise(instants, keys, chunk_start, partial)
+        between = _head_and_tail(chunks, keys, micros(DAY), partial, include_own=False)
+        between = between.select(*keys, F.col("_at").alias("_start"), F.struct(*totals).alias("_between"))
+        merged = {name: MERGE[total](F.col(name), F.col(f"_between.{name}")) for name, (total, _) in totals.items()}
+        windows = windows.withColumn("_start", chunk_start).join(between, [*keys, "_start"]).withColumns(merged)
+    return windows.select(*keys, F.timestamp_micros("_at").alias(time), *totals)
+
+
 def _summarise(rows: DataFrame, keys: Sequence[str], at: Column, totals: Mapping[str, Total]) -> DataFrame:
     grouped = rows.groupBy(*keys, at.alias("_at"))
     return grouped.agg(*[total(value).alias(name) for name, (total, value) in totals.items()])
 
 
 def _head_and_tail(
-    instants: DataFrame, keys: Sequence[str], width: Column, totals: Mapping[str, Total], include_own: bool
+    instants: DataFrame, keys: Sequence[str], width: int, totals: Mapping[str, Total], include_own: bool
 ) -> DataFrame:
     """Totals over each instant's own chunk so far, and over the rest of the chunk 24 hours earlier.
 

@@ -1,28 +1,21 @@
-"""Jobs that stream the topic into a lake, under the conditions that ingestion has to cope with."""
+"""Jobs that stream the topic into a lake."""
 
 import math
-from datetime import UTC, datetime
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skyledger.collection.offsets import account_for_ingestion, split_log_at, stored_offsets
-from skyledger.functions.frames import union_all
+from skyledger.collection.offsets import account_for_ingestion, stored_offsets
 from skyledger.functions.measures import MEASURES
 from skyledger.lake.inspection import verify_write
-from skyledger.lake.store import open_lake
+from skyledger.lake.store import read_lake, with_batch_numbers
 from skyledger.plans.sql_parts import LAKE_MEASURES, PARSED_MESSAGES
 from skyledger.schemas import POSITION, SITE
 from skyledger.sources.dataset import read_table, retained_topic
-from skyledger.sources.folders import Folder, job_folder, materialize
-from skyledger.sources.table import Table
-from skyledger.sources.topic import SEGMENT_ROWS, FolderTopic, Subscription, Topic
+from skyledger.sources.folders import job_folder
+from skyledger.sources.topic import SEGMENT_ROWS, FolderTopic, Subscription
 from skyledger.streaming.ingest import ingest
 from skyledger.streaming.runner import DRAIN, Pace
 
-_PLANNED_STOP = "planned stop between writing a batch and recording it"
-
 
 def ingest_topic_to_lake(spark: SparkSession, data_dir: str, pace: Pace = DRAIN) -> DataFrame:
     """Stream the topic from its start into a lake, one parsed row per message. Returns the lake.
@@ -30,9 +23,8 @@ def ingest_topic_to_lake(spark: SparkSession, data_dir: str, pace: Pace = DRAIN)
     By default the run ends as soon as the topic is read; `Pace()` polls every 5 seconds for a minute.
     """
     folder = job_folder(spark, "ingestion")
-    lake = open_lake(folder / "lake")
-    ingest(retained_topic(spark, data_dir), lake, folder / "progress", pace=pace)
-    readings = lake.read().select(*POSITION, *SITE, "observed_at", *MEASURES)
+    ingest(retained_topic(spark, data_dir), folder / "lake", folder / "progress", pace=pace)
+    readings = read_lake(folder / "lake").select(*POSITION, *SITE, "observed_at", *MEASURES)
     verify_write(readings)
     return readings
 
@@ -42,73 +34,12 @@ SELECT partition_id, msg_offset, latitude, longitude, observed_at, {LAKE_MEASURE
 """
 
 
-def ingest_resume_after_stop(
-    spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 4, 6, tzinfo=UTC)
-) -> DataFrame:
-    """A recovery drill: a normal run, an idle run, and a run that crashes in mid-batch and is restarted.
-
-    Returns the lake's rows per partition after each run, and raises if any message is there twice.
-    """
-    folder = job_folder(spark, "recovery-drill")
-    topic, lake, progress = FolderTopic(folder / "topic"), open_lake(folder / "lake"), folder / "progress"
-    held, later = split_log_at(read_table(spark, data_dir, "topic_messages"), first_run_at)
-
-    def run(run_no: int) -> DataFrame:
-        ingest(topic, lake, progress, pace=DRAIN)
-        return _verify_once_each(lake).selectExpr(f"{run_no} AS run_no", "*")
-
-    topic.mirror(held)
-    reports = [run(1), run(2)]
-    topic.mirror(later)
-    _ingest_and_crash(topic, lake, progress)
-    return union_all([*reports, run(3)])
-
-
-def _held_at(instant: str) -> str:
-    return f"""(
-    SELECT *, coalesce(msg_offset <= max(msg_offset) FILTER (msg_time < TIMESTAMPTZ '{instant}')
-                                     OVER (PARTITION BY partition_id), false) AS was_held
-    FROM topic_messages)"""
-
-
-LAKE_AFTER_EACH_RUN_SQL = f"""
-SELECT run_no, partition_id, count(*) AS lake_rows, count(*) AS distinct_offsets, max(msg_offset) AS last_offset
-FROM {_held_at('2024-04-06 00:00:00+00')}, unnest([1, 2, 3]) r(run_no)
-WHERE was_held OR run_no = 3 GROUP BY ALL
-"""
-
-
-def ingest_from_latest(
-    spark: SparkSession, data_dir: str, joins_at: datetime = datetime(2024, 4, 8, tzinfo=UTC)
-) -> DataFrame:
-    """Start a new consumer at the topic's end, stop it, and restart it once more messages have come.
-
-    Returns per partition what it skipped and what it ingested.
-    """
-    folder = job_folder(spark, "late-consumer")
-    topic, lake = FolderTopic(folder / "topic"), open_lake(folder / "lake")
-    messages = read_table(spark, data_dir, "topic_messages")
-    for arrivals in split_log_at(messages, joins_at):
-        topic.mirror(arrivals)
-        ingest(topic, lake, folder / "progress", Subscription(start="latest"), DRAIN)
-    report = account_for_ingestion(messages, lake.read())
-    return report.select("partition_id", "skipped", "lake_rows", "first_offset", "last_offset")
-
-
-SKIPPED_AND_INGESTED_SQL = f"""
-SELECT partition_id, count(*) FILTER (was_held) AS skipped, count(*) FILTER (NOT was_held) AS lake_rows,
-       min(msg_offset) FILTER (NOT was_held) AS first_offset, max(msg_offset) FILTER (NOT was_held) AS last_offset
-FROM {_held_at('2024-04-08 00:00:00+00')} GROUP BY ALL
-"""
-
-
 def ingest_from_stored_offsets(spark: SparkSession, data_dir: str, consumer_group: str = "lake_writer") -> DataFrame:
     """Take over from a consumer at its last commits, and report the offsets that are gone since."""
-    folder = job_folder(spark, "resumed-consumer")
-    topic, lake = retained_topic(spark, data_dir), open_lake(folder / "lake")
+    folder, topic = job_folder(spark, "resumed-consumer"), retained_topic(spark, data_dir)
     start = stored_offsets(read_table(spark, data_dir, "consumer_commits"), consumer_group)
-    ingest(topic, lake, folder / "progress", Subscription(start=start, fail_on_loss=False), DRAIN)
-    report = account_for_ingestion(topic.read(), lake.read(), start)
+    ingest(topic, folder / "lake", folder / "progress", Subscription(start=start, fail_on_loss=False), DRAIN)
+    report = account_for_ingestion(topic.read(), read_lake(folder / "lake"), start)
     return report.select("partition_id", "start_offset", "lake_rows", "first_offset", "lost_offsets")
 
 
@@ -131,41 +62,11 @@ def ingest_rate_limited(spark: SparkSession, data_dir: str, cap: int | None = No
 
     Returns each message's position with the number of the batch that wrote it.
     """
-    folder = job_folder(spark, "capped-ingestion")
-    backlog = read_table(spark, data_dir, "topic_messages")
+    folder, backlog = job_folder(spark, "capped-ingestion"), read_table(spark, data_dir, "topic_messages")
     cap = cap or max(math.ceil(backlog.count() / 4), 1)
     # Several segments per batch, so that each batch keeps all cores busy.
     segment_rows = min(max(cap // spark.sparkContext.defaultParallelism, 1), SEGMENT_ROWS)
-    topic, lake = FolderTopic(folder / "topic", segment_rows=segment_rows), open_lake(folder / "lake")
+    topic = FolderTopic(folder / "topic", segment_rows=segment_rows)
     topic.mirror(backlog)
-    ingest(topic, lake, folder / "progress", Subscription(max_per_batch=cap), DRAIN)
-    return lake.read().select(*POSITION, "msg_time", "batch_no")
-
-
-class _StopsAfterWriting(Table):
-    def append(self, *args, **kwargs) -> None:
-        super().append(*args, **kwargs)
-        raise InterruptedError(_PLANNED_STOP)
-
-
-def _ingest_and_crash(topic: Topic, lake: Table, progress: Folder) -> None:
-    try:
-        ingest(topic, _StopsAfterWriting(lake.folder, lake.schema), progress, pace=DRAIN)
-    except StreamingQueryException as error:
-        if _PLANNED_STOP not in str(error):
-            raise
-
-
-def _verify_once_each(lake: Table) -> DataFrame:
-    report = materialize(
-        lake.read()
-        .groupBy("partition_id")
-        .agg(
-            F.count("*").alias("lake_rows"),
-            F.count_distinct("msg_offset").alias("distinct_offsets"),
-            F.max("msg_offset").alias("last_offset"),
-        )
-    )
-    if doubled := report.where("lake_rows != distinct_offsets").first():
-        raise RuntimeError(f"the lake holds messages of partition {doubled.partition_id} more than once")
-    return report
+    ingest(topic, folder / "lake", folder / "progress", Subscription(max_per_batch=cap), DRAIN)
+    return with_batch_numbers(read_lake(folder / "lake")).select(*POSITION, "msg_time", "batch_no")

@@ -5,7 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.lake.coverage import daily_delays, find_gaps
-from skyledger.lake.quality import classify_values, compare_with_neighbours, find_shifts, find_spikes, find_stuck_values
+from skyledger.lake.neighbours import compare_with_neighbours, find_shifts
+from skyledger.lake.quality import classify_values, find_spikes, find_stuck_values
 from skyledger.plans.sql_parts import (
     DAILY_MEANS,
     LAST_OF_INSTANT,

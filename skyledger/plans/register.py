@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.geo import on_globe
 from skyledger.operators.constraints import store_split
-from skyledger.operators.proximity import nearest_neighbours
+from skyledger.operators.nearest import nearest_neighbours
 from skyledger.plans.sql_parts import ON_GLOBE, distance
 from skyledger.schemas import SITE
 from skyledger.sources.dataset import read_table

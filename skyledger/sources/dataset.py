@@ -15,7 +15,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table's files in place, in no particular order."""
-    return stream_files(_location(spark, data_dir, name), TABLES[name])
+    # Reading the table first raises if it is missing, where a stream would just find nothing.
+    return stream_files(_location(spark, data_dir, name), read_table(spark, data_dir, name).schema)
 
 
 def retained_topic(spark: SparkSession, data_dir: str) -> RetainedLog:

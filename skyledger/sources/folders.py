@@ -27,7 +27,12 @@ class Folder:
     def names(self, pattern: str = "*") -> list[str]:
         """Sorted names of the entries that match a glob; none if the folder does not exist."""
         file_system, path = (self / pattern)._resolve()
-        return sorted(status.getPath().getName() for status in file_system.globStatus(path) or [])
+        if not (entries := file_system.globStatus(path)):
+            return []
+        # Joined in the JVM, since fetching the entries one by one takes several calls each.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(f",{listing}".split(f",{paths[0].getParent().toString()}/")[1:])
 
     def create(self) -> None:
         file_system, path = self._resolve()
@@ -46,9 +51,12 @@ class Folder:
             raise OSError(f"the file system does not keep modification times in milliseconds: {self.path}")
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._java_class("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _java_class(self, name: str):
+        return getattr(self.spark._jvm, name)
+
 
 class OwnFolder:
     """A new folder under a fresh name. Only such folders can be removed, so no job deletes others' data."""
@@ -69,6 +77,11 @@ class OwnFolder:
         file_system.deleteOnExit(path)
 
 
+def has_progress(checkpoint: Folder) -> bool:
+    """Whether a stream has begun any batch under this checkpoint."""
+    return bool((checkpoint / "offsets").names("[0-9]*"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     return spark.sparkContext.master.split("[")[0] == "local"

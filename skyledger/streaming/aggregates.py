@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.collection.messages import payload_bytes
 from skyledger.functions.json_text import is_object, utf8_text
@@ -20,7 +21,7 @@ from skyledger.schemas import SITE
 from skyledger.sources.folders import Folder, materialize
 from skyledger.sources.table import Table
 from skyledger.streaming.lateness import late_side_output, timely_with_watermark
-from skyledger.streaming.runner import DRAIN, Batch, Consumer, Pace, run_consumers
+from skyledger.streaming.runner import DRAIN, Batch, Pace, batch_writer, run_streams
 
 UNKNOWN_COUNTRY = "inconnu"
 
@@ -43,7 +44,7 @@ def deduplicate(readings: DataFrame, folder: Folder, pace: Pace = DRAIN) -> Data
     kept = sightings.where("is_new").select(*columns)
     table = Table(folder / "readings", kept.schema)
     appender = _updating(kept, table, lambda rows, batch: table.append(rows, batch.label), folder)
-    run_consumers([appender, late_side_output(readings, folder)], pace)
+    run_streams(appender, late_side_output(readings, folder), pace=pace)
     return table.read()
 
 
@@ -107,7 +108,7 @@ def current_conditions(readings: DataFrame, folder: Folder, pace: Pace = DRAIN)
         upsert(table, materialize(changes), SITE, batch.label)
         table.discard_own_superseded()
 
-    run_consumers([_updating(conditions, table, merge, folder)], pace)
+    run_streams(_updating(conditions, table, merge, folder), pace=pace)
     return table.read()
 
 
@@ -135,7 +136,7 @@ def _with_window_start(windows: DataFrame) -> DataFrame:
 
 
 def _log_changes(
-    groups: DataFrame, keys: Sequence[str], folder: Folder, pace: Pace, side_outputs: Sequence[Consumer] = ()
+    groups: DataFrame, keys: Sequence[str], folder: Folder, pace: Pace, side_outputs: Sequence[DataStreamWriter] = ()
 ) -> DataFrame:
     """Append only the groups that each batch changes; the result is each group's last version."""
     table = Table(folder / "changes", groups.withColumn("batch_no", F.lit(0).cast("bigint")).schema)
@@ -143,13 +144,13 @@ def _log_changes(
     def append(changes: DataFrame, batch: Batch) -> None:
         table.append(changes.withColumn("batch_no", F.lit(batch.number)), batch.label)
 
-    run_consumers([_updating(groups, table, append, folder), *side_outputs], pace)
+    run_streams(_updating(groups, table, append, folder), *side_outputs, pace=pace)
     return latest_by(table.read(), keys, ["batch_no"]).select(*groups.columns)
 
 
 def _updating(
     groups: DataFrame, table: Table, store: Callable[[DataFrame, Batch], None], folder: Folder
-) -> Consumer:
+) -> DataStreamWriter:
     def handle(changes: DataFrame, batch: Batch) -> None:
         if table.has_commit(batch.label):
             # The table has this batch already, but the state advances only if its rows are computed.
@@ -157,4 +158,4 @@ def _updating(
         else:
             store(changes, batch)
 
-    return Consumer(groups, handle, folder / "progress", output_mode="update")
+    return batch_writer(groups, handle, folder / "progress").outputMode("update")

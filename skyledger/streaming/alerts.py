@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import is_plausible, plausible
 from skyledger.functions.times import micros, micros_between, period_index, shifted
 from skyledger.monitoring.documents import indexed_readings
-from skyledger.operators.sequences import has_long_sequences, time_chunk, with_running
+from skyledger.operators.sequences import serial_chunk, time_chunk, with_running
 from skyledger.operators.skew import HotKeys
 from skyledger.operators.temporal import count_in_range
 from skyledger.schemas import SITE, SITE_COLUMNS
@@ -174,9 +174,12 @@ def _frontier(batch: DataFrame) -> Column:
 def _within_alerts(winds: DataFrame, is_strong: Column, is_calm: Column) -> DataFrame:
     """The readings that open, continue or close an alert. Those of one alert share their `last_calm`."""
     place = F.col("place")
-    chunks = [time_chunk(winds, SITE, "observed_at")]
-    if has_long_sequences(HotKeys.find(winds, [*SITE, "observed_at"])):
-        chunks.insert(0, F.struct("observed_at", F.shiftright("reading_id", 16).alias("ids")))
+    hot_sites = HotKeys.find(winds, SITE)
+    chunks = [time_chunk(hot_sites, "observed_at")] if hot_sites else []
+    if hot_sites and (hot_instants := HotKeys.find(winds, [*SITE, "observed_at"])):
+        # No cut in time parts the copies of one observation, so they are cut by id.
+        by_id = F.struct("observed_at", serial_chunk(hot_instants, "reading_id").alias("ids"))
+        chunks.insert(0, F.when(chunks[0].isNotNull(), by_id))
     marked = with_running(
         winds.withColumn("place", F.struct("observed_at", "reading_id")),
         SITE,

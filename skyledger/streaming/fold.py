@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import ColumnOrName
 from skyledger.sources.folders import Folder
 from skyledger.sources.table import Table
-from skyledger.streaming.runner import Batch, Pace, run_batches
+from skyledger.streaming.runner import Batch, Pace, batch_writer, run_streams
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ def fold(
         provisional.discard_own_superseded()
         carried.discard_own_superseded()
 
-    run_batches(stream, advance, folder / "progress", pace)
+    run_streams(batch_writer(stream, advance, folder / "progress"), pace=pace)
     return settled.read().unionByName(provisional.read())
 
 

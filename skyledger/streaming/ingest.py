@@ -6,24 +6,21 @@ from pyspark.sql import functions as F
 from skyledger.collection.messages import parse_readings
 from skyledger.schemas import POSITION
 from skyledger.sources.folders import Folder
-from skyledger.sources.table import Table
 from skyledger.sources.topic import Subscription, Topic
-from skyledger.streaming.runner import Batch, Pace, run_batches
+from skyledger.streaming.runner import Pace, parquet_writer, run_streams
 
 
 def ingest(
-    topic: Topic, lake: Table, progress: Folder, subscription: Subscription = Subscription(), pace: Pace = Pace()
+    topic: Topic, lake: Folder, progress: Folder, subscription: Subscription = Subscription(), pace: Pace = Pace()
 ) -> None:
     """Parse the messages that the consumer has not read yet and append them to the lake."""
     readings = parse_readings(topic.stream(progress, subscription), keep=[*POSITION, "msg_time"])
     write_lake(readings, lake, progress, pace)
 
 
-def write_lake(readings: DataFrame, lake: Table, progress: Folder, pace: Pace = Pace()) -> None:
-    """Append each batch without a shuffle. A batch written just before a crash is not written again."""
+def write_lake(readings: DataFrame, lake: Folder, progress: Folder, pace: Pace = Pace()) -> None:
+    """Append each batch without a shuffle. A batch written just before a crash is not written again.
 
-    def append(rows: DataFrame, batch: Batch) -> None:
-        lineage = {"ingested_at": F.current_timestamp(), "batch_no": F.lit(batch.number)}
-        lake.append(rows.withColumns(lineage), batch.label)
-
-    run_batches(readings, append, progress, pace)
+    All rows of a batch have its start as their `ingested_at`.
+    """
+    run_streams(parquet_writer(readings.withColumn("ingested_at", F.current_timestamp()), lake, progress), pace=pace)

@@ -7,11 +7,11 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.times import micros, micros_between
 from skyledger.sources.folders import Folder
-from skyledger.sources.table import Table
-from skyledger.streaming.runner import Consumer
+from skyledger.streaming.runner import parquet_writer
 
 ALLOWED_LATENESS = timedelta(hours=24)
 
@@ -34,9 +34,8 @@ def timely_with_watermark(readings: DataFrame) -> DataFrame:
     return timely.where(~is_ahead).withWatermark("observed_at", delay).unionByName(timely.where(is_ahead))
 
 
-def late_side_output(readings: DataFrame, folder: Folder) -> Consumer:
-    """A consumer that keeps the `late` and `untimed` rows in the table `late` under the folder."""
+def late_side_output(readings: DataFrame, folder: Folder) -> DataStreamWriter:
+    """A stream that keeps the `late` and `untimed` rows, as Parquet in `late` under the folder."""
     reason = F.when(F.col("observed_at").isNull(), "untimed").otherwise("late")
     left_out = readings.where(~is_timely()).withColumn("reason", reason)
-    table = Table(folder / "late", left_out.schema)
-    return Consumer(left_out, lambda rows, batch: table.append(rows, batch.label), folder / "late_progress")
+    return parquet_writer(left_out, folder / "late", folder / "late_progress")

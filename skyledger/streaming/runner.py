@@ -1,16 +1,16 @@
-"""Starting, pacing and stopping streams whose batches must take effect exactly once."""
+"""Writers whose batches take effect exactly once, and the pacing and stopping of streams."""
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skyledger.sources.folders import Folder, temporary_tables
+from skyledger.sources.folders import Folder, has_progress, temporary_tables
 
 _POLL_SECONDS = 0.05
 
@@ -40,30 +40,32 @@ class Batch:
     label: str
 
 
-@dataclass(frozen=True)
-class Consumer:
-    """A stream, what to do with each of its batches, and where its progress and state are saved."""
+def parquet_writer(stream: DataFrame, folder: Folder, progress: Folder) -> DataStreamWriter:
+    """Append each batch to a Parquet folder through Spark's file sink, whose log hides unfinished batches."""
+    if (folder / "_spark_metadata").names() and not has_progress(progress):
+        # The sink would take the new stream's first batches for replays and drop them without a word.
+        raise FileExistsError(f"{folder.path} was written by a stream whose progress is not in {progress.path}")
+    return stream.writeStream.format("parquet").options(path=folder.path, checkpointLocation=progress.path)
+
 
-    stream: DataFrame
-    handle: Callable[[DataFrame, Batch], None]
-    progress: Folder
-    output_mode: str = "append"
+def batch_writer(stream: DataFrame, handle: Callable[[DataFrame, Batch], None], progress: Folder) -> DataStreamWriter:
+    """Pass each batch to `handle`, which must store nothing more when it gets the same label again."""
+    name = _consumer_name(progress)
 
+    def handle_numbered(rows: DataFrame, number: int) -> None:
+        with temporary_tables():
+            handle(rows, Batch(number, f"{name}-{number}"))
 
-def run_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, Batch], None], progress: Folder, pace: Pace = DRAIN
-) -> None:
-    """Run one stateless stream from its saved progress. An error in any batch is raised."""
-    run_consumers([Consumer(stream, handle, progress)], pace)
+    return stream.writeStream.option("checkpointLocation", progress.path).foreachBatch(handle_numbered)
 
 
-def run_consumers(consumers: Sequence[Consumer], pace: Pace = DRAIN) -> None:
-    """Run streams side by side. The first error stops them all and is raised."""
-    deadline = time.monotonic() + pace.time_limit.total_seconds() if pace.time_limit is not None else float("inf")
+def run_streams(*writers: DataStreamWriter, pace: Pace = DRAIN) -> None:
+    """Run streams side by side from their saved progress. The first error stops them all and is raised."""
+    deadline = float("inf") if pace.time_limit is None else time.monotonic() + pace.time_limit.total_seconds()
     with ExitStack() as cleanup:
         queries = []
-        for consumer in consumers:
-            queries.append(_start(consumer, pace))
+        for writer in writers:
+            queries.append(_triggered(writer, pace.interval).start())
             cleanup.callback(queries[-1].stop)
         while queries and time.monotonic() < deadline:
             queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
@@ -71,21 +73,10 @@ def run_consumers(consumers: Sequence[Consumer], pace: Pace = DRAIN) -> None:
             _stop_between_batches(query)
 
 
-def _start(consumer: Consumer, pace: Pace) -> StreamingQuery:
-    name = _consumer_name(consumer.progress)
-
-    def handle(rows: DataFrame, number: int) -> None:
-        with temporary_tables():
-            consumer.handle(rows, Batch(number, f"{name}-{number}"))
-
-    writer = (
-        consumer.stream.writeStream.outputMode(consumer.output_mode)
-        .option("checkpointLocation", consumer.progress.path)
-        .foreachBatch(handle)
-    )
-    if pace.interval is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{pace.interval // timedelta(milliseconds=1)} milliseconds").start()
+def _triggered(writer: DataStreamWriter, interval: timedelta | None) -> DataStreamWriter:
+    if interval is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
 
 
 def _consumer_name(progress: Folder) -> str:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import on_globe
+from skyledger.lake.series import site_chunk
 from skyledger.operators.merging import latest_by
 from skyledger.operators.proximity import linked_groups
-from skyledger.operators.sequences import time_chunk, with_adjacent, with_running
+from skyledger.operators.sequences import with_adjacent, with_running
 from skyledger.operators.skew import join_lookup
 from skyledger.operators.temporal import as_of_join
 from skyledger.schemas import SITE
@@ -22,13 +23,13 @@ def effective_entries(register: DataFrame) -> DataFrame:
 
 def site_versions(register: DataFrame) -> DataFrame:
     """Each site's versions with their periods of validity. An entry that changes nothing starts none."""
-    chunks = [time_chunk(register, SITE, "valid_from")]
+    chunk = site_chunk(register, "valid_from")
     entries = effective_entries(register).select(*SITE, "valid_from", F.struct(*PLACE).alias("place"))
-    compared = with_adjacent(entries, SITE, "valid_from", chunks, ["place"])
+    compared = with_adjacent(entries, SITE, "valid_from", chunk, ["place"])
     changes = materialize(compared.where("NOT previous.place <=> place").select(*entries.columns))
 
-    numbered = with_running(changes, SITE, ["valid_from"], chunks, {"version_no": (F.sum, F.lit(1))})
-    return with_adjacent(numbered, SITE, "valid_from", chunks).selectExpr(
+    numbered = with_running(changes, SITE, ["valid_from"], [chunk], {"version_no": (F.sum, F.lit(1))})
+    return with_adjacent(numbered, SITE, "valid_from", chunk).selectExpr(
         *SITE, "CAST(version_no AS int)", "place.*", "valid_from", "next.valid_from AS valid_to"
     )
 

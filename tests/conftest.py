@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.operators.skew import MIN_HOT_ROWS_SETTING
 from skyledger.session import build_session
 from skyledger.sources.folders import Folder
 from tests.awkward import awkward_tables
@@ -25,6 +26,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def strained_spark(spark):
+    """A session that takes the paths meant for large data: it broadcasts nothing and splits every hot key.
+
+    Its time zone is far from UTC and has daylight saving, neither of which may change any result.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MIN_HOT_ROWS_SETTING, "2")
+    session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    return session
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
