@@ -6,16 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import names_where
-from skyledger.functions.json_text import (
-    is_object,
-    member_name,
-    member_type,
-    once,
-    parse_fields,
-    parse_object,
-    tagged_members,
-    utf8_text,
-)
+from skyledger.functions.json_text import explode_members, once, parse_fields, parse_object, utf8_text
 from skyledger.functions.measures import MEASURES, finite
 from skyledger.functions.times import from_epoch_seconds, parse_iso_time, utc_wall_time
 from skyledger.schemas import (
@@ -115,11 +106,9 @@ def payload_bytes() -> Column:
 
 def count_fields(messages: DataFrame) -> DataFrame:
     """Which top-level keys and JSON types the strict JSON messages carry, how often and since when."""
-    text = F.col("json_value")
     return (
-        decode_value(messages)
-        .select("msg_time", F.inline(F.when(is_object(text), tagged_members(text))))
-        .groupBy(member_name("key").alias("field_name"), member_type("value").alias("json_type"))
+        explode_members(messages, utf8_text("msg_value"))
+        .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("messages"),
             F.min("msg_time").alias("first_seen"),

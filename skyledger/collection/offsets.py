@@ -7,6 +7,7 @@ from skyledger.functions.times import HOUR, floor_time
 from skyledger.operators.merging import latest_by
 from skyledger.operators.sequences import serial_chunk, time_chunk, with_adjacent, with_running
 from skyledger.operators.skew import HotKeys
+from skyledger.sources.folders import materialize
 
 _COMMIT_ORDER = ("committed_at", "next_offset")
 
@@ -83,3 +84,17 @@ def account_for_ingestion(messages: DataFrame, lake: DataFrame, start: DataFrame
         "last_offset",
         "greatest(highest - start_offset + 1 - lake_rows, 0) AS lost_offsets",
     )
+
+
+def verify_once_each(lake: DataFrame) -> DataFrame:
+    """Count the lake's rows and distinct offsets per partition, and raise if any message is there twice."""
+    report = materialize(
+        lake.groupBy("partition_id").agg(
+            F.count("*").alias("lake_rows"),
+            F.count_distinct("msg_offset").alias("distinct_offsets"),
+            F.max("msg_offset").alias("last_offset"),
+        )
+    )
+    if doubled := report.where("lake_rows != distinct_offsets").first():
+        raise RuntimeError(f"the lake holds messages of partition {doubled.partition_id} more than once")
+    return report

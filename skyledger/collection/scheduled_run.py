@@ -1,13 +1,15 @@
 """The entry point that a scheduler calls every collection interval."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.collection.collector import publish_readings, store_responses
 from skyledger.functions.frames import union_all
+from skyledger.functions.times import COLLECTION_INTERVAL
 from skyledger.lake.inspection import verify_write
 from skyledger.lake.store import read_lake
 from skyledger.monitoring.fan_out import MonitoringStores, fan_out
@@ -24,15 +26,25 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Locations:
+    """Where a service keeps its tables and progress. `topic` is unused if the topic is in Kafka."""
+
     responses: Folder
     failures: Folder
+    topic: Folder
     monitoring: Folder
     lake: Folder
     lake_progress: Folder
+    warehouse: Folder
 
     @classmethod
-    def under(cls, root: Folder) -> "Locations":
-        return cls(root / "responses", root / "failures", root / "monitoring", root / "lake", root / "progress")
+    def under(cls, home: Folder) -> "Locations":
+        return cls(*[home / location.name for location in fields(cls)])
+
+
+def label_of_run(started_at: datetime) -> str:
+    """Name a run after its collection slot, so that a retry within the slot has the same label."""
+    slot_start = started_at - (started_at - datetime.fromtimestamp(0, UTC)) % COLLECTION_INTERVAL
+    return f"{slot_start.astimezone(UTC):%Y%m%dT%H%M}Z"
 
 
 def run_collection(responses: DataFrame, topic: Topic, locations: Locations, run_label: str) -> DataFrame:

@@ -5,7 +5,7 @@ To close the last gap, text is parsed as the first of two array elements. The pa
 mark, only if the text is a single whole value.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, as_column
@@ -28,7 +28,8 @@ def utf8_text(payload: ColumnOrName) -> Column:
 
 def is_object(text: Column, allow_nan: bool = False) -> Column:
     """Whether the text is one complete JSON object and nothing else; never null."""
-    return _holds_one_object(parse_fields(_with_end_mark(text), f"array<struct<{_MARK} boolean>>", allow_nan))
+    elements = parse_fields(_with_end_mark(text), f"array<struct<{_MARK} boolean>>", allow_nan)
+    return elements.eqNullSafe(F.expr(f"array(struct(NULL AS {_MARK}), struct(true AS {_MARK}))"))
 
 
 def parse_fields(text: Column, schema: str, allow_nan: bool = False) -> Column:
@@ -47,15 +48,8 @@ def parse_object(text: Column, schema: str, allow_nan: bool = False) -> Column:
     then is the syntax checked on its own.
     """
     fields = f"{schema}, {_MARK} boolean"
-    envelope = F.concat(F.lit(f'{{"{_MARK}":'), _with_end_mark(text), F.lit("}"))
-
-    def settle(attempt: Column) -> Column:
-        is_clean = attempt[_FAULT].isNull() & _holds_one_object(attempt[_MARK])
-        with_care = F.when(is_object(text, allow_nan), parse_fields(text, fields, allow_nan))
-        return F.when(is_clean, F.get(attempt[_MARK], 0)).otherwise(with_care)
-
-    strict_pass = parse_fields(envelope, f"{_MARK} array<struct<{fields}>>, {_FAULT} string")
-    return F.transform(F.array(strict_pass), settle)[0]
+    if_faultless = F.transform(F.array(_parse_strictly(text, f"struct<{fields}>")), _faultless_object)[0]
+    return F.coalesce(if_faultless, F.when(is_object(text, allow_nan), parse_fields(text, fields, allow_nan)))
 
 
 def once(value: Column) -> Column:
@@ -77,35 +71,29 @@ def key_count(text: Column) -> Column:
     return F.array_size(F.array_distinct(F.json_object_keys(text)))
 
 
-def tagged_members(text: Column) -> Column:
-    """The `key` and `value` of each member of a valid JSON object; of a repeated key, the last.
+def explode_members(rows: DataFrame, text: Column) -> DataFrame:
+    """A row with `field_name` and `json_type` for each top-level key of each text that is a strict JSON object.
 
-    Every string literal is tagged with a leading `s`. Read as plain text, a value then shows its type in its
-    first character, whatever its size or depth. `member_name` and `member_type` undo the tagging.
+    Of a repeated key, the last value counts. Every string literal is first prefixed with `s`. Read as plain text,
+    a value then shows its type in its first character, whatever its size or depth.
     """
-
-    def without_repeats(backwards: Column) -> Column:
-        keys = backwards["key"]
-        firsts = F.filter(backwards, lambda member, index: F.array_position(keys, member["key"]) == index + 1)
-        return F.when(F.array_size(F.array_distinct(keys)) < F.array_size(backwards), firsts).otherwise(backwards)
-
-    members = parse_fields(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string,string>")
-    return F.transform(F.array(F.reverse(F.map_entries(members))), without_repeats)[0]
-
-
-def member_name(tagged_key: ColumnOrName) -> Column:
-    return F.substr(tagged_key, F.lit(2))
-
-
-def member_type(tagged_value: ColumnOrName) -> Column:
-    initial = F.ascii(tagged_value)
-    return (
+    tagged = _parse_strictly(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string,string>")
+    keys, initial = F.col("_backwards.key"), F.substring("_member.value", 1, 1)
+    json_type = (
         F.when(initial.isNull(), "null")
-        .when(initial <= ord("9"), "number")
-        .when(initial == ord("s"), "string")
-        .when(initial == ord("{"), "object")
-        .when(initial == ord("["), "array")
-        .otherwise("boolean")
+        .when(initial == "s", "string")
+        .when(initial == "{", "object")
+        .when(initial == "[", "array")
+        .when(initial.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+    return (
+        rows.withColumn("_parsed", once(tagged))
+        .withColumn("_backwards", once(F.reverse(F.map_entries(_faultless_object(F.col("_parsed"))))))
+        .withColumn("_keys_if_repeated", F.when(F.array_size(F.array_distinct(keys)) < F.array_size(keys), keys))
+        .select("*", F.posexplode("_backwards").alias("_index", "_member"))
+        .where("_keys_if_repeated IS NULL OR array_position(_keys_if_repeated, _member.key) = _index + 1")
+        .select(*rows.columns, F.expr("substr(_member.key, 2) AS field_name"), json_type.alias("json_type"))
     )
 
 
@@ -113,6 +101,13 @@ def _with_end_mark(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":true}}]'))
 
 
-def _holds_one_object(elements: Column) -> Column:
-    is_pair = (F.array_size(elements) == 2) & F.get(elements, 0).isNotNull()
-    return (is_pair & F.get(elements, 1)[_MARK]).eqNullSafe(True)
+def _parse_strictly(text: Column, object_type: str) -> Column:
+    envelope = F.concat(F.lit(f'{{"{_MARK}":'), _with_end_mark(text), F.lit("}"))
+    return parse_fields(envelope, f"{_MARK} array<{object_type}>, {_FAULT} string")
+
+
+def _faultless_object(parsed: Column) -> Column:
+    """The object that `_parse_strictly` found, if that met no fault and reached the end mark."""
+    elements = parsed[_MARK]
+    is_whole = (F.array_size(elements) == 2) & F.get(elements, 1)[_MARK].isNotNull()
+    return F.when(parsed[_FAULT].isNull() & is_whole, F.get(elements, 0))

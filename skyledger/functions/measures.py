@@ -28,9 +28,6 @@ MEASURES = {
     "rainintensity": Measure("rainIntensity", "rain_intensity", DecimalType(8, 3), 0, 500),
 }
 
-# Decimals of up to six significant digits all have a 32-bit float of their own.
-_FLOAT_DIGITS = 6
-
 
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN, which Spark sorts above infinity, and for both infinities; null for null."""
@@ -59,18 +56,9 @@ def all_plausible(names: Iterable[str]) -> Column:
 def round_as_written(value: Column, target: DecimalType) -> Column:
     """Round a float's shortest decimal text half away from zero; null if it does not fit `target`.
 
-    A sender that wrote 2.675 means 2.68, although the nearest float lies just below 2.675. Ordinary
-    magnitudes are compared with the float of the halfway point, which gives the same answer as printing
-    and parsing at a fraction of the cost.
+    A sender that wrote 2.675 means 2.68, although the nearest float lies just below 2.675.
     """
-    factor = 10**target.scale
-    magnitude = F.abs(value)
-    below = F.floor(magnitude.cast("double") * factor)
-    halfway = ((below + 0.5) / factor).cast("float")
-    units = (below + (magnitude >= halfway).cast("int")) * F.signum(value).cast("int")
-    by_arithmetic = units.cast("decimal(9,0)") * F.expr(f"1E-{target.scale}BD")
-    ordinary = magnitude < 10 ** (_FLOAT_DIGITS - target.scale - 1)
-    return F.when(ordinary, by_arithmetic.try_cast(target)).otherwise(value.cast("string").try_cast(target))
+    return value.cast("string").try_cast(target)
 
 
 def is_unfit(value: Column, target: DecimalType) -> Column:

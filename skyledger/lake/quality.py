@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import MEASURES, finite, is_finite, is_plausible
 from skyledger.functions.times import micros, micros_between
-from skyledger.lake.series import finite_values, linked_series, site_chunk, usable
+from skyledger.lake.series import finite_values, linked_series, observed_date, site_chunk, usable
 from skyledger.operators.sequences import equal_runs
 from skyledger.schemas import SITE
 
@@ -60,3 +60,23 @@ def find_stuck_values(
     return runs.selectExpr(
         *series, "first AS first_at", "last AS last_at", "length AS readings", "value AS stuck_value"
     )
+
+
+def count_repeats(readings: DataFrame) -> DataFrame:
+    """Per site and UTC date, the observations that came more than once: `resent` unchanged, or `revised`."""
+    copies = F.count("*")
+    differences = [
+        (F.min(name) != F.max(name)).eqNullSafe(True) | F.count(name).between(1, copies - 1) for name in MEASURES
+    ]
+    return (
+        usable(readings)
+        .groupBy(*SITE, "observed_at")
+        .agg(copies.alias("copies"), F.greatest(*differences).alias("is_revised"))
+        .where("copies > 1")
+        .groupBy(*SITE, observed_date())
+        .agg(
+            F.count_if(~F.col("is_revised")).alias("resent"),
+            F.count_if("is_revised").alias("revised"),
+            F.sum(F.col("copies") - 1).alias("surplus_rows"),
+        )
+    )

@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import AXES, chord_km, length
-from skyledger.operators.skew import join_lookup
+from skyledger.operators.skew import fits_broadcast, join_lookup
+
+# A ball touches at most two cubes of its own diameter along each axis.
+_CUBES_PER_SEARCH = 8
 
 
 def own_cube(side: Column | float) -> Column:
@@ -32,6 +35,9 @@ def join_points(centres: DataFrame, others: DataFrame, reach: float, on: Sequenc
     side = 2 * reach
     near = F.struct(*[name for name in others.columns if name not in on]).alias("near")
     placed = others.select(own_cube(side).alias("cube"), *on, near)
+    if not fits_broadcast(centres, copies=_CUBES_PER_SEARCH):
+        # The planner does not know that the centres multiply, and might still broadcast them.
+        placed = placed.hint("merge")
     pairs = join_lookup(to_cubes_in_reach(centres, reach, side), placed, ["cube", *on], ["point"])
     return pairs.where(chord_km("point", "near.point") <= reach).drop("cube")
 

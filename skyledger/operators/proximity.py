@@ -95,8 +95,8 @@ def _cell_links(cells: DataFrame, members: DataFrame, reach: float, steps: list[
     onward = cells.withColumn("step", F.explode(F.array(*[F.col("cell.step") + step for step in steps])))
     # Each cell's sample point lies within `reach` of all its points, hence three times the reach.
     pairs = materialize(
-        join_points(onward, cells.withColumn("step", F.col("cell.step")), 3 * reach, ["step"])
-        .where("cell.step < step OR node < near.node")
+        join_points(cells.withColumn("step", F.col("cell.step")), onward, 3 * reach, ["step"])
+        .where("near.cell.step < step OR node < near.node")
         .where(nearest_in_box("box.low", "box.high", "near.box") <= reach)
         .withColumn("is_sure", chord_km("point", "near.point") <= reach)
         .selectExpr("node AS a", "near.node AS b", "cell", "near.cell AS other_cell", "is_sure")

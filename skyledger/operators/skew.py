@@ -21,10 +21,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
+    """Whether that many copies of the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return not rows.isStreaming and estimated_bytes(rows) <= limit
+    return not rows.isStreaming and estimated_bytes(rows) * copies <= limit
 
 
 @dataclass(frozen=True)

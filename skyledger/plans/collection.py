@@ -12,7 +12,7 @@ from skyledger.collection.scheduled_run import Locations, run_collection
 from skyledger.functions.frames import union_all
 from skyledger.functions.json_text import key_count, utf8_text
 from skyledger.functions.measures import MEASURES
-from skyledger.plans.sql_parts import JUDGED_RESPONSES, ON_GLOBE, json_measures, json_number, json_text
+from skyledger.plans.sql_parts import ANSWERED_READINGS, JUDGED_RESPONSES, ON_GLOBE, json_number
 from skyledger.schemas import SITE
 from skyledger.sources.dataset import read_table
 from skyledger.sources.folders import job_folder
@@ -48,24 +48,20 @@ def collect_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_readings(topic.read(), keep=["time_text"]).select(*SITE, "time_text", *MEASURES)
 
 
-PUBLISHED_READINGS_SQL = f"""
-SELECT latitude, longitude, {json_text('$.data.time')} AS time_text, {json_measures('$.data.values')}
-FROM {JUDGED_RESPONSES} WHERE reason IS NULL
-"""
+PUBLISHED_READINGS_SQL = f"SELECT * FROM {ANSWERED_READINGS}"
 
 
 def scheduled_collection_run(
     spark: SparkSession, data_dir: str, second_run_from: datetime = datetime(2024, 4, 13, tzinfo=UTC)
 ) -> DataFrame:
     """Take the responses through two scheduled runs, and count the rows at each stage after each run."""
-    folder = job_folder(spark, "scheduled-runs")
-    topic, locations = FolderTopic(folder / "topic"), Locations.under(folder)
-    responses = read_table(spark, data_dir, "api_responses")
-    is_first = F.col("run_at") < second_run_from
-    return union_all(
-        run_collection(responses.where(is_due), topic, locations, f"run-{run_no}").selectExpr(f"{run_no} AS run_no", "*")
-        for run_no, is_due in enumerate((is_first, ~is_first), start=1)
-    )
+    locations = Locations.under(job_folder(spark, "service"))
+    topic, responses = FolderTopic(locations.topic), read_table(spark, data_dir, "api_responses")
+    is_first, reports = F.col("run_at") < second_run_from, []
+    for run_no, is_due in enumerate((is_first, ~is_first), start=1):
+        counts = run_collection(responses.where(is_due), topic, locations, f"run-{run_no}")
+        reports.append(counts.select(F.lit(run_no).alias("run_no"), "*"))
+    return union_all(reports)
 
 
 STAGE_COUNTS_SQL = f"""

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.lake.coverage import daily_delays, find_gaps
 from skyledger.lake.neighbours import compare_with_neighbours, find_shifts
-from skyledger.lake.quality import classify_values, find_spikes, find_stuck_values
+from skyledger.lake.quality import classify_values, count_repeats, find_spikes, find_stuck_values
 from skyledger.plans.sql_parts import (
     DAILY_MEANS,
+    LAKE_MEASURES,
     LAST_OF_INSTANT,
     MEASURE_VALUES,
     ON_GLOBE,
@@ -79,6 +80,21 @@ FROM {MEASURE_VALUES} GROUP BY ALL
 """
 
 
+def repeated_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell harmless re-sends from revisions, to show where keeping only the first arrival would lose corrections."""
+    return count_repeats(read_table(spark, data_dir, "lake_readings"))
+
+
+REPEATS_SQL = f"""
+SELECT latitude, longitude, observed_at::DATE AS observed_date, count(*) FILTER (versions = 1) AS resent,
+       count(*) FILTER (versions > 1) AS revised, sum(copies - 1)::BIGINT AS surplus_rows
+FROM (
+    SELECT latitude, longitude, observed_at, count(*) AS copies, count(DISTINCT ({LAKE_MEASURES})) AS versions
+    FROM lake_readings WHERE observed_at IS NOT NULL GROUP BY ALL)
+WHERE copies > 1 GROUP BY ALL
+"""
+
+
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag single temperatures that jump away from the readings on both sides, which weather does not do."""
     return find_spikes(read_table(spark, data_dir, "lake_readings"))

@@ -10,7 +10,7 @@ from skyledger.schemas import SITE
 from skyledger.sources.dataset import read_table
 from skyledger.sources.folders import job_folder
 from skyledger.warehouse.dimensions import merge_locations
-from skyledger.warehouse.model import LOCATIONS, Star, Warehouse
+from skyledger.warehouse.model import LOCATIONS, Warehouse
 from skyledger.warehouse.register import find_same_places, label_as_of, site_versions
 
 _CHECKED_SITES = """(
@@ -38,8 +38,7 @@ SITE_VIOLATIONS_SQL = f"SELECT entry_id, violations = '' AS is_valid, violations
 
 def upsert_location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a copy of the site dimension up to date with the register, keeping the ids that facts use."""
-    warehouse = Warehouse(job_folder(spark, "warehouse"), base=Star.from_dataset(spark, data_dir))
-    return merge_locations(warehouse, read_table(spark, data_dir, "sites"))
+    return merge_locations(Warehouse.copy_of(spark, data_dir), read_table(spark, data_dir, "sites"))
 
 
 # All columns but `localisation_id`, since new ids are the loader's choice.

@@ -142,3 +142,19 @@ FROM {DAILY_MEANS} JOIN (
 ) USING (latitude, longitude)
 WHERE mois = month(observed_date) AND normal_facts >= 10
 """
+
+
+def monthly_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each site's heating and cooling degree days against 18 °C, the usual gauge of energy demand."""
+    return reports.total_degree_days(Star.from_dataset(spark, data_dir))
+
+
+DEGREE_DAYS_SQL = f"""
+SELECT localisation_id, annee, mois, count(*)::INT AS day_count,
+       coalesce(sum(18 - t) FILTER (t < 18), 0) AS heating_degree_days,
+       coalesce(sum(t - 18) FILTER (t > 18), 0) AS cooling_degree_days
+FROM (
+    SELECT localisation_id, annee, mois, date_complete, (min(temperature) + max(temperature))::DOUBLE / 2 AS t
+    FROM fait_mesures_meteo JOIN dim_temps USING (temps_id) WHERE {_PLAUSIBLE} GROUP BY ALL)
+GROUP BY ALL
+"""

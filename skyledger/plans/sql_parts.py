@@ -4,6 +4,7 @@ PLAUSIBLE_TEMPERATURE = "observed_at IS NOT NULL AND temperature BETWEEN -90 AND
 ON_GLOBE = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 TIMELY = "epoch_us(ingested_at) - epoch_us(observed_at) <= 86400000000"
 LAST_OF_INSTANT = "row_number() OVER (PARTITION BY latitude, longitude, observed_at ORDER BY reading_id DESC) = 1"
+LOADABLE = "observed_at IS NOT NULL AND unfit = '' AND length(source_file) <= 200"
 SLOT_START = "time_bucket(INTERVAL 2 HOUR, observed_at)"
 STAR = "fait_mesures_meteo JOIN dim_temps USING (temps_id) JOIN dim_localisation USING (localisation_id)"
 LAKE_MEASURES = "temperature, humidity, windspeed, cloudcover, rainintensity"
@@ -20,6 +21,19 @@ DAILY_MEANS = f"""(
     SELECT latitude, longitude, observed_at::DATE AS observed_date, avg(temperature::DOUBLE) AS mean
     FROM lake_readings WHERE {PLAUSIBLE_TEMPERATURE} GROUP BY ALL)"""
 
+CHECKED_LINES = """(
+    SELECT *, concat_ws(',',
+        CASE WHEN mesure_id IS NULL THEN 'mesure_id' END, CASE WHEN temps_id IS NULL THEN 'temps_id' END,
+        CASE WHEN localisation_id IS NULL THEN 'localisation_id' END,
+        CASE WHEN abs(temperature) >= 999.995 THEN 'temperature' END,
+        CASE WHEN abs(humidity) >= 999.995 THEN 'humidity' END,
+        CASE WHEN abs(wind_speed) >= 9999.995 THEN 'wind_speed' END,
+        CASE WHEN abs(cloud_cover) >= 999.995 THEN 'cloud_cover' END,
+        CASE WHEN abs(rain_intensity) >= 99999.9995 THEN 'rain_intensity' END,
+        CASE WHEN length(source_fichier) > 200 THEN 'source_fichier' END,
+        CASE WHEN length(api_source) > 50 THEN 'api_source' END) AS bad_columns
+    FROM staged_facts)"""
+
 
 def distance(a: str, b: str) -> str:
     """Great-circle km between the sites of two table aliases."""
@@ -78,6 +92,10 @@ JUDGED_RESPONSES = f"""(
                    THEN 'bad_shape' END AS reason
     FROM (SELECT *, {json_object('body')} AS j FROM api_responses))"""
 
+ANSWERED_READINGS = f"""(
+    SELECT latitude, longitude, {json_text('$.data.time')} AS time_text, {json_measures('$.data.values')}
+    FROM {JUDGED_RESPONSES} WHERE reason IS NULL)"""
+
 INDEXED_READINGS = f"""(
     SELECT {_SITE}, {_ISO_TIME} AS observed_at, indexed_at
     FROM (SELECT indexed_at, {json_object('doc')} AS j FROM index_docs WHERE index_name = 'weather_data'))"""

@@ -1,21 +1,25 @@
 """A relational database reached over JDBC. Its SQL must have MERGE, as PostgreSQL 15 and Derby do."""
 
+import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, TimestampNTZType
 
 from skyledger.operators.constraints import TableModel
-from skyledger.sources.folders import is_local, materialize
+from skyledger.sources.folders import is_local, materialize, temporary_tables
 
-# The longest VARCHAR that Derby allows. It counts UTF-16 units, so the model's limits would be too tight.
-_TEXT = "VARCHAR(32672)"
+log = logging.getLogger(__name__)
+
+EXPORT_URL_SETTING = "spark.skyledger.export.url"
+_LOGIN_SETTINGS = {"user": "spark.skyledger.export.user", "password": "spark.skyledger.export.password"}
 _DERBY_DROPPED = "08006"
-_STAGING_ATTEMPTS = 3
+_ROWS_PER_CALL = 10_000
 
 
 @dataclass(frozen=True)
@@ -33,7 +37,7 @@ class Database:
             if connection.getMetaData().getTables(None, connection.getSchema(), model.name, None).next():
                 return
         parts = [
-            f'"{column.name}" {_sql_type(column.dataType)}{" NOT NULL" * (column.name in model.required)}'
+            f'"{column.name}" {self._sql_type(column.dataType)}{" NOT NULL" if column.name in model.required else ""}'
             for column in model.schema
         ]
         parts.append(f'PRIMARY KEY ("{model.primary_key}")')
@@ -45,48 +49,67 @@ class Database:
     def read(self, model: TableModel) -> DataFrame:
         """The table's rows, fetched in parallel by ranges of its primary key."""
         key, table = f'"{model.primary_key}"', f'"{model.name}"'
-        lowest, highest = self._first_row(f"SELECT MIN({key}), MAX({key}) FROM {table}")
-        reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=10_000)
-        return reader.jdbc(
-            self.url, table, key, lowest or 0, highest or 0, self.connections, properties=dict(self.properties)
-        )
+        lowest, highest = (self._value(f"SELECT {end}({key}) FROM {table}") or 0 for end in ("MIN", "MAX"))
+        reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=_ROWS_PER_CALL)
+        return reader.jdbc(self.url, table, key, lowest, highest, self.connections, properties=dict(self.properties))
 
-    def upsert(self, model: TableModel, rows: DataFrame) -> None:
-        """Insert or update rows by primary key, in one transaction. Rows already there are not sent.
+    def upsert(self, model: TableModel, rows: DataFrame, attempts: int = 3) -> None:
+        """Insert or update rows by primary key. Only those that the table lacks, or has differently, are sent.
 
-        Tasks write to a staging table in parallel, and the database merges that into the table.
+        Each task is a transaction. One that is lost just after its commit runs again and breaks the key, so
+        after a failure the rows are compared anew and the rest is sent.
         """
-        changes = materialize(rows.select(*model.schema.names).subtract(self.read(model)))
-        expected = changes.count()
-        if not expected:
-            return
-        for _ in range(_STAGING_ATTEMPTS):
-            with self._staged(changes.repartition(self.connections, model.primary_key)) as staging:
-                # A task that is lost just after its commit runs again and doubles its rows.
-                if self._first_row(f"SELECT COUNT(*) FROM {staging}") == [expected]:
-                    self.execute(_merge_statement(model, staging))
-                    return
-        raise RuntimeError(f"could not stage exactly {expected} rows for {model.name}")
+        for attempt in range(1, attempts + 1):
+            try:
+                with temporary_tables():
+                    return self._send_differences(model, rows)
+            except Py4JJavaError:
+                if attempt == attempts:
+                    raise
+                log.warning("attempt %d to write %s failed; sending what is still missing", attempt, model.name)
 
     def execute(self, statement: str) -> None:
         with self._connect() as connection:
             connection.createStatement().execute(statement)
 
+    def _send_differences(self, model: TableModel, rows: DataFrame) -> None:
+        key, names = model.primary_key, model.schema.names
+        compared = rows.join(self.read(model).select(key, F.struct(*names).alias("stored")), key, "left")
+        differing = compared.where(~F.col("stored").eqNullSafe(F.struct(*names)))
+        changes = materialize(differing.select(*names, F.isnull("stored").alias("is_new")))
+        new_rows, changed_rows = changes.selectExpr("count_if(is_new)", "count_if(NOT is_new)").first()
+        # Updates go first, since one may free a unique key that a new row takes.
+        if changed_rows:
+            with self._staging_table(changes.select(*names)) as staging:
+                self._append(changes.where("NOT is_new").select(*names), staging, key)
+                self.execute(_update_statement(model, staging))
+        if new_rows:
+            self._append(changes.where("is_new").select(*names), f'"{model.name}"', key)
+
+    def _append(self, rows: DataFrame, table: str, key: str) -> None:
+        # Each connection fills its own range of the key's index, in order, so they do not wait for each other.
+        in_order = rows.repartitionByRange(self.connections, key).sortWithinPartitions(key)
+        in_order.write.option("batchsize", _ROWS_PER_CALL).jdbc(self.url, table, "append", dict(self.properties))
+
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
+    def _staging_table(self, like: DataFrame) -> Iterator[str]:
         staging = f"staging_{uuid.uuid4().hex}"
-        rows.limit(0).write.jdbc(self.url, staging, "errorifexists", dict(self.properties))
+        like.limit(0).write.jdbc(self.url, staging, "errorifexists", dict(self.properties))
         try:
-            rows.write.option("batchsize", 10_000).jdbc(self.url, staging, "append", dict(self.properties))
             yield staging
         finally:
             self.execute(f"DROP TABLE {staging}")
 
-    def _first_row(self, query: str) -> list:
+    def _sql_type(self, data_type: DataType) -> str:
+        if isinstance(data_type, StringType):
+            return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+        return "TIMESTAMP" if isinstance(data_type, TimestampNTZType) else data_type.simpleString().upper()
+
+    def _value(self, query: str):
         with self._connect() as connection:
             result = connection.createStatement().executeQuery(query)
             result.next()
-            return [result.getObject(index + 1) for index in range(result.getMetaData().getColumnCount())]
+            return result.getObject(1)
 
     @contextmanager
     def _connect(self):
@@ -102,11 +125,19 @@ class Database:
             connection.close()
 
 
+def configured_database(spark: SparkSession) -> Database:
+    """The database whose JDBC URL, user and password are in the session's settings."""
+    if not (url := spark.conf.get(EXPORT_URL_SETTING, None)):
+        raise LookupError(f"set {EXPORT_URL_SETTING} to the database's JDBC URL")
+    login = {name: spark.conf.get(setting, None) for name, setting in _LOGIN_SETTINGS.items()}
+    return Database(spark, url, {name: value for name, value in login.items() if value})
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A throwaway Derby database inside this process. It opens no port, so only a local session reaches it."""
     if not is_local(spark):
-        raise RuntimeError("executors cannot reach an embedded database; give the URL of a shared one")
+        raise RuntimeError(f"executors cannot reach an embedded database; name a shared one in {EXPORT_URL_SETTING}")
     # Keeps Derby from writing a log file to the working directory. Its errors are raised regardless.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
@@ -122,21 +153,14 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
                 raise
 
 
-def _sql_type(data_type: DataType) -> str:
-    if isinstance(data_type, StringType):
-        return _TEXT
-    return "TIMESTAMP" if isinstance(data_type, TimestampNTZType) else data_type.simpleString().upper()
-
-
-def _quoted(names) -> str:
+def _quoted(names: Iterable[str]) -> str:
     return ", ".join(f'"{name}"' for name in names)
 
 
-def _merge_statement(model: TableModel, staging: str) -> str:
-    values = {c.name: f'CAST(s."{c.name}" AS {_sql_type(c.dataType)})' for c in model.schema}
-    updates = ", ".join(f'"{name}" = {value}' for name, value in values.items() if name != model.primary_key)
+def _update_statement(model: TableModel, staging: str) -> str:
+    key = model.primary_key
+    updates = ", ".join(f'"{name}" = s."{name}"' for name in model.schema.names if name != key)
     return (
-        f'MERGE INTO "{model.name}" t USING {staging} s ON t."{model.primary_key}" = s."{model.primary_key}" '
-        f"WHEN MATCHED THEN UPDATE SET {updates} "
-        f"WHEN NOT MATCHED THEN INSERT ({_quoted(values)}) VALUES ({', '.join(values.values())})"
+        f'MERGE INTO "{model.name}" t USING {staging} s ON t."{key}" = s."{key}" '
+        f"WHEN MATCHED THEN UPDATE SET {updates}"
     )

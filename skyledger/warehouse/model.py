@@ -10,7 +10,7 @@ from skyledger.operators.constraints import TableModel
 from skyledger.operators.merging import append_unseen
 from skyledger.schemas import SITE, TABLES
 from skyledger.sources.dataset import read_table
-from skyledger.sources.folders import Folder
+from skyledger.sources.folders import Folder, job_folder
 from skyledger.sources.table import Table
 
 SCHEMA_NAME = "meteo_dw"
@@ -23,8 +23,17 @@ HOURS = TableModel(
     primary_key="temps_id",
     unique_key=("date_complete", "heure"),
     required=(
-        *("temps_id", "date_complete", "annee", "mois", "jour", "heure", "jour_semaine"),
-        *("nom_jour", "nom_mois", "saison", "timestamp_complet"),
+        "temps_id",
+        "date_complete",
+        "annee",
+        "mois",
+        "jour",
+        "heure",
+        "jour_semaine",
+        "nom_jour",
+        "nom_mois",
+        "saison",
+        "timestamp_complet",
     ),
     max_lengths={"nom_jour": 10, "nom_mois": 10, "saison": 10},
 )
@@ -75,6 +84,11 @@ class Warehouse:
             Table(folder / model.name, model.columns, base=rows) for model, rows in zip(MODELS, base or [None] * 3)
         )
 
+    @classmethod
+    def copy_of(cls, spark: SparkSession, data_dir: str) -> Warehouse:
+        """A copy of a dataset's star in the scratch space, for a job to change."""
+        return cls(job_folder(spark, "warehouse"), base=Star.from_dataset(spark, data_dir))
+
     def read(self) -> Star:
         return Star(self.hours.read(), self.locations.read(), self.facts.read())
 

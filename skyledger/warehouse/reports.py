@@ -39,9 +39,15 @@ class Area:
 
 
 def statistics_by_site(
-    star: Star, grain: Sequence[str] = ("date_complete",), dates: tuple[date, date] | None = None
+    star: Star,
+    grain: Sequence[str] = ("date_complete",),
+    dates: tuple[date, date] | None = None,
+    place: Sequence[str] = ("ville", "pays"),
 ) -> DataFrame:
-    """Fact counts and measure statistics per site and `grain`, which is any columns of the hour dimension."""
+    """Fact counts and measure statistics per site and `grain`, optionally within a range of dates.
+
+    `grain` is any columns of the hour dimension, and `place` the columns of the site dimension to show.
+    """
     hours = star.hours.where(F.col("date_complete").between(*dates)) if dates else star.hours
     statistics = {
         "facts": F.count("*"),
@@ -55,7 +61,7 @@ def statistics_by_site(
         .groupBy("localisation_id", *grain)
         .agg(*[value.alias(name) for name, value in statistics.items()])
         .join(star.locations, "localisation_id")
-        .select("localisation_id", *grain, "ville", "pays", *statistics)
+        .select("localisation_id", *grain, *place, *statistics)
     )
 
 
@@ -200,5 +206,23 @@ def compare_with_normals(readings: DataFrame, star: Star, normal_year: int, min_
     )
 
 
+def total_degree_days(star: Star, base: float = 18) -> DataFrame:
+    """Per site and month, by how many degrees and days it was below and above `base`.
+
+    A day's temperature is halfway between its low and its high. Days without facts add nothing.
+    """
+    midrange = (F.min("temperature") + F.max("temperature")).cast("double") / 2
+    days = _temperatures(star).groupBy("localisation_id", "annee", "mois", "date_complete")
+    return (
+        days.agg((midrange - base).alias("excess"))
+        .groupBy("localisation_id", "annee", "mois")
+        .agg(
+            F.count("*").cast("int").alias("day_count"),
+            F.sum(F.greatest(-F.col("excess"), F.lit(0.0))).alias("heating_degree_days"),
+            F.sum(F.greatest("excess", F.lit(0.0))).alias("cooling_degree_days"),
+        )
+    )
+
+
 def _temperatures(star: Star) -> DataFrame:
     return star.facts.where(is_plausible("temperature")).join(star.hours, "temps_id")
