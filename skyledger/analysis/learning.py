@@ -1,6 +1,6 @@
 """Models learned over all sites with MLlib.
 
-The forecasting models train on what was observed before a cutoff and predict what follows it. Their inputs
+They train on what was observed before a cutoff and predict what follows it. The forecasts' inputs
 are windows over a site's two-hour slots, of which there are twelve a day however busy the site is.
 """
 
@@ -10,7 +10,6 @@ from datetime import datetime
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -127,36 +126,6 @@ def estimate_humidity(readings: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def cluster_climates(readings: DataFrame, types: int = 4, min_rows: int = 24, starts: int = 3) -> DataFrame:
-    """Group the sites into climate types by k-means on four standardised features; the best start wins."""
-    features = {
-        "mean_temperature": F.avg("temperature"),
-        "stddev_temperature": F.stddev_samp("temperature"),
-        "mean_humidity": F.avg("humidity"),
-        "mean_windspeed": F.avg("windspeed"),
-    }
-    sites = materialize(
-        readings.where(all_plausible(["temperature", "humidity", "windspeed"]))
-        .groupBy(*SITE)
-        .agg(F.count("*").alias("rows"), *[value.alias(name) for name, value in features.items()])
-        .where(F.col("rows") >= min_rows)
-        .drop("rows")
-    )
-    count, *scales = sites.agg(F.count("*"), *[F.struct(F.avg(name), F.stddev_pop(name)) for name in features]).first()
-    if not count:
-        return sites.withColumn("climate_type", F.lit(0))
-
-    # A spread this small is what rounding leaves of a constant feature.
-    scaled = [
-        (F.col(name) - mean) / spread if spread > 1e-12 else F.lit(0.0) for name, (mean, spread) in zip(features, scales)
-    ]
-    points = sites.withColumn("features", array_to_vector(F.array(*scaled)))
-    k_means = KMeans(k=types, predictionCol="climate_type", maxIter=100, tol=1e-3)
-    models = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
-
-
 def _with_slot_before(slots: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the struct `before`, with the columns of the site's directly preceding slot if it has one."""
     last = F.lag(F.struct("slot", *columns)).over(Window.partitionBy(*SITE).orderBy("slot"))

@@ -5,7 +5,7 @@ import sys
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import once, parse_fields, parse_object, text_value
+from skyledger.functions.json_text import object_keys, once, parse_fields, parse_object, text_value
 from skyledger.functions.measures import MEASURES, is_finite
 from skyledger.functions.times import utc_date
 from skyledger.operators.quantiles import percentile_rank, values_at_ranks
@@ -83,7 +83,7 @@ def summarise_runs(responses: DataFrame) -> DataFrame:
 
 
 def _has_key(text: Column, key: str) -> Column:
-    return F.array_contains(F.json_object_keys(text), key)
+    return F.array_contains(object_keys(text), key)
 
 
 def _writable(number: Column) -> Column:

@@ -66,16 +66,22 @@ def text_value(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
 
+def object_keys(text: Column) -> Column:
+    """The top-level keys of a JSON object. The second, slower way is for numbers too long for the first."""
+    return F.coalesce(F.json_object_keys(text), F.map_keys(parse_fields(text, "map<string,string>")))
+
+
 def key_count(text: Column) -> Column:
     """The number of distinct top-level keys of a JSON object."""
-    return F.array_size(F.array_distinct(F.json_object_keys(text)))
+    return F.array_size(F.array_distinct(object_keys(text)))
 
 
 def explode_members(rows: DataFrame, text: Column) -> DataFrame:
     """A row with `field_name` and `json_type` for each top-level key of each text that is a strict JSON object.
 
     Of a repeated key, the last value counts. Every string literal is first prefixed with `s`. Read as plain text,
-    a value then shows its type in its first character, whatever its size or depth.
+    a value then shows its type in its first character, whatever its size. Spark cannot write a value as text
+    that is nested more than 1000 deep, so an object with such a value gives no rows.
     """
     tagged = _parse_strictly(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string,string>")
     keys, initial = F.col("_backwards.key"), F.substring("_member.value", 1, 1)

@@ -23,10 +23,10 @@ def compact(
     Files are as large as the limits allow while all cores still have one to write. The new lake takes the place
     of the old one only if every date has its full row count.
     """
-    dated = readings.select("*", observed_date())
+    dated = readings.withColumn("observed_date", observed_date())
     sizes = _rows_per_date(dated)
-    per_core = sum(sizes.values()) // readings.sparkSession.sparkContext.defaultParallelism
-    file_rows = min(max(per_core, min_file_rows), max_file_rows)
+    total, cores = sum(sizes.values()), readings.sparkSession.sparkContext.defaultParallelism
+    file_rows = min(max(total // cores, min_file_rows), max_file_rows)
 
     dates_by_file_count = defaultdict(list)
     for day, size in sizes.items():
@@ -39,8 +39,8 @@ def compact(
         if changed := {str(day) for day, _ in written.items() ^ sizes.items()}:
             raise RuntimeError(f"compaction changed the row counts of {', '.join(sorted(changed))}")
 
-    laid_out = dated.repartition("observed_date", file_no).sortWithinPartitions("observed_date", *SITE, "observed_at")
-    dated_lake.replace(laid_out, before_commit=verify)
+    by_file = dated.repartition(max(cores, 2 * total // file_rows), "observed_date", file_no)
+    dated_lake.replace(by_file.sortWithinPartitions("observed_date", *SITE, "observed_at"), before_commit=verify)
 
 
 def describe_layout(dated_lake: Table) -> DataFrame:

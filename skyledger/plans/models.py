@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analysis import learning, site_models
+from skyledger.analysis.climates import cluster_climates
 from skyledger.analysis.clipping import clipped_baselines
 from skyledger.plans.sql_parts import PLAUSIBLE_TEMPERATURE, SLOT_START
 from skyledger.sources.dataset import read_table
@@ -71,7 +72,7 @@ WHERE {PLAUSIBLE_TEMPERATURE} AND cloudcover BETWEEN 0 AND 100
 
 def cluster_site_climates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the sites into four types of climate, so that like can be compared with like."""
-    return learning.cluster_climates(read_table(spark, data_dir, "lake_readings"))
+    return cluster_climates(read_table(spark, data_dir, "lake_readings"))
 
 
 CLIMATE_FEATURES_SQL = """

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger.schemas import TABLES
+from skyledger.sources.folders import Folder
 
 
 def utc(text: str) -> datetime:
@@ -23,6 +24,12 @@ def site(latitude: float, longitude: float) -> dict:
     return {"latitude": Decimal(f"{latitude:.8f}"), "longitude": Decimal(f"{longitude:.8f}")}
 
 
+def reading(reading_id: int, observed_at: str | None = "2024-03-01T12:00", **columns) -> dict:
+    """A lake row at one ordinary site, ingested when it was observed unless `columns` says otherwise."""
+    times = {"observed_at": observed_at and utc(observed_at), "ingested_at": utc(observed_at or "2024-03-01")}
+    return {"reading_id": reading_id, **site(1, 2), **times, "source_file": "file", **columns}
+
+
 def arrow_table(name: str, records: list[dict]) -> pa.Table:
     """Rows of one of the service's tables. Columns that a record omits are null."""
     return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(TABLES[name])))
@@ -52,6 +59,23 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
+def values(result: DataFrame, column: str) -> list:
+    """A column's values in rising order, nulls first."""
+    return result.select(column).toArrow().sort_by(column, null_placement="at_start")[column].to_pylist()
+
+
+def payloads(spark, *texts: str) -> DataFrame:
+    return spark.createDataFrame(pa.table({"msg_value": pa.array([text.encode() for text in texts], pa.binary())}))
+
+
+def forget_last_batch(progress: Folder) -> None:
+    """Leave a stream's progress as a crash does that comes after a batch is written but before it is recorded."""
+    commits = Path(progress.path) / "commits"
+    last = max(int(record.name) for record in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink()
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Compare frames, Arrow tables or lists of dicts as multisets. Only floats may differ, by `tolerance`."""
     got, wanted = (
