@@ -15,7 +15,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.measures import all_plausible, plausible
+from skyledger.functions.measures import plausible
 from skyledger.functions.times import DAY, micros
 from skyledger.lake.series import SLOTS_PER_DAY, slot, slot_start, usable
 from skyledger.operators.skew import join_lookup
@@ -107,10 +107,8 @@ def estimate_humidity(readings: DataFrame, cutoff: datetime) -> DataFrame:
     the cutoff, and each site then adds its own mean error on those.
     """
     rain = _or_typical("rainintensity")
-    inputs = [
-        *[F.col("temperature"), F.col("cloudcover"), _or_typical("windspeed"), rain > 0, F.log1p(rain)],
-        *[F.cos(_solar_angle()), F.sin(_solar_angle()), F.abs("latitude")],
-    ]
+    weather = [F.col("temperature"), F.col("cloudcover"), _or_typical("windspeed"), rain > 0, F.log1p(rain)]
+    inputs = [*weather, F.cos(_solar_angle()), F.sin(_solar_angle()), F.abs("latitude")]
     cases = usable(readings, "temperature", "cloudcover").select(
         "reading_id", *SITE, "observed_at", plausible("humidity").alias("known_humidity"), _packed(inputs)
     )
@@ -119,7 +117,7 @@ def estimate_humidity(readings: DataFrame, cutoff: datetime) -> DataFrame:
 
     general = _fit_linear(_least_squares(), training)
     site_error = F.sum(F.col("label") - general) / (F.count("*") + _PRIOR_WEIGHT)
-    site_errors = training.groupBy(*SITE).agg(site_error.alias("site_error"))
+    site_errors = materialize(training.groupBy(*SITE).agg(site_error.alias("site_error")))
     estimate = _TYPICAL["humidity"] + general + F.coalesce("site_error", F.lit(0.0))
     return join_lookup(cases.where(~is_training), site_errors, SITE, ["reading_id"], "left").select(
         "reading_id", "known_humidity", F.greatest(F.lit(0.0), F.least(F.lit(100.0), estimate)).alias("estimate")

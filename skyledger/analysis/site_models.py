@@ -15,6 +15,7 @@ from skyledger.functions.times import DAY, micros, micros_between, period_index,
 from skyledger.lake.series import usable
 from skyledger.operators.skew import join_lookup
 from skyledger.schemas import SITE
+from skyledger.sources.folders import materialize
 
 SCORED_MEASURES = ("temperature", "humidity", "windspeed")
 # The 99.9th percentile of the chi-squared distribution with three degrees of freedom.
@@ -73,7 +74,7 @@ def score_against_usual(
     """Score the readings from `cutoff` on by their squared Mahalanobis distance from the site's earlier ones."""
     complete = usable(readings, *SCORED_MEASURES)
     values = [F.col(name).cast("double") for name in SCORED_MEASURES]
-    models = (
+    models = materialize(
         complete.where(F.col("observed_at") < cutoff)
         .groupBy(*SITE)
         .agg(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import plans
 from skyledger.collection.collector import fetch_observations
 from skyledger.collection.messages import default_site
-from skyledger.collection.scheduled_run import Locations, label_of_run, run_collection
+from skyledger.collection.scheduled_run import Locations, collect, label_of_run, run_collection
 from skyledger.lake.dashboard import latest_readings
 from skyledger.lake.inspection import describe_readings
 from skyledger.lake.store import scan_lake
@@ -67,7 +67,11 @@ def _collect(args: argparse.Namespace) -> None:
     """One scheduled run: ask the weather service, publish, deliver to monitoring and ingest."""
     sites = _register(args) if args.sites else _session(args).range(1).select(*default_site())
     responses = fetch_observations(sites, live_service(HttpTransport(args.url), args.concurrency))
-    run_collection(responses, _topic(args), _locations(args), args.run or label_of_run(datetime.now(UTC))).show()
+    run_label = args.run or label_of_run(datetime.now(UTC))
+    if args.publish_only:
+        collect(responses, _topic(args), _locations(args), run_label)
+    else:
+        run_collection(responses, _topic(args), _locations(args), run_label).show()
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -129,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--sites", help="the site register, as Parquet; without it, only the default site is asked")
     options.add_argument("--concurrency", type=int, help="most calls in flight; by default one per core")
     options.add_argument("--run", help="label under which a retry repeats nothing; by default the two-hour slot")
+    options.add_argument("--publish-only", action="store_true", help="leave the rest to consumers that keep running")
 
     options = add("ingest", _ingest, _home_option, _topic_options, _pace_options)
     options.add_argument("--start", choices=["earliest", "latest"], default="earliest", help="for a first run")

@@ -47,6 +47,11 @@ def label_of_run(started_at: datetime) -> str:
     return f"{slot_start.astimezone(UTC):%Y%m%dT%H%M}Z"
 
 
+def collect(responses: DataFrame, topic: Topic, locations: Locations, run_label: str) -> None:
+    """Store a run's responses, publish their readings and keep the failures."""
+    publish_readings(store_responses(responses, locations.responses, run_label), topic, locations.failures, run_label)
+
+
 def run_collection(responses: DataFrame, topic: Topic, locations: Locations, run_label: str) -> DataFrame:
     """Collect and publish, deliver to monitoring, list the indices, and ingest into the lake.
 
@@ -56,8 +61,7 @@ def run_collection(responses: DataFrame, topic: Topic, locations: Locations, run
     """
     stores = MonitoringStores(locations.monitoring)
     try:
-        stored = store_responses(responses, locations.responses, run_label)
-        publish_readings(stored, topic, locations.failures, run_label)
+        collect(responses, topic, locations, run_label)
     except Exception:
         log.error("collection failed in run %s; going on with the messages already published", run_label)
         raise

@@ -11,7 +11,7 @@ from skyledger.plans.sql_parts import PLAUSIBLE_TEMPERATURE, SLOT_START
 from skyledger.sources.dataset import read_table
 
 HELD_OUT_FROM = datetime(2024, 3, 25, tzinfo=UTC)
-_HELD_OUT_FROM = "TIMESTAMPTZ '2024-03-25 00:00:00+00'"
+TREND_ORIGIN = datetime(2024, 3, 1, tzinfo=UTC)
 
 
 def clipped_site_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def clipped_site_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return clipped_baselines(read_table(spark, data_dir, "lake_readings"))
 
 
-def fit_daily_cycle(spark: SparkSession, data_dir: str, origin: datetime = datetime(2024, 3, 1, tzinfo=UTC)) -> DataFrame:
+def fit_daily_cycle(spark: SparkSession, data_dir: str, origin: datetime = TREND_ORIGIN) -> DataFrame:
     """Separate each site's warming trend from its daily temperature cycle."""
     return site_models.fit_trend_and_cycle(read_table(spark, data_dir, "lake_readings"), origin)
 
@@ -40,7 +40,7 @@ WITH slots AS (
     SELECT latitude, longitude, {SLOT_START} AS slot_start, avg(temperature::DOUBLE) AS actual
     FROM lake_readings WHERE {PLAUSIBLE_TEMPERATURE} GROUP BY ALL)
 SELECT s.*, p.actual AS previous FROM slots s JOIN slots p USING (latitude, longitude)
-WHERE p.slot_start = s.slot_start - INTERVAL 2 HOUR AND s.slot_start >= {_HELD_OUT_FROM}
+WHERE p.slot_start = s.slot_start - INTERVAL 2 HOUR AND s.slot_start >= TIMESTAMPTZ '{HELD_OUT_FROM}'
 """
 
 
@@ -54,7 +54,7 @@ WITH slots AS (
     SELECT latitude, longitude, {SLOT_START} AS slot_start, max(rainintensity) > 0 AS rained
     FROM lake_readings WHERE rainintensity BETWEEN 0 AND 500 GROUP BY ALL)
 SELECT s.* FROM slots s JOIN slots p USING (latitude, longitude)
-WHERE p.slot_start = s.slot_start - INTERVAL 2 HOUR AND s.slot_start >= {_HELD_OUT_FROM}
+WHERE p.slot_start = s.slot_start - INTERVAL 2 HOUR AND s.slot_start >= TIMESTAMPTZ '{HELD_OUT_FROM}'
 """
 
 
@@ -66,7 +66,7 @@ def impute_humidity(spark: SparkSession, data_dir: str, cutoff: datetime = HELD_
 HUMIDITY_CASES_SQL = f"""
 SELECT reading_id, CASE WHEN humidity BETWEEN 0 AND 100 THEN humidity END AS known_humidity FROM lake_readings
 WHERE {PLAUSIBLE_TEMPERATURE} AND cloudcover BETWEEN 0 AND 100
-      AND (known_humidity IS NULL OR observed_at >= {_HELD_OUT_FROM})
+      AND (known_humidity IS NULL OR observed_at >= TIMESTAMPTZ '{HELD_OUT_FROM}')
 """
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.collection.messages import payload_bytes
-from skyledger.functions.frames import union_all
 from skyledger.functions.json_text import key_count
 from skyledger.monitoring.documents import LIST_COLUMNS, append_list
 from skyledger.monitoring.fan_out import MonitoringStores, fan_out
@@ -25,10 +24,9 @@ def fan_out_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = MonitoringStores(job_folder(spark, "monitoring"))
     fan_out(retained_topic(spark, data_dir), stores.sinks(), stores.progress)
     field_count = F.when(F.col("parsed"), key_count(F.col("doc"))).otherwise(0).alias("field_count")
-    return union_all(
-        table.read().select(F.lit(sink).alias("sink"), *POSITION, F.col(name).alias("target"), "parsed", field_count, "doc")
-        for sink, table, name in (("index", stores.index, "index_name"), ("list", stores.list, "list_key"))
-    )
+    indexed = stores.index.read().selectExpr("'index' AS sink", *POSITION, "index_name AS target", "parsed", "doc")
+    listed = stores.list.read().selectExpr("'list' AS sink", *POSITION, "list_key AS target", "parsed", "doc")
+    return indexed.unionByName(listed).select("sink", *POSITION, "target", "parsed", field_count, "doc")
 
 
 # All columns but `doc`, whose layout SQL cannot state.

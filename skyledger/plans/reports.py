@@ -101,11 +101,12 @@ def hottest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOTTEST_SITES_SQL = f"""
 SELECT pays, annee, mois,
-       (row_number() OVER (PARTITION BY pays, annee, mois ORDER BY temperature DESC, localisation_id))::INT AS heat_rank,
-       localisation_id, ville, temperature AS peak_temperature, timestamp_complet AS peak_hour
+       (row_number() OVER (PARTITION BY pays, annee, mois ORDER BY temperature DESC, localisation_id))::INT
+       AS heat_rank, localisation_id, ville, temperature AS peak_temperature, timestamp_complet AS peak_hour
 FROM (
     SELECT * FROM {STAR} WHERE {_PLAUSIBLE}
-    QUALIFY row_number() OVER (PARTITION BY localisation_id, annee, mois ORDER BY temperature DESC, timestamp_complet) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY localisation_id, annee, mois ORDER BY temperature DESC, timestamp_complet) = 1)
 QUALIFY heat_rank <= 3
 """
 

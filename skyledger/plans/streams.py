@@ -66,7 +66,8 @@ WHERE {TIMELY} GROUP BY 1, 2
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of each site's last known values, which a late reading cannot set back."""
-    return aggregates.current_conditions(stream_table(spark, data_dir, "lake_readings"), job_folder(spark, "conditions"))
+    readings = stream_table(spark, data_dir, "lake_readings")
+    return aggregates.current_conditions(readings, job_folder(spark, "conditions"))
 
 
 _LAST_FINITE = "first({0} ORDER BY observed_at DESC, reading_id DESC) FILTER (isfinite({0})) AS {0}"

@@ -58,7 +58,9 @@ DAILY_RAIN_SQL = f"""
 WITH periods AS (
     SELECT latitude, longitude, rainintensity::DOUBLE AS rate, observed_at AS t0, least(
         lead(observed_at) OVER (PARTITION BY latitude, longitude ORDER BY observed_at), t0 + INTERVAL 2 HOUR) AS t1
-    FROM (FROM lake_readings WHERE observed_at IS NOT NULL AND rainintensity BETWEEN 0 AND 500 QUALIFY {LAST_OF_INSTANT}))
+    FROM (
+        FROM lake_readings WHERE observed_at IS NOT NULL AND rainintensity BETWEEN 0 AND 500
+        QUALIFY {LAST_OF_INSTANT}))
 SELECT latitude, longitude, rain_date, sum(hours) AS covered_hours,
        coalesce(sum(hours) FILTER (rate > 0), 0) AS wet_hours, sum(rate * hours) AS rain_mm
 FROM (
@@ -94,7 +96,8 @@ HEAT_STRESS_SQL = f"""
 SELECT latitude, longitude, observed_at::DATE AS observed_date, count(*) AS readings, avg(humidex) AS mean_humidex,
        max(humidex) AS max_humidex, count(*) FILTER (humidex >= 40) AS stress_readings
 FROM (
-    SELECT *, temperature::DOUBLE AS t, t + (6.112 * exp(17.62 * t / (243.12 + t)) * humidity / 100 - 10) * 5 / 9 AS humidex
+    SELECT *, temperature::DOUBLE AS t,
+           t + (6.112 * exp(17.62 * t / (243.12 + t)) * humidity / 100 - 10) * 5 / 9 AS humidex
     FROM lake_readings WHERE {PLAUSIBLE_TEMPERATURE} AND humidity BETWEEN 0 AND 100)
 GROUP BY ALL
 """
@@ -145,7 +148,8 @@ links AS MATERIALIZED (
     SELECT a.id AS a, b.id AS b FROM cells a, cells b
     WHERE b.slot BETWEEN a.slot - INTERVAL 2 HOUR AND a.slot + INTERVAL 2 HOUR AND {distance('a', 'b')} <= 50),
 reach(seed, id) AS (
-    SELECT a, a FROM links GROUP BY a HAVING min(b) = a UNION SELECT seed, b FROM reach JOIN links ON id = a AND b > seed)
+    SELECT a, a FROM links GROUP BY a HAVING min(b) = a
+    UNION SELECT seed, b FROM reach JOIN links ON id = a AND b > seed)
 SELECT system_id, min(slot) AS first_slot, max(slot) AS last_slot, count(*) AS cells,
        count(DISTINCT (latitude, longitude)) AS site_count, max(peak) AS peak_intensity
 FROM cells JOIN (SELECT id, min(seed) AS system_id FROM reach GROUP BY id) USING (id) GROUP BY ALL

@@ -183,7 +183,8 @@ def _staged(chance: random.Random, facts: list[dict]) -> list[dict]:
 
 
 def _payload(reading: dict, time_text) -> dict:
-    place = {} if reading["latitude"] == DEFAULT_SITE["latitude"] else {key: float(reading[key]) for key in DEFAULT_SITE}
+    is_default = reading["latitude"] == DEFAULT_SITE["latitude"]
+    place = {} if is_default else {key: float(reading[key]) for key in DEFAULT_SITE}
     return {"temperature": 21.675, "windSpeed": 7, "humidity": None, "timestamp": time_text, **place}
 
 

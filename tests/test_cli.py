@@ -39,7 +39,7 @@ def test_readings_flow_from_the_service_to_the_database(session, folder, monkeyp
 
     collect = ["--conf", f"{API_KEY_SETTING}=made-up", "collect", home, "--url", "https://weather.invalid"]
     cli.main([*collect, "--sites", register, "--run", "first"])
-    cli.main(collect)
+    cli.main([*collect, "--publish-only"])
     cli.main(["ingest", home, "--drain"])
     cli.main(["monitor", home, "--interval", "0.1", "--time-limit", "0.5"])
     capsys.readouterr()

@@ -132,13 +132,16 @@ def test_a_subscription_becomes_kafka_options(spark):
 
 
 def test_kafka_records_get_the_columns_of_messages(spark):
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
-    assert from_kafka_records(spark.createDataFrame([], columns)).dtypes == frame(spark, "topic_messages", []).dtypes
+    kafka_records = spark.createDataFrame(
+        [], "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    )
+    assert from_kafka_records(kafka_records).dtypes == frame(spark, "topic_messages", []).dtypes
 
 
 def test_a_lake_without_sites_is_read_as_the_default_site(spark, folder):
+    columns = "windSpeed float, timestamp timestamp"
     for winds in ([1.0, 2.0], [3.0]):
-        rows = spark.createDataFrame([(wind, utc("2024-03-01")) for wind in winds], "windSpeed float, timestamp timestamp")
+        rows = spark.createDataFrame([(wind, utc("2024-03-01")) for wind in winds], columns)
         rows.coalesce(1).write.parquet(folder.path, mode="append")
 
     readings = records(scan_single_site_lake(folder).orderBy("reading_id"))

@@ -127,7 +127,8 @@ def test_a_forecast_does_not_look_into_its_own_slot(spark, small_dataset, model,
 def test_humidity_estimates_do_not_use_held_out_humidities(spark, small_dataset):
     readings = read_table(spark, small_dataset, "lake_readings")
     hidden = readings.withColumn("humidity", F.when(F.col("observed_at") < HELD_OUT_FROM, F.col("humidity")))
-    assert_same_rows(*[learning.estimate_humidity(rows, HELD_OUT_FROM).drop("known_humidity") for rows in (readings, hidden)])
+    knowing, blind = (learning.estimate_humidity(rows, HELD_OUT_FROM) for rows in (readings, hidden))
+    assert_same_rows(knowing.drop("known_humidity"), blind.drop("known_humidity"))
 
 
 @pytest.mark.parametrize("data_dir", REALISTIC, indirect=True)
@@ -145,7 +146,7 @@ def test_climate_types_are_compact(spark, data_dir):
 
 @pytest.mark.parametrize("temperatures, types", [([5], 1), ([5, 5, 9], 2), ([5] * 40 + [5.001, 6, 50], 4)])
 def test_there_are_as_many_climate_types_as_the_sites_allow(spark, temperatures, types):
-    rows = [reading(0, **site(n, 0), temperature=value, humidity=50, windspeed=3) for n, value in enumerate(temperatures)]
+    rows = [reading(0, **site(n, 0), temperature=t, humidity=50, windspeed=3) for n, t in enumerate(temperatures)]
     clustered = cluster_climates(frame(spark, "lake_readings", rows * 24))
     assert set(values(clustered, "climate_type")) == set(range(types))
 
@@ -154,5 +155,6 @@ def test_there_are_as_many_climate_types_as_the_sites_allow(spark, temperatures,
 def test_models_cope_with_weather_that_never_changes(spark, model):
     weather = {"temperature": 20, "humidity": 50, "cloudcover": 0, "rainintensity": 0}
     times = ["2024-03-24T20:00", "2024-03-24T22:00", "2024-03-25T00:00"]
-    (case,) = model(frame(spark, "lake_readings", [reading(0, time, **weather) for time in times]), HELD_OUT_FROM).collect()
+    readings = frame(spark, "lake_readings", [reading(0, time, **weather) for time in times])
+    (case,) = model(readings, HELD_OUT_FROM).collect()
     assert case[-1] == pytest.approx(float(case[-2]), abs=1e-3)

@@ -129,7 +129,8 @@ def test_rows_get_the_version_in_force(rows, entries):
         started = [version for version in of_key(row, versions) if row["value"] > 0 and version["time"] <= row["time"]]
         in_force = max(started, key=lambda version: version["time"], default={"id": None})
         expected.append({"id": row["id"], "version": in_force["id"]})
-    assert_same_rows(as_of_join(partly_timed, "time", ["id"], history, "since", ["key"]).select("id", "version"), expected)
+    joined = as_of_join(partly_timed, "time", ["id"], history, "since", ["key"])
+    assert_same_rows(joined.select("id", "version"), expected)
 
 
 def test_ranges_include_both_ends(rows):

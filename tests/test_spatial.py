@@ -50,9 +50,9 @@ def test_neighbours_are_exactly_those_in_the_radius(sites, places):
 
 def test_neighbourhood_totals_are_exact_without_listing_every_pair(sites, places):
     is_near, neighbourhoods = distances(places) <= 50, Neighbourhoods(sites, 50)
-    totals = neighbourhoods.totals(sites, [], {"sites": F.lit(1), "ids": F.col("id")}).join(sites, ["latitude", "longitude"])
-    ids = np.arange(len(places))
-    assert sorted(totals.select("id", "sites", "ids").collect()) == [*zip(ids, is_near.sum(axis=1), is_near @ ids)]
+    totals = neighbourhoods.totals(sites, [], {"sites": F.lit(1), "ids": F.col("id")})
+    by_id, ids = totals.join(sites, ["latitude", "longitude"]).select("id", "sites", "ids"), np.arange(len(places))
+    assert sorted(by_id.collect()) == [*zip(ids, is_near.sum(axis=1), is_near @ ids)]
     assert neighbourhoods._links.count() < is_near.sum() / 2
 
 

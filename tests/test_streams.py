@@ -88,7 +88,7 @@ def test_matching_does_not_depend_on_the_streams_pace(awkward_dataset, folder, l
 
 def test_late_and_untimed_rows_go_to_the_side_output(spark, folder):
     feed, arrival = Feed(folder), {"ingested_at": utc("2024-03-05")}
-    feed.deliver([reading(1, "2024-03-09", **arrival), reading(2, "2024-03-05", **arrival), reading(3, None, **arrival)])
+    feed.deliver([reading(1, "2024-03-09", **arrival), reading(2, "2024-03-05"), reading(3, None, **arrival)])
     aggregates.deduplicate(feed.stream(), folder)
     feed.deliver([reading(4, "2024-03-04", **arrival), reading(5, "2024-03-03T23:59:59.999999", **arrival)])
     feed.deliver([reading(6, "2024-03-04", **arrival), reading(7, "2024-03-09", **arrival)])

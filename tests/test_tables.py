@@ -3,7 +3,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from skyledger.operators.merging import append_unseen, upsert
 from skyledger.sources import folders
@@ -28,7 +27,7 @@ def test_a_write_under_a_known_label_is_skipped(spark, folder):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, folder):
     table = Table(folder, "id bigint")
     table.append(spark.range(3))
-    half_good = spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 99, 7).otherwise(F.raise_error("stop")).alias("id"))
+    half_good = spark.range(0, 100, 1, 4).selectExpr("IF(id < 99, 7, raise_error('stop')) AS id")
     with pytest.raises(Exception, match="stop"):
         table.replace(half_good, "change")
     assert values(table.read(), "id") == [0, 1, 2]
@@ -48,7 +47,8 @@ def test_an_upsert_rewrites_only_the_dates_it_touches(spark, folder):
     table.append(spark.createDataFrame([(1, "old", MONDAY), (2, "old", TUESDAY), (3, "old", None)], DATED))
     upsert(table, spark.createDataFrame([(2, "new", TUESDAY), (4, "new", None)], DATED), ["id"])
 
-    assert sorted(table.read().collect()) == [(1, "old", MONDAY), (2, "new", TUESDAY), (3, "old", None), (4, "new", None)]
+    expected = [(1, "old", MONDAY), (2, "new", TUESDAY), (3, "old", None), (4, "new", None)]
+    assert sorted(table.read().collect()) == expected
     assert len(table.superseded_paths()) == 2
     assert not any(str(MONDAY) in path for path in table.superseded_paths())
 

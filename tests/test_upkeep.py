@@ -38,7 +38,8 @@ def test_a_compaction_that_loses_rows_is_not_used(folder, readings, monkeypatch)
 
 
 def test_each_row_ends_in_one_place_however_often_expiry_is_run(folder, readings, monkeypatch):
-    lake, archive, cutoff = open_dated_lake(folder / "lake"), open_dated_lake(folder / "archive"), utc("2024-03-24T12:00")
+    lake, archive = open_dated_lake(folder / "lake"), open_dated_lake(folder / "archive")
+    cutoff = utc("2024-03-24T12:00")
     compact(readings, lake)
 
     def stop(*args):

@@ -127,7 +127,8 @@ def test_a_repair_completes_faulty_loads_and_touches_no_other(warehouse, sound_s
     assert dict(repaired.select("source_file", "load_state").collect()) == {"a": "short", "A": "excess"}
 
     star, is_other = warehouse.read(), "NOT lower(source_fichier) <=> 'a'"
-    assert set(values(compare_with_lake(readings, star.facts, star.locations), "load_state")) == {"complete", "not_loaded"}
+    states = compare_with_lake(readings, star.facts, star.locations)
+    assert set(values(states, "load_state")) == {"complete", "not_loaded"}
     assert_same_rows(star.facts.where(is_other), sound_star.facts.where(is_other))
     verify_keys(star)
 
@@ -154,7 +155,8 @@ def test_catalog_tables_have_limits_and_defaults(spark, star, folder):
     fill_tables(star._replace(facts=star.facts.withColumn("api_source", F.lit("x" * 51))), folder, "limits")
     assert spark.read.parquet((folder / "set_aside" / FACTS.name).path).count() == star.facts.count()
 
-    insert = f"INSERT INTO limits.{FACTS.name} (mesure_id, temps_id, localisation_id, source_fichier) VALUES (1, 2, 3, ?)"
+    columns = "mesure_id, temps_id, localisation_id, source_fichier"
+    insert = f"INSERT INTO limits.{FACTS.name} ({columns}) VALUES (1, 2, 3, ?)"
     with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
         spark.sql(insert, ["x" * 201])
     spark.sql(insert, ["x" * 200])
