@@ -3,9 +3,10 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ from skyledger.schemas import TABLES
 from skyledger.session import build_session
 from skyledger.sources.database import configured_database
 from skyledger.sources.folders import Folder
+from skyledger.sources.segments import SEGMENT_ROWS
 from skyledger.sources.topic import FolderTopic, KafkaTopic, Subscription, Topic
 from skyledger.sources.weather_service import HttpTransport, live_service
 from skyledger.streaming.ingest import ingest
@@ -34,6 +36,8 @@ from skyledger.warehouse.model import Warehouse
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
     args.command(args)
 
 
@@ -56,7 +60,9 @@ def _jobs(args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Run a ready-made job over a dataset, and show or store its result."""
-    result = find_jobs()[args.job](_session(args), args.dataset)
+    job = find_jobs()[args.job]
+    parameters = _job_parameters(job, args.set)
+    result = job(_session(args), args.dataset, **parameters)
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -125,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     options = add("run", _run)
     options.add_argument("job", choices=find_jobs(), metavar="job")
     options.add_argument("dataset", help="folder that holds the tables as <name>.parquet")
+    options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     options.add_argument("--out", help="new folder for the result, as Parquet")
     options.add_argument("--rows", type=int, default=20, help="rows to show without --out")
 
@@ -154,6 +161,9 @@ def _home_option(options: argparse.ArgumentParser) -> None:
 def _topic_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--kafka", metavar="SERVERS", help="Kafka brokers; without them, the topic is a folder")
     options.add_argument("--topic", default="weather", help="the topic's name")
+    options.add_argument(
+        "--segment-rows", type=int, default=SEGMENT_ROWS, help="a folder topic's messages per file, and smallest batch"
+    )
 
 
 def _pace_options(options: argparse.ArgumentParser) -> None:
@@ -165,6 +175,22 @@ def _pace_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--drain", action="store_true", help="instead, work off what has arrived and end")
 
 
+def _job_parameters(job: Callable, assignments: Sequence[str]) -> dict:
+    """Convert each `NAME=VALUE` to the type of the job's parameter. Times are ISO 8601, by default in UTC."""
+
+    def instant(text: str) -> datetime:
+        time = datetime.fromisoformat(text)
+        return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+    by_type = {str: str, int: int, date: date.fromisoformat, datetime: instant}
+    optional = list(inspect.signature(job).parameters.values())[2:]
+    converters = {option.name: by_type[option.annotation] for option in optional if option.annotation in by_type}
+    texts = dict(assignment.split("=", 1) for assignment in assignments)
+    if unknown := texts.keys() - converters.keys():
+        raise SystemExit(f"{job.__name__} takes {sorted(converters) or 'no parameters'}, not {sorted(unknown)}")
+    return {name: converters[name](text) for name, text in texts.items()}
+
+
 def _summary(function: Callable) -> str:
     return function.__doc__.partition("\n")[0]
 
@@ -180,7 +206,7 @@ def _locations(args: argparse.Namespace) -> Locations:
 def _topic(args: argparse.Namespace) -> Topic:
     if args.kafka:
         return KafkaTopic(_session(args), args.kafka, args.topic)
-    return FolderTopic(_locations(args).topic, args.topic)
+    return FolderTopic(_locations(args).topic, args.topic, segment_rows=args.segment_rows)
 
 
 def _pace(args: argparse.Namespace) -> Pace:

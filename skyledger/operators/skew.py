@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 # A key with fewer rows than this is not worth splitting, whatever its share.
-MIN_HOT_ROWS_SETTING, _MIN_HOT_ROWS = "spark.skyledger.minHotKeyRows", 5_000
-_MOST_HOT_KEYS = 10_000
+MIN_HOT_ROWS_SETTING = "spark.skyledger.minHotKeyRows"
+_MIN_HOT_ROWS = 5_000
+_PROBES_PER_PARTITION = 2_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -40,15 +41,18 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Sketch the key columns in one pass, without a shuffle of rows."""
-        if rows.isStreaming:
-            return cls(keys, {})
+        """Count the keys among a number of random rows that follows the partitions and not the data's size."""
         settings = rows.sparkSession.conf
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        most = min(2 * partitions, _MOST_HOT_KEYS)
-        frequent, total = rows.selectExpr(f"approx_top_k({_hash(keys)}, {most}, {50 * most})", "count(*)").first()
-        least = max(total / partitions / 2, int(settings.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))))
-        return cls(keys, {key: count for key, count in frequent if count >= least}, total / partitions)
+        total = 0 if rows.isStreaming else rows.count()
+        least = max(total / partitions / 2, int(settings.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))), 1)
+        if total < least:
+            return cls(keys, {})
+        share = min(_PROBES_PER_PARTITION * partitions / total, 1.0)
+        seen = rows.sample(share, seed=0).groupBy(F.expr(_hash(keys))).count()
+        # Only about two keys per partition can reach this count.
+        frequent = seen.where(F.col("count") >= least * share).collect()
+        return cls(keys, {key: round(count / share) for key, count in frequent}, total / partitions)
 
     def __bool__(self) -> bool:
         return bool(self.counts)
@@ -89,7 +93,7 @@ def join_lookup(
 
     Spark broadcasts a side within its size limit. Beyond it, the hot keys of `rows` are salted, because
     adaptive execution does not split a skewed join whose other side is an aggregate. Finding them reads
-    the key columns once more; where `rows` is costly or a stream, `keys_like` is read in its place.
+    the key columns again; where `rows` is costly or a stream, `keys_like` is read in its place.
     """
     on = list(keys)
     is_broadcast = fits_broadcast(lookup) or (how == "inner" and fits_broadcast(rows))

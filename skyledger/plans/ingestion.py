@@ -12,7 +12,8 @@ from skyledger.plans.sql_parts import LAKE_MEASURES, PARSED_MESSAGES
 from skyledger.schemas import POSITION, SITE
 from skyledger.sources.dataset import read_table, retained_topic
 from skyledger.sources.folders import job_folder
-from skyledger.sources.topic import SEGMENT_ROWS, FolderTopic, Subscription
+from skyledger.sources.segments import SEGMENT_ROWS
+from skyledger.sources.topic import FolderTopic, Subscription
 from skyledger.streaming.ingest import ingest
 from skyledger.streaming.runner import DRAIN, Pace
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 _temporary: ContextVar[ExitStack | None] = ContextVar("temporary_tables", default=None)
 
 
@@ -101,7 +104,9 @@ def scratch_root(spark: SparkSession) -> Folder:
 
 def job_folder(spark: SparkSession, name: str) -> Folder:
     """An unused place in the scratch space for the tables and progress of one job."""
-    return scratch_root(spark) / f"{name}-{uuid.uuid4().hex[:12]}"
+    folder = scratch_root(spark) / f"{name}-{uuid.uuid4().hex[:12]}"
+    log.info("writing to %s", folder.path)
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> Folder:

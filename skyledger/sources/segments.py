@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 from skyledger.operators.skew import estimated_bytes
 from skyledger.sources.folders import Folder, scratch_folder
 
+SEGMENT_ROWS = 2_000_000
 _SEGMENT_NAME = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
-_SEGMENT_BYTES = 128 * 2**20
 _MIN_SEGMENT_BYTES = 2**19
 
 
@@ -50,12 +50,11 @@ def replay(rows: DataFrame, order_by: Sequence[str], min_batches: int = 2) -> Da
     No row comes in an earlier batch than one that precedes it. A batch takes at most one segment per core,
     so the job's state stays as small as it would be on a live stream of that rate.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
-    per_batch = min(cores, math.ceil(max(size, 1) / min_batches / _MIN_SEGMENT_BYTES))
-    segments = max(min_batches * per_batch, math.ceil(size / _SEGMENT_BYTES))
-    folder = scratch_folder(rows.sparkSession)
-    writer = rows.repartitionByRange(segments, *order_by).write.option("maxRecordsPerFile", 0)
-    writer.parquet(folder.path, mode="append")
+    spark = rows.sparkSession
+    worth_a_task = math.ceil(max(estimated_bytes(rows), 1) / _MIN_SEGMENT_BYTES)
+    per_batch = min(spark.sparkContext.defaultParallelism, math.ceil(worth_a_task / min_batches))
+    in_order = rows.repartitionByRange(min_batches * per_batch, *order_by).sortWithinPartitions(*order_by)
+    folder = scratch_folder(spark)
+    in_order.write.option("maxRecordsPerFile", SEGMENT_ROWS).parquet(folder.path, mode="append")
     stamp_in_order(folder)
     return stream_files(folder, rows.schema, per_batch)

@@ -115,6 +115,10 @@ class Table:
 
         self._commit(_PATCH, rows, label, mark_emptied)
 
+    def consolidate(self) -> None:
+        """Rewrite the many small commits that a stream leaves as one, with files of a sensible size."""
+        self.replace(self.read().hint("rebalance", *filter(None, [self.partition_by])))
+
     def partitions_of(self, rows: DataFrame) -> list[date | None]:
         """The dates that the rows fall in; one value per folder, as in Spark's own file listing."""
         return [day for (day,) in rows.select(self.partition_by).distinct().collect()]

@@ -21,9 +21,15 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert listed.keys() == cli.find_jobs().keys() > {"inspect_lake", "load_warehouse_full"}
 
 
-def test_a_job_stores_its_result(session, small_dataset, folder):
-    cli.main(["run", "inspect_lake", small_dataset, "--out", (folder / "result").path])
-    assert session.read.parquet((folder / "result").path).count() == 5
+def test_a_job_takes_parameters_and_stores_its_result(session, awkward_dataset, folder):
+    period, out = ["--set", "start=2030-01-01", "--set", "end=2030-01-01T08:00+02:00"], (folder / "result").path
+    cli.main(["run", "collection_gaps", awkward_dataset, *period, "--out", out])
+    assert set(values(session.read.parquet(out), "missed_slots")) == {3}
+
+
+def test_an_unknown_parameter_is_refused_with_the_known_ones():
+    with pytest.raises(SystemExit, match="normal_year"):
+        cli.main(["run", "departure_from_normal", "anywhere", "--set", "year=2020"])
 
 
 def test_readings_flow_from_the_service_to_the_database(session, folder, monkeypatch, capsys):

@@ -71,6 +71,15 @@ def test_a_table_discards_only_what_it_wrote_itself(spark, folder):
     assert [table.has_commit(label) for label in ("earlier-run", "first", "second")] == [True, False, True]
 
 
+def test_a_consolidated_table_has_one_file_and_still_knows_its_labels(spark, folder):
+    table = Table(folder, "id bigint")
+    table.append(spark.range(4), "first")
+    table.append(spark.range(4, 8), "second")
+    table.consolidate()
+    table.append(spark.range(4, 8), "second")
+    assert (values(table.read(), "id"), len(table.read().inputFiles())) == ([*range(8)], 1)
+
+
 def test_known_keys_are_not_appended_again(spark, folder):
     table = Table(folder, "id bigint")
     append_unseen(table, spark.range(2), ["id"])

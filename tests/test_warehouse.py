@@ -8,7 +8,7 @@ from skyledger.plans.warehouse import create_warehouse
 from skyledger.sources.database import Database, embedded_database
 from skyledger.sources.dataset import read_table
 from skyledger.sources.topic import FolderTopic
-from skyledger.warehouse.audit import IntegrityError, compare_with_lake, repair_loads, verify_keys
+from skyledger.warehouse.audit import IntegrityError, compare_with_lake, repair_loads, summarise_loads, verify_keys
 from skyledger.warehouse.delivery import create_tables, export, fill_tables, read_export
 from skyledger.warehouse.dimensions import extend_hours, merge_locations
 from skyledger.warehouse.loader import load_facts, load_from_topic, load_new_files
@@ -133,6 +133,11 @@ def test_a_repair_completes_faulty_loads_and_touches_no_other(warehouse, sound_s
     verify_keys(star)
 
 
+def test_an_audit_can_leave_out_earlier_loads(star):
+    recent = summarise_loads(star.facts, since=utc("2024-02-01T00:00:00.000001"))
+    assert set(recent.select("loads", "untimed").collect()) == {(1, 0)}
+
+
 def test_broken_keys_are_raised(star, sound_star):
     with pytest.raises(IntegrityError, match="lacks -1"):
         verify_keys(star)
