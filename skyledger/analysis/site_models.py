@@ -7,10 +7,10 @@ ever holds a site's readings.
 import math
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.algebra import covariance, covariances, dot, solve_symmetric
+from skyledger.functions.algebra import covariance, covariances, dot, invert_symmetric, multiply
 from skyledger.functions.times import DAY, micros, micros_between, period_index, utc_hour
 from skyledger.lake.series import usable
 from skyledger.operators.skew import join_lookup
@@ -54,8 +54,8 @@ def fit_trend_and_cycle(
     )
 
     with_temperature = [covariance(i, 3) for i in range(3)]
-    solution = solve_symmetric([[covariance(i, j) for j in range(3)] for i in range(3)], with_temperature)
-    fitted = moments.withColumns(dict(zip(terms, solution)))
+    solution = multiply(F.col("inverse"), with_temperature)
+    fitted = moments.withColumn("inverse", _inverse_covariance()).withColumns(dict(zip(terms, solution)))
     slopes, count = [F.col(name) for name in terms], F.col("readings")
     unexplained = F.greatest(covariance(3, 3) - dot(slopes, with_temperature), F.lit(0.0))
     return fitted.select(
@@ -82,14 +82,20 @@ def score_against_usual(
             *[F.avg(name).alias(f"mean_{name}") for name in SCORED_MEASURES],
             *covariances(values),
         )
+        .withColumn("inverse", _inverse_covariance(added_variance))
     )
     scored = join_lookup(complete.where(F.col("observed_at") >= cutoff), models, SITE, ["reading_id"], "left")
 
-    matrix = [[covariance(i, j) + added_variance * (i == j) for j in range(3)] for i in range(3)]
     offsets = [value - F.col(f"mean_{name}") for value, name in zip(values, SCORED_MEASURES)]
-    distance = F.greatest(dot(offsets, solve_symmetric(matrix, offsets)), F.lit(0.0))
+    distance = F.greatest(dot(offsets, multiply(F.col("inverse"), offsets)), F.lit(0.0))
     return scored.select(
         "reading_id",
         F.coalesce("training_rows", F.lit(0)).alias("training_rows"),
         F.when(F.col("training_rows") >= min_training_rows, distance).alias("score"),
     ).withColumn("unusual", F.col("score") > UNUSUAL_SCORE)
+
+
+def _inverse_covariance(added_variance: float = 0.0) -> Column:
+    """The inverse of the first three variables' covariance matrix, as an array of rows."""
+    matrix = [[covariance(i, j) + added_variance if i == j else covariance(i, j) for j in range(3)] for i in range(3)]
+    return F.array(*[F.array(*row) for row in invert_symmetric(matrix)])

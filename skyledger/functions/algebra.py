@@ -6,8 +6,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Vector = Sequence[Column]
-Matrix = Sequence[Vector]
+# Either Python lists of columns, or array columns.
+Vector = Sequence[Column] | Column
+Matrix = Sequence[Vector] | Column
 
 
 def covariances(variables: Vector) -> list[Column]:
@@ -27,11 +28,15 @@ def dot(a: Vector, b: Vector) -> Column:
     return a[0] * b[0] + a[1] * b[1] + a[2] * b[2]
 
 
-def solve_symmetric(matrix: Matrix, target: Vector) -> list[Column]:
-    """The `x` with `matrix · x = target`, by Cramer's rule; nulls if the matrix is singular."""
+def multiply(matrix: Matrix, vector: Vector) -> list[Column]:
+    return [dot(matrix[row], vector) for row in range(3)]
+
+
+def invert_symmetric(matrix: Matrix) -> list[list[Column]]:
+    """The inverse, from the cofactors; nulls if the matrix is singular."""
     cofactors = [_cross(matrix[1], matrix[2]), _cross(matrix[2], matrix[0]), _cross(matrix[0], matrix[1])]
     determinant = dot(matrix[0], cofactors[0])
-    return [F.try_divide(dot(row, target), determinant) for row in cofactors]
+    return [[F.try_divide(cofactor, determinant) for cofactor in row] for row in cofactors]
 
 
 def _cross(a: Vector, b: Vector) -> list[Column]:

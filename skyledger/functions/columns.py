@@ -18,6 +18,11 @@ def floor_div(value: ColumnOrName, divisor: Column | int) -> Column:
     return F.call_function("div", value - F.pmod(value, divisor), divisor)
 
 
+def any_true(conditions: Iterable[Column]) -> Column:
+    """Whether any of the conditions holds. Unlike with `|`, a null counts as false."""
+    return F.greatest(F.lit(False), *conditions)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in order and joined by commas; empty text if none does."""
     return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])

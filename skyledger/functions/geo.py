@@ -48,13 +48,12 @@ def chord_of_arc(arc_km: float) -> float:
 
 def length(component: str) -> Column:
     """The length of the vector that has the SQL expression `component` along each `{axis}`."""
-    return F.sqrt(F.expr(" + ".join(f"({component}) * ({component})".format(axis=axis) for axis in AXES)))
+    return F.sqrt(F.expr(" + ".join(f"pow({component.format(axis=axis)}, 2)" for axis in AXES)))
 
 
 def chord_km(point_a: ColumnOrName, point_b: ColumnOrName) -> Column:
     point_a, point_b = as_column(point_a), as_column(point_b)
-    x, y, z = (point_a[axis] - point_b[axis] for axis in AXES)
-    return F.sqrt(x * x + y * y + z * z)
+    return F.sqrt(sum((point_a[axis] - point_b[axis]) ** 2 for axis in AXES))
 
 
 def curve_position() -> Column:

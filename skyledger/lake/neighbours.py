@@ -22,18 +22,19 @@ def compare_with_neighbours(
     A median is never more than one standard deviation from the mean. Sums over the neighbourhood therefore
     clear nearly all sites, and only the remaining suspects are paired with their neighbours.
     """
-    slots = usable(readings, "temperature").where(on_globe()).groupBy(*SITE, slot())
-    means = materialize(slots.agg(F.avg("temperature").alias("site_temperature")))
-    own = F.col("site_temperature")
+    days, own = materialize(_slot_means_by_day(readings)), F.col("site_temperature")
     suspects = (
-        _with_neighbour_moments(means, Neighbourhoods(means, radius_km))
+        _neighbour_moments(days, Neighbourhoods(days, radius_km))
         .where(F.col("neighbours") >= min_neighbours)
         .where(F.abs(own - F.col("mean")) + F.col("deviation") + _ROUNDING_MARGIN > tolerance)
+        .select(*SITE, "day", "slot_of_day", "site_temperature")
     )
+    start = slot_start(F.col("day") * SLOTS_PER_DAY + F.col("slot_of_day"))
+    other = F.col("near.means")[F.col("slot_of_day")]
     return (
-        join_neighbours(materialize(suspects.select(*means.columns)), means, radius_km, on=["slot"])
-        .groupBy(*SITE, slot_start(F.col("slot")).alias("slot_start"), "site_temperature")
-        .agg(F.median("near.site_temperature").alias("neighbour_median"), F.count("*").alias("neighbours"))
+        join_neighbours(materialize(suspects), days, radius_km, on=["day"])
+        .groupBy(*SITE, start.alias("slot_start"), "site_temperature")
+        .agg(F.median(other).alias("neighbour_median"), F.count(other).alias("neighbours"))
         .where(F.abs(own - F.col("neighbour_median")) > tolerance)
     )
 
@@ -75,29 +76,34 @@ def _daily_offsets(readings: DataFrame, radius_km: float) -> DataFrame:
     return days.join(around, [*SITE, "observed_date"]).withColumn("offset", offset)
 
 
-def _with_neighbour_moments(means: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
-    """Add the number of `neighbours` in the slot, and the `mean` and standard `deviation` of their temperatures.
+def _slot_means_by_day(readings: DataFrame) -> DataFrame:
+    """Per site and `day`, the array `means` with each slot's mean temperature, or null.
 
-    A day's slots travel side by side in one row, so each link between sites is followed once a day.
+    With a day's slots side by side in one row, each link between two sites is followed only once a day.
     """
-    places, place = range(SLOTS_PER_DAY), F.pmod("slot", F.lit(SLOTS_PER_DAY))
-    days = means.groupBy(*SITE, floor_div("slot", SLOTS_PER_DAY).alias("day"))
-    days = days.agg(*[F.max(F.when(place == i, F.col("site_temperature"))).alias(f"own{i}") for i in places])
-
-    terms = {"count": "IF(own{i} IS NULL, 0, 1)", "sum": "own{i}", "squares": "own{i} * own{i}"}
-    values = {f"{name}{i}": F.expr(term.format(i=i)) for i in places for name, term in terms.items()}
-    of_others = [
-        F.struct(
-            F.expr(f"day * {SLOTS_PER_DAY} + {i}").alias("slot"),
-            F.col(f"own{i}").alias("site_temperature"),
-            *[(F.col(f"{name}{i}") - values[f"{name}{i}"]).alias(name) for name in terms],
+    rows = usable(readings, "temperature").where(on_globe()).select(*SITE, slot(), "temperature")
+    rows = rows.withColumn("slot_of_day", F.pmod("slot", F.lit(SLOTS_PER_DAY)))
+    means = [F.avg(F.when(F.col("slot_of_day") == index, F.col("temperature"))) for index in range(SLOTS_PER_DAY)]
+    return rows.groupBy(*SITE, floor_div("slot", SLOTS_PER_DAY).alias("day")).agg(F.array(*means).alias("means"))
+
+
+def _neighbour_moments(days: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
+    """Per site and slot, the number of `neighbours` and the `mean` and standard `deviation` of their temperatures."""
+    slots = range(SLOTS_PER_DAY)
+    powers = {"counts": "nvl2({0}, 1, 0)", "sums": "{0}", "squares": "{0} * {0}"}
+    terms = {f"{name}{i}": F.expr(power.format(f"means[{i}]")) for name, power in powers.items() for i in slots}
+    totals = neighbourhoods.totals(days, ["day"], terms).select(
+        *SITE, "day", *[F.array(*[f"{name}{i}" for i in slots]).alias(name) for name in powers]
+    )
+    return (
+        days.join(totals, [*SITE, "day"])
+        .select("*", F.posexplode("means").alias("slot_of_day", "site_temperature"))
+        .where("site_temperature IS NOT NULL")
+        .selectExpr(
+            "*",
+            "counts[slot_of_day] - 1 AS neighbours",
+            "try_divide(sums[slot_of_day] - site_temperature, neighbours) AS mean",
+            "try_divide(squares[slot_of_day] - site_temperature * site_temperature, neighbours) AS mean_square",
+            "sqrt(greatest(mean_square - mean * mean, 0D)) AS deviation",
         )
-        for i in places
-    ]
-    totals = days.join(neighbourhoods.totals(days, ["day"], values), [*SITE, "day"])
-    return totals.select(*SITE, F.inline(F.array(*of_others))).selectExpr(
-        *means.columns,
-        "count AS neighbours",
-        "try_divide(sum, count) AS mean",
-        "sqrt(greatest(try_divide(squares, count) - mean * mean, 0D)) AS deviation",
     )

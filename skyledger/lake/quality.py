@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import any_true
 from skyledger.functions.measures import MEASURES, finite, is_finite, is_plausible
 from skyledger.functions.times import micros, micros_between
 from skyledger.lake.series import finite_values, linked_series, observed_date, site_chunk, usable
@@ -65,13 +66,11 @@ def find_stuck_values(
 def count_repeats(readings: DataFrame) -> DataFrame:
     """Per site and UTC date, the observations that came more than once: `resent` unchanged, or `revised`."""
     copies = F.count("*")
-    differences = [
-        (F.min(name) != F.max(name)).eqNullSafe(True) | F.count(name).between(1, copies - 1) for name in MEASURES
-    ]
+    is_revised = any_true((F.min(name) != F.max(name)) | F.count(name).between(1, copies - 1) for name in MEASURES)
     return (
         usable(readings)
         .groupBy(*SITE, "observed_at")
-        .agg(copies.alias("copies"), F.greatest(*differences).alias("is_revised"))
+        .agg(copies.alias("copies"), is_revised.alias("is_revised"))
         .where("copies > 1")
         .groupBy(*SITE, observed_date())
         .agg(

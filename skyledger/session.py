@@ -11,6 +11,8 @@ SETTINGS = {
     # Unlike the default INT96, this encoding has Parquet statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs that loop or stream run the same plans again; the default of 100 classes has them compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

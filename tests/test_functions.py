@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.functions.algebra import solve_symmetric
+from skyledger.functions.algebra import invert_symmetric, multiply
 from skyledger.functions.columns import floor_div
 from skyledger.functions.geo import EARTH_RADIUS_KM, distance_km
 from skyledger.functions.measures import MEASURES, is_unfit, round_as_written
@@ -75,8 +75,8 @@ def test_distances_wrap_around_the_globe(spark, ends, degrees):
 
 def test_linear_systems_are_solved_unless_singular(spark):
     def solve(matrix):
-        solution = solve_symmetric([[F.lit(float(x)) for x in row] for row in matrix], [F.lit(1.0)] * 3)
-        return list(spark.range(1).select(*solution).first())
+        inverse = invert_symmetric([[F.lit(float(x)) for x in row] for row in matrix])
+        return list(spark.range(1).select(*multiply(inverse, [F.lit(1.0)] * 3)).first())
 
     regular = [[4, 1, 2], [1, 3, 0], [2, 0, 5]]
     assert solve(regular) == pytest.approx(np.linalg.solve(regular, np.ones(3)))
