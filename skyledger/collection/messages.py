@@ -25,10 +25,11 @@ _FIELDS = ", ".join(
 _FIELDS_AS_TEXT = ", ".join(f"{key} string" for key in [*_MEASURE_KEYS, "timestamp"])
 
 
-def encode_messages(readings: DataFrame) -> DataFrame:
-    """Write each reading as strict UTF-8 JSON in `msg_value`. Missing and non-finite measures are null.
+def encode_messages(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Write each reading as strict UTF-8 JSON in `msg_value`, after the columns in `keep`.
 
-    The time is `time_text` as it stands or, without that column, `observed_at` to the microsecond.
+    Missing and non-finite measures are null. The time is `time_text` as it stands or, without that column,
+    `observed_at` to the microsecond.
     """
     if "time_text" in readings.columns:
         time = F.col("time_text")
@@ -36,7 +37,7 @@ def encode_messages(readings: DataFrame) -> DataFrame:
         time = F.concat(F.translate(utc_wall_time("observed_at").cast("string"), " ", "T"), F.lit("Z"))
     measures = [finite(name).alias(measure.message_key) for name, measure in MEASURES.items()]
     text = F.to_json(F.struct(*measures, time.alias("timestamp"), *SITE), {"ignoreNullFields": "false"})
-    return readings.select(text.cast("binary").alias("msg_value"))
+    return readings.select(*keep, text.cast("binary").alias("msg_value"))
 
 
 def decode_value(messages: DataFrame) -> DataFrame:

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.collection.messages import site_or_default
+from skyledger.collection.messages import encode_messages, site_or_default
 from skyledger.functions.json_text import is_object, once, parse_object, utf8_text
 from skyledger.functions.times import parse_iso_time
 from skyledger.operators.numbering import next_number, number_rows
-from skyledger.schemas import POSITION, POSITION_COLUMNS, TABLES
+from skyledger.operators.skew import join_lookup
+from skyledger.schemas import POSITION, POSITION_COLUMNS, SITE, TABLES
 from skyledger.sources.table import Table
 
 # The name of both the index and the list, and the tag of a document whose payload was not a JSON object.
 STORE_NAME = "weather_data"
 FAILURE_TAG = "_jsonparsefailure"
+# Starts the id of a document that was made from a lake row instead of a message.
+BACKFILL_PREFIX = "from-lake:"
 
 INDEX_COLUMNS = f"{TABLES['index_docs']}, {POSITION_COLUMNS}, parsed boolean"
 LIST_COLUMNS = f"list_key string, list_index bigint, {POSITION_COLUMNS}, msg_time timestamp"
@@ -67,3 +70,19 @@ def indexed_readings(docs: DataFrame, index_name: str = STORE_NAME) -> DataFrame
     observed_at = parse_iso_time(F.col("fields.timestamp"))
     readings = parsed.select(*site_or_default(F.col("fields")), observed_at.alias("observed_at"), "indexed_at")
     return readings.where("observed_at IS NOT NULL")
+
+
+def index_missing_readings(index: Table, readings: DataFrame, index_name: str = STORE_NAME) -> None:
+    """Add a document for each reading whose site and time the index lacks. Running it again adds nothing."""
+    observation = [*SITE, "observed_at"]
+    known = indexed_readings(index.read(), index_name).select(*observation).distinct()
+    missing = join_lookup(readings.where("observed_at IS NOT NULL"), known, observation, ["reading_id"], "left_anti")
+    documents = encode_messages(missing, keep=["reading_id"]).select(
+        F.concat(F.lit(BACKFILL_PREFIX), "reading_id").alias("doc_id"),
+        F.lit(index_name).alias("index_name"),
+        F.current_timestamp().alias("indexed_at"),
+        F.col("msg_value").cast("string").alias("doc"),
+        *[F.lit(None).alias(name) for name in POSITION],
+        F.lit(True).alias("parsed"),
+    )
+    index.append(documents)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from skyledger.collection.messages import payload_bytes
 from skyledger.functions.json_text import key_count
-from skyledger.monitoring.documents import LIST_COLUMNS, append_list
+from skyledger.monitoring.documents import (
+    BACKFILL_PREFIX,
+    LIST_COLUMNS,
+    append_list,
+    index_missing_readings,
+    indexed_readings,
+)
 from skyledger.monitoring.fan_out import MonitoringStores, fan_out
 from skyledger.monitoring.search import compare_with_lake, hits_per_hour, summarise_indices
 from skyledger.plans.sql_parts import INDEXED_READINGS, STRICT_MESSAGES, json_object, json_text
@@ -93,3 +99,21 @@ FULL JOIN (SELECT latitude, longitude, observed_at, count(*) AS n FROM lake_read
 USING (latitude, longitude, observed_at)
 WHERE observed_at >= TIMESTAMPTZ '2024-03-30 00:00:00+00' AND index_count <> lake_count
 """
+
+
+def backfill_index(spark: SparkSession, data_dir: str, since: datetime = INDEX_BEGINS) -> DataFrame:
+    """Give a copy of the index the readings that reached only the lake, so that searches find them too.
+
+    Returns the site and time of each added document.
+    """
+    docs = read_table(spark, data_dir, "index_docs")
+    index = Table(job_folder(spark, "index"), docs.schema, base=docs)
+    index_missing_readings(index, read_table(spark, data_dir, "lake_readings").where(F.col("observed_at") >= since))
+    return indexed_readings(index.read().where(F.col("doc_id").startswith(BACKFILL_PREFIX))).drop("indexed_at")
+
+
+UNINDEXED_READINGS_SQL = f"""
+SELECT latitude, longitude, observed_at
+FROM lake_readings ANTI JOIN {INDEXED_READINGS} USING (latitude, longitude, observed_at)
+WHERE observed_at >= TIMESTAMPTZ '2024-03-30 00:00:00+00'
+"""

@@ -14,6 +14,7 @@ from skyledger.sources.folders import Folder, scratch_folder
 SEGMENT_ROWS = 2_000_000
 _SEGMENT_NAME = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
 _MIN_SEGMENT_BYTES = 2**19
+_BATCH_BYTES_PER_CORE = 2**27
 
 
 def stamp_in_order(folder: Folder) -> None:
@@ -31,12 +32,18 @@ def stamp_in_order(folder: Folder) -> None:
 def stream_files(
     location: Folder, schema: StructType | str, files_per_batch: int | None = None, fail_on_loss: bool = True
 ) -> DataFrame:
-    """Stream a Parquet file, or all that are or will be under a folder, oldest first."""
+    """Stream a Parquet file, or all that are or will be under a folder, oldest first.
+
+    Without `files_per_batch`, a backlog still comes in batches that the cluster can hold and cheaply redo.
+    """
     reader = location.spark.readStream.schema(schema).options(
         recursiveFileLookup=True, ignoreMissingFiles=not fail_on_loss
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = location.spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     # Spark forgets unread files a week older than the newest one read, unless told otherwise.
     reader = reader.option("maxFileAge", "36500d")
     # A file stream refuses the plain path of a single file, but takes a glob that matches it.

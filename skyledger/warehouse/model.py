@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators.constraints import TableModel
 from skyledger.operators.merging import append_unseen
@@ -74,6 +75,15 @@ class Star(NamedTuple):
     def from_dataset(cls, spark: SparkSession, data_dir: str) -> Star:
         return cls(*[read_table(spark, data_dir, model.name) for model in MODELS])
 
+    def narrowed_to(self, is_wanted_hour: Column) -> Star:
+        """Keep only the wanted hours, and only the facts within the range of their ids.
+
+        Hours get their ids as they are loaded, so that range lets the scan skip most other loads' files.
+        """
+        hours = self.hours.where(is_wanted_hour)
+        lowest, highest = hours.agg(F.min("temps_id"), F.max("temps_id")).first()
+        return self._replace(hours=hours, facts=self.facts.where(F.col("temps_id").between(lowest, highest)))
+
 
 class Warehouse:
     """The star as tables under one folder. With `base`, it is a copy of that star, which stays as it is."""

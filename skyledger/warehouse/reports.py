@@ -48,7 +48,8 @@ def statistics_by_site(
 
     `grain` is any columns of the hour dimension, and `place` the columns of the site dimension to show.
     """
-    hours = star.hours.where(F.col("date_complete").between(*dates)) if dates else star.hours
+    if dates:
+        star = star.narrowed_to(F.col("date_complete").between(*dates))
     statistics = {
         "facts": F.count("*"),
         "min_temperature": F.min("temperature"),
@@ -57,7 +58,7 @@ def statistics_by_site(
         **{f"mean_{m.warehouse_column}": exact_mean(m.warehouse_column) for m in MEASURES.values()},
     }
     return (
-        star.facts.join(hours, "temps_id")
+        star.facts.join(star.hours, "temps_id")
         .groupBy("localisation_id", *grain)
         .agg(*[value.alias(name) for name, value in statistics.items()])
         .join(star.locations, "localisation_id")
@@ -183,8 +184,7 @@ def find_records(star: Star) -> DataFrame:
 def compare_with_normals(readings: DataFrame, star: Star, normal_year: int, min_facts: int = 10) -> DataFrame:
     """The lake's daily mean temperatures against each site's facts of that calendar month in `normal_year`."""
     normals = (
-        _temperatures(star)
-        .where(F.col("annee") == normal_year)
+        _temperatures(star.narrowed_to(F.col("annee") == normal_year))
         .groupBy("localisation_id", "mois")
         .agg(
             F.count("*").alias("normal_facts"),

@@ -3,12 +3,18 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from skyledger.monitoring.documents import FAILURE_TAG, LIST_COLUMNS, append_list, decode_documents
+from skyledger.monitoring.documents import (
+    FAILURE_TAG,
+    LIST_COLUMNS,
+    append_list,
+    decode_documents,
+    index_missing_readings,
+)
 from skyledger.monitoring.fan_out import MonitoringStores, fan_out
-from skyledger.monitoring.search import hits_per_hour
+from skyledger.monitoring.search import compare_with_lake, hits_per_hour
 from skyledger.sources.table import Table
 from skyledger.sources.topic import FolderTopic
-from tests.support import frame, payloads, utc, values
+from tests.support import frame, payloads, reading, utc, values
 
 
 def test_objects_are_kept_as_sent_and_other_payloads_are_tagged(spark):
@@ -52,6 +58,16 @@ def test_a_late_message_goes_to_the_end_of_the_list(spark, folder):
     assert sorted(entries.read().select("list_index", "msg_offset").collect()) == [(0, 3), (1, 5), (2, 1), (3, 6)]
 
 
+def test_a_backfill_closes_the_gap_to_the_lake_once(spark, folder):
+    index = MonitoringStores(folder).index
+    readings = frame(spark, "lake_readings", [reading(1), reading(2), reading(3, "2024-03-02"), reading(4, None)])
+    index_missing_readings(index, readings.where("reading_id = 3"))
+    index_missing_readings(index, readings)
+    index_missing_readings(index, readings)
+    assert index.read().count() == 3
+    assert compare_with_lake(index.read(), readings, since=utc("2024-01-01")).isEmpty()
+
+
 def test_only_words_can_be_searched(spark):
     with pytest.raises(ValueError):
         hits_per_hour(frame(spark, "index_docs", []), ["time.*"])

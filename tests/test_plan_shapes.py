@@ -55,6 +55,7 @@ def test_reports_take_one_scan_and_one_shuffle_of_partial_results(plan_of, job):
         (monitoring.index_stats, "StringStartsWith(index_name,weather)"),
         (monitoring.reconcile_index_lake, "GreaterThanOrEqual(observed_at,2024-03-30"),
         (reports.measures_by_time_and_place, "GreaterThanOrEqual(date_complete,2023-03-01)"),
+        (reports.measures_by_time_and_place, "GreaterThanOrEqual(temps_id,"),
         (weather.heat_waves, "GreaterThanOrEqual(temperature,32.0)"),
         (weather.daily_heat_stress, "LessThanOrEqual(humidity,100.0)"),
     ],
