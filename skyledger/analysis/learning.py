@@ -1,157 +1,52 @@
-"""Models learned over all sites with MLlib.
-
-They train on what was observed before a cutoff and predict what follows it. The forecasts' inputs
-are windows over a site's two-hour slots, of which there are twelve a day however busy the site is.
-"""
+"""What the linear models share: inputs made from a reading, and fitting with MLlib."""
 
 import math
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import plausible
 from skyledger.functions.times import DAY, micros
-from skyledger.lake.series import SLOTS_PER_DAY, slot, slot_start, usable
-from skyledger.operators.skew import join_lookup
-from skyledger.schemas import SITE
-from skyledger.sources.folders import materialize
-
-# A larger change within one slot is a faulty reading rather than weather, and is learned from as this much.
-_LARGEST_CHANGE = 6.0
-# A site's own average counts half once it rests on this many values.
-_PRIOR_WEIGHT = 3
+
 # Stand-ins for a model's missing inputs.
-_TYPICAL = {"cloudcover": 50.0, "humidity": 60.0, "windspeed": 15.0, "rainintensity": 0.0}
-
-
-def forecast_temperatures(readings: DataFrame, cutoff: datetime) -> DataFrame:
-    """Forecast each slot's mean temperature from `cutoff` on, given the site's earlier slots.
-
-    A linear model predicts the change since the last slot from the sun's position, the cloud cover, and
-    how the site changed at that time of day before. A new site leans on the first two.
-    """
-    slots = usable(readings, "temperature").groupBy(*SITE, slot())
-    slots = slots.agg(
-        F.avg("temperature").alias("actual"),
-        F.avg(_solar_angle()).alias("sun"),
-        F.avg(_or_typical("cloudcover")).alias("cloud"),
-    )
-    change = F.greatest(F.lit(-_LARGEST_CHANGE), F.least(F.lit(_LARGEST_CHANGE), F.expr("actual - before.actual")))
-    cases = _with_slot_before(slots, ["actual", "sun", "cloud"]).where("before IS NOT NULL")
-
-    earlier_days = (
-        Window.partitionBy(*SITE, F.pmod("slot", F.lit(SLOTS_PER_DAY)))
-        .orderBy("slot")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    evidence = F.count("*").over(earlier_days) + _PRIOR_WEIGHT
-    sun = [F.cos("before.sun"), F.sin("before.sun")]
-    inputs = [
-        F.coalesce(F.sum(change).over(earlier_days), F.lit(0.0)) / evidence,
-        *[wave * weight for weight in (1, F.col("before.cloud"), _PRIOR_WEIGHT / evidence) for wave in sun],
-    ]
-    cases = materialize(
-        cases.select(
-            *SITE,
-            slot_start(F.col("slot")).alias("slot_start"),
-            "actual",
-            F.col("before.actual").alias("previous"),
-            change.alias("label"),
-            _packed(inputs),
-        )
-    )
-    is_past = F.col("slot_start") < cutoff
-    expected_change = _fit_linear(_least_squares(), cases.where(is_past))
-    forecast = (F.col("previous") + expected_change).alias("forecast")
-    return cases.where(~is_past).select(*SITE, "slot_start", "actual", "previous", forecast)
-
-
-def forecast_rain(readings: DataFrame, cutoff: datetime) -> DataFrame:
-    """The chance of rain in each slot from `cutoff` on, by logistic regression on the two slots before it."""
-    weather = {
-        "wet_share": (F.col("rainintensity") > 0).cast("double"),
-        "rain": F.log1p("rainintensity"),
-        **{name: _or_typical(name) for name in ("cloudcover", "humidity", "windspeed")},
-    }
-    slots = usable(readings, "rainintensity").groupBy(*SITE, slot())
-    slots = slots.agg(*[F.avg(value).alias(name) for name, value in weather.items()])
-    levels = [F.col(f"before.{name}") for name in weather]
-    trends = [F.expr(f"coalesce(before.{name} - before.before.{name}, 0)") for name in weather]
-    cases = materialize(
-        _with_slot_before(_with_slot_before(slots, list(weather)), [*weather, "before"])
-        .where("before IS NOT NULL")
-        .select(
-            *SITE,
-            slot_start(F.col("slot")).alias("slot_start"),
-            (F.col("wet_share") > 0).alias("rained"),
-            _packed([*levels, *trends]),
-        )
-    )
-    is_past = F.col("slot_start") < cutoff
-    training = cases.where(is_past).withColumn("label", F.col("rained").cast("double"))
-    log_odds = _fit_linear(LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4), training)
-    chance = 1 / (1 + F.exp(-log_odds))
-    return cases.where(~is_past).select(*SITE, "slot_start", "rained", chance.alias("rain_chance"))
-
-
-def estimate_humidity(readings: DataFrame, cutoff: datetime) -> DataFrame:
-    """Estimate humidity where it is missing or impossible, and for all readings from `cutoff` on.
-
-    A linear model on the other measures and the sun's position is learned from the known values before
-    the cutoff, and each site then adds its own mean error on those.
-    """
-    rain = _or_typical("rainintensity")
-    weather = [F.col("temperature"), F.col("cloudcover"), _or_typical("windspeed"), rain > 0, F.log1p(rain)]
-    inputs = [*weather, F.cos(_solar_angle()), F.sin(_solar_angle()), F.abs("latitude")]
-    cases = usable(readings, "temperature", "cloudcover").select(
-        "reading_id", *SITE, "observed_at", plausible("humidity").alias("known_humidity"), _packed(inputs)
-    )
-    is_training = F.col("known_humidity").isNotNull() & (F.col("observed_at") < cutoff)
-    training = cases.where(is_training).withColumn("label", F.col("known_humidity") - _TYPICAL["humidity"])
-
-    general = _fit_linear(_least_squares(), training)
-    site_error = F.sum(F.col("label") - general) / (F.count("*") + _PRIOR_WEIGHT)
-    site_errors = materialize(training.groupBy(*SITE).agg(site_error.alias("site_error")))
-    estimate = _TYPICAL["humidity"] + general + F.coalesce("site_error", F.lit(0.0))
-    return join_lookup(cases.where(~is_training), site_errors, SITE, ["reading_id"], "left").select(
-        "reading_id", "known_humidity", F.greatest(F.lit(0.0), F.least(F.lit(100.0), estimate)).alias("estimate")
-    )
-
-
-def _with_slot_before(slots: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the struct `before`, with the columns of the site's directly preceding slot if it has one."""
-    last = F.lag(F.struct("slot", *columns)).over(Window.partitionBy(*SITE).orderBy("slot"))
-    return slots.withColumn("before", last).withColumn("before", F.expr("IF(before.slot = slot - 1, before, NULL)"))
-
-
-def _solar_angle() -> Column:
+TYPICAL = {"cloudcover": 50.0, "humidity": 60.0, "windspeed": 15.0, "rainintensity": 0.0}
+
+
+def or_typical(measure: str) -> Column:
+    """The measure where it is plausible, and else its stand-in."""
+    return F.coalesce(plausible(measure), F.lit(TYPICAL[measure]))
+
+
+def solar_angle() -> Column:
     """Local solar time of the observation as an angle, 0 at midnight."""
     share_of_day = F.pmod(F.unix_micros("observed_at"), F.lit(micros(DAY))) / micros(DAY)
     return 2 * math.pi * share_of_day + F.radians("longitude")
 
 
-def _or_typical(measure: str) -> Column:
-    return F.coalesce(plausible(measure), F.lit(_TYPICAL[measure]))
+def as_inputs(values: Sequence[Column]) -> Column:
+    """The column `inputs` that the models are fitted on."""
+    return F.array(*[value.cast("double") for value in values]).alias("inputs")
 
 
-def _packed(inputs: Sequence[Column]) -> Column:
-    return F.array(*[value.cast("double") for value in inputs]).alias("inputs")
+def fit_least_squares(training: DataFrame) -> Column:
+    """Fit `label` on `inputs`, and return the prediction as an expression in `inputs`."""
+    # This estimator takes one pass over the data, and `LinearRegression` two. The slight penalty keeps the
+    # equations solvable if an input is constant.
+    return _linear_term(GeneralizedLinearRegression(family="gaussian", regParam=1e-6), training)
 
 
-def _least_squares() -> Estimator:
-    """One pass over the data, where `LinearRegression` takes a second for its summary."""
-    # The slight penalty keeps the equations solvable if an input is constant.
-    return GeneralizedLinearRegression(family="gaussian", regParam=1e-6)
+def fit_probability(training: DataFrame) -> Column:
+    """Fit a `label` of 0 or 1 on `inputs`, and return the probability of 1 as an expression in `inputs`."""
+    log_odds = _linear_term(LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4), training)
+    return 1 / (1 + F.exp(-log_odds))
 
 
-def _fit_linear(estimator: Estimator, training: DataFrame) -> Column:
-    """Fit `label` on the array `inputs`, and return the model's linear term; 0 without training rows."""
+def _linear_term(estimator: Estimator, training: DataFrame) -> Column:
     if training.isEmpty():
         return F.lit(0.0)
     model = estimator.fit(training.select("label", array_to_vector(F.col("inputs")).alias("features")))

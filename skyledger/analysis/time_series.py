@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import floor_div
+from skyledger.functions.columns import clamp, floor_div
 from skyledger.functions.measures import MEASURES, humidex, is_plausible
 from skyledger.functions.times import COLLECTION_INTERVAL, DAY, HOUR, micros
 from skyledger.lake.series import linked_series, observed_date, usable
@@ -117,7 +117,7 @@ def correlate_measures(readings: DataFrame, min_pairs: int = 3) -> DataFrame:
     # Merged moments leave a constant with a variance that is tiny rather than zero, so compare extremes.
     is_defined = (F.count(a) >= min_pairs) & (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     pearson = F.try_divide(F.covar_pop(a, b), F.sqrt(F.var_pop(a) * F.var_pop(b)))
-    correlation = F.when(is_defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson)))
+    correlation = F.when(is_defined, clamp(pearson, -1, 1))
     moments = paired.groupBy(*SITE, "couple").agg(F.count(a).alias("pairs"), correlation.alias("correlation"))
     first, second = (F.lit(list(names))[F.col("couple")] for names in zip(*couples))
     return moments.select(*SITE, first.alias("measure_a"), second.alias("measure_b"), "pairs", "correlation")

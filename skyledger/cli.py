@@ -54,8 +54,7 @@ def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _jobs(args: argparse.Namespace) -> None:
     """List the ready-made jobs."""
-    for name, job in find_jobs().items():
-        print(f"{name:<28}{_summary(job)}")
+    print("\n".join(f"{name:<28}{_summary(job)}" for name, job in sorted(find_jobs().items())))
 
 
 def _run(args: argparse.Namespace) -> None:

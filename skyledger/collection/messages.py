@@ -102,6 +102,7 @@ def find_bad_messages(messages: DataFrame) -> DataFrame:
 
 
 def payload_bytes() -> Column:
+    """The length of `msg_value`; 0 for null."""
     return F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("bigint")
 
 

@@ -18,6 +18,11 @@ def floor_div(value: ColumnOrName, divisor: Column | int) -> Column:
     return F.call_function("div", value - F.pmod(value, divisor), divisor)
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The nearest number within the bounds. `value` must not be null."""
+    return F.greatest(F.lit(lowest), F.least(F.lit(highest), value))
+
+
 def any_true(conditions: Iterable[Column]) -> Column:
     """Whether any of the conditions holds. Unlike with `|`, a null counts as false."""
     return F.greatest(F.lit(False), *conditions)

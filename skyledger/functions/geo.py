@@ -43,6 +43,7 @@ def site_point() -> Column:
 
 
 def chord_of_arc(arc_km: float) -> float:
+    """The straight line through the Earth between two points that are `arc_km` apart on its surface."""
     return 2 * EARTH_RADIUS_KM * math.sin(min(arc_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
 
 

@@ -12,6 +12,8 @@ from skyledger.functions.columns import ColumnOrName, as_column
 
 @dataclass(frozen=True)
 class Measure:
+    """A measure's names outside the lake, and the range that weather can reach, bounds included."""
+
     message_key: str
     warehouse_column: str
     warehouse_type: DecimalType
@@ -35,14 +37,17 @@ def is_finite(value: ColumnOrName) -> Column:
 
 
 def finite(value: ColumnOrName) -> Column:
+    """The value if it is finite, or else null."""
     return F.when(is_finite(value), as_column(value))
 
 
 def is_plausible(name: str) -> Column:
+    """Whether the measure lies in its range; false for NaN and null for null."""
     return F.col(name).between(MEASURES[name].lowest, MEASURES[name].highest)
 
 
 def plausible(name: str) -> Column:
+    """The measure if it lies in its range, or else null."""
     return F.when(is_plausible(name), F.col(name))
 
 

@@ -41,6 +41,7 @@ def period_start(index: Column, width: timedelta) -> Column:
 
 
 def floor_time(time: ColumnOrName, width: timedelta) -> Column:
+    """The start of the period that holds `time`."""
     return period_start(period_index(time, width), width)
 
 

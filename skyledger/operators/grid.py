@@ -16,6 +16,7 @@ _CUBES_PER_SEARCH = 8
 
 
 def own_cube(side: Column | float) -> Column:
+    """The cube that holds the row's point, in a grid of cubes `side` km wide."""
     return F.struct(*[F.floor(F.col(f"point.{axis}") / side).alias(axis) for axis in AXES])
 
 

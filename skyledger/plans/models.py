@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analysis import learning, site_models
+from skyledger.analysis import forecasts, imputation, site_models
 from skyledger.analysis.climates import cluster_climates
 from skyledger.analysis.clipping import clipped_baselines
 from skyledger.plans.sql_parts import PLAUSIBLE_TEMPERATURE, SLOT_START
@@ -31,7 +31,7 @@ def score_unusual_readings(spark: SparkSession, data_dir: str, cutoff: datetime
 
 def forecast_temperature(spark: SparkSession, data_dir: str, cutoff: datetime = HELD_OUT_FROM) -> DataFrame:
     """Forecast each site's temperature one collection interval ahead, beside what then happened."""
-    return learning.forecast_temperatures(read_table(spark, data_dir, "lake_readings"), cutoff)
+    return forecasts.forecast_temperatures(read_table(spark, data_dir, "lake_readings"), cutoff)
 
 
 # This and the following statements give the cases and what is known about them, not the model's output.
@@ -46,7 +46,7 @@ WHERE p.slot_start = s.slot_start - INTERVAL 2 HOUR AND s.slot_start >= TIMESTAM
 
 def predict_rain(spark: SparkSession, data_dir: str, cutoff: datetime = HELD_OUT_FROM) -> DataFrame:
     """Give the chance of rain at each site in the next collection interval, beside what then happened."""
-    return learning.forecast_rain(read_table(spark, data_dir, "lake_readings"), cutoff)
+    return forecasts.forecast_rain(read_table(spark, data_dir, "lake_readings"), cutoff)
 
 
 RAIN_CASES_SQL = f"""
@@ -58,9 +58,16 @@ WHERE p.slot_start = s.slot_start - INTERVAL 2 HOUR AND s.slot_start >= TIMESTAM
 """
 
 
+def next_slot_outlook(
+    spark: SparkSession, data_dir: str, start: datetime = datetime(2024, 4, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Give each site's expected temperature and chance of rain for the slot from `start`, before it is observed."""
+    return forecasts.forecast_coming_slot(read_table(spark, data_dir, "lake_readings"), start)
+
+
 def impute_humidity(spark: SparkSession, data_dir: str, cutoff: datetime = HELD_OUT_FROM) -> DataFrame:
     """Fill in missing and impossible humidities, and estimate the held-out known ones to show the error."""
-    return learning.estimate_humidity(read_table(spark, data_dir, "lake_readings"), cutoff)
+    return imputation.estimate_humidity(read_table(spark, data_dir, "lake_readings"), cutoff)
 
 
 HUMIDITY_CASES_SQL = f"""

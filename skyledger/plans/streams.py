@@ -15,7 +15,7 @@ from skyledger.schemas import SITE
 from skyledger.sources.dataset import read_table, stream_table
 from skyledger.sources.folders import job_folder
 from skyledger.sources.segments import replay
-from skyledger.streaming import aggregates, alerts
+from skyledger.streaming import aggregates, matching, rain, silence, wind
 
 _ARRIVAL_ORDER = ("ingested_at", "reading_id")
 
@@ -93,7 +93,7 @@ FROM {PARSED_MESSAGES} GROUP BY 1, 2
 
 def stream_wind_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert at 40 km/h and clear it below 25, so that gusts around one level do not make it flap."""
-    return alerts.wind_alerts(_arrivals(spark, data_dir, "windspeed"), job_folder(spark, "wind-alerts"))
+    return wind.wind_alerts(_arrivals(spark, data_dir, "windspeed"), job_folder(spark, "wind-alerts"))
 
 
 WIND_ALERTS_SQL = f"""
@@ -115,7 +115,7 @@ WHERE w.n >= o.n AND (closing_n IS NULL OR w.n < closing_n) GROUP BY ALL
 
 def stream_rain_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each site's wet readings into episodes of rain as they come in."""
-    return alerts.rain_episodes(_arrivals(spark, data_dir, "rainintensity"), job_folder(spark, "rain-episodes"))
+    return rain.rain_episodes(_arrivals(spark, data_dir, "rainintensity"), job_folder(spark, "rain-episodes"))
 
 
 RAIN_EPISODES_SQL = f"""
@@ -132,7 +132,7 @@ GROUP BY latitude, longitude, n
 
 def stream_silent_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a site has delivered nothing for five hours, and record when it comes back."""
-    return alerts.silences(_arrivals(spark, data_dir), job_folder(spark, "silences"))
+    return silence.silences(_arrivals(spark, data_dir), job_folder(spark, "silences"))
 
 
 SILENCES_SQL = """
@@ -146,7 +146,7 @@ QUALIFY coalesce(resumed_at, max(ingested_at) OVER ()) > last_heard_at + INTERVA
 def stream_match_index(spark: SparkSession, data_dir: str, since: datetime = INDEX_BEGINS) -> DataFrame:
     """Join the lake's stream with the index's, to confirm that each reading also reached monitoring in time."""
     readings = read_table(spark, data_dir, "lake_readings").where(F.col("ingested_at") >= since)
-    return alerts.index_matches(
+    return matching.index_matches(
         replay(readings.select(*_ARRIVAL_ORDER, *SITE, "observed_at"), _ARRIVAL_ORDER),
         replay(read_table(spark, data_dir, "index_docs"), ["indexed_at", "doc_id"]),
         job_folder(spark, "index-matches"),

@@ -8,10 +8,8 @@ with ordinary DataFrame operators, which split that site like any other data.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skyledger.functions.columns import ColumnOrName
 from skyledger.sources.folders import Folder
 from skyledger.sources.table import Table
 from skyledger.streaming.runner import Batch, Pace, batch_writer, run_streams
@@ -19,7 +17,7 @@ from skyledger.streaming.runner import Batch, Pace, batch_writer, run_streams
 
 @dataclass(frozen=True)
 class Step:
-    """Results that are now `settled`, all results that may still change, and what to carry on."""
+    """The results that no later row can change any more, all those that one still may, and what to carry on."""
 
     settled: DataFrame
     provisional: DataFrame
@@ -34,7 +32,10 @@ def fold(
     folder: Folder,
     pace: Pace,
 ) -> DataFrame:
-    """Apply `step(batch, carried)` to each batch, and return the settled and the provisional results."""
+    """Apply `step(batch, carried)` to each batch, and return all results as they stand when the run ends.
+
+    The tables and the progress are kept under `folder`, and a later run resumes from there.
+    """
     settled = Table(folder / "settled", result_schema)
     provisional = Table(folder / "provisional", result_schema)
     carried = Table(folder / "carried", carried_schema)
@@ -52,9 +53,3 @@ def fold(
 
     run_streams(batch_writer(stream, advance, folder / "progress"), pace=pace)
     return settled.read().unionByName(provisional.read())
-
-
-def latest(rows: DataFrame, *times: ColumnOrName) -> list[Column]:
-    """The highest value of each time as a constant; null where there is none."""
-    highest = rows.agg(*[F.max(F.unix_micros(time)) for time in times]).first()
-    return [F.timestamp_micros(F.lit(value).cast("bigint")) for value in highest]

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.functions.times import micros, micros_between
+from skyledger.functions.columns import ColumnOrName
+from skyledger.functions.times import micros, micros_between, shifted
 from skyledger.sources.folders import Folder
 from skyledger.streaming.runner import parquet_writer
 
@@ -34,6 +35,18 @@ def timely_with_watermark(readings: DataFrame) -> DataFrame:
     return timely.where(~is_ahead).withWatermark("observed_at", delay).unionByName(timely.where(is_ahead))
 
 
+def latest_times(batch: DataFrame, *times: ColumnOrName) -> list[Column]:
+    """The highest value of each time in the batch, as a constant; null where there is none."""
+    highest = batch.agg(*[F.max(F.unix_micros(time)) for time in times]).first()
+    return [F.timestamp_micros(F.lit(value).cast("bigint")) for value in highest]
+
+
+def settled_before(batch: DataFrame) -> Column:
+    """No timely reading of a later batch was observed before this instant."""
+    (clock,) = latest_times(batch, "ingested_at")
+    return shifted(clock, -ALLOWED_LATENESS)
+
+
 def late_side_output(readings: DataFrame, folder: Folder) -> DataStreamWriter:
     """A stream that keeps the `late` and `untimed` rows, as Parquet in `late` under the folder."""
     reason = F.when(F.col("observed_at").isNull(), "untimed").otherwise("late")

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.analysis import learning
+from skyledger.analysis import forecasts, imputation
 from skyledger.analysis.climates import cluster_climates
 from skyledger.analysis.clipping import clipped_baselines
 from skyledger.functions.measures import MEASURES
@@ -112,7 +112,7 @@ def test_humidity_estimates_beat_the_mean(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "model, output", [(learning.forecast_temperatures, "forecast"), (learning.forecast_rain, "rain_chance")]
+    "model, output", [(forecasts.forecast_temperatures, "forecast"), (forecasts.forecast_rain, "rain_chance")]
 )
 def test_a_forecast_does_not_look_into_its_own_slot(spark, small_dataset, model, output):
     readings, slot_start = read_table(spark, small_dataset, "lake_readings"), utc("2024-03-27T12:00")
@@ -124,10 +124,18 @@ def test_a_forecast_does_not_look_into_its_own_slot(spark, small_dataset, model,
     assert_same_rows(true.select(*SITE, "slot_start", output), misled.select(*SITE, "slot_start", output))
 
 
+@pytest.mark.parametrize("data_dir", DATASETS, indirect=True)
+def test_the_outlook_is_the_forecast_that_is_scored_afterwards(spark, data_dir):
+    outlook = models.next_slot_outlook(spark, data_dir, HELD_OUT_FROM).withColumnRenamed("temperature", "forecast")
+    for job, output in ((models.forecast_temperature, "forecast"), (models.predict_rain, "rain_chance")):
+        scored = job(spark, data_dir).where(F.col("slot_start") == HELD_OUT_FROM).select(*SITE, output)
+        assert_same_rows(outlook.join(scored, SITE, "left_semi").select(*SITE, output), scored)
+
+
 def test_humidity_estimates_do_not_use_held_out_humidities(spark, small_dataset):
     readings = read_table(spark, small_dataset, "lake_readings")
     hidden = readings.withColumn("humidity", F.when(F.col("observed_at") < HELD_OUT_FROM, F.col("humidity")))
-    knowing, blind = (learning.estimate_humidity(rows, HELD_OUT_FROM) for rows in (readings, hidden))
+    knowing, blind = (imputation.estimate_humidity(rows, HELD_OUT_FROM) for rows in (readings, hidden))
     assert_same_rows(knowing.drop("known_humidity"), blind.drop("known_humidity"))
 
 
@@ -151,7 +159,9 @@ def test_there_are_as_many_climate_types_as_the_sites_allow(spark, temperatures,
     assert set(values(clustered, "climate_type")) == set(range(types))
 
 
-@pytest.mark.parametrize("model", [learning.forecast_temperatures, learning.forecast_rain, learning.estimate_humidity])
+@pytest.mark.parametrize(
+    "model", [forecasts.forecast_temperatures, forecasts.forecast_rain, imputation.estimate_humidity]
+)
 def test_models_cope_with_weather_that_never_changes(spark, model):
     weather = {"temperature": 20, "humidity": 50, "cloudcover": 0, "rainintensity": 0}
     times = ["2024-03-24T20:00", "2024-03-24T22:00", "2024-03-25T00:00"]

@@ -12,7 +12,7 @@ from skyledger.plans.monitoring import INDEX_BEGINS
 from skyledger.schemas import TABLES
 from skyledger.sources.dataset import read_table
 from skyledger.sources.segments import replay, stream_files
-from skyledger.streaming import aggregates, alerts
+from skyledger.streaming import aggregates, matching, rain, silence, wind
 from skyledger.streaming.runner import batch_writer, run_streams
 from tests.support import arrow_table, assert_same_rows, forget_last_batch, reading, run_sql, site, utc, values
 
@@ -47,9 +47,9 @@ def in_parts(data_dir, name, order, count, filters=None):
         (aggregates.site_windows, streams.SITE_WINDOWS_SQL),
         (aggregates.country_windows, streams.COUNTRY_WINDOWS_SQL),
         (aggregates.current_conditions, streams.CURRENT_CONDITIONS_SQL),
-        (alerts.wind_alerts, streams.WIND_ALERTS_SQL),
-        (alerts.rain_episodes, streams.RAIN_EPISODES_SQL),
-        (alerts.silences, streams.SILENCES_SQL),
+        (wind.wind_alerts, streams.WIND_ALERTS_SQL),
+        (rain.rain_episodes, streams.RAIN_EPISODES_SQL),
+        (silence.silences, streams.SILENCES_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
@@ -82,7 +82,7 @@ def test_matching_does_not_depend_on_the_streams_pace(awkward_dataset, folder, l
         lake.deliver(part)
     for part in in_parts(awkward_dataset, index.name, ["indexed_at"], index_batches):
         index.deliver(part)
-    matches = alerts.index_matches(lake.stream(), index.stream(), folder)
+    matches = matching.index_matches(lake.stream(), index.stream(), folder)
     assert_same_rows(matches, run_sql(awkward_dataset, streams.INDEX_MATCHES_SQL))
 
 
@@ -102,24 +102,24 @@ def test_a_silence_is_raised_before_the_site_returns(folder):
     feed = Feed(folder)
     feed.deliver([reading(1, "2024-03-01T00:00")])
     feed.deliver([reading(2, "2024-03-01T05:00:01", **site(9, 9))])
-    assert values(alerts.silences(feed.stream(), folder), "resumed_at") == [None]
+    assert values(silence.silences(feed.stream(), folder), "resumed_at") == [None]
     feed.deliver([reading(3, "2024-03-01T06:00")])
-    assert values(alerts.silences(feed.stream(), folder), "resumed_at") == [utc("2024-03-01T06:00")]
+    assert values(silence.silences(feed.stream(), folder), "resumed_at") == [utc("2024-03-01T06:00")]
 
 
 def test_a_late_reading_joins_two_episodes(folder):
     feed = Feed(folder)
     feed.deliver([reading(1, "2024-03-01T00:00", rainintensity=1), reading(2, "2024-03-01T06:00", rainintensity=1)])
-    assert values(alerts.rain_episodes(feed.stream(), folder), "wet_readings") == [1, 1]
+    assert values(rain.rain_episodes(feed.stream(), folder), "wet_readings") == [1, 1]
     feed.deliver([reading(3, "2024-03-01T03:00", rainintensity=1, ingested_at=utc("2024-03-02T03:00"))])
-    assert values(alerts.rain_episodes(feed.stream(), folder), "wet_readings") == [3]
+    assert values(rain.rain_episodes(feed.stream(), folder), "wet_readings") == [3]
 
 
 def test_an_alert_stays_open_for_weeks_on_little_state(spark, folder):
     feed = Feed(folder)
     feed.deliver([reading(day, f"2024-03-{day}", windspeed=55 - day) for day in range(10, 20)])
     feed.deliver([reading(day, f"2024-03-{day}", windspeed=25) for day in range(20, 30)])
-    (alert,) = alerts.wind_alerts(feed.stream(), folder).collect()
+    (alert,) = wind.wind_alerts(feed.stream(), folder).collect()
     assert (alert.opening_id, alert.closed_at, alert.readings, alert.peak_windspeed) == (10, None, 20, 45)
     assert spark.read.parquet((folder / "carried").path).count() == 3
 
