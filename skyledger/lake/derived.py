@@ -91,7 +91,7 @@ class DailySummary:
         if not dates:
             return
         # Unlike the list of dates, this bound reaches the Parquet statistics of an undated lake.
-        since = period_start(F.unix_date(F.lit(min(dates))), DAY)
+        since = period_start(F.unix_date(F.to_date(F.lit(min(dates).isoformat()))), DAY)
         recent = lake.where(F.col("observed_at") >= since)
         if "observed_date" not in lake.columns:
             recent = recent.withColumn("observed_date", utc_date("observed_at"))

@@ -125,9 +125,10 @@ class Table:
 
     def in_partitions(self, dates: Sequence[date | None]) -> Column:
         """A filter that prunes a scan to the given partitions."""
-        column = F.col(self.partition_by)
-        dated = column.isin([day for day in dates if day is not None])
-        return dated | column.isNull() if None in dates else dated
+        # Written as SQL, because `isin` passes dates through a Java class that mangles the early centuries.
+        literals = ", ".join(f"DATE '{day}'" for day in dates if day)
+        dated = F.expr(f"{self.partition_by} IN ({literals})") if literals else F.lit(False)
+        return dated | F.isnull(self.partition_by) if None in dates else dated
 
     def superseded_paths(self) -> list[str]:
         """Folders whose rows later commits have replaced, for the storage's own clean-up."""

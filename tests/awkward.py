@@ -31,6 +31,7 @@ TEMPERATURES = [None, NAN, INFINITY, -9999, -90, 60, 60.01, 0.0, -0.0, 21.675, 9
 PERCENTAGES = [None, NAN, -1, 0, 100, 255, 35, 61.5, 80.125]
 WINDS = [None, -INFINITY, 0, 24.99, 25, 39.99, 40, 55, 400, 65535]
 RAINS = [None, NAN, -1, 0, 0, 0, 0.0005, 0.49, 0.5, 7.25, 500, 501]
+FAR_DATES = ["0001-01-01", "1582-10-10"]
 NAMES = [None, "", " Thiès", "Thiès", "thiès", "é" * 100, "𝒳" * 100, "x" * 101]
 ZONES = [None, "urbain", " URBAIN ", "côtier", "côtier", "Rural", "mixte", "z" * 21]
 
@@ -83,6 +84,7 @@ def _readings(chance: random.Random) -> list[dict]:
     for _ in range(260):
         rows.append({**copied, "temperature": 25, "windspeed": chance.choice(WINDS), "source_file": "copies"})
     chance.shuffle(rows)
+    rows += [{**rows[0], "observed_at": utc(day), "ingested_at": utc("2024-03-26")} for day in FAR_DATES]
     return [{**row, "reading_id": (number - 5) * LARGE_ID // 1000} for number, row in enumerate(rows)]
 
 

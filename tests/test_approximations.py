@@ -1,6 +1,7 @@
 """Sketches and samples stay within their stated errors."""
 
 import math
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ def data_dir(request):
 
 def test_quantiles_are_within_their_rank_error(spark, data_dir):
     rows = pd.read_parquet(f"{data_dir}/lake_readings.parquet").dropna(subset="observed_at")
-    mondays = (rows.observed_at - pd.to_timedelta(rows.observed_at.dt.weekday, "D")).dt.date
+    mondays = rows.observed_at.dt.date.map(lambda day: day - timedelta(days=day.weekday()))
     weeks = {
         (monday, name): finite
         for monday, week in rows.groupby(mondays)

@@ -6,12 +6,14 @@ from pathlib import Path
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from skyledger.plans import streams
 from skyledger.plans.monitoring import INDEX_BEGINS
 from skyledger.schemas import TABLES
 from skyledger.sources.dataset import read_table
 from skyledger.sources.segments import replay, stream_files
+from skyledger.sources.table import Table
 from skyledger.streaming import aggregates, matching, rain, silence, wind
 from skyledger.streaming.runner import batch_writer, run_streams
 from tests.support import arrow_table, assert_same_rows, forget_last_batch, reading, run_sql, site, utc, values
@@ -115,6 +117,24 @@ def test_a_late_reading_joins_two_episodes(folder):
     assert values(rain.rain_episodes(feed.stream(), folder), "wet_readings") == [3]
 
 
+@pytest.mark.parametrize("failing_table", ["provisional", "carried"])
+def test_a_step_that_fails_between_its_writes_counts_once(folder, monkeypatch, failing_table):
+    feed, replace = Feed(folder), Table.replace
+    feed.deliver([reading(1, "2024-03-01", rainintensity=1)])
+    rain.rain_episodes(feed.stream(), folder)
+    feed.deliver([reading(2, "2024-03-01T01:00", rainintensity=1), reading(3, "2024-03-09", rainintensity=1)])
+
+    def replace_or_fail(table, rows, label):
+        if table.folder == folder / failing_table:
+            raise OSError("storage is down")
+        replace(table, rows, label)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is down"):
+        patch.setattr(Table, "replace", replace_or_fail)
+        rain.rain_episodes(feed.stream(), folder)
+    assert values(rain.rain_episodes(feed.stream(), folder), "wet_readings") == [1, 2]
+
+
 def test_an_alert_stays_open_for_weeks_on_little_state(spark, folder):
     feed = Feed(folder)
     feed.deliver([reading(day, f"2024-03-{day}", windspeed=55 - day) for day in range(10, 20)])

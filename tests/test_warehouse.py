@@ -158,7 +158,7 @@ def test_the_catalog_shows_the_dataset_that_was_published_last(spark, small_data
 def test_catalog_tables_have_limits_and_defaults(spark, star, folder):
     create_tables(spark, "limits", (folder / "schema").path)
     fill_tables(star._replace(facts=star.facts.withColumn("api_source", F.lit("x" * 51))), folder, "limits")
-    assert spark.read.parquet((folder / "set_aside" / FACTS.name).path).count() == star.facts.count()
+    assert spark.read.parquet((folder / FACTS.name / "is_valid=false").path).count() == star.facts.count()
 
     columns = "mesure_id, temps_id, localisation_id, source_fichier"
     insert = f"INSERT INTO limits.{FACTS.name} ({columns}) VALUES (1, 2, 3, ?)"
