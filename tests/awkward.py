@@ -236,7 +236,10 @@ def _commits(chance: random.Random) -> list[dict]:
 def _responses(chance: random.Random) -> list[dict]:
     bodies = [None, "", "{}", "[]", "<html>", '{"data":', '{"data":null}', '{"data":[]}', '{"Data":3}']
     bodies += ['{"data":{"values":null}}', '{"data":{"time":5,"values":{"temperature":"20","humidity":1e40}}}']
-    bodies += ['{"data":{"time":"soon \\u00e9","values":{"temperature":21.675,"windSpeed":0,"uv":3}}}'] * 5
+    bodies += ['{"data":{"time":"soon \\u00e9","values":{"temperature":21.675,"windSpeed":0,"uv":3}}}']
+    for temperature in (21.675, -3, 999.995, None):
+        data = {"time": "2024-04-13T01:00:00+02:00", "values": {"temperature": temperature}}
+        bodies.append(json.dumps({"data": data}))
     responses = []
     for number in range(300):
         run_at = utc("2024-04-12T22:00") + chance.randrange(3) * 2 * HOUR
