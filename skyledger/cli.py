@@ -15,8 +15,8 @@ from skyledger.collection.collector import fetch_observations
 from skyledger.collection.messages import default_site
 from skyledger.collection.scheduled_run import Locations, collect, label_of_run, run_collection
 from skyledger.lake.dashboard import latest_readings
-from skyledger.lake.inspection import describe_readings
-from skyledger.lake.store import scan_lake
+from skyledger.lake.inspection import describe_readings, verify_write
+from skyledger.lake.store import read_lake, scan_lake, stream_lake
 from skyledger.monitoring.fan_out import MonitoringStores, fan_out
 from skyledger.schemas import TABLES
 from skyledger.session import build_session
@@ -25,6 +25,7 @@ from skyledger.sources.folders import Folder
 from skyledger.sources.segments import SEGMENT_ROWS
 from skyledger.sources.topic import FolderTopic, KafkaTopic, Subscription, Topic
 from skyledger.sources.weather_service import HttpTransport, live_service
+from skyledger.streaming import aggregates, rain, silence, wind
 from skyledger.streaming.ingest import ingest
 from skyledger.streaming.runner import DRAIN, Pace
 from skyledger.warehouse.audit import verify_keys
@@ -33,6 +34,15 @@ from skyledger.warehouse.dimensions import merge_locations
 from skyledger.warehouse.loader import load_new_files
 from skyledger.warehouse.model import Warehouse
 
+WATCHES = {
+    "conditions": aggregates.current_conditions,
+    "first-arrivals": aggregates.deduplicate,
+    "windows": aggregates.site_windows,
+    "rain": rain.rain_episodes,
+    "silence": silence.silences,
+    "wind": wind.wind_alerts,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -83,6 +93,7 @@ def _ingest(args: argparse.Namespace) -> None:
     """Stream the topic into the lake, from where the last run stopped."""
     locations, subscription = _locations(args), Subscription(args.start, args.max_per_batch, args.fail_on_loss)
     ingest(_topic(args), locations.lake, locations.lake_progress, subscription, _pace(args))
+    verify_write(read_lake(locations.lake))
 
 
 def _monitor(args: argparse.Namespace) -> None:
@@ -91,6 +102,13 @@ def _monitor(args: argparse.Namespace) -> None:
     fan_out(_topic(args), stores.sinks(), stores.progress, _pace(args))
 
 
+def _watch(args: argparse.Namespace) -> None:
+    """Follow the lake with a streaming job, from where its last run stopped, and show its results."""
+    locations = _locations(args)
+    results = WATCHES[args.watch](stream_lake(locations.lake), locations.watches / args.watch, pace=_pace(args))
+    results.show(truncate=False)
+
+
 def _inspect(args: argparse.Namespace) -> None:
     """Show the lake's newest readings and the statistics of each measure."""
     readings = scan_lake(_locations(args).lake)
@@ -147,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--fail-on-loss", action="store_true", help="stop if unread messages have expired")
 
     add("monitor", _monitor, _home_option, _topic_options, _pace_options)
+    add("watch", _watch, _home_option, _pace_options).add_argument("watch", choices=WATCHES)
     add("inspect", _inspect, _home_option)
     add("load", _load, _home_option).add_argument("--sites", required=True, help="the site register, as Parquet")
     add("export", _export, _home_option)

@@ -34,6 +34,7 @@ class Locations:
     monitoring: Folder
     lake: Folder
     lake_progress: Folder
+    watches: Folder
     warehouse: Folder
 
     @classmethod

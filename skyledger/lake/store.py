@@ -10,6 +10,7 @@ from skyledger.operators.numbering import number_rows
 from skyledger.operators.skew import join_lookup
 from skyledger.schemas import POSITION, POSITION_COLUMNS, READING_COLUMNS, TABLES
 from skyledger.sources.folders import Folder
+from skyledger.sources.segments import file_reader
 from skyledger.sources.table import Table
 
 _INGESTED = f"{POSITION_COLUMNS}, msg_time timestamp, {READING_COLUMNS}, ingested_at timestamp"
@@ -24,9 +25,12 @@ def read_lake(lake: Folder) -> DataFrame:
 
 def scan_lake(lake: Folder) -> DataFrame:
     """The append-only lake as `lake_readings`, the shape that every analysis and loader takes."""
-    reading_id = F.col("partition_id") * _OFFSETS_PER_PARTITION + F.col("msg_offset")
-    identified = read_lake(lake).withColumns({"reading_id": reading_id, "source_file": F.col("_metadata.file_name")})
-    return _as_lake_readings(identified)
+    return _identified(read_lake(lake))
+
+
+def stream_lake(lake: Folder) -> DataFrame:
+    """The append-only lake as a stream of `lake_readings` in order of arrival, for the streaming jobs."""
+    return _identified(file_reader(lake.spark, _INGESTED).parquet(lake.path))
 
 
 def scan_single_site_lake(lake: Folder) -> DataFrame:
@@ -62,5 +66,10 @@ def with_batch_numbers(ingested: DataFrame) -> DataFrame:
     return join_lookup(ingested, batches, ["ingested_at"], POSITION)
 
 
+def _identified(ingested: DataFrame) -> DataFrame:
+    reading_id = (F.col("partition_id") * _OFFSETS_PER_PARTITION + F.col("msg_offset")).alias("reading_id")
+    return _as_lake_readings(ingested.select("*", reading_id, F.col("_metadata.file_name").alias("source_file")))
+
+
 def _as_lake_readings(rows: DataFrame) -> DataFrame:
     return rows.select(*StructType.fromDDL(TABLES["lake_readings"]).names)

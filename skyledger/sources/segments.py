@@ -5,7 +5,8 @@ import re
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from skyledger.operators.skew import estimated_bytes
@@ -29,23 +30,24 @@ def stamp_in_order(folder: Folder) -> None:
         (folder / name).set_modified(stamp)
 
 
-def stream_files(
-    location: Folder, schema: StructType | str, files_per_batch: int | None = None, fail_on_loss: bool = True
-) -> DataFrame:
-    """Stream a Parquet file, or all that are or will be under a folder, oldest first.
+def file_reader(spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that streams files oldest first.
 
     Without `files_per_batch`, a backlog still comes in batches that the cluster can hold and cheaply redo.
     """
-    reader = location.spark.readStream.schema(schema).options(
-        recursiveFileLookup=True, ignoreMissingFiles=not fail_on_loss
-    )
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        cores = location.spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     # Spark forgets unread files a week older than the newest one read, unless told otherwise.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+
+
+def stream_files(
+    location: Folder, schema: StructType | str, files_per_batch: int | None = None, fail_on_loss: bool = True
+) -> DataFrame:
+    """Stream a Parquet file, or all that are or will be anywhere under a folder."""
+    reader = file_reader(location.spark, schema, files_per_batch)
+    reader = reader.options(recursiveFileLookup=True, ignoreMissingFiles=not fail_on_loss)
     # A file stream refuses the plain path of a single file, but takes a glob that matches it.
     parent, slash, name = location.path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

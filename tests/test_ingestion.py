@@ -1,5 +1,6 @@
 import json
 import math
+import shutil
 import time
 from collections import Counter
 from datetime import timedelta
@@ -10,14 +11,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from skyledger.collection.offsets import find_offset_gaps, verify_once_each
-from skyledger.lake.store import read_lake, scan_lake, scan_single_site_lake
+from skyledger.collection.offsets import account_for_ingestion, find_offset_gaps, verify_once_each
+from skyledger.lake.store import read_lake, scan_lake, scan_single_site_lake, stream_lake
 from skyledger.plans.ingestion import ingest_rate_limited
 from skyledger.sources.dataset import read_table
 from skyledger.sources.topic import FolderTopic, KafkaTopic, Subscription, from_kafka_records
 from skyledger.streaming.ingest import ingest, write_lake
-from skyledger.streaming.runner import DRAIN, Pace
-from tests.support import forget_last_batch, frame, payloads, records, site, utc, values
+from skyledger.streaming.runner import DRAIN, Pace, parquet_writer, run_streams
+from tests.support import assert_same_rows, forget_last_batch, frame, payloads, records, site, utc, values
 
 START_OFFSETS = "partition_id bigint, start_offset bigint"
 
@@ -89,6 +90,7 @@ def test_a_consumer_jumps_to_the_end_only_once(service):
     assert service.ingest(Subscription(start="latest")) == []
     service.publish(3)
     assert service.ingest(Subscription(start="latest")) == [3]
+    assert sum(values(account_for_ingestion(service.topic.read(), read_lake(service.lake)), "skipped")) == 2
 
 
 def test_expired_offsets_stop_a_consumer_only_on_request(spark, service):
@@ -108,6 +110,20 @@ def test_a_paced_run_stops_by_itself(spark, service):
     assert not spark.streams.active
 
 
+def test_a_stream_follows_the_lake_and_sees_only_finished_batches(service, folder):
+    def followed():
+        run_streams(parquet_writer(stream_lake(service.lake), folder / "copy", folder / "copy_progress"))
+        return service.spark.read.parquet((folder / "copy").path)
+
+    service.publish(1)
+    service.ingest()
+    shutil.copy(next(Path(service.lake.path).glob("part-*")), Path(service.lake.path) / "part-unfinished.parquet")
+    assert values(followed(), "temperature") == [1]
+    service.publish(2)
+    service.ingest()
+    assert_same_rows(followed(), scan_lake(service.lake))
+
+
 def test_doubled_messages_are_found(spark):
     with pytest.raises(RuntimeError, match="partition 4"):
         verify_once_each(frame(spark, "topic_messages", [{"partition_id": 4, "msg_offset": 1}] * 2))
