@@ -9,6 +9,7 @@ from skyledger.functions.columns import names_where
 from skyledger.functions.json_text import explode_members, once, parse_fields, parse_object, utf8_text
 from skyledger.functions.measures import MEASURES, finite
 from skyledger.functions.times import from_epoch_seconds, parse_iso_time, utc_wall_time
+from skyledger.operators.skew import use_all_cores
 from skyledger.schemas import (
     DEFAULT_LATITUDE,
     DEFAULT_LONGITUDE,
@@ -109,7 +110,7 @@ def payload_bytes() -> Column:
 def count_fields(messages: DataFrame) -> DataFrame:
     """Which top-level keys and JSON types the strict JSON messages carry, how often and since when."""
     return (
-        explode_members(messages, utf8_text("msg_value"))
+        explode_members(use_all_cores(messages), utf8_text("msg_value"))
         .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("messages"),
@@ -121,7 +122,7 @@ def count_fields(messages: DataFrame) -> DataFrame:
 
 def _with_fields(messages: DataFrame) -> DataFrame:
     fields = parse_object(F.col("json_value"), _FIELDS, allow_nan=True)
-    return decode_value(messages).withColumn("fields", once(fields))
+    return decode_value(use_all_cores(messages)).withColumn("fields", once(fields))
 
 
 def _observation_time(fields: Column) -> Column:

@@ -9,6 +9,7 @@ from skyledger.functions.json_text import object_keys, once, parse_fields, parse
 from skyledger.functions.measures import MEASURES, is_finite
 from skyledger.functions.times import utc_date
 from skyledger.operators.quantiles import percentile_rank, values_at_ranks
+from skyledger.operators.skew import use_all_cores
 from skyledger.schemas import SITE
 
 _VALUES = ", ".join(f"{measure.message_key}: double" for measure in MEASURES.values())
@@ -31,7 +32,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         .when(F.col("answer").isNull(), "bad_json")
         .when(is_misshapen, "bad_shape")
     )
-    parsed = responses.withColumn("answer", once(F.when(status == 200, parse_object(body, _BODY))))
+    parsed = use_all_cores(responses).withColumn("answer", once(F.when(status == 200, parse_object(body, _BODY))))
     return parsed.withColumn("reason", reason)
 
 

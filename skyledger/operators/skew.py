@@ -1,4 +1,4 @@
-"""Finding hot keys and spreading their rows over many tasks."""
+"""Spreading work evenly over tasks, above all the rows of hot keys."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ SALT = "_salt"
 MIN_HOT_ROWS_SETTING = "spark.skyledger.minHotKeyRows"
 _MIN_HOT_ROWS = 5_000
 _PROBES_PER_PARTITION = 2_000
+_TRIVIAL_BYTES = 2**18
+# Spark's default for `spark.sql.files.openCostInBytes`.
+_SMALLEST_SPLIT_BYTES = 2**22
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -28,6 +31,18 @@ def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     return not rows.isStreaming and estimated_bytes(rows) * copies <= limit
 
 
+def use_all_cores(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal the rows of a few small files out to all cores, ahead of costly work on each row such as parsing.
+
+    Input that Spark splits widely enough by itself is left alone. A stream needs `sized_like`.
+    """
+    stored = rows if sized_like is None else sized_like
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if stored.isStreaming or not _TRIVIAL_BYTES < estimated_bytes(stored) < cores * _SMALLEST_SPLIT_BYTES / 2:
+        return rows
+    return rows.repartition(cores) if len(stored.inputFiles()) < cores / 2 else rows
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of `keys` that alone would fill half a shuffle partition, as row counts by their hash.

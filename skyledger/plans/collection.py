@@ -12,6 +12,7 @@ from skyledger.collection.scheduled_run import Locations, run_collection
 from skyledger.functions.frames import union_all
 from skyledger.functions.json_text import key_count, utf8_text
 from skyledger.functions.measures import MEASURES
+from skyledger.operators.skew import use_all_cores
 from skyledger.plans.sql_parts import ANSWERED_READINGS, JUDGED_RESPONSES, ON_GLOBE, json_number
 from skyledger.schemas import SITE
 from skyledger.sources.dataset import read_table
@@ -80,7 +81,7 @@ FROM unnest([1, 2]) r(run_no),
 def replay_lake_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the lake's readings again, to backfill a new consumer. Returns the messages, decoded."""
     topic = FolderTopic(job_folder(spark, "replayed-topic"))
-    topic.publish(encode_messages(read_table(spark, data_dir, "lake_readings")))
+    topic.publish(encode_messages(use_all_cores(read_table(spark, data_dir, "lake_readings"))))
     messages = topic.read().withColumn("key_count", key_count(utf8_text("msg_value")))
     return parse_readings(messages, keep=["key_count"]).select(*SITE, "observed_at", *MEASURES, "key_count")
 

@@ -12,7 +12,7 @@ from skyledger.functions.times import DAY, HOUR, MICROSECOND
 from skyledger.operators.numbering import number_rows, with_unique_ids
 from skyledger.operators.quantiles import percentile_rank, values_at_ranks
 from skyledger.operators.sequences import chunk_width, equal_runs, with_adjacent, with_running
-from skyledger.operators.skew import SALT, HotKeys, join_lookup
+from skyledger.operators.skew import SALT, HotKeys, join_lookup, use_all_cores
 from skyledger.operators.temporal import as_of_join, count_in_range, with_trailing_day
 from tests.support import assert_same_rows, utc, values
 
@@ -52,6 +52,14 @@ def test_a_hot_key_is_found_and_spread(rows):
     assert max(values(hot.scatter(rows, ["id"]).groupBy("key", SALT).count(), "count")) < len(ROWS) / 16
 
 
+@pytest.mark.parametrize("row_count, is_dealt_out", [(10, False), (100_000, True), (3_000_000, False)])
+def test_only_input_that_leaves_cores_idle_is_dealt_out(spark, folder, monkeypatch, row_count, is_dealt_out):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    spark.range(0, row_count, 1, 1).select(F.xxhash64("id").alias("noise")).write.parquet((folder / "rows").path)
+    stored = spark.read.parquet((folder / "rows").path)
+    assert (use_all_cores(stored) is not stored) == is_dealt_out
+
+
 def test_chunks_narrow_as_a_key_grows(rows):
     (key_hash,) = HotKeys.find(rows, ["key"]).counts
     widths = [chunk_width(HotKeys(["key"], {key_hash: count})) for count in (10**5, 10**7, 10**11)]
