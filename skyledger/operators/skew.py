@@ -56,7 +56,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Count the keys among a number of random rows that follows the partitions and not the data's size."""
+        """Estimate the counts from random rows: a fixed number per shuffle partition, however large the data."""
         settings = rows.sparkSession.conf
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
         total = 0 if rows.isStreaming else rows.count()
