@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import floor_div
-from skyledger.functions.times import DAY, micros
+from skyledger.functions.times import DAY, HOUR, micros
 from skyledger.operators.skew import HotKeys
 
-ROWS_PER_CHUNK = 5_000_000
-# Each divides a day, so that chunks line up with dates.
-_CHUNK_WIDTHS = (DAY, timedelta(hours=1), timedelta(minutes=5), timedelta(seconds=15))
+_ROWS_PER_CHUNK = 5_000_000
+_CHUNK_WIDTHS = (HOUR, timedelta(minutes=5), timedelta(seconds=15))
 _CHUNK = "_chunk"
 
 # `F.sum`, `F.max` or `F.min`, and the value that it aggregates.
@@ -31,10 +30,10 @@ MERGE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.max: F.greatest, F.min:
 
 
 def chunk_width(hot: HotKeys) -> Column:
-    """Microseconds per chunk of a hot key: a day, or less if its rows could overfill a task in one day."""
+    """Microseconds per chunk of a hot key: an hour, or less if its rows, all in one day, would overfill a task."""
 
     def width_for(row_count: int) -> int:
-        fitting = (width for width in _CHUNK_WIDTHS if row_count * (width / DAY) <= ROWS_PER_CHUNK)
+        fitting = (width for width in _CHUNK_WIDTHS if row_count * (width / DAY) <= _ROWS_PER_CHUNK)
         return micros(next(fitting, _CHUNK_WIDTHS[-1]))
 
     return hot.by_count(width_for)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import floor_div
 from skyledger.functions.times import DAY, HOUR, micros, period_index
-from skyledger.operators.sequences import MERGE, ROWS_PER_CHUNK, Total, chunk_width, with_running
+from skyledger.operators.sequences import MERGE, Total, chunk_width, with_running
 from skyledger.operators.skew import SALT, HotKeys, join_lookup
 from skyledger.sources.folders import materialize
 
@@ -42,7 +42,7 @@ def with_trailing_day(
     time: str,
     row_id: Sequence[str],
     totals: Mapping[str, Total],
-    rows_per_chunk: int = ROWS_PER_CHUNK,
+    rows_per_chunk: int = 50_000,
 ) -> DataFrame:
     """Add totals over the key's rows later than 24 hours before each row and not later than the row.
 

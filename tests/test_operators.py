@@ -62,9 +62,9 @@ def test_only_input_that_leaves_cores_idle_is_dealt_out(spark, folder, monkeypat
 
 def test_chunks_narrow_as_a_key_grows(rows):
     (key_hash,) = HotKeys.find(rows, ["key"]).counts
-    widths = [chunk_width(HotKeys(["key"], {key_hash: count})) for count in (10**5, 10**7, 10**11)]
+    widths = [chunk_width(HotKeys(["key"], {key_hash: count})) for count in (10**5, 10**9, 10**11)]
     chosen = rows.where("key = 'hot'").select(*widths).first()
-    assert [width * MICROSECOND for width in chosen] == [DAY, HOUR, timedelta(seconds=15)]
+    assert [width * MICROSECOND for width in chosen] == [HOUR, timedelta(minutes=5), timedelta(seconds=15)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
