@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.constraints import TableModel
 from skyledger.operators.merging import append_unseen
+from skyledger.operators.skew import join_lookup
 from skyledger.schemas import SITE, TABLES
 from skyledger.sources.dataset import read_table
 from skyledger.sources.folders import Folder, job_folder
@@ -75,6 +76,14 @@ class Star(NamedTuple):
     def from_dataset(cls, spark: SparkSession, data_dir: str) -> Star:
         return cls(*[read_table(spark, data_dir, model.name) for model in MODELS])
 
+    def facts_with_hours(self) -> DataFrame:
+        """The facts with the columns of their hour. A fact whose hour is missing is left out."""
+        return join_lookup(self.facts, self.hours, ["temps_id"], ["mesure_id"])
+
+    def facts_with(self, sites: DataFrame) -> DataFrame:
+        """As `facts_with_hours`, joined also to rows that derive from the site dimension."""
+        return join_lookup(self.facts_with_hours(), sites, ["localisation_id"], ["mesure_id"], keys_like=self.facts)
+
     def narrowed_to(self, is_wanted_hour: Column) -> Star:
         """Keep only the wanted hours, and only the facts within the range of their ids.
 

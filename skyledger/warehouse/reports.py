@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import floor_div
 from skyledger.functions.measures import MEASURES, exact_mean, exact_sum, is_plausible
 from skyledger.lake.series import daily_temperatures
-from skyledger.operators.skew import join_lookup
 from skyledger.schemas import SITE
 from skyledger.warehouse.model import Star
 
@@ -58,7 +57,7 @@ def statistics_by_site(
         **{f"mean_{m.warehouse_column}": exact_mean(m.warehouse_column) for m in MEASURES.values()},
     }
     return (
-        star.facts.join(star.hours, "temps_id")
+        star.facts_with_hours()
         .groupBy("localisation_id", *grain)
         .agg(*[value.alias(name) for name, value in statistics.items()])
         .join(star.locations, "localisation_id")
@@ -70,9 +69,8 @@ def measures_at(star: Star, areas: Mapping[str, Area]) -> DataFrame:
     """The facts of the sites in each named `area`; a fact in two areas appears in both."""
     names = F.array_compact(F.array(*[F.when(area.holds_site(), name) for name, area in areas.items()]))
     sites = star.locations.select("localisation_id", *SITE, F.explode(names).alias("area"))
-    facts = join_lookup(star.facts, sites, ["localisation_id"], ["mesure_id"]).join(star.hours, "temps_id")
     measures = [measure.warehouse_column for measure in MEASURES.values()]
-    return facts.select("area", "mesure_id", *SITE, "timestamp_complet", *measures)
+    return star.facts_with(sites).select("area", "mesure_id", *SITE, "timestamp_complet", *measures)
 
 
 def roll_up_seasons(star: Star) -> DataFrame:
@@ -116,7 +114,8 @@ def profile_solar_hours(star: Star) -> DataFrame:
     )
     group = ["zone_kind", "saison", "solar_hour"]
     histogram = (
-        join_lookup(_temperatures(star), sites, ["localisation_id"], ["mesure_id"], keys_like=star.facts)
+        star.facts_with(sites)
+        .where(is_plausible("temperature"))
         .withColumn("solar_hour", F.pmod(F.col("heure") + F.col("hours_ahead"), F.lit(24)))
         .groupBy(*group, "temperature")
         .count()
@@ -225,4 +224,4 @@ def total_degree_days(star: Star, base: float = 18) -> DataFrame:
 
 
 def _temperatures(star: Star) -> DataFrame:
-    return star.facts.where(is_plausible("temperature")).join(star.hours, "temps_id")
+    return star.facts_with_hours().where(is_plausible("temperature"))
