@@ -19,10 +19,11 @@ from skyledger.sources.folders import materialize
 
 _EDGES_AT_ONCE = 2_000_000
 
+send_with_tasks(__name__)
+
 
 def connected_components(edges: DataFrame, edges_at_once: int = _EDGES_AT_ONCE) -> DataFrame:
     """From edges `a`, `b` between bigint nodes, each `node` with a `component` named after one member."""
-    send_with_tasks(__name__)
     levels = []
     while True:
         seed = F.lit(len(levels))
@@ -53,6 +54,16 @@ def connected_components(edges: DataFrame, edges_at_once: int = _EDGES_AT_ONCE)
     return labels
 
 
+def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the trees of nodes `a[i]` and `b[i]` under their lowest member, by hooking roots and jumping pointers."""
+    roots = roots.copy()
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def _local_pieces(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     held, edge_count = [], 0
     for batch in batches:
@@ -66,17 +77,11 @@ def _local_pieces(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.
 
 
 def _contract(edges: pa.Table) -> pa.RecordBatch:
-    """Name each node's piece after its lowest-ranked member, by hooking roots and jumping pointers."""
+    """Name each node's piece after its lowest-ranked member."""
     ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
     ranks = np.concatenate([edges["rank_a"].to_numpy(), edges["rank_b"].to_numpy()])
     nodes, first_use, node_of_end = np.unique(ends, return_index=True, return_inverse=True)
     by_rank = np.argsort(ranks[first_use], kind="stable")
     nodes = nodes[by_rank]
     a, b = np.split(np.argsort(by_rank)[node_of_end], 2)
-
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    return pa.record_batch({"node": nodes, "piece": nodes[root]})
+    return pa.record_batch({"node": nodes, "piece": nodes[merge_roots(np.arange(len(nodes)), a, b)]})
