@@ -5,7 +5,7 @@ import sys
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import object_keys, once, parse_fields, parse_object, text_value
+from skyledger.functions.json_text import has_key, once, parse_object, text_value
 from skyledger.functions.measures import MEASURES, is_finite
 from skyledger.functions.times import utc_date
 from skyledger.operators.quantiles import percentile_rank, values_at_ranks
@@ -23,8 +23,8 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     are objects where present. Otherwise the reason is `no_answer`, `http_error`, `bad_json` or `bad_shape`.
     """
     status, body, data = F.col("http_status"), F.col("body"), F.col("answer.data")
-    is_misshapen = F.when(data.isNull(), _has_key(body, "data")).otherwise(
-        data["values"].isNull() & _has_key(parse_fields(body, "data string")["data"], "values")
+    is_misshapen = F.when(data.isNull(), has_key(body, "data")).otherwise(
+        data["values"].isNull() & has_key(body, "data", "values")
     )
     reason = (
         F.when(status.isNull(), "no_answer")
@@ -83,10 +83,6 @@ def summarise_runs(responses: DataFrame) -> DataFrame:
     return runs.join(slowest, "run_at", "left")
 
 
-def _has_key(text: Column, key: str) -> Column:
-    return F.array_contains(object_keys(text), key)
-
-
 def _writable(number: Column) -> Column:
     """JSON has no infinity, so a number beyond the double range goes on as the largest double."""
     return F.when(is_finite(number), number).otherwise(F.signum(number) * sys.float_info.max)

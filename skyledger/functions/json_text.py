@@ -1,24 +1,32 @@
-"""Exact questions about JSON text, answered by Spark's own parser.
+"""Exact questions about JSON text of any size and depth, answered by Spark's own parser.
 
 `from_json` is forgiving: it takes single quotes and infinities, and ignores whatever follows the first value.
 To close the last gap, text is parsed as the first of two array elements. The parser reaches the second, an end
 mark, only if the text is a single whole value.
+
+The parser also has limits. Settings lift most of them, and a text that is long enough to reach one of the other
+two is first rewritten to an equivalent that cannot.
 """
 
+import re
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, as_column
 
-_MARK = "end_of_text_5f1c9a7e"
-_FAULT = "fault_5f1c9a7e"
+# Random, so that no payload can hold them.
+_MARK, _FAULT = (f"{name}_{secrets.token_hex(8)}" for name in ("end", "fault"))
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "columnNameOfCorruptRecord": _FAULT,
-    "maxNestingDepth": "100000",
-    "maxNumLen": "100000",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+# A shorter text cannot nest 1000 deep.
+_LONG_TEXT_BYTES = 2000
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LONG_KEY = r'(")(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4}){10000,}+("\s*+:)'
 
 
 def utf8_text(payload: ColumnOrName) -> Column:
@@ -33,12 +41,16 @@ def is_object(text: Column, allow_nan: bool = False) -> Column:
 
 
 def parse_fields(text: Column, schema: str, allow_nan: bool = False) -> Column:
-    """Typed fields of valid JSON. A field that is absent or of another type is null and spoils no other."""
+    """Typed fields of valid JSON. A field that is absent or of another type is null and spoils no other.
+
+    A `string` or `variant` field is not null for a value of any type, but need not show what an array or object holds.
+    """
     if allow_nan:
         # The parser's switch for NaN also admits these spellings of infinity, but not in lower case.
         for spelling in ("Infinity", "INF"):
             text = F.replace(text, F.lit(spelling), F.lit(spelling.lower()))
-    return F.from_json(text, schema, {**_OPTIONS, "allowNonNumericNumbers": str(allow_nan).lower()})
+    options = {**_OPTIONS, "allowNonNumericNumbers": str(allow_nan).lower()}
+    return F.from_json(_within_limits(text, schema), schema, options)
 
 
 def parse_object(text: Column, schema: str, allow_nan: bool = False) -> Column:
@@ -66,43 +78,74 @@ def text_value(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
 
-def object_keys(text: Column) -> Column:
-    """The top-level keys of a JSON object. The second, slower way is for numbers too long for the first."""
-    return F.coalesce(F.json_object_keys(text), F.map_keys(parse_fields(text, "map<string,string>")))
+def has_key(text: Column, *path: str) -> Column:
+    """Whether a JSON object has a value at that path of keys, be it only null."""
+    schema = " struct<".join(path) + " string" + ">" * (len(path) - 1)
+    value = parse_fields(F.replace(text, F.lit("null"), F.lit("true")), schema)
+    for key in path:
+        value = value[key]
+    return value.isNotNull()
 
 
 def key_count(text: Column) -> Column:
-    """The number of distinct top-level keys of a JSON object."""
-    return F.array_size(F.array_distinct(object_keys(text)))
+    """The number of distinct top-level keys of a JSON object. The second way is for texts beyond the first's limits."""
+    return F.array_size(F.array_distinct(F.coalesce(F.json_object_keys(text), _members(text)["key"])))
 
 
 def explode_members(rows: DataFrame, text: Column) -> DataFrame:
     """A row with `field_name` and `json_type` for each top-level key of each text that is a strict JSON object.
 
-    Of a repeated key, the last value counts. Every string literal is first prefixed with `s`. Read as plain text,
-    a value then shows its type in its first character, whatever its size. Spark cannot write a value as text
-    that is nested more than 1000 deep, so an object with such a value gives no rows.
+    Of a repeated key, the last value counts.
     """
-    tagged = _parse_strictly(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string,string>")
-    keys, initial = F.col("_backwards.key"), F.substring("_member.value", 1, 1)
+    keys, initial = F.col("_backwards.key"), F.col("_member.initial")
     json_type = (
-        F.when(initial.isNull(), "null")
-        .when(initial == "s", "string")
-        .when(initial == "{", "object")
+        F.when(initial == "n", "null")
+        .when(initial == "", "string")
+        .when(initial == "[{", "object")
         .when(initial == "[", "array")
         .when(initial.isin("t", "f"), "boolean")
         .otherwise("number")
     )
     return (
-        rows.withColumn("_parsed", once(tagged))
-        .withColumn("_backwards", once(F.reverse(F.map_entries(_faultless_object(F.col("_parsed"))))))
+        rows.withColumn("_backwards", once(F.when(is_object(text), F.reverse(_members(text)))))
         .withColumn("_keys_if_repeated", F.when(F.array_size(F.array_distinct(keys)) < F.array_size(keys), keys))
         .select("*", F.posexplode("_backwards").alias("_index", "_member"))
         .where("_keys_if_repeated IS NULL OR array_position(_keys_if_repeated, _member.key) = _index + 1")
-        .select(*rows.columns, F.expr("substr(_member.key, 2) AS field_name"), json_type.alias("json_type"))
+        .select(*rows.columns, F.col("_member.key").alias("field_name"), json_type.alias("json_type"))
     )
 
 
+def _members(text: Column) -> Column:
+    """The `key` of each top-level member of a JSON object, and its value's `initial`, which is empty for a string.
+
+    Objects are rewritten as lists of members: `{"a":1}` becomes `[{},{"key":"a","initial":"1","value":1}]`. The
+    parser then reads a key as a value, of any length, and skips the value, however deep.
+    """
+    up_to_key = rf'((?:{_STRING}(?!\s*+:)|[^",]++|,(?!\s*+{_STRING}\s*+:))*+),?\s*+'
+    rewrites = [
+        (rf'\G((?:{_STRING}|[^"{{]++)*+)\{{', "$1[{"),
+        (rf'\G((?:{_STRING}|[^"}}]++)*+)\}}', "$1}]"),
+        (rf'\G{up_to_key}({_STRING})\s*+:\s*+(?=(\[\{{|[^"]?))', '$1},{"key":$2,"initial":"$3","value":'),
+    ]
+    for pattern, replacement in rewrites:
+        text = F.regexp_replace(text, pattern, replacement)
+    parsed = F.from_json(text, "array<struct<key string, initial string>>", _OPTIONS)
+    return F.filter(parsed, lambda member: member["key"].isNotNull())
+
+
+def _within_limits(text: Column, schema: str) -> Column:
+    """The parser refuses very long keys, and cannot read a value as text that is nested over 1000 deep.
+
+    No field has so long a name, so such keys become empty. Arrays and objects where the schema reads text move to an
+    empty key too, under which they are skipped, and leave `[]` behind.
+    """
+    tamed = F.regexp_replace(text, f"{_LONG_KEY}|({_STRING})", "$1$2$3")
+    if names := re.findall(r"(\w+):? (?:string|variant)\b", schema):
+        spellings = ["".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in names]
+        tamed = F.regexp_replace(tamed, rf'"(?:{"|".join(spellings)})"\s*+:(?=\s*+[\[{{])', '$0[],"":')
+    return F.when(F.octet_length(text) < _LONG_TEXT_BYTES, text).otherwise(tamed)
+
+
 def _with_end_mark(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":true}}]'))
 

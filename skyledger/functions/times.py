@@ -16,15 +16,18 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _MINUTE = r"[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(\.\d+)?"
 _FULL_TIME = rf"\A{_DATE}{_MINUTE}{_SECONDS}(Z|[+-]\d\d(:?\d\d)?)\z"
-# Rewrites that add, in turn, the separators, the time, the seconds and the offset that shorter forms omit.
+# Rewrites that add, in turn, the separators, the time, its minutes, its seconds and the offset that other forms omit.
 _COMPLETIONS = (
-    (r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)", "$1-$2-$3T$4:$5:$6"),
-    (rf"\A{_DATE}\z", "$0T00:00"),
+    (r"\A(\d{4})(\d\d)(\d\d)T", "$1-$2-$3T"),
+    (r"(?<=T\d\d|T\d{4})(?=\d\d)", ":"),
+    (",", "."),
+    (rf"\A{_DATE}\z", "$0T00"),
+    (rf"\A{_DATE}T\d\d(?![:.])", "$0:00"),
     (rf"\A{_DATE}{_MINUTE}(?![:.])", "$0:00"),
     (rf"\A{_DATE}{_MINUTE}{_SECONDS}\z", "$0Z"),
 )
-# Epoch seconds of the years 1 to 9999, the range that ISO 8601 text covers too.
-_EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+# About 292,000 years: what a timestamp holds, less a month for the windows and delays that are computed from it.
+_MOST_EPOCH_SECONDS = 2**63 // 10**6 - 31 * 86_400
 
 
 def micros(span: timedelta) -> int:
@@ -79,5 +82,5 @@ def parse_iso_time(text: Column) -> Column:
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
-    """The instant, or null outside the years 1 to 9999."""
-    return F.when(seconds.between(*_EPOCH_RANGE), F.timestamp_seconds(seconds))
+    """The instant, or null if a timestamp cannot hold it."""
+    return F.when(seconds.between(-_MOST_EPOCH_SECONDS, _MOST_EPOCH_SECONDS), F.timestamp_seconds(seconds))

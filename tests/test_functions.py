@@ -23,6 +23,9 @@ ISO_TIMES = {
     "2024-03-10T02:30:00-0330": "2024-03-10T06:00",
     "2024-03-10T02:30:00+01": "2024-03-10T01:30",
     "20240310T023000Z": "2024-03-10T02:30",
+    "20240310T0230-0100": "2024-03-10T03:30",
+    "2024-03-10T02Z": "2024-03-10T02:00",
+    "2024-03-10T02:30:00,5Z": "2024-03-10T02:30:00.5",
     "2024-03-10": "2024-03-10T00:00",
 }
 NOT_TIMES = [None, "", "2024", "12:00", "now", "1710000000", "2024-02-30T00:00:00Z", "2024-03-10T25:00:00Z"]

@@ -14,9 +14,13 @@ HAND_WRITTEN = [
     *['{"a": 1,}', '{"a": 01}', '{"a": NaN}', '{"a": -NaN}', '{"a": Infinity}', '{"a": -INF}', '{"a": 1e999}'],
     *['{"s": "\\q, "a": 2}', '{"s": "tab\there"}', '{"s": [1 2], "a": 2}', '{"a": 1}],"b":[{"a": 2}'],
     *['{"a": 1, "a": "last"}', '{"\\u0061": null, "A": [], "a.b": {}, "": true}', '{"s": "{\\"quoted\\": 1}"}'],
+    *['{"}": "{", "{[": ",\\"k\\":", "e": { }, "l": ["a", "b", {"c": {}}] , "z" : "" }', '{},{"end":true}] x'],
     f'{{"long": {"9" * 2000}, "deep": {"[" * 1000}{"]" * 1000}}}',
+    f'{{"{"k" * 60_000}": 1, "{"k" * 60_001}": "{"v" * 60_000}", "a": 0.{"9" * 120_000}}}',
+    *[f'{{"{"k" * 60_000}{flaw}": 1}}' for flaw in ("\\q", "\t", "\\u00e9\\n")],
+    *[f'{{"s": {"[" * 1200}{inner}{"]" * 1200}, "a": 1}}' for inner in ("", "1 2")],
 ]
-VERY_DEEP = f'{{"a": 1, "deep": {"[" * 1200}{"]" * 1200}}}'
+VERY_DEEP = f'{{"\\u0073": {"[" * 120_000}{"]" * 120_000}, "a": 1}}'
 
 
 def damaged_texts(count: int) -> list[str]:
@@ -69,13 +73,14 @@ def test_repeated_keys_count_once(texts):
         assert keys == len(json.loads(text)), text
 
 
-def test_fields_are_read_beside_a_very_deep_value(spark):
-    assert spark.range(1).select(parse_object(F.lit(VERY_DEEP), "a int")["a"]).first() == (1,)
+@pytest.mark.parametrize("schema", ["a int", "a int, s string", "a int, s variant", "a int, s double"])
+def test_fields_are_read_beside_a_very_deep_value(spark, schema):
+    assert spark.range(1).select(parse_object(F.lit(VERY_DEEP), schema)["a"].alias("a")).first() == (1,)
 
 
-@pytest.mark.xfail(strict=True, reason="Spark writes JSON values as text only up to a depth of 1000")
 def test_members_are_listed_beside_a_very_deep_value(spark):
-    assert explode_members(spark.range(1), F.lit(VERY_DEEP)).count() == 2
+    members = explode_members(spark.range(1), F.lit(VERY_DEEP))
+    assert sorted(members.collect()) == [(0, "a", "number"), (0, "s", "array")]
 
 
 def test_bytes_that_are_not_utf8_have_no_text(spark):
