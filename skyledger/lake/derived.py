@@ -1,11 +1,13 @@
 """Tables kept beside the lake. They are laid out by date, and an update rewrites only the dates it touches."""
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.collection.messages import parse_readings
 from skyledger.functions.measures import MEASURES, plausible
-from skyledger.functions.times import DAY, period_start, utc_date
+from skyledger.functions.times import DAY, micros
 from skyledger.lake.series import observed_date, usable
 from skyledger.operators.merging import append_unseen, by_date, latest_by, upsert
 from skyledger.operators.skew import join_lookup
@@ -49,8 +51,7 @@ class CleanReadings:
         if not dates:
             return
         content = [*MEASURES, *_MESSAGE_ORDER]
-        stored = self.table.read().where(self.table.in_partitions(dates))
-        stored = stored.select(*_OBSERVATION, "origin", F.struct(*content).alias("old"))
+        stored = self.table.read_partitions(dates).select(*_OBSERVATION, "origin", F.struct(*content).alias("old"))
         sent = latest_by(timed, _OBSERVATION, _MESSAGE_ORDER).select(*_OBSERVATION, F.struct(*content).alias("new"))
 
         old_order, new_order = (F.struct(*[f"{side}.{name}" for name in _MESSAGE_ORDER]) for side in ("old", "new"))
@@ -87,15 +88,10 @@ class DailySummary:
         A minimum cannot take back a revised value, so these days are computed from the lake again.
         """
         touched = materialize(usable(arrivals).select(*SITE, observed_date()).distinct())
-        dates = self.table.partitions_of(touched)
-        if not dates:
+        days = [day for (day,) in touched.select(F.unix_date("observed_date")).distinct().collect()]
+        if not days:
             return
-        # Unlike the list of dates, this bound reaches the Parquet statistics of an undated lake.
-        since = period_start(F.unix_date(F.to_date(F.lit(min(dates).isoformat()))), DAY)
-        recent = lake.where(F.col("observed_at") >= since)
-        if "observed_date" not in lake.columns:
-            recent = recent.withColumn("observed_date", utc_date("observed_at"))
-        recent = recent.where(self.table.in_partitions(dates))
+        recent = on_days(lake, days)
         affected = join_lookup(recent, touched, _SITE_DAY, ["reading_id"], "left_semi")
         upsert(self.table, materialize(summarise_days(affected).withColumn("refreshed", F.lit(True))), _SITE_DAY)
 
@@ -103,6 +99,25 @@ class DailySummary:
         return self.table.read()
 
 
+def on_days(lake: DataFrame, days: Collection[int]) -> DataFrame:
+    """The readings, with their `observed_date`, of the given days since the epoch.
+
+    Each run of consecutive days is one range of `observed_at`. Unlike a list of dates, such ranges reach the Parquet
+    statistics of a lake that is not laid out by date.
+    """
+    days = set(days)
+    firsts, lasts = (sorted(day for day in days if day + step not in days) for step in (-1, 1))
+
+    def within(column: str, start_of: Callable[[int], str]) -> str:
+        ranges = [f"{column} >= {start_of(a)} AND {column} < {start_of(b + 1)}" for a, b in zip(firsts, lasts)]
+        return " OR ".join(ranges) or "false"
+
+    if "observed_date" in lake.columns:
+        return lake.where(within("observed_date", lambda day: f"date_from_unix_date({day})"))
+    timed = lake.where(within("observed_at", lambda day: f"timestamp_micros({day * micros(DAY)})"))
+    return timed.select("*", observed_date())
+
+
 def summarise_days(readings: DataFrame) -> DataFrame:
     """Statistics per site and date over the last ingested version of each observation."""
     needed = usable(readings).select(*_OBSERVATION, "ingested_at", "reading_id", "temperature", "windspeed")

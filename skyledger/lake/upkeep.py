@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,8 +71,7 @@ def expire(dated_lake: Table, archive: Table, cutoff: datetime) -> None:
     dates = dated_lake.partitions_of(lake.where((day.isNull() | (day <= utc_date(F.lit(cutoff)))) & is_expired))
     if not dates:
         return
-    affected = lake.where(dated_lake.in_partitions(dates))
-    archived = archive.read().where(archive.in_partitions(dates))
+    affected, archived = dated_lake.read_partitions(dates), archive.read_partitions(dates)
     archive.append(affected.where(is_expired).join(archived, "reading_id", "left_anti"))
     dated_lake.replace_partitions(by_date(affected.where(~is_expired), "observed_date"), dates)
 
@@ -95,6 +94,6 @@ def _age_time() -> Column:
     return F.coalesce("observed_at", "ingested_at")
 
 
-def _rows_per_date(dated: DataFrame) -> dict[date | None, int]:
+def _rows_per_date(dated: DataFrame) -> dict[str | None, int]:
     """One count per folder of the lake, so no more values than Spark's own listing of it holds."""
-    return dict(dated.groupBy("observed_date").count().collect())
+    return dict(dated.groupBy(F.col("observed_date").cast("string")).count().collect())

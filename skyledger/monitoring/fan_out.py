@@ -33,7 +33,7 @@ class MonitoringStores:
 
     def sinks(self) -> list[Sink]:
         return [
-            lambda documents, label: self.index.append(index_documents(documents, self.name), label),
+            lambda documents, label: self.index.append_batch(index_documents(documents, self.name), label),
             lambda documents, label: append_list(self.list, documents, self.name, label),
             debug_sink(),
         ]

@@ -23,7 +23,7 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
     """Append the rows whose key the table does not hold yet."""
-    table.append(rows.join(table.read(), list(keys), "left_anti"), label)
+    table.append_batch(rows.join(table.read(), list(keys), "left_anti"), label)
 
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
@@ -34,7 +34,7 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str], label: str | N
     if not table.partition_by:
         table.replace(_merged(table.read(), changes, keys), label)
     elif dates := table.partitions_of(changes):
-        merged = _merged(table.read().where(table.in_partitions(dates)), changes, keys)
+        merged = _merged(table.read_partitions(dates), changes, keys)
         table.replace_partitions(by_date(merged, table.partition_by), dates, label)
 
 

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Jobs that loop or stream run the same plans again; the default of 100 classes has them compiled anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column expression takes several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Listing the folders of a table laid out by date is quicker than a job with a task for each, up to about this many.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     "spark.ui.enabled": "false",
 }
 

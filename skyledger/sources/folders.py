@@ -6,9 +6,10 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,11 +48,22 @@ class Folder:
         if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
+    def write_text(self, text: str) -> None:
+        file_system, path = self._resolve()
+        self._java_class("org.apache.hadoop.fs.FileUtil").write(file_system, path, text)
+
+    def read_text(self) -> str:
+        file_system, path = self._resolve()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def set_modified(self, epoch_millis: int) -> None:
         file_system, path = self._resolve()
         file_system.setTimes(path, epoch_millis, -1)
-        if file_system.getFileStatus(path).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system does not keep modification times in milliseconds: {self.path}")
+
+    def modified(self) -> int:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).getModificationTime()
 
     def _resolve(self):
         path = self._java_class("org.apache.hadoop.fs.Path")(self.path)
@@ -91,13 +103,18 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def scratch_root(spark: SparkSession) -> Folder:
-    """The shared folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The shared folder named in `spark.checkpoint.dir`.
+
+    Only a local session may leave it unset. It then gets a temporary folder, which is removed when it ends.
+    """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+        own = OwnFolder(Folder(spark, Path(tempfile.gettempdir(), "skyledger").as_uri()))
+        context.setCheckpointDir(own.folder.path)
+        own.remove_at_exit()
         path = context.getCheckpointDir()
     return Folder(spark, path)
 

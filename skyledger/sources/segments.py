@@ -4,6 +4,7 @@ import math
 import re
 import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -16,6 +17,9 @@ SEGMENT_ROWS = 1_000_000
 _SEGMENT_NAME = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
 _MIN_SEGMENT_BYTES = 2**19
 _BATCH_BYTES_PER_CORE = 2**27
+_SORT_BYTES_PER_TASK = 2**25
+_UNKNOWN_BYTES = 2**52
+_CALLS_IN_FLIGHT = 32
 
 
 def stamp_in_order(folder: Folder) -> None:
@@ -24,10 +28,16 @@ def stamp_in_order(folder: Folder) -> None:
     A file stream takes its input oldest first, so it then reads sorted output in its sort order.
     """
     names = sorted(folder.names("part-*"), key=lambda name: [*map(int, _SEGMENT_NAME.match(name).groups())])
-    stamp = 0
-    for name in names:
-        stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-        (folder / name).set_modified(stamp)
+    if not names:
+        return
+    now = time.time_ns() // 1_000_000
+    files, stamps = [folder / name for name in names], range(now, now + len(names))
+    with ThreadPoolExecutor(_CALLS_IN_FLIGHT) as pool:
+        list(pool.map(Folder.set_modified, files, stamps))
+    if files[-1].modified() != stamps[-1]:
+        raise OSError(f"the file system does not keep modification times in milliseconds: {folder.path}")
+    # Files that are stamped next must come later.
+    time.sleep(max(stamps.stop / 1000 - time.time(), 0))
 
 
 def file_reader(spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None) -> DataStreamReader:
@@ -59,10 +69,11 @@ def replay(rows: DataFrame, order_by: Sequence[str], min_batches: int = 2) -> Da
     No row comes in an earlier batch than one that precedes it. A batch takes at most one segment per core,
     so the job's state stays as small as it would be on a live stream of that rate.
     """
-    spark = rows.sparkSession
-    worth_a_task = math.ceil(max(estimated_bytes(rows), 1) / _MIN_SEGMENT_BYTES)
-    per_batch = min(spark.sparkContext.defaultParallelism, math.ceil(worth_a_task / min_batches))
-    in_order = rows.repartitionByRange(min_batches * per_batch, *order_by).sortWithinPartitions(*order_by)
+    spark, size = rows.sparkSession, max(estimated_bytes(rows), 1)
+    per_batch = min(spark.sparkContext.defaultParallelism, math.ceil(size / _MIN_SEGMENT_BYTES / min_batches))
+    # The planner gives an enormous size to rows that are not in files.
+    by_size = math.ceil(size / _SORT_BYTES_PER_TASK) if size < _UNKNOWN_BYTES else 0
+    in_order = rows.repartitionByRange(max(min_batches * per_batch, by_size), *order_by).sortWithinPartitions(*order_by)
     folder = scratch_folder(spark)
     in_order.write.option("maxRecordsPerFile", SEGMENT_ROWS).parquet(folder.path, mode="append")
     stamp_in_order(folder)

@@ -6,15 +6,15 @@ Spark writes each change to a staging folder, which one rename then turns into a
 
 So an interrupted write leaves the table as it was, and a write that is retried under its label is skipped.
 A table has one writer at a time and needs an atomic rename, as streaming checkpoints do.
+Partitions are named by their date as text, since Python's dates end with the year 9999.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 
 from skyledger.sources.folders import Folder, OwnFolder
 
-_APPEND, _REPLACE, _PATCH = "append", "replace", "patch"
+_APPEND, _REPLACE, _PATCH, _MERGE = "append", "replace", "patch", "merge"
+_MERGED_COMMITS = 8
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 BeforeCommit = Callable[[Folder], None]
@@ -44,6 +45,31 @@ class _Commit:
         return cls(int(number), kind, label)
 
 
+class _History:
+    """The commits so far, and the level of each that still counts: how many merges its rows have been through.
+
+    A merge takes the place of all commits of a lower level, except for a replacement, which has level -1.
+    """
+
+    def __init__(self, commits: Iterable[_Commit] = ()):
+        self.by_label: dict[str, _Commit] = {}
+        self.current: dict[_Commit, int] = {}
+        self.next_number = 1
+        for commit in commits:
+            self.add(commit)
+
+    def add(self, commit: _Commit) -> None:
+        level = 0
+        if commit.kind == _REPLACE:
+            self.current, level = {}, -1
+        elif commit.kind.startswith(_MERGE):
+            level = int(commit.kind.removeprefix(_MERGE))
+            self.current = {kept: depth for kept, depth in self.current.items() if not 0 <= depth < level}
+        self.current[commit] = level
+        self.by_label[commit.label] = commit
+        self.next_number = commit.number + 1
+
+
 class Table:
     """A table in `folder`, optionally laid out by the date column `partition_by`.
 
@@ -67,29 +93,49 @@ class Table:
         self._base = base
         self._rows_per_file = rows_per_file
         self._written: list[OwnFolder] = []
+        self._known: _History | None = None
 
     def read(self, file_column: str | None = None) -> DataFrame:
         """The rows as of now, optionally with their file's name. Later commits do not change the frame."""
-        commits = self._current_commits()
-        paths = self._data_paths(commits)
+        paths = self.data_paths()
         rows = self._scan(paths)
         if file_column:
             rows = rows.withColumn(file_column, F.col("_metadata.file_name") if paths else F.lit(""))
-        return rows.unionByName(self._base, allowMissingColumns=True) if self._rests_on_base(commits) else rows
+        return rows.unionByName(self._base, allowMissingColumns=True) if self._rests_on_base() else rows
+
+    def read_partitions(self, dates: Sequence[str | None]) -> DataFrame:
+        """The rows of the given dates. The files of the others are not even listed."""
+        names = self._partition_names(dates)
+        return self._scan([path for path in self.data_paths() if path.rpartition("/")[2] in names])
 
     def read_commit(self, label: str) -> DataFrame:
-        return self._scan([(self.folder / commit.name).path for commit in self._commits(label)])
+        return self._scan([(self.folder / self._history().by_label[label].name).path])
 
     def newest_first(self) -> Iterator[DataFrame]:
         """The rows of an unpartitioned table, commit by commit."""
-        commits = self._current_commits()
-        for commit in reversed(commits):
-            yield self._scan([(self.folder / commit.name).path])
-        if self._rests_on_base(commits):
+        for folder in reversed(self.commit_folders()):
+            yield self._scan([folder.path])
+        if self._rests_on_base():
             yield self._base
 
+    def commit_folders(self) -> list[Folder]:
+        """The commits that still count, oldest first."""
+        return [self.folder / commit.name for commit in self._history().current]
+
+    def data_paths(self) -> list[str]:
+        """The folders that hold the current rows: commits, or in a partitioned table their partitions."""
+        return self._data_paths(self._history().current)
+
+    def current_partitions(self) -> list[tuple[str, str | None]]:
+        """The name of the commit and the date of each folder that holds current rows."""
+        parts = (path.rsplit("/", 2)[1:] for path in self.data_paths())
+        return [(commit, None if name.endswith(_NULL_PARTITION) else name.partition("=")[2]) for commit, name in parts]
+
+    def last_label(self) -> str | None:
+        return next(reversed(self._history().by_label), None)
+
     def has_commit(self, label: str | None) -> bool:
-        return label is not None and bool(self._commits(label))
+        return label is not None and label in self._history().by_label
 
     def append(
         self, rows: DataFrame, label: str | None = None, before_commit: BeforeCommit | None = None
@@ -104,26 +150,41 @@ class Table:
         self._commit(_REPLACE, rows, label, before_commit)
 
     def replace_partitions(
-        self, rows: DataFrame, dates: Sequence[date | None], label: str | None = None
+        self,
+        rows: DataFrame,
+        dates: Sequence[str | None],
+        label: str | None = None,
+        before_commit: BeforeCommit | None = None,
     ) -> None:
         """Make `rows` the whole content of the given partitions and leave the others alone."""
 
         def mark_emptied(staged: Folder) -> None:
-            names = {f"{self.partition_by}={day or _NULL_PARTITION}" for day in dates}
-            for name in names.difference(staged.names()):
+            if before_commit:
+                before_commit(staged)
+            for name in self._partition_names(dates).difference(staged.names()):
                 (staged / name).create()
 
         self._commit(_PATCH, rows, label, mark_emptied)
 
-    def consolidate(self) -> None:
-        """Rewrite the many small commits that a stream leaves as one, with files of a sensible size."""
-        self.replace(self.read().hint("rebalance", *filter(None, [self.partition_by])))
-
-    def partitions_of(self, rows: DataFrame) -> list[date | None]:
+    def append_batch(self, rows: DataFrame, label: str | None = None) -> None:
+        """Append to an unpartitioned table that grows in many small steps, first merging runs of earlier commits.
+
+        Each row is rewritten, and each read lists folders, only logarithmically often in the number of batches.
+        """
+        while not self.has_commit(label):
+            run = list(self._history().current.items())[-_MERGED_COMMITS:]
+            levels = {level for _, level in run}
+            if len(run) < _MERGED_COMMITS or len(levels) > 1:
+                return self.append(rows, label)
+            (level,) = levels
+            merged = self._data_paths(commit for commit, depth in self._history().current.items() if depth == level)
+            self._commit(f"{_MERGE}{level + 1}", self._scan(merged).hint("rebalance"), None, None)
+
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The dates that the rows fall in; one value per folder, as in Spark's own file listing."""
-        return [day for (day,) in rows.select(self.partition_by).distinct().collect()]
+        return [day for (day,) in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()]
 
-    def in_partitions(self, dates: Sequence[date | None]) -> Column:
+    def in_partitions(self, dates: Sequence[str | None]) -> Column:
         """A filter that prunes a scan to the given partitions."""
         # Written as SQL, because `isin` passes dates through a Java class that mangles the early centuries.
         literals = ", ".join(f"DATE '{day}'" for day in dates if day)
@@ -132,17 +193,17 @@ class Table:
 
     def superseded_paths(self) -> list[str]:
         """Folders whose rows later commits have replaced, for the storage's own clean-up."""
-        current = set(self._data_paths(self._current_commits()))
-        every = [path for commit in self._commits() for path in self._data_paths([commit])]
+        current = set(self.data_paths())
+        every = [path for commit in self._stored_commits() for path in self._data_paths([commit])]
         return [path for path in every if path not in current]
 
     def discard_own_superseded(self) -> None:
         """Remove the superseded folders that this object wrote. Frames read earlier may need them."""
-        current = self._current_commits()
-        commit_paths, data_paths = {(self.folder / c.name).path for c in current}, set(self._data_paths(current))
+        commit_paths, data_paths = {folder.path for folder in self.commit_folders()}, set(self.data_paths())
         for written in self._written:
             if written.folder.path not in commit_paths:
                 written.remove()
+                self._known = None
             elif self.partition_by:
                 for name in written.folder.names(f"{self.partition_by}=*"):
                     if (written.folder / name).path not in data_paths:
@@ -150,8 +211,12 @@ class Table:
         self._written = [written for written in self._written if written.folder.path in commit_paths]
 
     def _commit(self, kind: str, rows: DataFrame, label: str | None, before: BeforeCommit | None) -> None:
-        if self.has_commit(label):
+        if label is not None and not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
+            raise ValueError(f"a label has only letters, digits, '_', '.' and '-': {label!r}")
+        history = self._history()
+        if label in history.by_label:
             return
+        commit = _Commit(history.next_number, kind, label or uuid.uuid4().hex[:12])
         staged = OwnFolder(self.folder / "_staging")
         typed = rows.selectExpr(
             *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema]
@@ -164,25 +229,32 @@ class Table:
         except Exception:
             staged.remove()
             raise
-        number = max((commit.number for commit in self._commits()), default=0) + 1
-        staged.publish_as(self.folder / _Commit(number, kind, label or uuid.uuid4().hex[:12]).name)
+        marker, next_marker = (self.folder / f"_next-{number}" for number in (commit.number, commit.number + 1))
+        if self.folder.names(f"_next-{commit.number}"):
+            marker.rename_to(next_marker)
+        else:
+            next_marker.create()
+        staged.publish_as(self.folder / commit.name)
         self._written.append(staged)
+        history.add(commit)
+        self._known = history
 
-    def _commits(self, label: str | None = None) -> list[_Commit]:
-        if label is not None and not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
-            raise ValueError(f"a label has only letters, digits, '_', '.' and '-': {label!r}")
-        commits = map(_Commit.parse, self.folder.names(f"commit=*{label or ''}"))
-        return sorted(commit for commit in commits if label in (None, commit.label))
+    def _history(self) -> _History:
+        """A marker names the next commit's number, so the commits are listed only when another object has moved it."""
+        if self._known is None or not self.folder.names(f"_next-{self._known.next_number}"):
+            self._known = _History(self._stored_commits())
+        return self._known
+
+    def _stored_commits(self) -> list[_Commit]:
+        return sorted(map(_Commit.parse, self.folder.names("commit=*")))
 
-    def _current_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.kind == _REPLACE), default=0)
-        return commits[start:]
+    def _rests_on_base(self) -> bool:
+        return self._base is not None and all(commit.kind != _REPLACE for commit in self._history().current)
 
-    def _rests_on_base(self, commits: list[_Commit]) -> bool:
-        return self._base is not None and all(commit.kind != _REPLACE for commit in commits)
+    def _partition_names(self, dates: Sequence[str | None]) -> set[str]:
+        return {f"{self.partition_by}={day or _NULL_PARTITION}" for day in dates}
 
-    def _data_paths(self, commits: list[_Commit]) -> list[str]:
+    def _data_paths(self, commits: Iterable[_Commit]) -> list[str]:
         if not self.partition_by:
             return [(self.folder / commit.name).path for commit in commits]
         partitions: dict[str, list[str]] = {}

@@ -43,7 +43,7 @@ def deduplicate(readings: DataFrame, folder: Folder, pace: Pace = DRAIN) -> Data
     columns = ["first.reading_id", *SITE, "observed_at", *[f"first.{name}" for name in MEASURES]]
     kept = sightings.where("is_new").select(*columns)
     table = Table(folder / "readings", kept.schema)
-    appender = _updating(kept, table, lambda rows, batch: table.append(rows, batch.label), folder)
+    appender = _updating(kept, table, lambda rows, batch: table.append_batch(rows, batch.label), folder)
     run_streams(appender, late_side_output(readings, folder), pace=pace)
     return table.read()
 
@@ -142,7 +142,7 @@ def _log_changes(
     table = Table(folder / "changes", groups.withColumn("batch_no", F.lit(0).cast("bigint")).schema)
 
     def append(changes: DataFrame, batch: Batch) -> None:
-        table.append(changes.withColumn("batch_no", F.lit(batch.number)), batch.label)
+        table.append_batch(changes.withColumn("batch_no", F.lit(batch.number)), batch.label)
 
     run_streams(_updating(groups, table, append, folder), *side_outputs, pace=pace)
     return latest_by(table.read(), keys, ["batch_no"]).select(*groups.columns)

@@ -45,7 +45,7 @@ def fold(
         if carried.has_commit(batch.label) or rows.isEmpty():
             return
         outcome = step(rows, carried.read())
-        settled.append(outcome.settled, batch.label)
+        settled.append_batch(outcome.settled, batch.label)
         provisional.replace(outcome.provisional, batch.label)
         carried.replace(outcome.carried, batch.label)
         provisional.discard_own_superseded()

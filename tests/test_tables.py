@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from skyledger.operators.merging import append_unseen, upsert
 from skyledger.sources import folders
 from skyledger.sources.dataset import stream_table
-from skyledger.sources.folders import job_folder, materialize, temporary_tables
+from skyledger.sources.folders import Folder, job_folder, materialize, temporary_tables
 from skyledger.sources.table import Table
 from tests.support import values
 
@@ -71,13 +71,23 @@ def test_a_table_discards_only_what_it_wrote_itself(spark, folder):
     assert [table.has_commit(label) for label in ("earlier-run", "first", "second")] == [True, False, True]
 
 
-def test_a_consolidated_table_has_one_file_and_still_knows_its_labels(spark, folder):
-    table = Table(folder, "id bigint")
-    table.append(spark.range(4), "first")
-    table.append(spark.range(4, 8), "second")
-    table.consolidate()
-    table.append(spark.range(4, 8), "second")
-    assert (values(table.read(), "id"), len(table.read().inputFiles())) == ([*range(8)], 1)
+def test_a_batch_lists_and_reads_little_however_many_came_before(spark, folder, monkeypatch):
+    table, listed, names = Table(folder, "id bigint", base=spark.range(-1, 0)), [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda *args: listed.append(names(*args)) or listed[-1])
+    for batch in range(66):
+        table.append_batch(spark.range(batch, batch + 1, 1, 1), f"batch-{batch}")
+    assert max(map(len, listed)) == 1
+
+    reopened = Table(folder, "id bigint", base=spark.range(-1, 0))
+    reopened.append_batch(spark.range(99), "batch-3")
+    assert (values(reopened.read(), "id"), len(reopened.read().inputFiles())) == ([*range(-1, 66)], 3)
+
+
+def test_a_reader_sees_what_another_object_has_written_since(spark, folder):
+    reader, writer = Table(folder, "id bigint"), Table(folder, "id bigint")
+    for count in range(3):
+        assert reader.read().count() == count
+        writer.append(spark.range(1))
 
 
 def test_known_keys_are_not_appended_again(spark, folder):

@@ -1,9 +1,10 @@
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.lake.derived import CleanReadings, DailySummary
+from skyledger.lake.derived import CleanReadings, DailySummary, on_days
 from skyledger.lake.store import open_dated_lake
 from skyledger.lake.upkeep import compact, describe_layout, expire
 from skyledger.plans.upkeep import CLEAN_READINGS_SQL
@@ -82,3 +83,14 @@ def test_a_refresh_takes_back_revised_values_and_rewrites_only_their_dates(spark
     days = summary.read().select("min_temperature", "readings", "refreshed")
     assert sorted(days.collect()) == [(5, 1, False), (7, 1, True)]
     assert all(path.endswith("2024-03-02") for path in summary.table.superseded_paths())
+
+
+def test_an_ancient_arrival_does_not_make_a_refresh_read_every_date(readings, capsys):
+    on_days(readings, [0, 19807, 19808]).explain("formatted")
+    (pushed,) = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert re.findall(r"(\w+)\(observed_at,([\d-]+)", pushed) == [
+        ("GreaterThanOrEqual", "1970-01-01"),
+        ("LessThan", "1970-01-02"),
+        ("GreaterThanOrEqual", "2024-03-25"),
+        ("LessThan", "2024-03-27"),
+    ]
