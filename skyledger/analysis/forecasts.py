@@ -37,17 +37,39 @@ def forecast_rain(readings: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def forecast_coming_slot(readings: DataFrame, start: datetime) -> DataFrame:
-    """`temperature` and `rain_chance` for the slot from `start`, at each site that reported in the one before."""
+    """`temperature` and `rain_chance` for the slot from `start` at every site, each with the basis that it rests on.
+
+    The basis is `model` where the slot just before has the measure. Elsewhere it is `history`: the temperature of
+    the site's last known slot, and the share of its slots with rain. With no earlier value it is `none`.
+    """
 
     def with_coming_slot(slots: DataFrame) -> DataFrame:
         coming = slots.selectExpr(*SITE, "slot + 1 AS slot").where(slot_start(F.col("slot")) == start)
         return slots.unionByName(coming, allowMissingColumns=True)
 
     past = readings.where(F.col("observed_at") < start)
-    temperatures = _predict_temperatures(with_coming_slot(_temperature_slots(past)), start)
-    rain = _predict_rain(with_coming_slot(_rain_slots(past)), start)
-    both = temperatures.join(rain, [*SITE, "slot_start"], "full")
-    return both.selectExpr(*SITE, "slot_start", "forecast AS temperature", "rain_chance")
+    warmth, rain = materialize(_temperature_slots(past)), materialize(_rain_slots(past))
+    sources = [
+        _predict_temperatures(with_coming_slot(warmth), start).select(*SITE, "forecast"),
+        _predict_rain(with_coming_slot(rain), start).select(*SITE, "rain_chance"),
+        warmth.groupBy(*SITE).agg(F.max_by("actual", "slot").alias("last_known")),
+        rain.groupBy(*SITE).agg(F.avg((F.col("wet_share") > 0).cast("int")).alias("usual_chance")),
+    ]
+    sites = readings.select(*SITE).distinct()
+    for source in sources:
+        sites = sites.join(source, list(SITE), "left")
+
+    def basis(model: str, history: str) -> Column:
+        return F.when(F.isnotnull(model), "model").when(F.isnotnull(history), "history").otherwise("none")
+
+    return sites.select(
+        *SITE,
+        F.lit(start).alias("slot_start"),
+        F.coalesce("forecast", "last_known").alias("temperature"),
+        basis("forecast", "last_known").alias("temperature_basis"),
+        F.coalesce("rain_chance", "usual_chance").alias("rain_chance"),
+        basis("rain_chance", "usual_chance").alias("rain_basis"),
+    )
 
 
 def _temperature_slots(readings: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Messages as schemaless documents, and the two stores that keep them."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.collection.messages import encode_messages, site_or_default
 from skyledger.functions.json_text import is_object, once, parse_object, utf8_text
+from skyledger.functions.measures import MEASURES, finite
 from skyledger.functions.times import parse_iso_time
 from skyledger.operators.numbering import next_number, number_rows
-from skyledger.operators.skew import join_lookup
 from skyledger.schemas import POSITION, POSITION_COLUMNS, SITE, TABLES
 from skyledger.sources.table import Table
 
@@ -16,6 +18,7 @@ STORE_NAME = "weather_data"
 FAILURE_TAG = "_jsonparsefailure"
 # Starts the id of a document that was made from a lake row instead of a message.
 BACKFILL_PREFIX = "from-lake:"
+_COPIES_PER_BLOCK = 100_000
 
 INDEX_COLUMNS = f"{TABLES['index_docs']}, {POSITION_COLUMNS}, parsed boolean"
 LIST_COLUMNS = f"list_key string, list_index bigint, {POSITION_COLUMNS}, msg_time timestamp"
@@ -60,25 +63,55 @@ def append_list(table: Table, entries: DataFrame, list_key: str = STORE_NAME, la
         listed = table.read().where(F.col("msg_time") >= F.timestamp_micros(F.lit(earliest)))
         entries = entries.join(listed, list(POSITION), "left_anti")
     numbered = number_rows(entries, "list_index", first=length, order_by=["msg_time", *POSITION])
-    table.append(numbered.withColumn("list_key", F.lit(list_key)), label)
-
-
-def indexed_readings(docs: DataFrame, index_name: str = STORE_NAME) -> DataFrame:
-    """The site, `observed_at` and `indexed_at` of the index's documents that state an ISO 8601 time."""
-    fields = parse_object(F.col("doc"), "timestamp string, latitude double, longitude double")
-    parsed = docs.where(F.col("index_name") == index_name).withColumn("fields", once(fields))
-    observed_at = parse_iso_time(F.col("fields.timestamp"))
-    readings = parsed.select(*site_or_default(F.col("fields")), observed_at.alias("observed_at"), "indexed_at")
+    table.append_batch(numbered.withColumn("list_key", F.lit(list_key)), label)
+
+
+def indexed_readings(docs: DataFrame, index_name: str = STORE_NAME, measures: Collection[str] = ()) -> DataFrame:
+    """The site, `observed_at`, `indexed_at` and wanted measures of the documents that state an ISO 8601 time."""
+    keys = {name: MEASURES[name].message_key for name in measures}
+    schema = ["timestamp string", "latitude double", "longitude double", *[f"{key} float" for key in keys.values()]]
+    fields = F.col("fields")
+    readings = (
+        docs.where(F.col("index_name") == index_name)
+        .withColumn("fields", once(parse_object(F.col("doc"), ", ".join(schema))))
+        .select(
+            *site_or_default(fields),
+            parse_iso_time(fields["timestamp"]).alias("observed_at"),
+            "indexed_at",
+            *[fields[key].alias(name) for name, key in keys.items()],
+        )
+    )
     return readings.where("observed_at IS NOT NULL")
 
 
 def index_missing_readings(index: Table, readings: DataFrame, index_name: str = STORE_NAME) -> None:
-    """Add a document for each reading whose site and time the index lacks. Running it again adds nothing."""
-    observation = [*SITE, "observed_at"]
-    known = indexed_readings(index.read(), index_name).select(*observation).distinct()
-    missing = join_lookup(readings.where("observed_at IS NOT NULL"), known, observation, ["reading_id"], "left_anti")
-    documents = encode_messages(missing, keep=["reading_id"]).select(
-        F.concat(F.lit(BACKFILL_PREFIX), "reading_id").alias("doc_id"),
+    """Add documents until the index holds each version of each observation as often as the lake does.
+
+    A version is a site, a time and the finite measures, so a lost revision and a lost repeat are both made up
+    for. Running it again adds nothing.
+    """
+    version = [*SITE, "observed_at", *[finite(name).alias(name) for name in MEASURES]]
+    in_index = indexed_readings(index.read(), index_name, MEASURES).select(*version)
+    counts = (
+        readings.where("observed_at IS NOT NULL")
+        .select(*version, "reading_id")
+        .unionByName(in_index, allowMissingColumns=True)
+        .groupBy(*in_index.columns)
+        .agg(
+            F.min("reading_id").alias("reading_id"),
+            F.count("reading_id").alias("wanted"),
+            F.count_if(F.isnull("reading_id")).alias("held"),
+        )
+    )
+    # The copies of one version are made in blocks, so that no single task writes them all.
+    missing = (
+        counts.where("wanted > held")
+        .withColumn("block", F.expr(f"explode(sequence(held + 1, wanted, {_COPIES_PER_BLOCK}))"))
+        .repartition("reading_id", "block")
+        .withColumn("copy", F.expr(f"explode(sequence(block, least(block + {_COPIES_PER_BLOCK - 1}, wanted)))"))
+    )
+    documents = encode_messages(missing, keep=["reading_id", "copy"]).select(
+        F.concat(F.lit(BACKFILL_PREFIX), F.concat_ws("/", "reading_id", "copy")).alias("doc_id"),
         F.lit(index_name).alias("index_name"),
         F.current_timestamp().alias("indexed_at"),
         F.col("msg_value").cast("string").alias("doc"),

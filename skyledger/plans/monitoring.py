@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.collection.messages import payload_bytes
 from skyledger.functions.json_text import key_count
+from skyledger.functions.measures import MEASURES
 from skyledger.monitoring.documents import (
     BACKFILL_PREFIX,
     LIST_COLUMNS,
@@ -112,8 +113,9 @@ def backfill_index(spark: SparkSession, data_dir: str, since: datetime = INDEX_B
     return indexed_readings(index.read().where(F.col("doc_id").startswith(BACKFILL_PREFIX))).drop("indexed_at")
 
 
+_VERSION = "latitude, longitude, observed_at, " + ", ".join(f"if(isfinite({name}), {name}, NULL)" for name in MEASURES)
 UNINDEXED_READINGS_SQL = f"""
 SELECT latitude, longitude, observed_at
-FROM lake_readings ANTI JOIN {INDEXED_READINGS} USING (latitude, longitude, observed_at)
+FROM (SELECT {_VERSION} FROM lake_readings EXCEPT ALL SELECT {_VERSION} FROM {INDEXED_READINGS})
 WHERE observed_at >= TIMESTAMPTZ '2024-03-30 00:00:00+00'
 """

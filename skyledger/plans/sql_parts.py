@@ -97,7 +97,7 @@ ANSWERED_READINGS = f"""(
     FROM {JUDGED_RESPONSES} WHERE reason IS NULL)"""
 
 INDEXED_READINGS = f"""(
-    SELECT {_SITE}, {_ISO_TIME} AS observed_at, indexed_at
+    SELECT {_SITE}, {_ISO_TIME} AS observed_at, indexed_at, {json_measures('$')}
     FROM (SELECT indexed_at, {json_object('doc')} AS j FROM index_docs WHERE index_name = 'weather_data'))"""
 
 

@@ -12,7 +12,7 @@ from skyledger.functions.measures import MEASURES
 from skyledger.plans import models
 from skyledger.plans.models import HELD_OUT_FROM
 from skyledger.sources.dataset import read_table
-from tests.support import assert_same_rows, frame, reading, run_sql, site, utc, values
+from tests.support import assert_same_rows, frame, reading, run_sql, site, utc, values, write_dataset
 
 SITE = ["latitude", "longitude"]
 DATASETS = ["small_dataset", "awkward_dataset", "empty_dataset"]
@@ -132,6 +132,22 @@ def test_the_outlook_is_the_forecast_that_is_scored_afterwards(spark, data_dir):
         assert_same_rows(outlook.join(scored, SITE, "left_semi").select(*SITE, output), scored)
 
 
+def test_every_site_has_an_outlook_and_its_basis(spark, tmp_path):
+    steady = [reading(hour, f"2024-03-31T{hour:02}:30", temperature=18, rainintensity=0) for hour in range(0, 24, 2)]
+    fallen_silent = [
+        reading(30 + day, f"2024-03-{day}T09:00", **site(3, 4), temperature=day, rainintensity=float(day == 21))
+        for day in range(20, 24)
+    ]
+    never_usable = [reading(99, "2024-03-31T23:00", **site(5, 6), temperature=-9999)]
+    data_dir = write_dataset(tmp_path, lake_readings=steady + fallen_silent + never_usable)
+    outlook = models.next_slot_outlook(spark, data_dir)
+    assert outlook.orderBy(*SITE).drop(*SITE, "slot_start").collect() == [
+        (18, "model", 0, "model"),
+        (23, "history", 0.25, "history"),
+        (None, "none", None, "none"),
+    ]
+
+
 def test_humidity_estimates_do_not_use_held_out_humidities(spark, small_dataset):
     readings = read_table(spark, small_dataset, "lake_readings")
     hidden = readings.withColumn("humidity", F.when(F.col("observed_at") < HELD_OUT_FROM, F.col("humidity")))

@@ -68,6 +68,16 @@ def test_a_backfill_closes_the_gap_to_the_lake_once(spark, folder):
     assert compare_with_lake(index.read(), readings, since=utc("2024-01-01")).isEmpty()
 
 
+def test_a_backfill_adds_lost_revisions_and_lost_repeats(spark, folder):
+    index = MonitoringStores(folder).index
+    versions = [20.1, 20.1, 20.1, 21.5]
+    readings = frame(spark, "lake_readings", [reading(n, temperature=value) for n, value in enumerate(versions)])
+    index_missing_readings(index, readings.where("reading_id = 0"))
+    index_missing_readings(index, readings)
+    assert [json.loads(doc)["temperature"] for doc in values(index.read(), "doc")] == versions
+    assert len(set(values(index.read(), "doc_id"))) == 4
+
+
 def test_only_words_can_be_searched(spark):
     with pytest.raises(ValueError):
         hits_per_hour(frame(spark, "index_docs", []), ["time.*"])
