@@ -22,18 +22,22 @@ def as_of_join(
     """Give each row the other columns of its key's latest `history` row with `since` at or before `time`.
 
     `history` has one row per key and non-null `since`. Rows without a match, or without a time, get nulls.
-    Short histories are a lookup of periods, which leaves the rows unshuffled if it can be broadcast. If any key
-    has a long one, both sides are sorted into timelines instead.
+    Short histories are a lookup of periods, which leaves the rows unshuffled if it can be broadcast. Only for the
+    keys with a long one are both sides sorted into timelines.
     """
     attributes = [name for name in history.columns if name not in (*keys, since)]
+    columns = [*rows.columns, *[f"_version.{name}" for name in attributes]]
     versions = history.select(*keys, F.col(since).alias("_since"), F.struct(since, *attributes).alias("_version"))
-    if versions.groupBy(*keys).count().where(F.col("count") > _FEW_ROWS).isEmpty():
-        periods = versions.withColumn("_until", F.lead("_since").over(Window.partitionBy(*keys).orderBy("_since")))
-        in_period = F.expr(f"_since <= {time} AND (_until IS NULL OR {time} < _until)")
-        matched = join_lookup(rows, periods, keys, row_id, "left", condition=in_period)
-    else:
-        matched = _match_in_timelines(rows, time, row_id, versions.withColumnRenamed("_since", time), keys)
-    return matched.select(*rows.columns, *[f"_version.{name}" for name in attributes])
+    long = versions.groupBy(*keys).count().where(F.col("count") > _FEW_ROWS).select(*keys)
+    if long.isEmpty():
+        return _match_periods(rows, time, row_id, versions, keys).select(*columns)
+
+    long = materialize(long)
+    short_rows, long_rows = (join_lookup(rows, long, keys, row_id, how) for how in ("left_anti", "left_semi"))
+    few, many = (join_lookup(versions, long, keys, ["_since"], how) for how in ("left_anti", "left_semi"))
+    by_period = _match_periods(short_rows, time, row_id, few, keys)
+    by_timeline = _match_in_timelines(long_rows, time, row_id, many.withColumnRenamed("_since", time), keys)
+    return by_period.select(*columns).unionByName(by_timeline.select(*columns))
 
 
 def with_trailing_day(
@@ -107,6 +111,14 @@ def count_in_range(
     return join_lookup(rows, ranges, [*keys, time], row_id)
 
 
+def _match_periods(
+    rows: DataFrame, time: str, row_id: Sequence[str], versions: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    periods = versions.withColumn("_until", F.lead("_since").over(Window.partitionBy(*keys).orderBy("_since")))
+    in_period = F.expr(f"_since <= {time} AND (_until IS NULL OR {time} < _until)")
+    return join_lookup(rows, periods, keys, row_id, "left", condition=in_period)
+
+
 def _match_in_timelines(
     rows: DataFrame, time: str, row_id: Sequence[str], versions: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
