@@ -6,16 +6,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import AXES, chord_km, chord_of_arc, site_point
+from skyledger.functions.frames import union_all
+from skyledger.functions.geo import chord_km, chord_of_arc, site_point
+from skyledger.operators.cell_tree import CellTree
 from skyledger.operators.components import connected_components
-from skyledger.operators.grid import bounding_box, farthest_in_box, join_points, nearest_in_box, own_cube
+from skyledger.operators.grid import farthest_in_box, join_points, nearest_in_box
 from skyledger.operators.skew import join_lookup
 from skyledger.schemas import SITE
 from skyledger.sources.folders import materialize
 
 _CELLS_PER_RADIUS = 8
-_RADII_PER_AREA = 8
-_WHOLE_CELL = -1
 
 
 def join_neighbours(centres: DataFrame, others: DataFrame, radius_km: float, on: Sequence[str]) -> DataFrame:
@@ -31,42 +31,42 @@ def join_neighbours(centres: DataFrame, others: DataFrame, radius_km: float, on:
 class Neighbourhoods:
     """Which sites lie within a radius of which, worked out once and without listing every pair.
 
-    Sites are binned into small cells. A cell that lies wholly inside a site's circle is linked to that site as
-    one, however many sites crowd into it. Only in the cells that the circle cuts are members linked one by one.
+    A cell that lies wholly inside a site's circle is linked to that site as one, however many sites crowd into it.
+    A cell that the circle cuts is opened, and its parts are judged in turn. A site's links thus grow with the
+    length of its circle's rim, which is about the square root of the number of its neighbours.
     """
 
     def __init__(self, sites: DataFrame, radius_km: float):
         reach = chord_of_arc(radius_km)
         side = reach / _CELLS_PER_RADIUS
-        placed = sites.select(*SITE).distinct().withColumn("point", site_point())
-        places = {"area": own_cube(reach * _RADII_PER_AREA), "cell": own_cube(side)}
-        self._members = materialize(placed.withColumns({**places, "member": F.monotonically_increasing_id()}))
-
-        cells = self._members.groupBy("cell").agg(bounding_box()).withColumn("point", F.col("box.low"))
-        touched = (
-            join_points(self._members.select(*SITE, "point"), cells, reach + 2 * side)
-            .where(nearest_in_box("point", "point", "near.box") <= reach)
-            .select(*SITE, "point", "near.cell", (farthest_in_box("point", "near.box") <= reach).alias("is_inside"))
-        )
-        inside = touched.where("is_inside").select(*SITE, "cell", F.lit(_WHOLE_CELL).alias("member"))
-        candidates = self._members.selectExpr("cell", "member", "point AS member_point")
-        on_rim = touched.where("NOT is_inside").join(candidates, "cell")
-        on_rim = on_rim.where(chord_km("point", "member_point") <= reach).select(*inside.columns)
-        self._links = materialize(inside.unionByName(on_rim))
+        tree = CellTree(sites.select(*SITE).distinct().withColumn("point", site_point()), side)
+        is_touched = nearest_in_box("point", "point", "near.box") <= reach
+        is_inside = farthest_in_box("point", "near.box") <= reach
+
+        links = []
+        touched = join_points(tree.members.select(*SITE, "point"), tree.roots(), reach + 2 * side).where(is_touched)
+        for levels_below in range(tree.height - 1, 0, -1):
+            if levels_below > 1:
+                touched = materialize(touched)
+            links.append(touched.where(is_inside))
+            touched = tree.descend(touched.where(~is_inside), "near", list(SITE)).where(is_touched)
+        self._members = tree.members.select(*SITE, "path")
+        self._links = materialize(union_all(level.select(*SITE, "near.cell") for level in [*links, touched]))
 
     def totals(self, rows: DataFrame, on: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
-        """Per site and `on`, the sums of `values` over the rows of all sites in its circle, its own included."""
+        """Per site and `on`, the sums of `values` over the rows of all sites in its circle, its own included.
+
+        The sums per cell are stored first. Where they are few, the links are then scanned and not shuffled.
+        """
         sums = [F.sum(name).alias(name) for name in values]
-        # With an area's rows in one task, most sums are complete before the last shuffle.
-        sources = (
+        by_cell = (
             rows.withColumns(dict(values))
             .join(self._members, list(SITE))
-            .repartition("area", *on)
-            .withColumn("member", F.explode(F.array("member", F.lit(_WHOLE_CELL))))
-            .groupBy("area", *on, "cell", "member")
+            .withColumn("cell", F.explode("path"))
+            .groupBy("cell", *on)
             .agg(*sums)
         )
-        return join_lookup(self._links, sources, ["cell", "member"], SITE).groupBy(*SITE, *on).agg(*sums)
+        return join_lookup(self._links, materialize(by_cell), ["cell"], SITE).groupBy(*SITE, *on).agg(*sums)
 
 
 def linked_groups(points: DataFrame, point_id: str, radius_km: float, step: str | None = None) -> DataFrame:
@@ -77,32 +77,38 @@ def linked_groups(points: DataFrame, point_id: str, radius_km: float, step: str
     is thus one node with few edges, however many pairs it holds.
     """
     reach = chord_of_arc(radius_km)
-    cell = F.struct(own_cube(reach / math.sqrt(3)).alias("cube"), (F.col(step) if step else F.lit(0)).alias("step"))
-    members = materialize(points.withColumn("point", site_point()).withColumn("cell", cell))
-    sample = F.struct(*[F.min_by(f"point.{axis}", point_id).alias(axis) for axis in AXES]).alias("point")
-    cells = materialize(members.groupBy("cell").agg(F.min(point_id).alias("node"), sample, bounding_box()))
-
-    components = connected_components(_cell_links(cells, members, reach, steps=[0, 1] if step else [0]))
-    groups = cells.join(components, "node", "left").select("cell", F.coalesce("component", "node").alias("group"))
+    tree = CellTree(points.withColumn("point", site_point()), reach / math.sqrt(3), step)
+    components = connected_components(_cell_links(tree, reach, steps=[0, 1] if step else [0]))
+    nodes = tree.roots().selectExpr("cell", "ordinal AS node")
+    groups = nodes.join(components, "node", "left").select("cell", F.coalesce("component", "node").alias("group"))
+    members = tree.members.withColumn("cell", F.col("path")[0])
     return join_lookup(members, groups, ["cell"], [point_id]).select(*points.columns, "group")
 
 
-def _cell_links(cells: DataFrame, members: DataFrame, reach: float, steps: list[int]) -> DataFrame:
-    """Edges `a`, `b` between the cells that have some pair of points within reach of each other.
+def _cell_links(tree: CellTree, reach: float, steps: list[int]) -> DataFrame:
+    """Edges `a`, `b` between the root cells that have some pair of points within reach of each other.
 
-    Boxes rule most cells out and one sample point each rules most in. Only for the rest are points compared.
+    Boxes rule most pairs of cells out, and one sample point each rules most in. The rest are opened until their
+    parts decide, and one linked pair of parts ends the search for the whole.
     """
-    onward = cells.withColumn("step", F.explode(F.array(*[F.col("cell.step") + step for step in steps])))
+    cells = tree.roots().withColumn("step", F.col("cell.step"))
+    onward = cells.withColumn("step", F.explode(F.array(*[F.col("step") + step for step in steps])))
     # Each cell's sample point lies within `reach` of all its points, hence three times the reach.
-    pairs = materialize(
-        join_points(cells.withColumn("step", F.col("cell.step")), onward, 3 * reach, ["step"])
-        .where("near.cell.step < step OR node < near.node")
-        .where(nearest_in_box("box.low", "box.high", "near.box") <= reach)
-        .withColumn("is_sure", chord_km("point", "near.point") <= reach)
-        .selectExpr("node AS a", "near.node AS b", "cell", "near.cell AS other_cell", "is_sure")
+    pairs = (
+        join_points(cells, onward, 3 * reach, ["step"])
+        .where("near.cell.step < step OR ordinal < near.ordinal")
+        .selectExpr("ordinal AS a", "near.ordinal AS b", "struct(cell, box, point) AS own", "near")
     )
-
-    points, far_side = members.select("cell", "point"), members.selectExpr("cell AS far_cell", "point AS far_point")
-    links = (F.col("other_cell") == F.col("far_cell")) & (chord_km("point", "far_point") <= reach)
-    confirmed = pairs.where("NOT is_sure").join(points, "cell").join(far_side, links, "left_semi")
-    return pairs.where("is_sure").select("a", "b").unionByName(confirmed.select("a", "b").distinct())
+    is_possible = nearest_in_box("own.box.low", "own.box.high", "near.box") <= reach
+    is_sure = chord_km("own.point", "near.point") <= reach
+
+    links = []
+    for _ in range(tree.height):
+        judged = pairs.where(is_possible).withColumn("is_sure", is_sure)
+        pairs = materialize(judged.selectExpr("a", "b", "struct(own.cell) own", "struct(near.cell) near", "is_sure"))
+        links.append(pairs.where("is_sure").select("a", "b").distinct())
+        undecided = pairs.where("NOT is_sure").join(links[-1], ["a", "b"], "left_anti")
+        if undecided.isEmpty():
+            break
+        pairs = tree.descend(tree.descend(undecided, "own", ["a", "b", "near"]), "near", ["a", "b", "own"])
+    return union_all(links)

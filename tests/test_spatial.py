@@ -56,6 +56,25 @@ def test_neighbourhood_totals_are_exact_without_listing_every_pair(sites, places
     assert neighbourhoods._links.count() < is_near.sum() / 2
 
 
+def test_four_times_the_sites_give_at_most_eight_times_the_links(spark):
+    def links(count):
+        crowd = np.random.default_rng(count).uniform(0, 0.5, (count, 2))
+        return Neighbourhoods(as_sites(spark, crowd), 50)._links.count()
+
+    assert links(8000) <= 8 * links(2000) < 8000**2 / 20
+
+
+def test_two_crowds_are_linked_by_their_one_close_pair_alone(spark):
+    crowd, kilometre = np.random.default_rng(1).uniform(0, 0.004, (300, 2)), 180 / np.pi / 6371
+    east, west = crowd + [0, kilometre + 1e-6], crowd * [1, -1]
+
+    def groups(gap):
+        places = np.concatenate([east, west, [[0, 0], [0, kilometre + gap]]])
+        return linked_groups(as_sites(spark, places), "id", 1).select("group").distinct().count()
+
+    assert (groups(-1e-7), groups(1e-7)) == (1, 2)
+
+
 def test_chains_link_points_of_equal_or_consecutive_steps(sites, places):
     steps = np.arange(len(places)) ** 2 % 7
     is_linked = (distances(places) <= 12) & (abs(steps[:, None] - steps) <= 1)
