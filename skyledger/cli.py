@@ -7,6 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,12 @@ from skyledger import plans
 from skyledger.collection.collector import fetch_observations
 from skyledger.collection.messages import default_site
 from skyledger.collection.scheduled_run import Locations, collect, label_of_run, run_collection
-from skyledger.lake.dashboard import latest_readings
+from skyledger.lake.dashboard import latest_readings, view_lake
 from skyledger.lake.inspection import describe_readings, verify_write
-from skyledger.lake.store import read_lake, scan_lake, stream_lake
+from skyledger.lake.migration import migrate_lake
+from skyledger.lake.store import read_lake, scan_lake, scan_single_site_lake, stream_lake
 from skyledger.monitoring.fan_out import MonitoringStores, fan_out
-from skyledger.schemas import TABLES
+from skyledger.schemas import DEFAULT_LATITUDE, DEFAULT_LONGITUDE, TABLES
 from skyledger.session import build_session
 from skyledger.sources.database import configured_database
 from skyledger.sources.folders import Folder
@@ -29,10 +31,10 @@ from skyledger.streaming import aggregates, rain, silence, wind
 from skyledger.streaming.ingest import ingest
 from skyledger.streaming.runner import DRAIN, Pace
 from skyledger.warehouse.audit import verify_keys
-from skyledger.warehouse.delivery import export
+from skyledger.warehouse.delivery import export, verify_export
 from skyledger.warehouse.dimensions import merge_locations
-from skyledger.warehouse.loader import load_new_files
-from skyledger.warehouse.model import Warehouse
+from skyledger.warehouse.loader import load_new_files, retry_quarantine
+from skyledger.warehouse.store import Warehouse
 
 WATCHES = {
     "conditions": aggregates.current_conditions,
@@ -71,11 +73,7 @@ def _run(args: argparse.Namespace) -> None:
     """Run a ready-made job over a dataset, and show or store its result."""
     job = find_jobs()[args.job]
     parameters = _job_parameters(job, args.set)
-    result = job(_session(args), args.dataset, **parameters)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show(args.rows, truncate=False)
+    _deliver(job(_session(args), args.dataset, **parameters), args)
 
 
 def _collect(args: argparse.Namespace) -> None:
@@ -110,25 +108,53 @@ def _watch(args: argparse.Namespace) -> None:
 
 
 def _inspect(args: argparse.Namespace) -> None:
-    """Show the lake's newest readings and the statistics of each measure."""
-    readings = scan_lake(_locations(args).lake)
+    """Show a lake's newest readings and the statistics of each measure."""
+    lake = Folder(_session(args), args.home) if args.six_fields else _locations(args).lake
+    readings = scan_single_site_lake(lake) if args.six_fields else scan_lake(lake)
     latest_readings(readings).show(truncate=False)
     describe_readings(readings).show()
 
 
+def _chart(args: argparse.Namespace) -> None:
+    """Show or store the temperature and humidity series of the lake, which may be in the middle of a batch."""
+    view = view_lake(_locations(args).lake)
+    view.newest.show(truncate=False)
+    _deliver(view.series if args.out else view.series.orderBy("observed_at"), args)
+
+
+def _migrate(args: argparse.Namespace) -> None:
+    """Convert a lake of six-field files into a lake with sites and lineage, laid out by date."""
+    spark = _session(args)
+    migrate_lake(Folder(spark, args.old), Folder(spark, args.new), tuple(args.site))
+
+
 def _load(args: argparse.Namespace) -> None:
     """Bring the warehouse up to date with the site register and the lake, and verify its keys."""
     locations = _locations(args)
     warehouse = Warehouse(locations.warehouse)
     merge_locations(warehouse, _register(args))
+    if args.retry_quarantine:
+        retry_quarantine(warehouse)
     load_new_files(warehouse, scan_lake(locations.lake))
+    if args.compact:
+        warehouse.facts.lay_out()
     verify_keys(warehouse.read())
 
 
 def _export(args: argparse.Namespace) -> None:
-    """Bring the database at the JDBC URL in spark.skyledger.export.url up to date with the warehouse."""
+    """Make the database at the JDBC URL in spark.skyledger.export.url equal to the warehouse."""
     folder = _locations(args).warehouse
-    export(Warehouse(folder).read(), configured_database(folder.spark), folder / "not_exported")
+    warehouse, database = Warehouse(folder), configured_database(folder.spark)
+    if not warehouse.locations.last_label():
+        raise SystemExit(f"{folder.path} holds no warehouse, and exporting it would empty the database")
+    verify_export(export(warehouse.read(), database, folder / "not_exported"), database)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(args.rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -145,12 +171,10 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     add("jobs", _jobs)
-    options = add("run", _run)
+    options = add("run", _run, _result_options)
     options.add_argument("job", choices=find_jobs(), metavar="job")
     options.add_argument("dataset", help="folder that holds the tables as <name>.parquet")
     options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
-    options.add_argument("--out", help="new folder for the result, as Parquet")
-    options.add_argument("--rows", type=int, default=20, help="rows to show without --out")
 
     options = add("collect", _collect, _home_option, _topic_options)
     options.add_argument("--url", required=True, help="the weather service's address for current conditions")
@@ -166,12 +190,29 @@ def _parser() -> argparse.ArgumentParser:
 
     add("monitor", _monitor, _home_option, _topic_options, _pace_options)
     add("watch", _watch, _home_option, _pace_options).add_argument("watch", choices=WATCHES)
-    add("inspect", _inspect, _home_option)
-    add("load", _load, _home_option).add_argument("--sites", required=True, help="the site register, as Parquet")
+    options = add("inspect", _inspect, _home_option)
+    options.add_argument("--six-fields", action="store_true", help="the folder is itself a lake of six-field files")
+    add("chart", _chart, _home_option, _result_options)
+
+    options = add("migrate", _migrate)
+    options.add_argument("old", help="folder of Parquet files with a message's fields")
+    options.add_argument("new", help="folder for the converted lake")
+    site = [DEFAULT_LATITUDE, DEFAULT_LONGITUDE]
+    options.add_argument("--site", nargs=2, type=Decimal, default=site, help="latitude and longitude where absent")
+
+    options = add("load", _load, _home_option)
+    options.add_argument("--sites", required=True, help="the site register, as Parquet")
+    options.add_argument("--retry-quarantine", action="store_true", help="also load readings whose site has since come")
+    options.add_argument("--compact", action="store_true", help="afterwards, rewrite the facts into few files per date")
     add("export", _export, _home_option)
     return parser
 
 
+def _result_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--out", help="new folder for the result, as Parquet")
+    options.add_argument("--rows", type=int, default=20, help="rows to show without --out")
+
+
 def _home_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("home", help="shared folder for the service's tables and progress")
 
@@ -200,7 +241,7 @@ def _job_parameters(job: Callable, assignments: Sequence[str]) -> dict:
         time = datetime.fromisoformat(text)
         return time if time.tzinfo else time.replace(tzinfo=UTC)
 
-    by_type = {str: str, int: int, date: date.fromisoformat, datetime: instant}
+    by_type = {str: str, int: int, bool: "true".__eq__, date: date.fromisoformat, datetime: instant}
     optional = list(inspect.signature(job).parameters.values())[2:]
     converters = {option.name: by_type[option.annotation] for option in optional if option.annotation in by_type}
     texts = dict(assignment.split("=", 1) for assignment in assignments)

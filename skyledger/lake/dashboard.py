@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,34 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import MEASURES, finite
 from skyledger.functions.times import HOUR, floor_time
 from skyledger.lake.series import finite_values, observed_date, usable
-from skyledger.schemas import SITE
+from skyledger.lake.store import scan_lake
+from skyledger.schemas import SITE, TABLES
+from skyledger.sources.folders import Folder
 
 CHARTED = ("temperature", "humidity")
 
 
+class LakeView(NamedTuple):
+    series: DataFrame
+    newest: DataFrame
+
+
+def view_lake(lake: Folder, newest: int = 20) -> LakeView:
+    """Every timed point of a live lake, and its newest readings. A lake that does not exist yet has none.
+
+    Both frames show the batches that were committed at this call, whenever they are computed. The lake is only
+    read, and its writer may keep running.
+    """
+    exists = bool(lake.names("_spark_metadata") or lake.names())
+    readings = scan_lake(lake) if exists else lake.spark.createDataFrame([], TABLES["lake_readings"])
+    return LakeView(chart_points(readings), latest_readings(readings, newest))
+
+
+def chart_points(readings: DataFrame, measures: Sequence[str] = CHARTED) -> DataFrame:
+    """The site, time and measures of each timed reading, neither averaged nor thinned."""
+    return usable(readings).select(*SITE, "observed_at", *measures)
+
+
 def latest_readings(readings: DataFrame, count: int = 20) -> DataFrame:
     """The newest readings by observation time, numbered by `recency`. Ties go to the higher id."""
     newest = usable(readings).orderBy(F.desc("observed_at"), F.desc("reading_id")).limit(count)

@@ -1,14 +1,25 @@
 """The lake's layouts: as ingestion appends it, compacted by observation date, and without sites."""
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.collection.messages import default_site
 from skyledger.functions.measures import MEASURES
 from skyledger.operators.numbering import number_rows
 from skyledger.operators.skew import join_lookup
-from skyledger.schemas import POSITION, POSITION_COLUMNS, READING_COLUMNS, TABLES
+from skyledger.schemas import (
+    DEFAULT_LATITUDE,
+    DEFAULT_LONGITUDE,
+    POSITION,
+    POSITION_COLUMNS,
+    READING_COLUMNS,
+    SITE,
+    SITE_COLUMNS,
+    TABLES,
+)
 from skyledger.sources.folders import Folder
 from skyledger.sources.segments import file_reader
 from skyledger.sources.table import Table
@@ -33,26 +44,41 @@ def stream_lake(lake: Folder) -> DataFrame:
     return _identified(file_reader(lake.spark, _INGESTED).parquet(lake.path))
 
 
-def scan_single_site_lake(lake: Folder) -> DataFrame:
-    """A lake that holds just the six fields of the default site's messages, as `lake_readings`.
+def read_message_fields(lake: Folder) -> DataFrame:
+    """A lake whose files hold a message's six fields, with the lake's names. The site is null where a file has none."""
+    fields = {measure.message_key: name for name, measure in MEASURES.items()}
+    schema = ", ".join([SITE_COLUMNS, "timestamp timestamp", *[f"{key} float" for key in fields]])
+    return (
+        lake.spark.read.schema(schema)
+        .parquet(lake.path)
+        .selectExpr(
+            *SITE,
+            "timestamp AS observed_at",
+            *[f"{key} AS {name}" for key, name in fields.items()],
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
+        )
+    )
+
+
+def with_site(rows: DataFrame, site: Sequence[Decimal]) -> DataFrame:
+    """Give the site to the rows that lack a coordinate."""
+    is_placed = F.isnotnull("latitude") & F.isnotnull("longitude")
+    given = {name: F.lit(value).cast(rows.schema[name].dataType) for name, value in zip(SITE, site)}
+    return rows.withColumns({name: F.when(is_placed, F.col(name)).otherwise(given[name]) for name in SITE})
+
+
+def scan_single_site_lake(lake: Folder, site: Sequence[Decimal] = (DEFAULT_LATITUDE, DEFAULT_LONGITUDE)) -> DataFrame:
+    """A lake that holds just the six fields of one site's messages, as `lake_readings`.
 
     Ids come from each row's place in its file, with the files in the order in which they were written.
     """
-    fields = {measure.message_key: name for name, measure in MEASURES.items()}
-    schema = ", ".join([*[f"{key} float" for key in fields], "timestamp timestamp"])
-    stored = lake.spark.read.schema(schema).parquet(lake.path)
-    rows = stored.selectExpr(
-        *[f"{key} AS {name}" for key, name in fields.items()],
-        "timestamp AS observed_at",
-        "_metadata.file_name AS source_file",
-        "_metadata.file_modification_time AS ingested_at",
-        "_metadata.file_path",
-        "_metadata.row_index",
+    rows = read_message_fields(lake).selectExpr(
+        "*", "_metadata.file_modification_time AS ingested_at", "_metadata.file_path", "_metadata.row_index"
     )
     file = ["ingested_at", "file_path"]
     numbered = join_lookup(rows, number_rows(rows.select(*file).distinct(), "file_no", 0, file), file, ["row_index"])
     reading_id = F.col("file_no") * _ROWS_PER_FILE + F.col("row_index")
-    return _as_lake_readings(numbered.select("*", reading_id.alias("reading_id"), *default_site()))
+    return _as_lake_readings(with_site(numbered.withColumn("reading_id", reading_id), site))
 
 
 def open_dated_lake(folder: Folder) -> Table:

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from skyledger.functions.columns import names_where
+from skyledger.operators.skew import join_lookup
 from skyledger.sources.folders import Folder
 
+# A column default: the UTC wall time at which the row is inserted.
+INSERTION_TIME = "convert_timezone('UTC', localtimestamp())"
+
 
 @dataclass(frozen=True)
 class TableModel:
@@ -81,4 +85,4 @@ def check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def check_references(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` is null or in no row of the dimension."""
-    return rows.join(dimension, key, "left_anti")
+    return join_lookup(rows, dimension.select(key), [key], rows.columns, "left_anti")

@@ -20,23 +20,14 @@ def row_in_task() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)
 
 
-def with_unique_ids(rows: DataFrame, name: str, first: int) -> DataFrame:
-    """Give the rows distinct ids from `first` up, in the pass that writes them. Ids may have holes.
+def number_rows(rows: DataFrame, name: str, first: int, order_by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows from `first` without holes, in the order of the unique key `order_by` or else as they come.
 
-    The tasks take numbers in turn, so they need no shuffle and no count, and use up few more ids than there
-    are rows. Computing the result again may hand out the ids differently: write it once and read that.
-    """
-    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(tasks).withColumn(name, row_in_task() * tasks + F.spark_partition_id() + first)
-
-
-def number_rows(rows: DataFrame, name: str, first: int, order_by: Sequence[str]) -> DataFrame:
-    """Number the rows from `first` without holes, in the order of the unique key `order_by`.
-
-    Each task numbers its own range of the key, and only one count per task is gathered to shift them. The
+    Each task numbers its own rows, and only one count per task is gathered to shift them. The
     rows are stored in between, so a row keeps its number however often the result is read.
     """
-    stored = materialize(rows.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
+    in_order = rows.orderBy(*order_by) if order_by else rows
+    stored = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
     task = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(task).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)

@@ -3,13 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.measures import MEASURES
 from skyledger.operators.constraints import store_split
-from skyledger.plans.sql_parts import CHECKED_LINES, LOADABLE, conformed
+from skyledger.operators.skew import join_lookup
+from skyledger.plans.register import CURRENT_SITES
+from skyledger.plans.sql_parts import CHECKED_LINES, FACT_MEASURES, LOADABLE, conformed
+from skyledger.schemas import SITE
 from skyledger.sources.dataset import read_table
 from skyledger.sources.folders import job_folder
 from skyledger.warehouse.audit import compare_with_lake, find_key_conflicts, repair_loads, summarise_loads
-from skyledger.warehouse.model import FACTS, Star, Warehouse
+from skyledger.warehouse.dimensions import merge_locations
+from skyledger.warehouse.loader import load_facts, retry_quarantine
+from skyledger.warehouse.model import FACTS, Star
 from skyledger.warehouse.staging import find_broken_references
+from skyledger.warehouse.store import Warehouse
+
+# How a reason for staying in quarantine is reported, the most decisive first.
+_OUTCOMES = {
+    "unknown_site": "no_site",
+    "no_time": "no_time",
+    "file_name_too_long": "long_file",
+    "unfit_measure": "bad_measure",
+}
 
 
 def validate_staged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,17 +100,60 @@ FROM (
 def repair_warehouse_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redo the half-done and doubled loads in a copy of the warehouse, which the regular load would skip for ever.
 
-    Returns each repaired file with its facts before and after.
+    Returns each faulty file with its facts before and after. One whose facts the lake no longer backs is left alone.
     """
     warehouse = Warehouse.copy_of(spark, data_dir)
     repaired = repair_loads(warehouse, read_table(spark, data_dir, "lake_readings"))
     facts = warehouse.facts.read().groupBy(F.col("source_fichier").alias("source_file")).count()
     return repaired.join(facts, "source_file", "left").selectExpr(
-        "source_file", "load_state", "fact_rows AS facts_before", "coalesce(count, 0) AS facts_after"
+        "source_file", "load_state", "is_repaired", "fact_rows AS facts_before", "coalesce(count, 0) AS facts_after"
     )
 
 
 REPAIRED_LOADS_SQL = f"""
-SELECT source_file, load_state, fact_rows AS facts_before, loadable_rows AS facts_after
-FROM ({LOAD_STATES_SQL}) WHERE load_state IN ('short', 'excess')
+WITH unbacked AS (
+    SELECT source_fichier, localisation_id, date_complete, heure, {FACT_MEASURES}
+    FROM fait_mesures_meteo LEFT JOIN dim_temps USING (temps_id)
+    EXCEPT
+    SELECT source_file, localisation_id, observed_at::DATE, hour(observed_at), {FACT_MEASURES}
+    FROM {conformed('lake_readings')} JOIN dim_localisation USING (latitude, longitude) WHERE {LOADABLE})
+SELECT source_file, load_state, is_repaired, fact_rows AS facts_before,
+       if(is_repaired, loadable_rows, fact_rows) AS facts_after
+FROM (
+    SELECT *, NOT EXISTS (FROM unbacked WHERE source_fichier = source_file) AS is_repaired
+    FROM ({LOAD_STATES_SQL}) WHERE load_state IN ('short', 'excess'))
+"""
+
+
+def reload_quarantined_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the readings that waited in quarantine for their site, once the register has brought it.
+
+    Works on a copy of the warehouse. Returns each waiting reading's `outcome` and, if it was loaded, its fact.
+    """
+    warehouse = Warehouse.copy_of(spark, data_dir)
+    known = warehouse.locations.read().select(*SITE)
+    readings, register = read_table(spark, data_dir, "lake_readings"), read_table(spark, data_dir, "sites")
+    load_facts(warehouse, join_lookup(readings, known, SITE, ["reading_id"], "left_anti"))
+    merge_locations(warehouse, join_lookup(register, known, SITE, ["entry_id"], "left_anti"))
+    released = retry_quarantine(warehouse)
+
+    star = warehouse.read()
+    loaded = star._replace(facts=star.facts.join(released, "mesure_id")).facts_with(star.locations)
+    fact = ["ville", "date_complete", "heure", *[m.warehouse_column for m in MEASURES.values()], "source_fichier"]
+    outcome = F.coalesce(*[F.when(F.col("reasons").contains(reason), name) for reason, name in _OUTCOMES.items()])
+    waiting = warehouse.refused.read().select("reading_id", outcome.alias("outcome"))
+    return loaded.selectExpr("reading_id", "'loaded' AS outcome", *fact).unionByName(waiting, allowMissingColumns=True)
+
+
+RETRIED_READINGS_SQL = f"""
+WITH retried AS (
+    SELECT *, CASE WHEN ville IS NULL THEN 'no_site' WHEN observed_at IS NULL THEN 'no_time'
+                   WHEN length(source_file) > 200 THEN 'long_file' WHEN unfit <> '' THEN 'bad_measure'
+                   ELSE 'loaded' END AS outcome
+    FROM {conformed('lake_readings')} ANTI JOIN dim_localisation USING (latitude, longitude)
+    LEFT JOIN {CURRENT_SITES} USING (latitude, longitude))
+SELECT reading_id, outcome, ville, observed_at::DATE AS date_complete, hour(observed_at)::INT AS heure,
+       {FACT_MEASURES}, source_file AS source_fichier
+FROM retried WHERE outcome = 'loaded'
+UNION ALL BY NAME SELECT reading_id, outcome FROM retried WHERE outcome <> 'loaded'
 """

@@ -10,8 +10,9 @@ from skyledger.schemas import SITE
 from skyledger.sources.dataset import read_table
 from skyledger.sources.folders import job_folder
 from skyledger.warehouse.dimensions import merge_locations
-from skyledger.warehouse.model import LOCATIONS, Warehouse
+from skyledger.warehouse.model import LOCATIONS
 from skyledger.warehouse.register import find_same_places, label_as_of, site_versions
+from skyledger.warehouse.store import Warehouse
 
 _CHECKED_SITES = """(
     SELECT *, concat_ws(',',

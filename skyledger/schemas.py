@@ -12,6 +12,8 @@ LONGITUDE_TYPE = "decimal(11,8)"
 DEFAULT_LATITUDE = Decimal("14.6937")
 DEFAULT_LONGITUDE = Decimal("-17.4441")
 
+WAREHOUSE_SCHEMA = "meteo_dw"
+
 SITE_COLUMNS = f"latitude {LATITUDE_TYPE}, longitude {LONGITUDE_TYPE}"
 POSITION_COLUMNS = "partition_id bigint, msg_offset bigint"
 MEASURE_COLUMNS = "temperature float, humidity float, windspeed float, cloudcover float, rainintensity float"

@@ -9,9 +9,11 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
-from skyledger.operators.constraints import TableModel
+from skyledger.functions.columns import any_true
+from skyledger.operators.constraints import INSERTION_TIME, TableModel
+from skyledger.schemas import WAREHOUSE_SCHEMA
 from skyledger.sources.folders import is_local, materialize, temporary_tables
 
 log = logging.getLogger(__name__)
@@ -19,6 +21,10 @@ log = logging.getLogger(__name__)
 EXPORT_URL_SETTING = "spark.skyledger.export.url"
 _LOGIN_SETTINGS = {"user": "spark.skyledger.export.user", "password": "spark.skyledger.export.password"}
 _DERBY_DROPPED = "08006"
+_DERBY_CHAR_LENGTH = (
+    "CREATE FUNCTION {name} (text VARCHAR(32672)) RETURNS INTEGER LANGUAGE JAVA PARAMETER STYLE JAVA NO SQL "
+    "DETERMINISTIC RETURNS NULL ON NULL INPUT EXTERNAL NAME 'com.ibm.icu.text.UTF16.countCodePoint'"
+)
 _ROWS_PER_CALL = 10_000
 
 
@@ -30,28 +36,39 @@ class Database:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    schema: str = WAREHOUSE_SCHEMA
 
-    def create_if_absent(self, model: TableModel) -> None:
-        """Create the table with its required columns and its primary, unique and foreign keys."""
+    def create_if_absent(self, comment: str, models: Iterable[TableModel]) -> None:
+        """In one transaction, create the schema and the tables with their keys, limits, defaults and comments.
+
+        Derby has no comments, so there they are the rows of the table `comments`.
+        """
         with self._connect() as connection:
-            if connection.getMetaData().getTables(None, connection.getSchema(), model.name, None).next():
-                return
-        parts = [
-            f'"{column.name}" {self._sql_type(column.dataType)}{" NOT NULL" if column.name in model.required else ""}'
-            for column in model.schema
-        ]
-        parts.append(f'PRIMARY KEY ("{model.primary_key}")')
-        if model.unique_key:
-            parts.append(f"UNIQUE ({_quoted(model.unique_key)})")
-        parts += [f'FOREIGN KEY ("{key}") REFERENCES "{table}"' for key, table in model.foreign_keys.items()]
-        self.execute(f'CREATE TABLE "{model.name}" ({", ".join(parts)})')
+            catalog, statements = connection.getMetaData(), []
+            if not catalog.getSchemas(None, self.schema).next():
+                statements.append(f'CREATE SCHEMA "{self.schema}"')
+                if self._is_derby:
+                    statements.append(f'CREATE TABLE {self._name("comments")} ("name" VARCHAR(128), "comment" CLOB)')
+                    statements.append(_DERBY_CHAR_LENGTH.format(name=self._name("char_length")))
+                statements.append(self._comment(None, comment))
+            for model in models:
+                if not catalog.getTables(None, self.schema, model.name, None).next():
+                    statements += [self._table_definition(model), self._comment(model.name, model.comment)]
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def read(self, model: TableModel) -> DataFrame:
         """The table's rows, fetched in parallel by ranges of its primary key."""
-        key, table = f'"{model.primary_key}"', f'"{model.name}"'
-        lowest, highest = (self._value(f"SELECT {end}({key}) FROM {table}") or 0 for end in ("MIN", "MAX"))
+        key, table = f'"{model.primary_key}"', self._name(model.name)
+        lowest, highest = (self.value(f"SELECT {end}({key}) FROM {table}") or 0 for end in ("MIN", "MAX"))
         reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=_ROWS_PER_CALL)
-        return reader.jdbc(self.url, table, key, lowest, highest, self.connections, properties=dict(self.properties))
+        rows = reader.jdbc(self.url, table, key, lowest, highest, self.connections, properties=dict(self.properties))
+        return rows.select(*[F.col(name).alias(name, metadata={}) for name in rows.columns])
 
     def upsert(self, model: TableModel, rows: DataFrame, attempts: int = 3) -> None:
         """Insert or update rows by primary key. Only those that the table lacks, or has differently, are sent.
@@ -68,23 +85,89 @@ class Database:
                     raise
                 log.warning("attempt %d to write %s failed; sending what is still missing", attempt, model.name)
 
+    def delete_others(self, model: TableModel, rows: DataFrame) -> None:
+        """Delete from the table every primary key that `rows` does not have."""
+        key, table = model.primary_key, self._name(model.name)
+        with temporary_tables():
+            others = materialize(self.read(model).select(key).join(rows, key, "left_anti"))
+            if not others.isEmpty():
+                with self._staged(others, key) as staging:
+                    self.execute(f'DELETE FROM {table} WHERE "{key}" IN (SELECT "{key}" FROM {staging})')
+
     def execute(self, statement: str) -> None:
         with self._connect() as connection:
             connection.createStatement().execute(statement)
 
+    def value(self, query: str):
+        with self._connect() as connection:
+            result = connection.createStatement().executeQuery(query)
+            result.next()
+            return result.getObject(1)
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _name(self, table: str) -> str:
+        return f'"{self.schema}"."{table}"'
+
+    def _table_definition(self, model: TableModel) -> str:
+        parts = [self._column_definition(model, column) for column in model.schema]
+        parts.append(f'PRIMARY KEY ("{model.primary_key}")')
+        if model.unique_key:
+            parts.append(f"UNIQUE ({_quoted(model.unique_key)})")
+        parts += [f'FOREIGN KEY ("{key}") REFERENCES {self._name(table)}' for key, table in model.foreign_keys.items()]
+        return f'CREATE TABLE {self._name(model.name)} ({", ".join(parts)})'
+
+    def _column_definition(self, model: TableModel, column: StructField) -> str:
+        name, limit, rules = f'"{column.name}"', model.max_lengths.get(column.name), []
+        if default := model.defaults.get(column.name):
+            now = "CURRENT_TIMESTAMP" if self._is_derby else "(CURRENT_TIMESTAMP AT TIME ZONE 'UTC')"
+            rules.append(f"DEFAULT {now if default == INSERTION_TIME else default}")
+        if column.name in model.required:
+            rules.append("NOT NULL")
+        if limit and self._is_derby:
+            rules.append(f'CHECK ({self._name("char_length")}({name}) <= {limit})')
+        return " ".join([name, self._sql_type(model, column), *rules])
+
+    def _sql_type(self, model: TableModel, column: StructField) -> str:
+        if limit := model.max_lengths.get(column.name):
+            # Derby measures text in UTF-16 units, of which a character takes up to two.
+            return f"VARCHAR({2 * limit if self._is_derby else limit})"
+        if isinstance(column.dataType, StringType):
+            return "CLOB" if self._is_derby else "TEXT"
+        return "TIMESTAMP" if isinstance(column.dataType, TimestampNTZType) else column.dataType.simpleString()
+
+    def _comment(self, table: str | None, text: str) -> str:
+        if self._is_derby:
+            return f'INSERT INTO {self._name("comments")} VALUES ({_literal(table or self.schema)}, {_literal(text)})'
+        target = f"TABLE {self._name(table)}" if table else f'SCHEMA "{self.schema}"'
+        return f"COMMENT ON {target} IS {_literal(text)}"
+
     def _send_differences(self, model: TableModel, rows: DataFrame) -> None:
-        key, names = model.primary_key, model.schema.names
+        key, names, table = model.primary_key, model.schema.names, self._name(model.name)
         compared = rows.join(self.read(model).select(key, F.struct(*names).alias("stored")), key, "left")
+        # Spark sends a null text to Derby as a CLOB, which a VARCHAR column takes only from another table.
+        has_null_text = any_true(F.isnull(name) for name in model.max_lengths if self._is_derby)
+        route = F.when(F.isnotnull("stored"), "update").when(has_null_text, "staged_insert").otherwise("insert")
         differing = compared.where(~F.col("stored").eqNullSafe(F.struct(*names)))
-        changes = materialize(differing.select(*names, F.isnull("stored").alias("is_new")))
-        new_rows, changed_rows = changes.selectExpr("count_if(is_new)", "count_if(NOT is_new)").first()
+        changes = materialize(differing.select(*names, route.alias("route")))
+        by_route = {
+            route: changes.where(F.col("route") == route).drop("route")
+            for (route,) in changes.select("route").distinct().collect()
+        }
         # Updates go first, since one may free a unique key that a new row takes.
-        if changed_rows:
-            with self._staging_table(changes.select(*names)) as staging:
-                self._append(changes.where("NOT is_new").select(*names), staging, key)
-                self.execute(_update_statement(model, staging))
-        if new_rows:
-            self._append(changes.where("is_new").select(*names), f'"{model.name}"', key)
+        if "update" in by_route:
+            kinds = {column.name: self._sql_type(model, column) for column in model.schema if column.name != key}
+            updates = ", ".join(f'"{name}" = CAST(s."{name}" AS {kind})' for name, kind in kinds.items())
+            with self._staged(by_route["update"], key) as staging:
+                matching = f'{table} t USING {staging} s ON t."{key}" = s."{key}"'
+                self.execute(f"MERGE INTO {matching} WHEN MATCHED THEN UPDATE SET {updates}")
+        if "staged_insert" in by_route:
+            with self._staged(by_route["staged_insert"], key) as staging:
+                self.execute(f"INSERT INTO {table} ({_quoted(names)}) SELECT {_quoted(names)} FROM {staging}")
+        if "insert" in by_route:
+            self._append(by_route["insert"], table, key)
 
     def _append(self, rows: DataFrame, table: str, key: str) -> None:
         # Each connection fills its own range of the key's index, in order, so they do not wait for each other.
@@ -92,25 +175,15 @@ class Database:
         in_order.write.option("batchsize", _ROWS_PER_CALL).jdbc(self.url, table, "append", dict(self.properties))
 
     @contextmanager
-    def _staging_table(self, like: DataFrame) -> Iterator[str]:
-        staging = f"staging_{uuid.uuid4().hex}"
-        like.limit(0).write.jdbc(self.url, staging, "errorifexists", dict(self.properties))
+    def _staged(self, rows: DataFrame, key: str) -> Iterator[str]:
+        staging = self._name(f"staging_{uuid.uuid4().hex}")
+        rows.limit(0).write.jdbc(self.url, staging, "errorifexists", dict(self.properties))
         try:
+            self._append(rows, staging, key)
             yield staging
         finally:
             self.execute(f"DROP TABLE {staging}")
 
-    def _sql_type(self, data_type: DataType) -> str:
-        if isinstance(data_type, StringType):
-            return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
-        return "TIMESTAMP" if isinstance(data_type, TimestampNTZType) else data_type.simpleString().upper()
-
-    def _value(self, query: str):
-        with self._connect() as connection:
-            result = connection.createStatement().executeQuery(query)
-            result.next()
-            return result.getObject(1)
-
     @contextmanager
     def _connect(self):
         jvm = self.spark._jvm
@@ -157,10 +230,5 @@ def _quoted(names: Iterable[str]) -> str:
     return ", ".join(f'"{name}"' for name in names)
 
 
-def _update_statement(model: TableModel, staging: str) -> str:
-    key = model.primary_key
-    updates = ", ".join(f'"{name}" = s."{name}"' for name in model.schema.names if name != key)
-    return (
-        f'MERGE INTO "{model.name}" t USING {staging} s ON t."{key}" = s."{key}" '
-        f"WHEN MATCHED THEN UPDATE SET {updates}"
-    )
+def _literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"

@@ -7,15 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.constraints import TableModel
-from skyledger.operators.merging import append_unseen
+from skyledger.operators.constraints import INSERTION_TIME, TableModel
 from skyledger.operators.skew import join_lookup
 from skyledger.schemas import SITE, TABLES
 from skyledger.sources.dataset import read_table
-from skyledger.sources.folders import Folder, job_folder
-from skyledger.sources.table import Table
 
-SCHEMA_NAME = "meteo_dw"
+SCHEMA_COMMENT = "Weather observations as a star schema"
 DEFAULT_API_SOURCE = "weather_api"
 
 HOURS = TableModel(
@@ -56,10 +53,7 @@ FACTS = TableModel(
     required=("mesure_id", "temps_id", "localisation_id"),
     max_lengths={"source_fichier": 200, "api_source": 50},
     foreign_keys={"temps_id": HOURS.name, "localisation_id": LOCATIONS.name},
-    defaults={
-        "timestamp_ingestion": "convert_timezone('UTC', localtimestamp())",
-        "api_source": f"'{DEFAULT_API_SOURCE}'",
-    },
+    defaults={"timestamp_ingestion": INSERTION_TIME, "api_source": f"'{DEFAULT_API_SOURCE}'"},
 )
 # Dimensions come first: a fact may only be written once the rows that it names exist.
 MODELS = (HOURS, LOCATIONS, FACTS)
@@ -92,25 +86,3 @@ class Star(NamedTuple):
         hours = self.hours.where(is_wanted_hour)
         lowest, highest = hours.agg(F.min("temps_id"), F.max("temps_id")).first()
         return self._replace(hours=hours, facts=self.facts.where(F.col("temps_id").between(lowest, highest)))
-
-
-class Warehouse:
-    """The star as tables under one folder. With `base`, it is a copy of that star, which stays as it is."""
-
-    def __init__(self, folder: Folder, base: Star | None = None):
-        self.folder = folder
-        self.hours, self.locations, self.facts = (
-            Table(folder / model.name, model.columns, base=rows) for model, rows in zip(MODELS, base or [None] * 3)
-        )
-
-    @classmethod
-    def copy_of(cls, spark: SparkSession, data_dir: str) -> Warehouse:
-        """A copy of a dataset's star in the scratch space, for a job to change."""
-        return cls(job_folder(spark, "warehouse"), base=Star.from_dataset(spark, data_dir))
-
-    def read(self) -> Star:
-        return Star(self.hours.read(), self.locations.read(), self.facts.read())
-
-    def quarantine(self, name: str, rejected: DataFrame, key: list[str]) -> None:
-        """Keep rejected rows with their reasons in `quarantine/<name>`, skipping those already there."""
-        append_unseen(Table(self.folder / "quarantine" / name, rejected.schema), rejected, key)

@@ -10,6 +10,7 @@ import random
 from datetime import timedelta
 from decimal import Decimal
 
+from tests.support import reading as lake_row
 from tests.support import site, utc
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -41,16 +42,20 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     readings, hours = _readings(chance), _hours()
     locations = _locations(chance)
     facts = _facts(chance, hours, locations)
+    # A file of two equal readings, of which only one became a fact.
+    half_loaded = [lake_row(-LARGE_ID - number, "2022-03-05", **DEFAULT_SITE, source_file="half") for number in (0, 1)]
+    keys = {"temps_id": hours[0]["temps_id"], "localisation_id": locations[0]["localisation_id"]}
+    loaded_half = {"mesure_id": 1, **keys, "source_fichier": "half"}
     return {
         "sites": _register(chance),
         "api_responses": _responses(chance),
         "topic_messages": _messages(chance, readings),
         "consumer_commits": _commits(chance),
-        "lake_readings": readings,
+        "lake_readings": readings + half_loaded,
         "index_docs": _documents(chance, readings),
         "dim_temps": hours,
         "dim_localisation": locations,
-        "fait_mesures_meteo": facts,
+        "fait_mesures_meteo": [*facts, loaded_half],
         "staged_facts": _staged(chance, facts),
     }
 

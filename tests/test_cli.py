@@ -52,10 +52,13 @@ def test_readings_flow_from_the_service_to_the_database(session, folder, monkeyp
     cli.main(["inspect", home])
     assert capsys.readouterr().out.count("2024-04-11 02:00:00") == 3
 
+    cli.main(["chart", home, "--out", (folder / "series").path])
+    assert session.read.parquet((folder / "series").path).count() == 3
+
     cli.main(["watch", home, "conditions", "--drain"])
     assert capsys.readouterr().out.count("2024-04-11 02:00:00") == 2
 
-    cli.main(["load", home, "--sites", register])
+    cli.main(["load", home, "--sites", register, "--retry-quarantine", "--compact"])
     with embedded_database(session) as database:
         cli.main(["--conf", f"{EXPORT_URL_SETTING}={database.url}", "export", home])
         totals = control_totals(read_export(database))

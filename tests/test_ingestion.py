@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skyledger.collection.offsets import account_for_ingestion, find_offset_gaps, verify_once_each
+from skyledger.lake.dashboard import view_lake
 from skyledger.lake.store import read_lake, scan_lake, scan_single_site_lake, stream_lake
 from skyledger.plans.ingestion import ingest_rate_limited
 from skyledger.sources.dataset import read_table
@@ -166,3 +167,27 @@ def test_a_lake_without_sites_is_read_as_the_default_site(spark, folder):
     for row in readings:
         assert row.items() >= {**site(14.6937, -17.4441), "observed_at": utc("2024-03-01")}.items()
         assert (Path(folder.path) / row["source_file"]).exists()
+
+
+def test_publishing_reads_only_the_newest_commit_for_its_offsets(service):
+    for temperature in range(3):
+        service.publish(temperature, label=f"run-{temperature}")
+    for segment in Path(service.lake.path).parent.glob("topic/commit=*run-[01]/*.parquet"):
+        # Deliberately corrupted, so that reading it would fail.
+        segment.write_bytes(b"not parquet")
+    assert sum(service.topic.end_offsets().values()) == 3
+
+
+def test_a_view_shows_only_the_batches_committed_before_it(spark, service):
+    def publish_and_ingest(temperature):
+        service.topic.publish(payloads(spark, json.dumps({"temperature": temperature, "timestamp": 0}), "untimed"))
+        service.ingest()
+
+    before_any = view_lake(service.lake)
+    publish_and_ingest(1)
+    after_one = view_lake(service.lake)
+    publish_and_ingest(2)
+    after_two = view_lake(service.lake)
+    (Path(service.lake.path) / "_spark_metadata" / "1").unlink()
+    for view, expected in ((before_any, []), (after_one, [1]), (after_two, [1, 2]), (view_lake(service.lake), [1])):
+        assert values(view.series, "temperature") == values(view.newest, "temperature") == expected

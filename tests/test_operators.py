@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import DAY, HOUR, MICROSECOND
-from skyledger.operators.numbering import number_rows, with_unique_ids
+from skyledger.operators.numbering import number_rows
 from skyledger.operators.quantiles import percentile_rank, values_at_ranks
 from skyledger.operators.sequences import chunk_width, equal_runs, with_adjacent, with_running
 from skyledger.operators.skew import SALT, HotKeys, join_lookup, use_all_cores
@@ -170,7 +170,7 @@ def test_rows_are_numbered_in_order_across_tasks(spark):
     assert sorted(numbered.collect()) == [(index, 2**40 + index) for index in range(500)]
 
 
-@pytest.mark.parametrize("tasks", [1, 7, 1000])
-def test_ids_are_distinct_however_many_tasks_give_them(spark, tasks):
-    ids = values(with_unique_ids(spark.range(0, 5000, 1, tasks), "serial", 2**40), "serial")
-    assert len(set(ids)) == 5000 and ids[0] == 2**40
+@pytest.mark.parametrize("tasks", [1, 7, 100])
+def test_numbering_keeps_the_tasks_of_its_input(spark, tasks):
+    numbered = number_rows(spark.range(0, 5000, 1, tasks), "serial", 2**40)
+    assert (values(numbered, "serial"), len(numbered.inputFiles())) == ([*range(2**40, 2**40 + 5000)], tasks)

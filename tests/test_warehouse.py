@@ -8,13 +8,15 @@ from skyledger.plans.warehouse import create_warehouse
 from skyledger.sources.database import Database, embedded_database
 from skyledger.sources.dataset import read_table
 from skyledger.sources.topic import FolderTopic
+from skyledger.warehouse import loader
 from skyledger.warehouse.audit import IntegrityError, compare_with_lake, repair_loads, summarise_loads, verify_keys
-from skyledger.warehouse.delivery import create_tables, export, fill_tables, read_export
+from skyledger.warehouse.delivery import create_tables, export, fill_tables, read_export, verify_export
 from skyledger.warehouse.dimensions import extend_hours, merge_locations
-from skyledger.warehouse.loader import load_facts, load_from_topic, load_new_files
-from skyledger.warehouse.model import FACTS, LOCATIONS, MODELS, Star, Warehouse
+from skyledger.warehouse.loader import load_facts, load_from_topic, load_new_files, retry_quarantine
+from skyledger.warehouse.model import FACTS, LOCATIONS, MODELS, Star
 from skyledger.warehouse.staging import merge_staged
-from tests.support import assert_same_rows, forget_last_batch, payloads, utc, values
+from skyledger.warehouse.store import Warehouse
+from tests.support import assert_same_rows, forget_last_batch, frame, payloads, reading, site, utc, values
 
 
 @pytest.fixture
@@ -121,18 +123,65 @@ def test_merging_staged_lines_again_changes_nothing(spark, awkward_dataset, ware
     assert quarantined(warehouse, "staged_facts").count() == rejected > 0
 
 
+def test_a_load_reads_the_lake_once(spark, warehouse, readings):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    load_facts(warehouse, readings.mapInArrow(counted, readings.schema))
+    assert rows_read.value == readings.count()
+
+
+def test_a_file_whose_rows_were_all_rejected_is_not_read_again(warehouse, readings, monkeypatch):
+    load_new_files(warehouse, readings.where("length(source_file) > 200"))
+    warehouse.facts.lay_out()
+    monkeypatch.setattr(loader, "load_facts", stop)
+    load_new_files(warehouse, readings.where("length(source_file) > 200"))
+
+
 def test_a_repair_completes_faulty_loads_and_touches_no_other(warehouse, sound_star, readings):
     load_facts(warehouse, readings.where("source_file = 'a'").limit(30))
-    repaired = repair_loads(warehouse, readings)
-    assert dict(repaired.select("source_file", "load_state").collect()) == {"a": "short", "A": "excess"}
+    load_facts(warehouse, readings.union(readings).where("source_file = ''"))
+    repaired = repair_loads(warehouse, readings).where("is_repaired")
+    assert dict(repaired.select("source_file", "load_state").collect()) == {"a": "short", "half": "short", "": "excess"}
 
-    star, is_other = warehouse.read(), "NOT lower(source_fichier) <=> 'a'"
-    states = compare_with_lake(readings, star.facts, star.locations)
+    star, is_other = warehouse.read(), "coalesce(source_fichier NOT IN ('a', 'half', ''), true)"
+    states = compare_with_lake(readings.where("source_file != 'A'"), star.facts, star.locations)
     assert set(values(states, "load_state")) == {"complete", "not_loaded"}
     assert_same_rows(star.facts.where(is_other), sound_star.facts.where(is_other))
     verify_keys(star)
 
 
+def test_a_repair_after_retention_loses_no_fact(warehouse, readings):
+    file = readings.where("source_file = 'a'")
+    load_facts(warehouse, file)
+    before = warehouse.facts.read()
+    judged = repair_loads(warehouse, file.where(F.col("observed_at") >= utc("2024-03-25")))
+    assert judged.select("load_state", "is_repaired").collect() == [("excess", False)]
+    assert_same_rows(warehouse.facts.read(), before)
+
+
+@pytest.mark.parametrize("step", ["facts", "quarantine", "repair instead"])
+def test_a_waiting_reading_is_loaded_once_wherever_a_retry_stops(spark, warehouse, monkeypatch, step):
+    arrivals = frame(spark, "lake_readings", [reading(1), reading(2, None), reading(3, **site(0, 0))])
+    load_new_files(warehouse, arrivals)
+    merge_locations(warehouse, frame(spark, "sites", [{"entry_id": 1, "ville": "Ville", "pays": "Pays", **site(1, 2)}]))
+    if step == "repair instead":
+        repair_loads(warehouse, arrivals)
+    else:
+        writes = {"facts": (warehouse.facts, "append"), "quarantine": (warehouse.refused.table, "replace")}
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(*writes[step], stop)
+            retry_quarantine(warehouse)
+    retry_quarantine(warehouse)
+    assert retry_quarantine(warehouse).isEmpty()
+    assert warehouse.facts.read().where("source_fichier = 'file'").count() == 2
+    assert warehouse.refused.read().select("reading_id", "reasons").collect() == [(2, "no_time")]
+
+
 def test_an_audit_can_leave_out_earlier_loads(star):
     recent = summarise_loads(star.facts, since=utc("2024-02-01T00:00:00.000001"))
     assert set(recent.select("loads", "untimed").collect()) == {(1, 0)}
@@ -145,9 +194,12 @@ def test_broken_keys_are_raised(star, sound_star):
         verify_keys(sound_star._replace(hours=star.hours.withColumn("heure", F.lit(0))))
 
 
-def test_the_catalog_shows_the_dataset_that_was_published_last(spark, small_dataset, awkward_dataset, star):
-    create_warehouse(spark, small_dataset)
-    listed = {row.table_name: row for row in create_warehouse(spark, awkward_dataset).collect()}
+def test_catalog_tables_keep_their_rows_unless_replaced(spark, small_dataset, awkward_dataset, star):
+    counts = values(create_warehouse(spark, small_dataset, replace=True), "row_count")
+    spark.sql(f"INSERT INTO meteo_dw.{FACTS.name} (mesure_id, temps_id, localisation_id) VALUES (-1, 2, 3)")
+    assert sum(values(create_warehouse(spark, small_dataset), "row_count")) == sum(counts) + 1
+
+    listed = {row.table_name: row for row in create_warehouse(spark, awkward_dataset, replace=True).collect()}
     assert listed == {
         model.name: ("meteo_dw", model.name, len(rows.columns), rows.count(), model.comment)
         for model, rows in zip(MODELS, star)
@@ -178,7 +230,31 @@ def test_an_export_arrives_intact_and_follows_changes(spark, star, sound_star, f
             assert_same_rows(exported, expected)
         with pytest.raises(Py4JJavaError, match="foreign key"):
             database.upsert(FACTS, star.facts, attempts=1)
-    assert spark.read.parquet(folder.path).count() == star.facts.count() - sound_star.facts.count()
+    assert spark.read.parquet((folder / FACTS.name).path).count() == star.facts.count() - sound_star.facts.count()
+
+
+def test_an_export_after_a_repair_doubles_nothing(spark, warehouse, readings, folder):
+    with embedded_database(spark) as database:
+        export(warehouse.read(), database, folder / "set_aside")
+        repair_loads(warehouse, readings)
+        with pytest.raises(IntegrityError):
+            verify_export(warehouse.read(), database)
+        export(warehouse.read(), database, folder / "set_aside")
+        assert_same_rows(database.read(FACTS), warehouse.facts.read())
+
+
+def test_the_database_has_the_schema_limits_defaults_and_comments(spark, star, folder):
+    hour, place = star.hours.first().temps_id, star.locations.first().localisation_id
+    columns = '"mesure_id", "temps_id", "localisation_id", "source_fichier"'
+    insert = f"""INSERT INTO "meteo_dw"."{FACTS.name}" ({columns}) VALUES (1, {hour}, {place}, '{{}}')"""
+    with embedded_database(spark) as database:
+        export(star._replace(facts=star.facts.withColumn("api_source", F.lit("x" * 51))), database, folder)
+        with pytest.raises(Py4JJavaError, match="check constraint"):
+            database.execute(insert.format("x" * 201))
+        database.execute(insert.format("x" * 200))
+        (fact,) = database.read(FACTS).collect()
+        assert fact.api_source == "weather_api" and fact.timestamp_ingestion.year >= 2024
+        assert database.value('SELECT count(*) FROM "meteo_dw"."comments"') == len(MODELS) + 1
 
 
 def test_an_export_survives_a_task_that_runs_twice(spark, star, monkeypatch):
@@ -190,7 +266,7 @@ def test_an_export_survives_a_task_that_runs_twice(spark, star, monkeypatch):
         append(database, rows, table, key)
 
     with embedded_database(spark) as database:
-        database.create_if_absent(LOCATIONS)
+        database.create_if_absent("Sites", [LOCATIONS])
         monkeypatch.setattr(Database, "_append", append_a_part_twice)
         database.upsert(LOCATIONS, star.locations)
         assert_same_rows(database.read(LOCATIONS), star.locations)
