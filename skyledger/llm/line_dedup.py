@@ -35,8 +35,9 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3, report: bool =
     removals = materialize(covered.select("key", _merged(F.col("covered")).alias("spans")))
 
     text, spans = F.col("row.text").cast("string"), F.col("spans")
+    # The removals grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
     rows = select_once(
-        packed(docs).join(removals, "key", "left"),
+        packed(docs).join(removals.hint("shuffle_hash"), "key", "left"),
         row=F.col("row"),
         spans=F.coalesce(spans, F.array()),
         lines=F.when(spans.isNotNull(), F.split(text, "\n")),
