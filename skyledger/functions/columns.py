@@ -25,7 +25,7 @@ def clamp(value: Column, lowest: float, highest: float) -> Column:
 
 def any_true(conditions: Iterable[Column]) -> Column:
     """Whether any of the conditions holds. Unlike with `|`, a null counts as false."""
-    return F.greatest(F.lit(False), *conditions)
+    return F.greatest(F.lit(False), *(list(conditions) or [F.lit(False)]))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

@@ -93,7 +93,11 @@ def with_batch_numbers(ingested: DataFrame) -> DataFrame:
 
 
 def _identified(ingested: DataFrame) -> DataFrame:
-    reading_id = (F.col("partition_id") * _OFFSETS_PER_PARTITION + F.col("msg_offset")).alias("reading_id")
+    """The id is the message's position. One too large to pack into 63 bits is hashed to a negative number."""
+    partition, offset = map(F.col, POSITION)
+    fits = partition.between(0, 2**63 // _OFFSETS_PER_PARTITION - 1) & offset.between(0, _OFFSETS_PER_PARTITION - 1)
+    hashed = F.xxhash64(*POSITION).bitwiseOR(-(2**63))
+    reading_id = F.when(fits, partition * _OFFSETS_PER_PARTITION + offset).otherwise(hashed).alias("reading_id")
     return _as_lake_readings(ingested.select("*", reading_id, F.col("_metadata.file_name").alias("source_file")))
 
 

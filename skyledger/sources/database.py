@@ -1,4 +1,4 @@
-"""A relational database reached over JDBC. Its SQL must have MERGE, as PostgreSQL 15 and Derby do."""
+"""A relational database reached over JDBC: PostgreSQL, or Derby inside the process."""
 
 import logging
 import uuid
@@ -158,17 +158,24 @@ class Database:
         }
         # Updates go first, since one may free a unique key that a new row takes.
         if "update" in by_route:
-            kinds = {column.name: self._sql_type(model, column) for column in model.schema if column.name != key}
-            updates = ", ".join(f'"{name}" = CAST(s."{name}" AS {kind})' for name, kind in kinds.items())
             with self._staged(by_route["update"], key) as staging:
-                matching = f'{table} t USING {staging} s ON t."{key}" = s."{key}"'
-                self.execute(f"MERGE INTO {matching} WHEN MATCHED THEN UPDATE SET {updates}")
+                self.execute(self._update_statement(model, staging))
         if "staged_insert" in by_route:
             with self._staged(by_route["staged_insert"], key) as staging:
                 self.execute(f"INSERT INTO {table} ({_quoted(names)}) SELECT {_quoted(names)} FROM {staging}")
         if "insert" in by_route:
             self._append(by_route["insert"], table, key)
 
+    def _update_statement(self, model: TableModel, staging: str) -> str:
+        key = f'"{model.primary_key}"'
+        same_row = f"FROM {staging} s WHERE s.{key} = t.{key}"
+        updates = ", ".join(
+            f'"{column.name}" = (SELECT CAST(s."{column.name}" AS {self._sql_type(model, column)}) {same_row})'
+            for column in model.schema
+            if column.name != model.primary_key
+        )
+        return f"UPDATE {self._name(model.name)} t SET {updates} WHERE {key} IN (SELECT {key} FROM {staging})"
+
     def _append(self, rows: DataFrame, table: str, key: str) -> None:
         # Each connection fills its own range of the key's index, in order, so they do not wait for each other.
         in_order = rows.repartitionByRange(self.connections, key).sortWithinPartitions(key)
@@ -176,10 +183,12 @@ class Database:
 
     @contextmanager
     def _staged(self, rows: DataFrame, key: str) -> Iterator[str]:
-        staging = self._name(f"staging_{uuid.uuid4().hex}")
+        name = f"staging_{uuid.uuid4().hex}"
+        staging = self._name(name)
         rows.limit(0).write.jdbc(self.url, staging, "errorifexists", dict(self.properties))
         try:
             self._append(rows, staging, key)
+            self.execute(f'CREATE INDEX "{name}_key" ON {staging} ("{key}")')
             yield staging
         finally:
             self.execute(f"DROP TABLE {staging}")
