@@ -8,6 +8,7 @@ bounds the model. Scoring is one pass without a shuffle.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,7 @@ from skyledger.llm.training import Adam, Examples, sample_examples
 _NGRAM_LENGTHS = range(3, 8)
 _BUCKET_BITS = 22
 _MOST_EMBEDDINGS = 200_000
+_CHARACTERS_AT_ONCE = 2**16
 
 
 def train_toxicity(
@@ -81,7 +83,7 @@ class ToxicityModel:
         weights = np.random.default_rng(0).normal(size=(dimensions, 2))
         model = cls(buckets, np.zeros((len(buckets), dimensions)), weights, np.array([1.0, -1.0]))
         rows_by_bucket = model._rows_by_bucket()
-        bags = [_Bags.of(examples.texts[rows]).restricted(rows_by_bucket) for rows in chunks]
+        bags = [_Bags.of(examples.texts[rows], rows_by_bucket) for rows in chunks]
         rates = 0.3 * leaning[buckets, None] ** 2
         optimisers = [Adam(model.embeddings, rates), Adam(weights, 0.05), Adam(model.biases, 0.05)]
 
@@ -103,7 +105,7 @@ class ToxicityModel:
         rows_by_bucket, subword_logits = self._rows_by_bucket(), self.embeddings @ self.weights
         toxic = np.zeros(len(texts))
         for rows in text_chunks(texts):
-            bags = _Bags.of(texts[rows]).restricted(rows_by_bucket)
+            bags = _Bags.of(texts[rows], rows_by_bucket)
             toxic[rows] = _softmax(bags.means(subword_logits) + self.biases)[:, 1] * (bags.sizes > 0)
         return toxic
 
@@ -121,10 +123,12 @@ def _leaning(examples: Examples, chunks: list[slice]) -> np.ndarray:
     """Per bucket, how far the log ratio of its rates under the two labels lies beyond three standard errors."""
     counts = np.zeros((2, 2**_BUCKET_BITS), np.float32)
     for rows in chunks:
-        bags = _Bags.of(examples.texts[rows])
-        for label in (0, 1):
-            texts_with_word = np.bincount(bags.use_words, examples.labels[rows][bags.use_texts] == label)
-            np.add.at(counts[label], bags.subwords, texts_with_word[bags.subword_words].astype(np.float32))
+        words, use_texts, use_words, _ = _word_uses(examples.texts[rows])
+        labels = examples.labels[rows][use_texts]
+        texts_with_word = [np.bincount(use_words, labels == label).astype(np.float32) for label in (0, 1)]
+        for owners, buckets in _subwords(words):
+            for label in (0, 1):
+                np.add.at(counts[label], buckets, texts_with_word[label][owners])
     totals = counts.sum(axis=1, keepdims=True) + 1
     counts += 2 * totals / totals.sum()
     ratios = np.log(counts[1] / counts[0] * (totals[0] / totals[1]))
@@ -143,27 +147,22 @@ class _Bags:
     subwords: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> _Bags:
-        words, offsets = list_values(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
-        words = pc.ascii_trim(words, string.punctuation).dictionary_encode()
-        word_count = len(words.dictionary)
-        subword_words, subwords = _subwords(words.dictionary)
-        uses, counts = np.unique(run_numbers(offsets) * word_count + words.indices.to_numpy(), return_counts=True)
-        use_texts, use_words = np.divmod(uses, word_count)
-        word_sizes = np.bincount(subword_words, minlength=word_count)
+    def of(cls, texts: pa.Array, rows_by_bucket: np.ndarray) -> _Bags:
+        """Subwords are named by their embedding's row. Those without one count towards the sizes alone."""
+        words, use_texts, use_words, counts = _word_uses(texts)
+        word_sizes, owners, subwords = np.zeros(len(words)), [], []
+        for some_owners, buckets in _subwords(words):
+            np.add.at(word_sizes, some_owners, 1.0)
+            rows = rows_by_bucket[buckets]
+            owners.append(some_owners[rows >= 0])
+            subwords.append(rows[rows >= 0])
         sizes = np.bincount(use_texts, counts * word_sizes[use_words], len(texts))
-        return cls(sizes, use_texts, use_words, counts / np.maximum(sizes, 1)[use_texts], subword_words, subwords)
-
-    def restricted(self, rows_by_bucket: np.ndarray) -> _Bags:
-        """Name subwords by their embedding's row. The others count towards the sizes but need no entries."""
-        rows = rows_by_bucket[self.subwords]
-        words, subword_words = np.unique(self.subword_words[rows >= 0], return_inverse=True)
-        renumbered = np.full(self.use_words.max(initial=0) + 1, -1)
-        renumbered[words] = np.arange(len(words))
-        use_words = renumbered[self.use_words]
-        kept = use_words >= 0
-        uses = self.use_texts[kept], use_words[kept], self.use_shares[kept]
-        return _Bags(self.sizes, *uses, subword_words, rows[rows >= 0])
+
+        owners = np.concatenate(owners)
+        matters = np.bincount(owners, minlength=len(words)) > 0
+        renumbered, kept = np.cumsum(matters) - 1, matters[use_words]
+        uses = use_texts[kept], renumbered[use_words[kept]], counts[kept] / sizes[use_texts[kept]]
+        return cls(sizes, *uses, renumbered[owners], np.concatenate(subwords))
 
     def means(self, vectors: np.ndarray) -> np.ndarray:
         """Each text's mean of its subwords' vectors."""
@@ -178,23 +177,35 @@ class _Bags:
         return np.column_stack([np.bincount(self.subwords, column, subword_count) for column in terms])
 
 
-def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word and the bucket of every subword. Words are padded, so that n-grams show where they begin and end."""
+def _word_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words, in lower case and without punctuation around them, and which text has which how often."""
+    words, offsets = list_values(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
+    words = pc.ascii_trim(words, string.punctuation).dictionary_encode()
+    word_count = len(words.dictionary)
+    uses, counts = np.unique(run_numbers(offsets) * word_count + words.indices.to_numpy(), return_counts=True)
+    return words.dictionary, *np.divmod(uses, word_count), counts
+
+
+def _subwords(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word and the bucket of every subword, in bounded loads. Padding shows where a word begins and ends."""
     padded = surround(words, " ", " ")
-    characters = np.frombuffer(text_bytes(padded)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    joined = text_bytes(padded)[0].tobytes().decode() + " " * _NGRAM_LENGTHS.stop
+    characters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
     offsets = offsets_of(pc.utf8_length(padded).to_numpy())
-    owners = run_numbers(offsets)
-    room = offsets[owners + 1] - np.arange(len(characters))
 
+    def buckets(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
+
+    whole = np.zeros(len(words), np.uint64)
+    for start in range(0, offsets[-1], _CHARACTERS_AT_ONCE):
+        places = np.arange(start, min(start + _CHARACTERS_AT_ONCE, offsets[-1]))
+        owners = np.searchsorted(offsets, places, side="right") - 1
+        room = offsets[owners + 1] - places
+        np.add.at(whole, owners, scramble((room << 32 | characters[places]).view(np.uint64)))
+        hashes = np.zeros(len(places), np.uint64)
+        for length in range(1, _NGRAM_LENGTHS.stop):
+            hashes = scramble(hashes + characters[start + length - 1 :][: len(places)])
+            if length in _NGRAM_LENGTHS:
+                yield owners[room >= length], buckets(hashes[room >= length])
     filled = np.flatnonzero(np.diff(offsets) > 2)
-    whole = np.add.reduceat(scramble((room << 32 | characters).view(np.uint64)), offsets[:-1])
-    found_words, found_hashes = [filled], [whole[filled]]
-    hashes = np.zeros(len(characters), np.uint64)
-    for length in range(1, _NGRAM_LENGTHS.stop):
-        following = characters[length - 1 :]
-        hashes = scramble(hashes[: len(following)] + following)
-        if length in _NGRAM_LENGTHS:
-            starts = np.flatnonzero(room >= length)
-            found_words.append(owners[starts])
-            found_hashes.append(hashes[starts])
-    return np.concatenate(found_words), (np.concatenate(found_hashes) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
+    yield filled, buckets(whole[filled])
