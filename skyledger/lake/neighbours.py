@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import floor_div
 from skyledger.functions.geo import on_globe
 from skyledger.lake.series import SLOTS_PER_DAY, daily_temperatures, slot, slot_start, usable
-from skyledger.operators.proximity import Neighbourhoods, join_neighbours
+from skyledger.operators.proximity import Neighbourhoods
 from skyledger.schemas import SITE
 from skyledger.sources.folders import materialize
 
@@ -15,27 +15,34 @@ _ROUNDING_MARGIN = 0.001
 
 
 def compare_with_neighbours(
-    readings: DataFrame, radius_km: float = 50, tolerance: float = 8, min_neighbours: int = 3
+    readings: DataFrame, radius_km: float = 50, tolerance: float = 8, min_neighbours: int = 3, most_listed: int = 256
 ) -> DataFrame:
     """The slots in which a site's mean temperature is more than `tolerance` from its neighbours' median.
 
-    A median is never more than one standard deviation from the mean. Sums over the neighbourhood therefore
-    clear nearly all sites, and only the remaining suspects are paired with their neighbours.
+    A median is never more than one standard deviation from the mean, so sums over the neighbourhood clear nearly
+    all sites. A remaining suspect is paired with its neighbours if it has at most `most_listed`. In a larger crowd,
+    its median is narrowed down from counts per cell.
     """
     days, own = materialize(_slot_means_by_day(readings)), F.col("site_temperature")
-    suspects = (
-        _neighbour_moments(days, Neighbourhoods(days, radius_km))
+    neighbourhoods = Neighbourhoods(days, radius_km)
+    suspects = materialize(
+        _neighbour_moments(days, neighbourhoods)
         .where(F.col("neighbours") >= min_neighbours)
         .where(F.abs(own - F.col("mean")) + F.col("deviation") + _ROUNDING_MARGIN > tolerance)
-        .select(*SITE, "day", "slot_of_day", "site_temperature")
+        .select(*SITE, "day", "slot_of_day", own.alias("value"), "neighbours")
     )
-    start = slot_start(F.col("day") * SLOTS_PER_DAY + F.col("slot_of_day"))
-    other = F.col("near.means")[F.col("slot_of_day")]
-    return (
-        join_neighbours(materialize(suspects), days, radius_km, on=["day"])
-        .groupBy(*SITE, start.alias("slot_start"), "site_temperature")
-        .agg(F.median(other).alias("neighbour_median"), F.count(other).alias("neighbours"))
-        .where(F.abs(own - F.col("neighbour_median")) > tolerance)
+    is_crowded = F.col("neighbours") > most_listed
+    listed = neighbourhoods.pairs(suspects.where(~is_crowded), days, ["day"])
+    medians = listed.groupBy(*suspects.columns).agg(F.expr("median(near.means[slot_of_day]) AS median"))
+    if not (crowded := suspects.where(is_crowded)).isEmpty():
+        slots = days.select(*SITE, "day", F.posexplode("means").alias("slot_of_day", "value")).dropna()
+        medians = medians.unionByName(neighbourhoods.medians(crowded, slots, ["day", "slot_of_day"]))
+    return medians.where(F.abs(F.col("value") - F.col("median")) > tolerance).select(
+        *SITE,
+        slot_start(F.col("day") * SLOTS_PER_DAY + F.col("slot_of_day")).alias("slot_start"),
+        F.col("value").alias("site_temperature"),
+        F.col("median").alias("neighbour_median"),
+        "neighbours",
     )
 
 

@@ -1,9 +1,9 @@
-"""Sites within a radius of one another: pairs, totals over neighbourhoods, and chains of links."""
+"""Sites within a radius of one another: totals and medians over neighbourhoods, and chains of links."""
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.frames import union_all
@@ -16,16 +16,8 @@ from skyledger.schemas import SITE
 from skyledger.sources.folders import materialize
 
 _CELLS_PER_RADIUS = 8
-
-
-def join_neighbours(centres: DataFrame, others: DataFrame, radius_km: float, on: Sequence[str]) -> DataFrame:
-    """Pair each centre with the rows of other sites that equal it in `on` and lie within the radius.
-
-    The other row comes as the struct `near`. This is for a few centres; for all sites, use `Neighbourhoods`.
-    """
-    centres, others = (rows.withColumn("point", site_point()) for rows in (centres, others))
-    pairs = join_points(centres, others, chord_of_arc(radius_km), on)
-    return pairs.where("latitude != near.latitude OR longitude != near.longitude").drop("point")
+# The widths of the buckets in which a median is sought, one after the other. The last is below rounding errors.
+_BUCKET_WIDTHS = [16.0**-step for step in range(-1, 12)]
 
 
 class Neighbourhoods:
@@ -59,15 +51,54 @@ class Neighbourhoods:
         The sums per cell are stored first. Where they are few, the links are then scanned and not shuffled.
         """
         sums = [F.sum(name).alias(name) for name in values]
-        by_cell = (
-            rows.withColumns(dict(values))
-            .join(self._members, list(SITE))
-            .withColumn("cell", F.explode("path"))
-            .groupBy("cell", *on)
-            .agg(*sums)
-        )
+        by_cell = self._in_cells(rows.withColumns(dict(values))).groupBy("cell", *on).agg(*sums)
         return join_lookup(self._links, materialize(by_cell), ["cell"], SITE).groupBy(*SITE, *on).agg(*sums)
 
+    def pairs(self, centres: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Pair centres that have few neighbours with the other sites' rows of equal `on`, as the struct `near`."""
+        others = self._in_cells(rows).select("cell", *on, F.struct(*rows.drop(*on).columns).alias("near"))
+        paired = centres.join(self._links, list(SITE)).join(others, ["cell", *on])
+        return paired.where("latitude != near.latitude OR longitude != near.longitude").drop("cell")
+
+    def medians(self, centres: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Add the `median` of `value` over the other sites in each centre's circle, without listing them.
+
+        `rows` has one `value` per site and `on`. The centres are some of those rows, with their number of
+        `neighbours`. Counts per cell show which bucket of values holds a middle rank, and that bucket is split
+        until all its values are equal.
+        """
+        middle_ranks = F.expr("array((neighbours + 1) div 2, neighbours div 2 + 1)")
+        searches = centres.select("*", F.posexplode(middle_ranks).alias("side", "rank"), F.expr("0L AS bucket"))
+        search = [*centres.columns, "side"]
+        candidates = self._in_cells(rows).selectExpr("cell", *on, "value", "0L AS bucket")
+        extent = [F.sum("count").alias("count"), F.min("low").alias("low"), F.max("high").alias("high")]
+        found = []
+        for width in _BUCKET_WIDTHS:
+            sought = materialize(searches.select(*on, "bucket").distinct())
+            candidates = materialize(join_lookup(candidates, sought, [*on, "bucket"], ["cell", "value"], "left_semi"))
+            finer = F.floor(F.col("value") / width)
+            counts = candidates.withColumns({"count": F.lit(1), "low": F.col("value"), "high": F.col("value")})
+            counts = materialize(counts.groupBy("cell", *on, "bucket", finer.alias("finer")).agg(*extent))
+            before = F.sum("count").over(Window.partitionBy(*search).orderBy("finer")) - F.col("count")
+            narrowed = materialize(
+                join_lookup(searches.join(self._links, list(SITE)), counts, ["cell", *on, "bucket"], SITE)
+                .groupBy(*search, "rank", "finer")
+                .agg(*extent)
+                .withColumn("count", F.col("count") - (F.col("finer") == finer).cast("int"))
+                .withColumns({"rank": F.col("rank") - before, "bucket": F.col("finer")})
+                .where("rank BETWEEN 1 AND count")
+            )
+            is_settled = (F.col("low") == F.col("high")) | (width == _BUCKET_WIDTHS[-1])
+            found.append(narrowed.where(is_settled))
+            searches = narrowed.where(~is_settled).select(*search, "rank", "bucket")
+            if searches.isEmpty():
+                break
+            candidates = candidates.withColumn("bucket", finer)
+        return union_all(found).groupBy(*centres.columns).agg(F.avg("low").alias("median"))
+
+    def _in_cells(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._members, list(SITE)).withColumn("cell", F.explode("path"))
+
 
 def linked_groups(points: DataFrame, point_id: str, radius_km: float, step: str | None = None) -> DataFrame:
     """Add `group`, equal for all points that a chain of links of at most `radius_km` connects.

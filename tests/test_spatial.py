@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.lake.neighbours import compare_with_neighbours
 from skyledger.operators.components import connected_components
 from skyledger.operators.nearest import nearest_neighbours
-from skyledger.operators.proximity import Neighbourhoods, join_neighbours, linked_groups
-from tests.support import frame, site
+from skyledger.operators.proximity import Neighbourhoods, linked_groups
+from tests.support import frame, reading, site
 
 # Latitude, longitude, spread in degrees and size of each cluster: a crowd, its surroundings, the date line,
 # the pole and the open world.
@@ -27,6 +28,11 @@ def sites(strained_spark, places):
     return as_sites(strained_spark, places)
 
 
+@pytest.fixture(scope="module")
+def neighbourhoods(sites):
+    return Neighbourhoods(sites, 50)
+
+
 def as_sites(spark, places):
     rows = [{"localisation_id": number, **site(*place)} for number, place in enumerate(places)]
     return frame(spark, "dim_localisation", rows).selectExpr("localisation_id AS id", "latitude", "longitude")
@@ -42,20 +48,31 @@ def partition(labels: dict) -> set[frozenset]:
     return {frozenset(node for node in labels if labels[node] == label) for label in set(labels.values())}
 
 
-def test_neighbours_are_exactly_those_in_the_radius(sites, places):
-    pairs = join_neighbours(sites.where("id % 5 = 0"), sites, 50, on=[]).select("id", "near.id")
+def test_neighbours_are_exactly_those_in_the_radius(sites, places, neighbourhoods):
+    pairs = neighbourhoods.pairs(sites.where("id % 5 = 0"), sites, on=[]).select("id", "near.id")
     expected = [(a, b) for a, b in np.argwhere(distances(places) <= 50) if a % 5 == 0 and a != b]
     assert sorted(pairs.collect()) == expected
 
 
-def test_neighbourhood_totals_are_exact_without_listing_every_pair(sites, places):
-    is_near, neighbourhoods = distances(places) <= 50, Neighbourhoods(sites, 50)
+def test_neighbourhood_totals_are_exact_without_listing_every_pair(sites, places, neighbourhoods):
+    is_near = distances(places) <= 50
     totals = neighbourhoods.totals(sites, [], {"sites": F.lit(1), "ids": F.col("id")})
     by_id, ids = totals.join(sites, ["latitude", "longitude"]).select("id", "sites", "ids"), np.arange(len(places))
     assert sorted(by_id.collect()) == [*zip(ids, is_near.sum(axis=1), is_near @ ids)]
     assert neighbourhoods._links.count() < is_near.sum() / 2
 
 
+def test_medians_from_counts_per_cell_are_exact(spark, places):
+    temperatures = np.random.default_rng(2).normal(0, 9, len(places)).round(1).astype("f4").astype(float)
+    rows = [reading(n, **site(*place), temperature=temperatures[n]) for n, place in enumerate(places)]
+    expected = []
+    for own, is_near in zip(temperatures, (distances(places) <= 50) & ~np.eye(len(places), dtype=bool)):
+        if is_near.sum() >= 3 and abs(own - np.median(temperatures[is_near])) > 8:
+            expected.append((own, np.median(temperatures[is_near]), is_near.sum()))
+    flagged = compare_with_neighbours(frame(spark, "lake_readings", rows), most_listed=30)
+    assert sorted(flagged.select("site_temperature", "neighbour_median", "neighbours").collect()) == sorted(expected)
+
+
 def test_four_times_the_sites_give_at_most_eight_times_the_links(spark):
     def links(count):
         crowd = np.random.default_rng(count).uniform(0, 0.5, (count, 2))
