@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from importlib.metadata import version
@@ -91,6 +92,8 @@ class TokenizerFile:
         if self.library == "sentencepiece":
             model = SentencePieceProcessor(model_proto=self.content)
             return lambda texts: _count_whole(texts, lambda some: model.encode(some, num_threads=1))
+        # A task has one core, and each further thread would keep a cache for as long as the worker lives.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
