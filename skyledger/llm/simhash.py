@@ -2,11 +2,17 @@
 
 Copies shrink to one fingerprint before the search. Distinct fingerprints meet on their fuzzy keys, and a task
 verifies their distance. It returns a spanning forest of the links that it finds, so a crowd of near copies costs
-one edge per member and not one per pair. A crowded key is cut into blocks, and each pair of blocks is a task's own.
+one edge per member and not one per pair.
+
+A crowded key is cut into blocks, and each pair of blocks meets on its own. The members of a key that would need too
+many blocks meet halfway instead: at every value within half the distance of them. Either way, the work for one
+fingerprint is bounded however many near copies it has.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from skyledger.functions.columns import integer_array
 from skyledger.llm.arrays import (
     list_array,
     list_values,
@@ -37,6 +44,7 @@ _SHINGLES_AT_ONCE = 2**18
 _LINKS_AT_ONCE = 2**20
 _BLOCK_SIZE = 8192
 _PROBES_PER_BLOCK = 64
+_MOST_BLOCKS = 32
 
 
 def find_near_duplicates(
@@ -96,19 +104,31 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = 4, block_size: in
     blocks = F.coalesce("blocks", F.lit(2))
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
     other = (own + F.col("step")) % blocks
-    meetings = (
-        keyed(distinct)
-        .join(crowded, "bucket", "left")
+    in_blocks = keyed(distinct).join(crowded, "bucket", "left")
+    visits = (
+        in_blocks.where(blocks <= _MOST_BLOCKS)
         .withColumn("step", F.explode(F.sequence(F.lit(1), blocks - 1)))
         .select("bucket", (F.least(own, other) * blocks + F.greatest(own, other)).alias("pair"), "fingerprint")
-        .repartition("bucket", "pair")
-        .groupBy("bucket", "pair")
-        .agg(F.collect_list("fingerprint").alias("members"))
     )
-    shared = meetings.where(F.size("members") > 1).select("members")
+    if not crowded.where(blocks > _MOST_BLOCKS).isEmpty():
+        thronged = in_blocks.where(blocks > _MOST_BLOCKS).select("fingerprint").distinct()
+        visits = visits.unionByName(_halfway_visits(thronged, max_distance))
+    # Hardly any two visits of one task meet, so aggregating before the shuffle would only cost time.
+    meetings = visits.repartition("bucket", "pair").groupBy("bucket", "pair")
+    shared = meetings.agg(F.collect_list("fingerprint").alias("members")).select("members").where("size(members) > 1")
     return shared.mapInArrow(partial(_spanning_links, max_distance=max_distance), "a bigint, b bigint").distinct()
 
 
+def _halfway_visits(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Each fingerprint under every value within half the distance. At most 2,081 can share one."""
+    counts = range(math.ceil(max_distance / 2) + 1)
+    flips = [np.sum(1 << np.array(bits, np.int64)) for count in counts for bits in combinations(range(64), count)]
+    # The rows are about to multiply, which adaptive execution does not foresee when it merges small partitions.
+    spread = fingerprints.repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    flipped = spread.withColumn("flip", F.explode(integer_array(flips)))
+    return flipped.selectExpr("fingerprint ^ flip AS bucket", "-1L AS pair", "fingerprint")
+
+
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:
     """Each row's `key` and `fingerprint`, and the `first` key of its group."""
     prints = materialize(

@@ -75,7 +75,7 @@ def test_unrelated_fingerprints_rarely_meet():
     assert (sizes * (sizes - 1)).sum() < 20_000**2 / 10_000
 
 
-@pytest.mark.parametrize("block_size", [16, 8192])
+@pytest.mark.parametrize("block_size", [1, 16, 8192], ids=["halfway", "pairs of blocks", "whole buckets"])
 def test_a_crowd_and_a_chain_are_connected_as_by_all_pairs(strained_spark, block_size):
     chance = random.Random(7)
 
