@@ -8,6 +8,7 @@ by the forward-backward marginals. Scoring is one pass without a shuffle.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,14 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import (
+    CHUNK_BYTES,
     list_array,
     list_values,
     offsets_of,
     plain_words,
     run_numbers,
     run_sums,
+    slices_within,
     text_bytes,
-    text_chunks,
 )
 from skyledger.llm.chain import chain_marginals
 from skyledger.llm.corpus import whole_text
@@ -67,7 +69,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     @F.arrow_udf("struct<quality: double, line_quality: array<float>>")
     def judge(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([model.judge(texts[rows]) for rows in text_chunks(texts)])
+        return pa.concat_arrays([model.judge(texts[rows]) for rows in _chunks(texts)])
 
     judged = docs.withColumn("quality", judge(whole_text()))
     return judged.withColumns({name: F.col("quality")[name] for name in ("quality", "line_quality")})
@@ -85,7 +87,7 @@ class QualityModel:
     @classmethod
     def fit(cls, examples: Examples, steps: int) -> QualityModel:
         """Maximise the penalised likelihood of the label sequences, each document counting alike however long."""
-        parts = [_Lines.of(examples.texts[rows]) for rows in text_chunks(examples.texts)] or [_Lines.of(pa.array([""]))]
+        parts = [_Lines.of(examples.texts[rows]) for rows in _chunks(examples.texts)] or [_Lines.of(pa.array([""]))]
         features = np.vstack([part.features for part in parts])
         varies = features.std(axis=0) > 1e-6
         centres, scales = features.mean(axis=0) * varies, np.where(varies, features.std(axis=0) + 0.02, 1)
@@ -121,6 +123,12 @@ class QualityModel:
         return chain_marginals(log_odds, self.transitions, offsets)
 
 
+def _chunks(texts: pa.Array) -> Iterator[slice]:
+    """Slices of whole texts with small working arrays. A line takes about as much room in those as 32 bytes do."""
+    costs = pc.binary_length(texts).to_numpy() + 32 * pc.count_substring(texts, "\n").to_numpy().astype(np.int64)
+    return slices_within(offsets_of(costs), CHUNK_BYTES)
+
+
 def _of_previous(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     shifted = np.roll(values, 1)
     shifted[offsets[:-1]] = 0

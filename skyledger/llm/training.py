@@ -29,8 +29,9 @@ def sample_examples(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     marked = labels.where(F.col(label).cast("int").isin(0, 1)).groupBy("doc_id")
     agreed = marked.agg(F.avg(F.col(label).cast("int")).alias("label")).where(F.col("label").isin(0, 1))
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("lot"), whole_text().alias("text"))
-    sizes = texts.select("doc_id", "lot", F.octet_length("text").alias("bytes")).distinct()
-    lots = materialize(sizes.where(F.col("bytes") <= max_bytes // 2).join(agreed, "doc_id"))
+    sizes = texts.select("doc_id", "lot", F.octet_length("text").alias("bytes"))
+    labelled = sizes.where(F.col("bytes") <= max_bytes // 2).join(materialize(agreed), "doc_id")
+    lots = materialize(labelled.drop("doc_id").distinct())
 
     drawn = [pa.schema({"lot": pa.int64(), "label": pa.int64(), "weight": pa.float64()}).empty_table()]
     for value, count in lots.groupBy("label").count().collect():
