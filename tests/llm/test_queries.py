@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.llm import queries
+from skyledger.llm.__main__ import main
 from skyledger.llm.corpus import read_corpus
 from tests.llm.support import ODD_DOCUMENTS, run_corpus_sql, tuples
 from tests.support import assert_same_rows
@@ -69,3 +70,8 @@ def test_fingerprints_are_sixteen_hex_digits(spark, odd_corpus):
     prints = dict(tuples(queries.near_duplicate_groups(spark, odd_corpus), "doc_id", "fingerprint"))
     assert prints[101] == "0" * 16
     assert all(value == f"{int(value, 16):016x}" for value in prints.values())
+
+
+def test_the_command_line_stores_a_result(spark, odd_corpus, tmp_path):
+    main(["deduplicated_lines", odd_corpus, str(tmp_path / "result")])
+    assert len(pq.read_table(tmp_path / "result")) == len(ODD_DOCUMENTS)
