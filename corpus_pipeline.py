@@ -14,7 +14,7 @@ from skyledger.llm.pieces import encode_pieces
 from skyledger.llm.queries import PIECE_MODEL
 from skyledger.llm.simhash import drop_near_duplicates
 from skyledger.llm.toxicity import drop_toxic, train_toxicity
-from skyledger.sources.folders import materialize
+from skyledger.sources.folders import scratch_folder, temporary_tables
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +56,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus's documents. Each one's result is written as Parquet and read by the next."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with temporary_tables():
+            stage(spark, docs, sf_dir).write.parquet(folder.path, mode="append")
+        docs = spark.read.parquet(folder.path)
     return docs
