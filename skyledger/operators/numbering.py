@@ -29,7 +29,8 @@ def number_rows(rows: DataFrame, name: str, first: int, order_by: Sequence[str]
     in_order = rows.orderBy(*order_by) if order_by else rows
     stored = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
     task = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(stored.groupBy(task).count().collect())
+    # The first task always writes a file, so a single file needs no shift.
+    sizes = dict(stored.groupBy(task).count().collect()) if len(stored.inputFiles()) > 1 else {}
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
     return stored.withColumn(name, integer_array(starts)[task] + F.col(name).bitwiseAND(_ROW_MASK))
 

@@ -11,7 +11,7 @@ from skyledger.functions.geo import chord_km, chord_of_arc, site_point
 from skyledger.operators.cell_tree import CellTree
 from skyledger.operators.components import connected_components
 from skyledger.operators.grid import farthest_in_box, join_points, nearest_in_box
-from skyledger.operators.skew import join_lookup
+from skyledger.operators.skew import fits_broadcast, join_lookup
 from skyledger.schemas import SITE
 from skyledger.sources.folders import materialize
 
@@ -42,17 +42,21 @@ class Neighbourhoods:
                 touched = materialize(touched)
             links.append(touched.where(is_inside))
             touched = tree.descend(touched.where(~is_inside), "near", list(SITE)).where(is_touched)
-        self._members = tree.members.select(*SITE, "path")
+        self._members, self._height = tree.members.select(*SITE, "path"), tree.height
         self._links = materialize(union_all(level.select(*SITE, "near.cell") for level in [*links, touched]))
 
     def totals(self, rows: DataFrame, on: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
         """Per site and `on`, the sums of `values` over the rows of all sites in its circle, its own included.
 
-        The sums per cell are stored first. Where they are few, the links are then scanned and not shuffled.
+        Where the rows are few, their sums per cell are broadcast, and the links are scanned but not shuffled.
         """
         sums = [F.sum(name).alias(name) for name in values]
         by_cell = self._in_cells(rows.withColumns(dict(values))).groupBy("cell", *on).agg(*sums)
-        return join_lookup(self._links, materialize(by_cell), ["cell"], SITE).groupBy(*SITE, *on).agg(*sums)
+        if fits_broadcast(rows, copies=self._height * len(values)):
+            linked = self._links.join(F.broadcast(by_cell), "cell")
+        else:
+            linked = join_lookup(self._links, by_cell, ["cell"], SITE)
+        return linked.groupBy(*SITE, *on).agg(*sums)
 
     def pairs(self, centres: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Pair centres that have few neighbours with the other sites' rows of equal `on`, as the struct `near`."""

@@ -143,7 +143,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result has no lineage, survives the loss of any executor and has a size that the planner knows.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder.path, mode="append")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path, mode="append")
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
