@@ -8,20 +8,28 @@ Items are partitioned by size, in powers of two. A partition's sketches are long
 that its largest item may lack, so a true match always hits its sketch and none is missed. A document probes only
 as deep into its own smallest hashes as the partitions reach that it is large enough to contain. Pairs with
 enough hits are then verified on the shingles themselves.
+
+Shingles that many items share, such as those of a common instruction, come last in a sketch whatever their hash.
+Otherwise one of them would pair every document that has it with all those items.
+
+A Bloom filter stands before each exact join, so that only likely hits and likely suspects are ever shuffled.
 """
 
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from skyledger.llm.bloom import BloomFilter
 from skyledger.llm.corpus import document_key, packed, select_once, unpacked, whole_text
+from skyledger.operators.skew import join_lookup
 from skyledger.sources.folders import materialize
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 # A match hits its sketch at least this often, so that one stock phrase does not make a document a candidate.
 _SURE_HITS = 2
+_MANY_ITEMS = 8
 
 
 def find_contamination(
@@ -44,27 +52,29 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, copies included, in which `find_contamination` finds no item."""
     contaminated = materialize(_matches(docs, benchmark, shingle_words, threshold).select("key").distinct())
-    return unpacked(packed(docs).join(contaminated, "key", "left_anti"))
+    rows, suspected = packed(docs), BloomFilter(contaminated, F.xxhash64("key"))
+    cleared = suspected.possible(rows).join(contaminated, "key", "left_anti")
+    return unpacked(suspected.impossible(rows).unionByName(cleared))
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """The small sides of all joins are stored, so that Spark can check their size and split a skewed join."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
-    items = materialize(_sketch_items(benchmark, shingle_words, threshold))
+    items = materialize(_shingled_items(benchmark, shingle_words, threshold))
+    index = materialize(_sketches(items))
     # There is one partition per power of two, and one for each length of item below a full shingle.
     partitions = (
-        items.groupBy("width", "size_limit")
-        .agg(F.min("needed").alias("fewest_needed"), F.max(F.array_max("sketch")).alias("deepest_hash"))
+        index.groupBy("width", "size_limit")
+        .agg(F.min("needed").alias("fewest_needed"), F.max("hash").alias("deepest_hash"))
         .collect()
     )
     widths = sorted({partition.width for partition in partitions}) or [shingle_words]
     texts = docs.select(document_key().alias("key"), "text")
-    candidates = materialize(_candidates(_shingle_rows(texts, widths), items, partitions))
+    candidates = materialize(_candidates(_shingle_rows(texts, widths), index, partitions))
 
-    suspects = texts.join(materialize(candidates.select("key").distinct()), "key", "left_semi")
-    item_shingles = materialize(items.select(F.explode("shingles").alias("shingle")).distinct())
-    present = _shingle_rows(suspects, widths).join(item_shingles, "shingle", "left_semi").select("key", "shingle")
+    suspects = BloomFilter(candidates, F.xxhash64("key")).possible(texts)
+    in_items = BloomFilter(items.select(F.explode(_hashes()).alias("hash")), F.col("hash"))
+    present = in_items.possible(_shingle_rows(suspects, widths)).select("key", "shingle")
     wanted = candidates.join(items, "item").select(
         "key", "item", "needed", F.size("shingles").alias("item_shingles"), F.explode("shingles").alias("shingle")
     )
@@ -76,7 +86,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshol
     )
 
 
-def _sketch_items(benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _shingled_items(benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     def needed_of(size: Column) -> Column:
         return F.ceil(size * F.lit(Decimal(str(threshold)))).cast("int")
 
@@ -88,32 +98,46 @@ def _sketch_items(benchmark: DataFrame, shingle_words: int, threshold: float) ->
     )
     size = F.size("shingles")
     size_limit = F.pow(2, F.ceil(F.log2(size))).cast("int")
-    hashes = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
-    sketch = F.slice(hashes, 1, size_limit - needed_of(size_limit) + _SURE_HITS)
-    return shingled.withColumns({"size_limit": size_limit, "needed": needed_of(size), "sketch": sketch})
+    sketch_limit = size_limit - needed_of(size_limit) + _SURE_HITS
+    return shingled.withColumns(
+        {"size_limit": size_limit, "needed": needed_of(size), "sketch_size": F.least(size, sketch_limit)}
+    )
+
 
+def _sketches(items: DataFrame) -> DataFrame:
+    """Each `slot` and `hash` of each item's sketch. A match misses no more of them than the item may lack in all."""
+    fewest_hits = (F.col("sketch_size") - (F.size("shingles") - F.col("needed"))).alias("fewest_hits")
+    hashes = items.select("*", fewest_hits, F.explode(_hashes()).alias("hash")).drop("shingles")
+    common = materialize(hashes.groupBy("hash").count().where(F.col("count") >= _MANY_ITEMS))
+    in_order = Window.partitionBy("item").orderBy(F.asc_nulls_first("count"), "hash")
+    ranked = join_lookup(hashes, common, ["hash"], ["item"], "left").withColumn("slot", F.row_number().over(in_order))
+    return ranked.where("slot <= sketch_size").drop("count")
 
-def _candidates(shingles: DataFrame, items: DataFrame, partitions: Sequence[Row]) -> DataFrame:
-    """The pairs of `key` and `item` that miss no more of the sketch than the item may lack in all."""
-    fewest_hits = F.size("sketch") - (F.size("shingles") - F.col("needed"))
-    index = items.select("item", fewest_hits.alias("fewest_hits"), F.posexplode("sketch").alias("slot", "hash"))
+
+def _candidates(shingles: DataFrame, index: DataFrame, partitions: Sequence[Row]) -> DataFrame:
+    """The pairs of `key` and `item` with enough hits on the item's sketch."""
     depths = [
         F.when((F.col("width") == part.width) & (F.col("count") >= part.fewest_needed), part.deepest_hash)
         for part in sorted(partitions, key=lambda part: -part.deepest_hash)
     ]
-    probes = shingles.withColumn("hash", F.xxhash64("shingle")).where(F.col("hash") <= F.coalesce(*depths, F.lit(None)))
-    hits = probes.select("key", "hash").join(materialize(index), "hash")
+    probes = shingles.where(F.col("hash") <= F.coalesce(*depths, F.lit(None)))
+    hits = BloomFilter(index, F.col("hash")).possible(probes.select("key", "hash")).join(index, "hash")
     counted = hits.groupBy("key", "item", "fewest_hits").agg(F.count_distinct("slot").alias("hits"))
     return counted.where(F.col("hits") >= F.col("fewest_hits")).select("key", "item")
 
 
 def _shingle_rows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Each `shingle` of each `width`, with its text's `key` and `count` of such shingles."""
+    """Each `shingle` of each `width`, with its `hash`, and its text's `key` and `count` of such shingles."""
     worded = select_once(texts, key=F.col("key"), words=_words()).withColumn("width", F.explode(F.lit(list(widths))))
     starts = F.when(_shingle_count() > 0, F.sequence(F.lit(1), _shingle_count()))
-    return worded.withColumn("start", F.explode(starts)).select(
+    shingles = worded.withColumn("start", F.explode(starts)).select(
         "key", "width", _shingle_count().alias("count"), _shingle_at(F.col("start")).alias("shingle")
     )
+    return shingles.withColumn("hash", F.xxhash64("shingle"))
+
+
+def _hashes() -> Column:
+    return F.transform("shingles", lambda shingle: F.xxhash64(shingle))
 
 
 def _words() -> Column:

@@ -3,7 +3,9 @@ import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from skyledger.llm.bloom import BloomFilter
 from skyledger.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import ODD_DOCUMENTS, assert_extras_kept, documents, ordered, prose, table, tuples
 
@@ -56,3 +58,18 @@ def test_only_contaminated_rows_are_dropped_whatever_their_id(spark, leaked):
     clean = [row for row in ODD_DOCUMENTS if not any(prose(seed, 20) in (row[1] or "") for seed in leaked)]
     assert tuples(kept, "doc_id", "text") == ordered(clean)
     assert_extras_kept(kept)
+
+
+def test_items_that_are_mostly_a_common_instruction(spark):
+    instruction = prose(1, 30)
+    items = [(number, f"{instruction} {prose(100 + number, number)}") for number in range(1, 40)]
+    docs = [(1, instruction), (2, items[20][1]), (3, prose(130, 30))]
+    found = find_contamination(documents(spark, docs), table(spark, "benchmark", items))
+    assert tuples(found, *COLUMNS) == brute_force(docs, items, 0.8)
+
+
+def test_the_filter_passes_all_its_values_and_few_others(spark):
+    given, others = spark.range(10**6), spark.range(10**6, 2 * 10**6)
+    known = BloomFilter(given, F.xxhash64("id"))
+    assert known.impossible(given).isEmpty()
+    assert 0 < known.possible(others).count() < 1000
