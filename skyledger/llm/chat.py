@@ -95,7 +95,7 @@ CHATML = ChatTemplate()
 
 
 def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
-    """One row per input row: `conv_id`, `turn`, `role`, its `segments`, and the verdict of `check_turn_order`.
+    """One row per input row: `conv_id`, `turn`, `role`, its `segments`, and the findings of `check_turn_order`.
 
     A null role or text is empty. Turns of invalid conversations are formatted like all others, and rows without a
     conversation id are invalid. No texts are gathered, so a conversation may be of any length.
@@ -144,7 +144,7 @@ def check_turn_order(turns: DataFrame, template: ChatTemplate = CHATML) -> DataF
 
 
 def assemble_conversations(formatted: DataFrame, turns_per_part: int | None = 1024) -> DataFrame:
-    """Join formatted turns into one row per `conv_id` and `part`, with their `segments`, `text` and verdict.
+    """Join formatted turns into one row per `conv_id` and `part`, with their `segments`, `text` and findings.
 
     A part spans `turns_per_part` turn numbers, which keeps rows small; with None it is the whole conversation.
     Turns without a number come last. Ties go by role and then by text, and repeated rows all stay.

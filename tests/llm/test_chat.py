@@ -59,7 +59,7 @@ def test_no_role_or_text_can_forge_a_turn(spark):
 
 
 @pytest.mark.parametrize("spacing", [1, 1500, 2**55])
-def test_verdicts_equal_running_the_machine_turn_by_turn(spark, spacing):
+def test_findings_equal_running_the_machine_turn_by_turn(spark, spacing):
     chance, rows, expected = random.Random(2), [], []
     for number in range(300):
         state, bad_turn = "start", None
@@ -70,8 +70,8 @@ def test_verdicts_equal_running_the_machine_turn_by_turn(spark, spacing):
             if state and not (state := allowed.get(role)):
                 bad_turn = turn
         expected.append((number, state is not None, state == "answered", bad_turn))
-    verdicts = check_turn_order(turns(spark, rows))
-    assert tuples(verdicts, "conv_id", "valid", "complete", "first_bad_turn") == ordered(expected)
+    findings = check_turn_order(turns(spark, rows))
+    assert tuples(findings, "conv_id", "valid", "complete", "first_bad_turn") == ordered(expected)
 
 
 def test_nulls_ties_and_repeats_are_formatted_and_flagged(strained_spark):
