@@ -7,6 +7,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
@@ -17,6 +19,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python about 8 MB at a time, unless it names a size of its own.
+
+    A task keeps several copies of a batch outside the heap, and works on only a few megabytes of it at once.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8000k")
+
+
 def whole_text() -> Column:
     """The text as valid UTF-8, empty where it is null."""
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from skyledger.llm.arrays import list_array, run_sums, text_chunks
-from skyledger.llm.corpus import document_key, whole_text
+from skyledger.llm.corpus import document_key, prefer_small_batches, whole_text
 from skyledger.sources.folders import materialize
 
 # From texts to their items, and each text's offsets into them.
@@ -28,6 +28,7 @@ _COUNTS_HELD = 1_500_000
 
 def count_items(docs: DataFrame, training: Column, split: Splitter, item_type: str) -> DataFrame:
     """Each distinct `item` with its `frequency` in all rows, and how often it is `trained`: seen in training rows."""
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"), training.eqNullSafe(True).alias("training"))
     counts = texts.mapInArrow(partial(_count, split=split), f"item {item_type}, frequency bigint, trained bigint")
     return counts.groupBy("item").agg(F.sum("frequency").alias("frequency"), F.sum("trained").alias("trained"))

@@ -34,6 +34,7 @@ from skyledger.llm.arrays import (
     text_bytes,
     text_chunks,
 )
+from skyledger.llm.corpus import prefer_small_batches
 
 _SPACE_MARK = "▁"
 _SEGMENT_BYTES_AT_ONCE = 2**20
@@ -49,6 +50,7 @@ def encode_pieces(
     Texts are not normalised. A null text has null ids and an empty text has none. With `verify`, the task also
     decodes the ids, and adds `lossless`: whether that gave the text back.
     """
+    prefer_small_batches(docs.sparkSession)
     vocabulary = Vocabulary.load(model_file)
 
     @F.arrow_udf("struct<piece_ids: array<int>, lossless: boolean>")

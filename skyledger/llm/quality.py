@@ -29,7 +29,7 @@ from skyledger.llm.arrays import (
     text_bytes,
 )
 from skyledger.llm.chain import chain_marginals
-from skyledger.llm.corpus import whole_text
+from skyledger.llm.corpus import prefer_small_batches, whole_text
 from skyledger.llm.training import Adam, Examples, sample_examples
 
 # Characters whose share of a line is a feature. Lower-case and non-ASCII letters make up the rest.
@@ -71,6 +71,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     def judge(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([model.judge(texts[rows]) for rows in _chunks(texts)])
 
+    prefer_small_batches(docs.sparkSession)
     judged = docs.withColumn("quality", judge(whole_text()))
     return judged.withColumns({name: F.col("quality")[name] for name in ("quality", "line_quality")})
 

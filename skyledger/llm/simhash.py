@@ -33,7 +33,7 @@ from skyledger.llm.arrays import (
     text_bytes,
     text_chunks,
 )
-from skyledger.llm.corpus import document_key, packed, unpacked, whole_text
+from skyledger.llm.corpus import document_key, packed, prefer_small_batches, unpacked, whole_text
 from skyledger.llm.golay import MAX_DISTANCE, NO_KEY, fuzzy_keys
 from skyledger.operators.components import connected_components, merge_roots
 from skyledger.operators.skew import join_lookup
@@ -131,6 +131,7 @@ def _halfway_visits(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:
     """Each row's `key` and `fingerprint`, and the `first` key of its group."""
+    prefer_small_batches(docs.sparkSession)
     prints = materialize(
         docs.select(document_key().alias("key"), fingerprint(whole_text(), shingle_words).alias("fingerprint"))
     )

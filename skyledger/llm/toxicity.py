@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import list_values, offsets_of, run_numbers, scramble, surround, text_bytes, text_chunks
-from skyledger.llm.corpus import whole_text
+from skyledger.llm.corpus import prefer_small_batches, whole_text
 from skyledger.llm.training import Adam, Examples, sample_examples
 
 _NGRAM_LENGTHS = range(3, 8)
@@ -45,11 +45,13 @@ def train_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `toxicity` to every row: the probability that its text is toxic, which is 0 for a text without words."""
+    prefer_small_batches(docs.sparkSession)
     return docs.withColumn("toxicity", _toxicity(model))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows whose toxicity is below the threshold."""
+    prefer_small_batches(docs.sparkSession)
     return docs.where(_toxicity(model) < threshold)
 
 
