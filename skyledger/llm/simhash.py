@@ -64,7 +64,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """Exactly one row of each group of `find_near_duplicates`: one with the smallest id."""
     groups = _groups(docs, shingle_words, max_distance, _BLOCK_SIZE)
     kept = materialize(groups.where(F.col("key") == F.col("first")).select("key").distinct())
-    without_copies = packed(docs).groupBy("key").agg(F.first("row").alias("row"))
+    # With the key in its stored type, the join needs no cast and reuses the aggregate's shuffle of the texts.
+    key = F.col("key").cast(kept.schema["key"].dataType).alias("key")
+    without_copies = packed(docs).select(key, "row").groupBy("key").agg(F.first("row").alias("row"))
     return unpacked(without_copies.join(kept, "key", "left_semi"))
 
 
