@@ -3,11 +3,13 @@
 All ways to write a text in pieces form a lattice. Forward filtering totals the weight of the paths to each
 position, and backward sampling then draws one whole path in proportion to its weight. The lattice falls apart
 wherever no piece can span two bytes, so a task filters each distinct segment once and samples every occurrence.
+A very long segment is filtered window by window, so no lattice outgrows a fixed size.
 Each draw follows from the row's key and the byte position alone: neither partitioning nor a retry changes it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -38,6 +40,7 @@ from skyledger.llm.corpus import prefer_small_batches
 
 _SPACE_MARK = "▁"
 _SEGMENT_BYTES_AT_ONCE = 2**20
+_LATTICE_BYTES = 2**17
 
 
 def encode_pieces(
@@ -131,19 +134,54 @@ class Vocabulary:
             np.array([step_pieces.get(state, -1) for state in steps.values()], np.int32),
         )
 
-    def sample(self, texts: pa.Array, seeds: np.ndarray, alpha: float) -> pa.ListArray:
+    def sample(
+        self, texts: pa.Array, seeds: np.ndarray, alpha: float, lattice_bytes: int = _LATTICE_BYTES
+    ) -> pa.ListArray:
+        """The ids of one drawn path per text. `lattice_bytes` bounds the working memory, and changes no draw."""
         data, offsets = text_bytes(pc.if_else(pc.equal(texts, ""), texts, surround(texts, self.prefix, "")))
         bounds = segment_bounds(data, offsets, self.can_cut)
         counter_bases = np.repeat(seeds - offsets[:-1].astype(np.uint64), np.diff(np.searchsorted(bounds, offsets)))
         piece_ending_at = np.full(len(data), -1, np.int32)
         for some in slices_within(bounds, _SEGMENT_BYTES_AT_ONCE):
             segments = binary_array(data, bounds)[some].dictionary_encode()
-            lattice = _Lattice.filter_forward(self, segments.dictionary, alpha)
-            nodes = lattice.last_nodes[segments.indices.to_numpy()]
-            lattice.sample_backward(nodes, bounds[1:][some] - 1, counter_bases[some], piece_ending_at)
+            kinds, stops, bases = segments.indices.to_numpy(), bounds[1:][some], counter_bases[some]
+            for distinct in text_chunks(segments.dictionary, lattice_bytes):
+                uses = np.flatnonzero((kinds >= distinct.start) & (kinds < distinct.stop))
+                run, _ = text_bytes(segments.dictionary[distinct])
+                if len(run) <= lattice_bytes:
+                    lattice = _Lattice.filter_forward(self, segments.dictionary[distinct], alpha)
+                    nodes = lattice.last_nodes[kinds[uses] - distinct.start]
+                    lattice.sample_backward(nodes, stops[uses] - 1, bases[uses], piece_ending_at)
+                else:
+                    starts = stops[uses] - len(run)
+                    for start, base in zip(starts, bases[uses] + starts.view(np.uint64)):
+                        piece_ending_at[start : start + len(run)] = self._sample_run(run, base, alpha, lattice_bytes)
         ends = np.flatnonzero(piece_ending_at >= 0)
         return list_array(piece_ending_at[ends], np.searchsorted(ends, offsets))
 
+    def _sample_run(self, run: np.ndarray, base: np.uint64, alpha: float, window_bytes: int) -> np.ndarray:
+        """The drawn piece that ends at each byte of one long segment, or -1.
+
+        A window's lattice is gone before the path gets there. So a piece is drawn at each of its nodes, and the
+        walk back from the end keeps those that it meets.
+        """
+        lengths = pc.binary_length(self.spellings).to_pylist()
+        drawn, carried, high = np.full(len(run), -1, np.int32), np.zeros(0), 0
+        while high < len(run):
+            low, high = high - len(carried), min(high + window_bytes, len(run))
+            while high < len(run) and run[high] & 0xC0 == 0x80:
+                high += 1
+            lattice = _Lattice.filter_forward(self, binary_array(run, np.array([low, high])), alpha, carried)
+            nodes = np.flatnonzero(np.diff(lattice.first_edges))
+            drawn[low + nodes] = lattice.pieces[lattice.draw_edges(nodes, base + (low + nodes).view(np.uint64))]
+            carried = lattice.log_totals[-max(lengths) :]
+
+        on_path, end = np.zeros(len(run), bool), len(run) - 1
+        while end >= 0:
+            on_path[end] = True
+            end -= lengths[drawn[end]]
+        return np.where(on_path, drawn, -1)
+
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids, offsets = list_values(id_lists)
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.spellings)))
@@ -195,23 +233,31 @@ class _Lattice:
     sources: np.ndarray
     # A 32-bit draw takes the first edge of its node whose limit it is below.
     limits: np.ndarray
+    log_totals: np.ndarray
 
     @classmethod
-    def filter_forward(cls, vocabulary: Vocabulary, segments: pa.Array, alpha: float) -> _Lattice:
-        """Nodes are numbered by their depth in the segment, so that one step advances all segments at once."""
+    def filter_forward(
+        cls, vocabulary: Vocabulary, segments: pa.Array, alpha: float, carried: Sequence[float] = ()
+    ) -> _Lattice:
+        """Nodes are numbered by their depth in the segment, so that one step advances all segments at once.
+
+        A window of one segment overlaps the window before. Its first nodes have the `carried` totals and no edges.
+        """
         data, offsets = text_bytes(segments)
         depths = places_in_runs(offsets)
         byte_of_node = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
         node_of_byte = np.empty(len(data), np.int32)
         node_of_byte[byte_of_node] = np.arange(len(data))
-        room = depths[byte_of_node] + 1
-        targets, lengths, pieces = vocabulary.pieces_ending(data, byte_of_node, room)
+        room, overlap = depths[byte_of_node] + 1, len(carried)
+        targets, lengths, pieces = vocabulary.pieces_ending(data, byte_of_node[overlap:], room[overlap:])
+        targets += overlap
         sources = np.where(lengths < room[targets], node_of_byte[byte_of_node[targets] - lengths], -1)
         first_edges = offsets_of(np.bincount(targets, minlength=len(data)))
 
         # Nodes inside a character that has a piece are never reached. The extra last total is the start's.
         reached = np.flatnonzero(np.diff(first_edges))
         log_weights, log_totals = alpha * vocabulary.log_probabilities[pieces], np.zeros(len(data) + 1)
+        log_totals[:overlap] = carried
         for low, high in pairwise(np.unique(offsets_of(np.bincount(room[reached]))).tolist()):
             nodes = reached[low:high]
             edges = slice(first_edges[nodes[0]], first_edges[nodes[-1] + 1])
@@ -222,17 +268,22 @@ class _Lattice:
         running = offsets_of((np.exp(log_weights - log_totals[targets]) * 2**32).astype(np.int64))
         limits = running[1:] - running[first_edges[targets]]
         limits[first_edges[reached + 1] - 1] = 2**32
-        return cls(node_of_byte[offsets[1:] - 1], first_edges, pieces, lengths, sources, limits)
+        return cls(node_of_byte[offsets[1:] - 1], first_edges, pieces, lengths, sources, limits, log_totals[:-1])
+
+    def draw_edges(self, nodes: np.ndarray, counters: np.ndarray) -> np.ndarray:
+        """One edge into each node, in proportion to the weight of the paths through it."""
+        draws = (scramble(counters) >> np.uint64(32)).view(np.int64)
+        edges = self.first_edges[nodes]
+        beyond = np.flatnonzero(draws >= self.limits[edges])
+        while len(beyond):
+            edges[beyond] += 1
+            beyond = beyond[draws[beyond] >= self.limits[edges[beyond]]]
+        return edges
 
     def sample_backward(self, nodes: np.ndarray, ends: np.ndarray, bases: np.ndarray, chosen: np.ndarray) -> None:
         """Walk from `nodes`, which stand at the bytes `ends`, and note each drawn piece at its last byte."""
         while len(nodes):
-            draws = (scramble(bases + ends.view(np.uint64)) >> np.uint64(32)).view(np.int64)
-            edges = self.first_edges[nodes]
-            beyond = np.flatnonzero(draws >= self.limits[edges])
-            while len(beyond):
-                edges[beyond] += 1
-                beyond = beyond[draws[beyond] >= self.limits[edges[beyond]]]
+            edges = self.draw_edges(nodes, bases + ends.view(np.uint64))
             chosen[ends] = self.pieces[edges]
             going = np.flatnonzero(self.sources[edges] >= 0)
             edges = edges[going]

@@ -1,4 +1,6 @@
 import math
+import struct
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -61,6 +63,57 @@ def test_a_large_alpha_gives_the_likeliest_segmentation(vocabulary, library):
     assert vocabulary.sample(pa.array(["unrelatedness"]), np.zeros(1, np.uint64), 500).to_pylist() == [list(best)]
 
 
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """A made-up unigram model with byte fallback, written out as its protocol buffer."""
+
+    def nested(field: int, content: bytes) -> bytes:
+        return bytes([field << 3 | 2, len(content)]) + content
+
+    def piece(spelling: str, score: float, kind: int) -> bytes:
+        return nested(1, nested(1, spelling.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    normal, unknown, byte, byte_fallback_on = 1, 2, 6, b"\x98\x02\x01"
+    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{value:02X}>", 0, byte) for value in range(256))]
+    pieces += [piece(spelling, score, normal) for spelling, score in scores.items()]
+    return b"".join(pieces) + nested(2, byte_fallback_on)
+
+
+def test_a_unigram_model_is_sampled_by_its_own_scores(tmp_path):
+    scores = {"▁": -2.1, "a": -2.6, "b": -3.2, "n": -2.9, "an": -3.1, "na": -4.3, "▁b": -3.7, "▁ban": -7.4, "ana": -4.9}
+    (tmp_path / "unigram.model").write_bytes(unigram_model(scores))
+    library = SentencePieceProcessor(model_proto=unigram_model(scores))
+    vocabulary, text, draws = Vocabulary.load(tmp_path / "unigram.model"), "banana é", 40_000
+    paths = library.nbest_encode_as_ids(text, 500)
+    weights = {tuple(ids): math.exp(0.5 * sum(library.get_score(ids))) for ids in paths}
+
+    sampled = vocabulary.sample(pa.array([text] * draws), scramble(np.arange(draws, dtype=np.uint64)), 0.5)
+    seen = Counter(map(tuple, sampled.to_pylist()))
+    shares = {path: weight / sum(weights.values()) for path, weight in weights.items()}
+    assert {path: count / draws for path, count in seen.items()} == pytest.approx(shares, abs=0.01)
+    assert vocabulary.sample(pa.array([text]), np.zeros(1, np.uint64), 500).to_pylist() == [library.encode(text)]
+
+
+@pytest.mark.parametrize("lattice_bytes", [3, 50, 400])
+@pytest.mark.parametrize("alpha", [0, 0.5, 500])
+def test_the_size_of_a_lattice_changes_no_draw(vocabulary, alpha, lattice_bytes):
+    runs = ["a" * 700, " " * 500, "но" * 200, "─" * 200, "𝔘𝔘"]
+    texts = pa.array([*runs, *runs, "", prose(1, 40), "7".join(runs)])
+    seeds = scramble(np.arange(len(texts), dtype=np.uint64))
+    assert vocabulary.sample(texts, seeds, alpha, lattice_bytes) == vocabulary.sample(texts, seeds, alpha)
+
+
+def test_a_long_run_needs_memory_for_its_bytes_and_not_for_all_its_edges(vocabulary):
+    def peak_bytes(length: int) -> int:
+        tracemalloc.start()
+        try:
+            vocabulary.sample(pa.array([" " * length]), np.zeros(1, np.uint64), 0.5, lattice_bytes=1000)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(25_000) - peak_bytes(5_000) < 20_000 * 32
+
+
 def test_decoding_gives_every_text_back(spark, model_file, library):
     rows = [*ODD_DOCUMENTS, (1, prose(1, 450_000))]
     encoded = encode_pieces(documents(spark, rows), model_file, alpha=0.1, verify=True).cache()
