@@ -28,11 +28,12 @@ def timely_with_watermark(readings: DataFrame) -> DataFrame:
     A reading stamped ahead of its arrival is passed on but kept from moving the watermark. Otherwise one
     fast clock would make other sites' readings late.
     """
-    timely = readings.where(is_timely())
-    is_ahead = F.col("observed_at") > F.col("ingested_at")
+    timely = readings.where(is_timely()).withColumn("_clock", F.least("observed_at", "ingested_at"))
     # Spark drops a row that lies exactly on the watermark, hence the extra second.
     delay = f"{ALLOWED_LATENESS.total_seconds() + 1:.0f} seconds"
-    return timely.where(~is_ahead).withWatermark("observed_at", delay).unionByName(timely.where(is_ahead))
+    marked = timely.withWatermark("_clock", delay)
+    # The metadata makes a column the event time, by which state expires.
+    return marked.withMetadata("observed_at", marked.schema["_clock"].metadata).drop("_clock")
 
 
 def latest_times(batch: DataFrame, *times: ColumnOrName) -> list[Column]:

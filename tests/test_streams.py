@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from skyledger.plans import streams
 from skyledger.plans.monitoring import INDEX_BEGINS
@@ -15,6 +16,7 @@ from skyledger.sources.dataset import read_table
 from skyledger.sources.segments import replay, stream_files
 from skyledger.sources.table import Table
 from skyledger.streaming import aggregates, matching, rain, silence, wind
+from skyledger.streaming.lateness import timely_with_watermark
 from skyledger.streaming.runner import batch_writer, run_streams
 from tests.support import arrow_table, assert_same_rows, forget_last_batch, reading, run_sql, site, utc, values
 
@@ -100,6 +102,23 @@ def test_late_and_untimed_rows_go_to_the_side_output(spark, folder):
     assert dict(left_out.collect()) == {3: "untimed", 5: "late"}
 
 
+@pytest.mark.parametrize("key", ["observed_at", "window(observed_at, '6 hours')"])
+def test_one_scan_per_batch_expires_state_and_ignores_a_fast_clock(folder, key):
+    feed = Feed(folder)
+    feed.deliver([reading(1, "2024-03-01"), reading(2, "2024-06-01", ingested_at=utc("2024-03-01"))])
+    feed.deliver([reading(3, "2024-03-05")])
+    feed.deliver([reading(4, "2024-03-05T12:00")])
+    counts = timely_with_watermark(feed.stream()).groupBy(F.expr(key)).count()
+    writer = counts.writeStream.format("noop").outputMode("update").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=(folder / "progress").path)
+    query.awaitTermination()
+
+    states = [batch.stateOperators[0] for batch in query.recentProgress]
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 4
+    assert sum(state.numRowsDroppedByWatermark for state in states) == 0
+    assert (sum(state.numRowsRemoved for state in states), states[-1].numRowsTotal) == (1, 3)
+
+
 def test_a_silence_is_raised_before_the_site_returns(folder):
     feed = Feed(folder)
     feed.deliver([reading(1, "2024-03-01T00:00")])
