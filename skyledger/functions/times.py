@@ -16,6 +16,8 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _MINUTE = r"[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(\.\d+)?"
 _FULL_TIME = rf"\A{_DATE}{_MINUTE}{_SECONDS}(Z|[+-]\d\d(:?\d\d)?)\z"
+# A year and its day, or a year, its week and the weekday. Seven digits alone are a number and no date.
+_COUNTED_DATE = r"\A(\d{4})(?:(?:-|(?=\d{3}T))(\d{3})|-?W(\d\d)-?([1-7]))(?=[T ]|\z)"
 # Rewrites that add, in turn, the separators, the time, its minutes, its seconds and the offset that other forms omit.
 _COMPLETIONS = (
     (r"\A(\d{4})(\d\d)(\d\d)T", "$1-$2-$3T"),
@@ -70,17 +72,27 @@ def utc_wall_time(time: ColumnOrName) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """An ISO 8601 calendar date and time, UTC unless it has an offset; null for anything else.
+    """An ISO 8601 calendar, week or ordinal date and time, UTC unless it has an offset; null for anything else.
 
     A bare cast would also take text such as `2024` or `12:00`, and would use the session's zone.
     """
-    completed = text
+    completed = F.when(text.rlike(_COUNTED_DATE), _with_calendar_date(text)).otherwise(text)
     for pattern, replacement in _COMPLETIONS:
         completed = F.regexp_replace(completed, pattern, replacement)
     in_full = F.when(text.rlike(_FULL_TIME), text).otherwise(F.regexp_extract(completed, _FULL_TIME, 0))
     return in_full.try_cast("timestamp")
 
 
+def _with_calendar_date(text: Column) -> Column:
+    """The text with a calendar date in place of its ordinal or week date; null if the year has no such day or week."""
+    year, day, week, weekday = (F.regexp_extract(text, _COUNTED_DATE, group).try_cast("int") for group in (1, 2, 3, 4))
+    # The first week is the one that holds 4 January.
+    fourth = F.make_date(year, F.lit(1), F.lit(4))
+    date = F.date_add(fourth, F.coalesce(day - 4, 7 * (week - 1) + weekday - 1 - F.weekday(fourth)))
+    exists = (F.dayofyear(date) == day) | (F.weekofyear(date) == week)
+    return F.when(exists, F.regexp_replace(text, F.lit(_COUNTED_DATE), date.cast("string")))
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
     """The instant, or null if a timestamp cannot hold it."""
     return F.when(seconds.between(-_MOST_EPOCH_SECONDS, _MOST_EPOCH_SECONDS), F.timestamp_seconds(seconds))

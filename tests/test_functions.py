@@ -27,8 +27,16 @@ ISO_TIMES = {
     "2024-03-10T02Z": "2024-03-10T02:00",
     "2024-03-10T02:30:00,5Z": "2024-03-10T02:30:00.5",
     "2024-03-10": "2024-03-10T00:00",
+    "2024-070T02:30:00Z": "2024-03-10T02:30",
+    "2024070T0230+01": "2024-03-10T01:30",
+    "2024-366": "2024-12-31T00:00",
+    "2024-W10-7T02:30:00Z": "2024-03-10T02:30",
+    "2024W107T023000": "2024-03-10T02:30",
+    "2020-W53-5": "2021-01-01T00:00",
+    "2025-W01-1 12:00": "2024-12-30T12:00",
 }
 NOT_TIMES = [None, "", "2024", "12:00", "now", "1710000000", "2024-02-30T00:00:00Z", "2024-03-10T25:00:00Z"]
+NOT_TIMES += ["2024070", "2023-366", "2024-000", "2024-W53-1", "2024-W00-1", "2024-W10-8", "2024-W10", "0000-001"]
 
 
 def test_iso_times_are_read_whatever_the_session_zone(strained_spark):
