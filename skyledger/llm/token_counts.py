@@ -5,13 +5,16 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from importlib.metadata import version
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -26,6 +29,9 @@ _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _CACHE_COLUMNS = "digest binary, n_tokens bigint"
 _BYTES_SHARING_WORDS = 2**24
 _BYTES_PER_CALL = 2**16
+_LONG_WORD = 2**12
+_WORD_BREAKS = " \t\r\n"
+_END_OF_LETTERS_OR_DIGITS = re.compile(r"\w(?=\W)|\d(?=\D)|[^\W_](?=_)")
 
 
 def count_tokens(
@@ -97,19 +103,22 @@ class TokenizerFile:
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        count = _count_by_word if _encodes_words_apart(tokenizer) else _count_whole
-        return lambda texts: count(texts, lambda some: tokenizer.encode_batch_fast(some, add_special_tokens=False))
+        encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+        if _encodes_words_apart(tokenizer):
+            return partial(_count_by_word, encode=encode, tokenizer=tokenizer)
+        return partial(_count_whole, encode=encode)
 
 
 def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether a text has the same tokens when it is cut between a word and the space after it."""
+    """Whether a text has the same tokens when it is cut between a word and the white space after it."""
     if tokenizer.normalizer or not tokenizer.pre_tokenizer:
         return False
     splitting = json.loads(tokenizer.pre_tokenizer.__getstate__())
     if splitting["type"] != "ByteLevel" or not splitting["use_regex"] or splitting["add_prefix_space"]:
         return False
     added = tokenizer.get_added_tokens_decoder().values()
-    return not any(" " in token.content or token.lstrip or token.rstrip or token.single_word for token in added)
+    spans_words = any(set(token.content) & set(_WORD_BREAKS) for token in added)
+    return not spans_words and not any(token.lstrip or token.rstrip or token.single_word for token in added)
 
 
 def _count_whole(texts: pa.Array, encode: Callable[[list[str]], list]) -> np.ndarray:
@@ -117,13 +126,35 @@ def _count_whole(texts: pa.Array, encode: Callable[[list[str]], list]) -> np.nda
     return np.fromiter((len(tokens) for rows in calls for tokens in encode(texts[rows].to_pylist())), np.int64)
 
 
-def _count_by_word(texts: pa.Array, encode: Callable[[list[str]], list]) -> np.ndarray:
+def _count_by_word(texts: pa.Array, encode: Callable[[list[str]], list], tokenizer: Tokenizer) -> np.ndarray:
     """Encode each distinct word once. Texts are not cut after a byte that might end a white-space character."""
     can_cut = np.zeros((256, 256), bool)
-    can_cut[:, ord(" ")] = True
+    can_cut[:, list(_WORD_BREAKS.encode())] = True
     can_cut[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = False
     data, offsets = text_bytes(texts)
     bounds = segment_bounds(data, offsets, can_cut)
     words = binary_array(data, bounds).dictionary_encode()
-    counts = _count_whole(words.dictionary.cast(pa.large_string()), encode)
+    distinct = words.dictionary.cast(pa.large_string())
+    is_long = pc.binary_length(distinct).to_numpy() > _LONG_WORD
+    counts = np.zeros(len(distinct), np.int64)
+    counts[~is_long] = _count_whole(distinct.filter(~is_long), encode)
+    for index in np.flatnonzero(is_long):
+        counts[index] = _count_whole(pa.array(_stretches(distinct[index].as_py(), tokenizer)), encode).sum()
     return run_sums(counts[words.indices.to_numpy()], np.searchsorted(bounds, offsets))
+
+
+def _stretches(unspaced: str, tokenizer: Tokenizer) -> Iterator[str]:
+    """Cut a long text without spaces, such as Chinese or a table, since the library takes hundreds of bytes per byte.
+
+    A cut follows a letter or digit, where the tokenizer itself parts the two characters and no added token has them.
+    """
+    added, start = [token.content for token in tokenizer.get_added_tokens_decoder().values()], 0
+    found = _END_OF_LETTERS_OR_DIGITS.search(unspaced, _LONG_WORD)
+    while found:
+        cut = found.end()
+        pair = unspaced[cut - 1 : cut + 1]
+        if len(tokenizer.pre_tokenizer.pre_tokenize_str(pair)) == 2 and not any(pair in token for token in added):
+            yield unspaced[start:cut]
+            start = cut
+        found = _END_OF_LETTERS_OR_DIGITS.search(unspaced, max(cut, start + _LONG_WORD))
+    yield unspaced[start:]

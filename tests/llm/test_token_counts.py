@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from skyledger.llm import token_counts
 from skyledger.llm.corpus import tokenizer_file
 from skyledger.llm.token_counts import TokenizerFile, count_tokens
 from tests.llm.support import ODD_DOCUMENTS, documents, ordered, prose, tuples
@@ -36,6 +37,24 @@ def test_counts_are_the_librarys(strained_spark, tmp_path, name):
     assert tuples(counted, "doc_id", "n_bytes", "n_tokens") == ordered(expected)
 
 
+@pytest.mark.parametrize("long_word", [1, 3, 50])
+def test_texts_without_spaces_are_cut_only_where_no_token_spans(monkeypatch, long_word):
+    monkeypatch.setattr(token_counts, "_LONG_WORD", long_word)
+    chance = random.Random(long_word)
+    parts = [*"_,.'\n\xa0\x1c²Ⅷ٣\u0301\U0002ebf0梦。🙂", "'re", "'ll", "rain", "é", "2024", "<|endoftext|>"]
+    texts = ["".join(chance.choices(parts, k=length)) for length in [*[12] * 3000, 20_000]] + ["a" * 500]
+    batch = pa.record_batch({"digest": [b""] * len(texts), "text": texts})
+    (counted,) = TokenizerFile.read(tokenizer_file(BYTE_BPE)).count_batches([batch])
+    assert counted["n_tokens"].to_pylist() == list(map(library_counter(tokenizer_file(BYTE_BPE)), texts))
+
+
+@pytest.mark.parametrize("phrase", ["梦里花落，", "17,k4;", "a1"])
+def test_a_long_text_without_spaces_comes_in_short_stretches(phrase):
+    stretches = list(token_counts._stretches(phrase * 50_000, Tokenizer.from_file(str(tokenizer_file(BYTE_BPE)))))
+    assert "".join(stretches) == phrase * 50_000
+    assert max(map(len, stretches)) < 5000
+
+
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     def counts(*texts):
         counted = count_tokens(documents(spark, list(enumerate(texts))), tokenizer_file(BYTE_BPE), str(tmp_path))
