@@ -1,40 +1,67 @@
 """Forward-backward over many two-state chains at once.
 
 A step of a chain is a 2x2 matrix, and the forward and backward messages are running products of those. They are
-found by doubling, so a chain of a million steps takes twenty array operations and not a million.
+found by doubling, so thousands of steps take a dozen array operations. A longer chain goes block by block, and only
+one number per position and direction outlasts its block.
 """
 
 import numpy as np
 
-from skyledger.llm.arrays import places_in_runs
+from skyledger.llm.arrays import places_in_runs, slices_within
 
 _MOST_LOG_ODDS = 30
+_STEPS_AT_ONCE = 2**13
+
+
+def state_marginals(log_odds: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each position's probability of state 1. No chain is empty.
+
+    `log_odds` is a position's own score for state 1 over state 0, and `transitions[a, b]` the score of a step from
+    `a` to `b`.
+    """
+    return _forward_backward(log_odds, transitions, offsets)[0]
 
 
 def chain_marginals(
     log_odds: np.ndarray, transitions: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each position's probability of state 1, and the 2x2 probabilities of the step into it, indexed last by position.
+    """The `state_marginals`, and the 2x2 probabilities of the step into each position, indexed last by position.
 
-    `log_odds` is a position's own score for state 1 over state 0, and `transitions[a, b]` the score of a step from
-    `a` to `b`. No chain is empty. No step leads into a chain's first position, so those probabilities are zero.
+    No step leads into a chain's first position, so those probabilities are zero.
     """
-    odds = np.exp(np.clip(log_odds, -_MOST_LOG_ODDS, _MOST_LOG_ODDS))
-    own = np.stack([np.ones_like(odds), odds])
-    firsts, lasts = offsets[:-1], offsets[1:] - 1
-    steps = np.exp(transitions)[:, :, None] * own
-    steps[:, :, firsts] = own[:, firsts]
-    forward = _running_products(steps, offsets)[0]
-
-    onward = np.roll(steps, -1, axis=2)
-    onward[:, :, lasts] = 1
-    backward = _running_products(onward.transpose(1, 0, 2)[:, :, ::-1], offsets[-1] - offsets[::-1])[0, :, ::-1]
-
-    states = forward * backward
-    pairs = np.roll(forward, 1, axis=1)[:, None] * steps * backward
+    states, forward, backward = _forward_backward(log_odds, transitions, offsets)
+    pairs = _by_state(np.roll(forward, 1))[:, None] * np.exp(transitions)[:, :, None] * _by_state(backward)
     pairs /= pairs.sum(axis=(0, 1))
-    pairs[:, :, firsts] = 0
-    return states[1] / states.sum(axis=0), pairs
+    pairs[:, :, offsets[:-1]] = 0
+    return states, pairs
+
+
+def _forward_backward(log_odds: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each position's probability of state 1, and its odds given the chain up to it, and from it onward."""
+    odds, weights = np.exp(np.clip(log_odds, -_MOST_LOG_ODDS, _MOST_LOG_ODDS)), np.exp(transitions)
+    forward = _filtered_odds(odds, weights, offsets)
+    backward = _filtered_odds(odds[::-1], weights.T, offsets[-1] - offsets[::-1])[::-1]
+    return 1 / (1 + odds / forward / backward), forward, backward
+
+
+def _filtered_odds(odds: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A block holds whole chains or a part of one, so a chain's result never depends on the others."""
+    filtered = np.empty(len(odds))
+    for chains in slices_within(offsets, _STEPS_AT_ONCE):
+        starts, stop, arriving = offsets[chains], offsets[chains.stop], np.ones((2, 1))
+        for low in range(starts[0], stop, _STEPS_AT_ONCE):
+            high, firsts = min(low + _STEPS_AT_ONCE, stop), np.maximum(starts - low, 0)
+            own = _by_state(odds[low:high])
+            steps = weights[:, :, None] * own
+            steps[:, :, firsts] = arriving * own[:, firsts]
+            in_zero, in_one = _running_products(steps, np.append(firsts, high - low))[0]
+            filtered[low:high] = in_one / in_zero
+            arriving = weights.T @ _by_state(filtered[high - 1 : high])
+    return filtered
+
+
+def _by_state(odds: np.ndarray) -> np.ndarray:
+    return np.stack([np.ones_like(odds), odds])
 
 
 def _running_products(matrices: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -28,7 +28,7 @@ from skyledger.llm.arrays import (
     slices_within,
     text_bytes,
 )
-from skyledger.llm.chain import chain_marginals
+from skyledger.llm.chain import chain_marginals, state_marginals
 from skyledger.llm.corpus import prefer_small_batches, whole_text
 from skyledger.llm.training import Adam, Examples, sample_examples
 
@@ -89,7 +89,7 @@ class QualityModel:
     def fit(cls, examples: Examples, steps: int) -> QualityModel:
         """Maximise the penalised likelihood of the label sequences, each document counting alike however long."""
         parts = [_Lines.of(examples.texts[rows]) for rows in _chunks(examples.texts)] or [_Lines.of(pa.array([""]))]
-        features = np.vstack([part.features for part in parts])
+        features = np.vstack([block for part in parts for block in part.features()])
         varies = features.std(axis=0) > 1e-6
         centres, scales = features.mean(axis=0) * varies, np.where(varies, features.std(axis=0) + 0.02, 1)
         model = cls(centres, scales, np.zeros((len(centres), 3)), np.zeros((2, 2)))
@@ -104,7 +104,7 @@ class QualityModel:
         seen_steps = np.diag(np.bincount(examples.labels, examples.weights * (1 - 1 / line_counts), 2))
         weights, transitions = Adam(model.weights, 0.1), Adam(model.transitions, 0.05)
         for _ in range(steps):
-            good, pairs = model._marginals(features, offsets)
+            good, pairs = chain_marginals(_log_odds(features @ model.weights, offsets), model.transitions, offsets)
             errors = importance * (good - labels)
             by_role = np.column_stack([_of_next(errors, offsets), errors, _of_previous(errors, offsets)])
             weights.step(features.T @ by_role + _WEIGHT_PENALTY * model.weights)
@@ -113,21 +113,23 @@ class QualityModel:
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         lines = _Lines.of(texts)
-        good, _ = self._marginals((lines.features - self.centres) / self.scales, lines.offsets)
+        by_role = ((block - self.centres) / self.scales @ self.weights for block in lines.features())
+        good = state_marginals(_log_odds(np.vstack(list(by_role)), lines.offsets), self.transitions, lines.offsets)
         quality = run_sums(good * lines.lengths, lines.offsets) / np.maximum(run_sums(lines.lengths, lines.offsets), 1)
         by_line = list_array(good.astype(np.float32), lines.offsets)
         return pa.StructArray.from_arrays([quality, by_line], ["quality", "line_quality"])
 
-    def _marginals(self, features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        as_previous, as_own, as_next = (features @ self.weights).T
-        log_odds = _of_previous(as_previous, offsets) + as_own + _of_next(as_next, offsets)
-        return chain_marginals(log_odds, self.transitions, offsets)
+
+def _log_odds(by_role: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each line's score, from what every line contributes to the one after it, to itself and to the one before."""
+    as_previous, as_own, as_next = by_role.T
+    return _of_previous(as_previous, offsets) + as_own + _of_next(as_next, offsets)
 
 
 def _chunks(texts: pa.Array) -> Iterator[slice]:
     """Slices of whole texts with small working arrays. A line takes about as much room in those as 32 bytes do."""
-    costs = pc.binary_length(texts).to_numpy() + 32 * pc.count_substring(texts, "\n").to_numpy().astype(np.int64)
-    return slices_within(offsets_of(costs), CHUNK_BYTES)
+    line_counts = pc.count_substring(texts, "\n").to_numpy().astype(np.int64) + 1
+    return slices_within(offsets_of(pc.binary_length(texts).to_numpy() + 32 * line_counts), CHUNK_BYTES)
 
 
 def _of_previous(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -144,17 +146,26 @@ def _of_next(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Lines:
-    """The lines of some texts, without the white space around them: their lengths in characters and their form."""
+    """The lines of some texts, trimmed, with their lengths in characters and how often their text has them."""
 
+    texts: pa.Array
     offsets: np.ndarray
     lengths: np.ndarray
-    features: np.ndarray
+    copies: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Lines:
         lines, offsets = list_values(pc.split_pattern(texts, "\n"))
         lines = pc.utf8_trim_whitespace(lines)
-        lengths = pc.utf8_length(lines).to_numpy()
+        return cls(lines, offsets, pc.utf8_length(lines).to_numpy(), _copies_in_run(lines, offsets))
+
+    def features(self) -> Iterator[np.ndarray]:
+        """A row of figures for each line's form, in blocks that stay small however many lines a text has."""
+        return map(self._features_of, _chunks(self.texts))
+
+    def _features_of(self, rows: slice) -> np.ndarray:
+        lines, lengths = self.texts[rows], self.lengths[rows]
+        owners = np.searchsorted(self.offsets, np.arange(rows.start, rows.stop), side="right") - 1
         words, word_offsets = plain_words(lines)
         word_counts = np.diff(word_offsets)
         distinct_words = run_sums(1 / _copies_in_run(words, word_offsets), word_offsets)
@@ -164,13 +175,13 @@ class _Lines:
             np.log1p(lengths),
             np.log1p(lengths / np.maximum(word_counts, 1)),
             (word_counts - distinct_words) / np.maximum(word_counts, 1),
-            np.log(_copies_in_run(lines, offsets)) * (lengths > 0),
-            np.repeat(1 / np.diff(offsets), np.diff(offsets)),
+            np.log(self.copies[rows]) * (lengths > 0),
+            1 / np.diff(self.offsets)[owners],
             pc.utf8_is_lower(pc.utf8_slice_codeunits(lines, 0, 1)),
             pc.is_in(pc.utf8_slice_codeunits(lines, -1), pa.array(list(".!?\"。！？"))),
             *_kind_counts(lines) / np.maximum(lengths, 1),
         ]
-        return cls(offsets, lengths, np.column_stack([np.asarray(feature, np.float32) for feature in features]))
+        return np.column_stack([np.asarray(feature, np.float32) for feature in features])
 
 
 def _copies_in_run(values: pa.Array, offsets: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.llm import chain, quality
 from skyledger.llm.arrays import offsets_of
 from skyledger.llm.chain import chain_marginals
 from skyledger.llm.quality import score_quality, train_quality
@@ -72,6 +73,14 @@ def test_a_document_of_very_many_lines(quality_model):
     assert np.mean(judged["line_quality"][:50_000]) > 0.9 > 0.1 > np.mean(judged["line_quality"][50_000:])
 
 
+def test_lines_see_their_neighbours_and_copies_across_blocks(quality_model, monkeypatch):
+    texts = pa.array(["\n".join([*sentences(1, 4), "", *menus(2, 3)] * 5), "", "One line."])
+    whole = quality_model.judge(texts).field("line_quality").flatten().to_pylist()
+    monkeypatch.setattr(quality, "CHUNK_BYTES", 300)
+    monkeypatch.setattr(chain, "_STEPS_AT_ONCE", 3)
+    assert quality_model.judge(texts).field("line_quality").flatten().to_pylist() == pytest.approx(whole)
+
+
 def test_every_odd_row_gets_both_scores(spark, toxicity_model, quality_model):
     docs = documents(spark, ODD_DOCUMENTS, partitions=20).withColumns({"toxicity": F.lit("old"), "quality": F.lit("")})
     scored = score_quality(score_toxicity(docs, toxicity_model), quality_model)
@@ -86,8 +95,8 @@ def test_every_odd_row_gets_both_scores(spark, toxicity_model, quality_model):
 def test_training_on_one_label_or_none(spark, labels, good):
     docs, marks, texts = documents(spark, ODD_DOCUMENTS), table(spark, "labels", labels), pa.array([prose(108, 40)])
     assert train_toxicity(docs, marks).probabilities(texts) < 0.5
-    quality = train_quality(docs, marks).judge(texts)[0]["quality"].as_py()
-    assert quality == 0.5 if good is None else (quality > 0.5) == good
+    score = train_quality(docs, marks).judge(texts)[0]["quality"].as_py()
+    assert score == 0.5 if good is None else (score > 0.5) == good
 
 
 def test_the_sample_is_bounded_repeatable_and_weighted_back(spark):
@@ -106,7 +115,9 @@ def test_doubtful_labels_are_not_learned(spark):
     assert sample_examples(documents(spark, ODD_DOCUMENTS), labels, "toxic", 10, 1000).texts.to_pylist() == [""]
 
 
-def test_marginals_equal_summing_over_all_label_sequences():
+@pytest.mark.parametrize("steps_at_once", [1, 4, 100])
+def test_marginals_equal_summing_over_all_label_sequences(monkeypatch, steps_at_once):
+    monkeypatch.setattr(chain, "_STEPS_AT_ONCE", steps_at_once)
     chance, offsets = np.random.default_rng(0), offsets_of(np.array([1, 2, 9, 1, 5]))
     log_odds, transitions = chance.normal(size=offsets[-1]) * 2, chance.normal(size=(2, 2))
     states, steps = np.zeros(offsets[-1]), np.zeros((2, 2, offsets[-1]))
