@@ -7,6 +7,7 @@ from skyledger.functions.columns import floor_div
 from skyledger.functions.geo import on_globe
 from skyledger.lake.series import SLOTS_PER_DAY, daily_temperatures, slot, slot_start, usable
 from skyledger.operators.proximity import Neighbourhoods
+from skyledger.operators.skew import spread_by_size
 from skyledger.schemas import SITE
 from skyledger.sources.folders import materialize
 
@@ -32,8 +33,7 @@ def compare_with_neighbours(
         .select(*SITE, "day", "slot_of_day", own.alias("value"), "neighbours")
     )
     is_crowded = F.col("neighbours") > most_listed
-    listed = neighbourhoods.pairs(suspects.where(~is_crowded), days, ["day"])
-    medians = listed.groupBy(*suspects.columns).agg(F.expr("median(near.means[slot_of_day]) AS median"))
+    medians = _listed_medians(suspects.where(~is_crowded), days, neighbourhoods)
     if not (crowded := suspects.where(is_crowded)).isEmpty():
         slots = days.select(*SITE, "day", F.posexplode("means").alias("slot_of_day", "value")).dropna()
         medians = medians.unionByName(neighbourhoods.medians(crowded, slots, ["day", "slot_of_day"]))
@@ -114,3 +114,12 @@ def _neighbour_moments(days: DataFrame, neighbourhoods: Neighbourhoods) -> DataF
             "sqrt(greatest(mean_square - mean * mean, 0D)) AS deviation",
         )
     )
+
+
+def _listed_medians(suspects: DataFrame, days: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
+    """Add the `median` of each suspect's neighbours, in tasks that are sized by the number of pairs."""
+    pairs = neighbourhoods.pairs(suspects, days, ["day"])
+    listed = pairs.selectExpr(*suspects.columns, "near.means[slot_of_day] AS other").where("other IS NOT NULL")
+    pair_count = suspects.agg(F.sum("neighbours")).first()[0] or 0
+    spread = spread_by_size(listed, [*SITE, "day"], pair_count * len(listed.columns))
+    return spread.groupBy(*suspects.columns).agg(F.median("other").alias("median"))

@@ -6,16 +6,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import floor_div
 from skyledger.functions.frames import union_all
 from skyledger.functions.geo import chord_km, chord_of_arc, site_point
 from skyledger.operators.cell_tree import CellTree
 from skyledger.operators.components import connected_components
-from skyledger.operators.grid import farthest_in_box, join_points, nearest_in_box
-from skyledger.operators.skew import fits_broadcast, join_lookup
+from skyledger.operators.grid import farthest_in_box, join_points, nearest_in_box, own_cube
+from skyledger.operators.skew import fits_broadcast, join_lookup, spread_by_size
 from skyledger.schemas import SITE
 from skyledger.sources.folders import materialize
 
 _CELLS_PER_RADIUS = 8
+_SITES_PER_BLOCK = 128
 # The widths of the buckets in which a median is sought, one after the other. The last is below rounding errors.
 _BUCKET_WIDTHS = [16.0**-step for step in range(-1, 12)]
 
@@ -31,37 +33,50 @@ class Neighbourhoods:
     def __init__(self, sites: DataFrame, radius_km: float):
         reach = chord_of_arc(radius_km)
         side = reach / _CELLS_PER_RADIUS
-        tree = CellTree(sites.select(*SITE).distinct().withColumn("point", site_point()), side)
+        points = sites.select(*SITE).distinct().withColumn("point", site_point())
+        # Numbered in this order, the sites of a block lie close together and share most of their cells.
+        tree = CellTree(points.orderBy(*[own_cube(side * scale) for scale in (256, 16, 1)]), side)
+        members = tree.members.withColumn("block", floor_div("ordinal", _SITES_PER_BLOCK))
         is_touched = nearest_in_box("point", "point", "near.box") <= reach
         is_inside = farthest_in_box("point", "near.box") <= reach
 
         links = []
-        touched = join_points(tree.members.select(*SITE, "point"), tree.roots(), reach + 2 * side).where(is_touched)
+        touched = join_points(members.select(*SITE, "block", "point"), tree.roots(), reach + 2 * side).where(is_touched)
         for levels_below in range(tree.height - 1, 0, -1):
             if levels_below > 1:
                 touched = materialize(touched)
             links.append(touched.where(is_inside))
             touched = tree.descend(touched.where(~is_inside), "near", list(SITE)).where(is_touched)
-        self._members, self._height = tree.members.select(*SITE, "path"), tree.height
-        self._links = materialize(union_all(level.select(*SITE, "near.cell") for level in [*links, touched]))
+        self._members, self._height = members.select(*SITE, "block", "path"), tree.height
+        self._links = materialize(union_all(level.select(*SITE, "block", "near.cell") for level in [*links, touched]))
 
     def totals(self, rows: DataFrame, on: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
         """Per site and `on`, the sums of `values` over the rows of all sites in its circle, its own included.
 
         Where the rows are few, their sums per cell are broadcast, and the links are scanned but not shuffled.
+        Otherwise a cell's sums travel once to each block of nearby sites that needs them. A task then holds the
+        totals of its own blocks alone, and more rows make more tasks.
         """
         sums = [F.sum(name).alias(name) for name in values]
-        by_cell = self._in_cells(rows.withColumns(dict(values))).groupBy("cell", *on).agg(*sums)
+
+        def by_cell(placed: DataFrame) -> DataFrame:
+            terms = placed.withColumns(dict(values)).withColumn("cell", F.explode("path"))
+            return terms.groupBy("cell", *on).agg(*sums)
+
+        placed = rows.join(self._members, list(SITE))
         if fits_broadcast(rows, copies=self._height * len(values)):
-            linked = self._links.join(F.broadcast(by_cell), "cell")
-        else:
-            linked = join_lookup(self._links, by_cell, ["cell"], SITE)
-        return linked.groupBy(*SITE, *on).agg(*sums)
+            return self._links.join(F.broadcast(by_cell(placed)), "cell").groupBy(*SITE, *on).agg(*sums)
+
+        share, value_count = ["block", *on], rows.count() * (len(SITE) + len(on) + len(values))
+        cells = by_cell(spread_by_size(placed, share, value_count))
+        wanted = self._links.groupBy("block", "cell").agg(F.collect_list(F.struct(*SITE)).alias("centres"))
+        linked = spread_by_size(join_lookup(wanted, cells, ["cell"], ["block"]), share, value_count)
+        return linked.select(*share, *values, F.inline("centres")).groupBy(*SITE, *share).agg(*sums).drop("block")
 
     def pairs(self, centres: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Pair centres that have few neighbours with the other sites' rows of equal `on`, as the struct `near`."""
         others = self._in_cells(rows).select("cell", *on, F.struct(*rows.drop(*on).columns).alias("near"))
-        paired = centres.join(self._links, list(SITE)).join(others, ["cell", *on])
+        paired = centres.join(self._links.drop("block"), list(SITE)).join(others, ["cell", *on])
         return paired.where("latitude != near.latitude OR longitude != near.longitude").drop("cell")
 
     def medians(self, centres: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -101,7 +116,7 @@ class Neighbourhoods:
         return union_all(found).groupBy(*centres.columns).agg(F.avg("low").alias("median"))
 
     def _in_cells(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._members, list(SITE)).withColumn("cell", F.explode("path"))
+        return rows.join(self._members.drop("block"), list(SITE)).withColumn("cell", F.explode("path"))
 
 
 def linked_groups(points: DataFrame, point_id: str, radius_km: float, step: str | None = None) -> DataFrame:
