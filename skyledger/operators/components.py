@@ -54,6 +54,13 @@ def connected_components(edges: DataFrame, edges_at_once: int = _EDGES_AT_ONCE)
     return labels
 
 
+def spanning_edges(edges: DataFrame, edges_at_once: int = _EDGES_AT_ONCE) -> DataFrame:
+    """Fewer edges `a`, `b` that connect the same nodes, found without a shuffle: one per node and load of edges."""
+    ranked = edges.select("a", "b", F.col("a").alias("rank_a"), F.col("b").alias("rank_b"))
+    pieces = ranked.mapInArrow(partial(_local_pieces, limit=edges_at_once), "node bigint, piece bigint")
+    return pieces.where("node != piece").selectExpr("node AS a", "piece AS b")
+
+
 def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Join the trees of nodes `a[i]` and `b[i]` under their lowest member, by hooking roots and jumping pointers."""
     roots = roots.copy()

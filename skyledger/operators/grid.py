@@ -31,9 +31,14 @@ def to_cubes_in_reach(points: DataFrame, reach: Column | float, side: Column | f
     return spread.where(gap <= F.col("_reach")).select(*points.columns, cube.alias("cube"))
 
 
-def join_points(centres: DataFrame, others: DataFrame, reach: float, on: Sequence[str] = ()) -> DataFrame:
-    """Pair each centre with the `others` within reach that equal it in `on`. They come as the struct `near`."""
-    side = 2 * reach
+def join_points(
+    centres: DataFrame, others: DataFrame, reach: float, on: Sequence[str] = (), widening: int = 1
+) -> DataFrame:
+    """Pair each centre with the `others` within reach that equal it in `on`. They come as the struct `near`.
+
+    Cubes `widening` times as wide as a search take fewer copies of each centre, and compare it with more points.
+    """
+    side = 2 * reach * widening
     near = F.struct(*[name for name in others.columns if name not in on]).alias("near")
     placed = others.select(own_cube(side).alias("cube"), *on, near)
     if not fits_broadcast(centres, copies=_CUBES_PER_SEARCH):

@@ -10,14 +10,16 @@ from skyledger.functions.columns import floor_div
 from skyledger.functions.frames import union_all
 from skyledger.functions.geo import chord_km, chord_of_arc, site_point
 from skyledger.operators.cell_tree import CellTree
-from skyledger.operators.components import connected_components
-from skyledger.operators.grid import farthest_in_box, join_points, nearest_in_box, own_cube
+from skyledger.operators.components import connected_components, spanning_edges
+from skyledger.operators.grid import farthest_in_box, join_points, nearest_in_box, own_cube, to_cubes_in_reach
 from skyledger.operators.skew import fits_broadcast, join_lookup, spread_by_size
 from skyledger.schemas import SITE
 from skyledger.sources.folders import materialize
 
 _CELLS_PER_RADIUS = 8
 _SITES_PER_BLOCK = 128
+# A cell with more points than this is a crowd, whose points are not paired one by one.
+_MOST_PAIRED = 16
 # The widths of the buckets in which a median is sought, one after the other. The last is below rounding errors.
 _BUCKET_WIDTHS = [16.0**-step for step in range(-1, 12)]
 
@@ -124,15 +126,48 @@ def linked_groups(points: DataFrame, point_id: str, radius_km: float, step: str
 
     With `step`, an integer column, only points of equal or consecutive steps are linked. The cells are so
     small that all points in one are linked, and the graph has a node per cell and step. A crowd of points
-    is thus one node with few edges, however many pairs it holds.
+    is thus one node with few edges, however many pairs it holds. Only crowds and the points around them are
+    searched through a tree of cells. Elsewhere a point has few neighbours, and one join finds them.
     """
     reach = chord_of_arc(radius_km)
-    tree = CellTree(points.withColumn("point", site_point()), reach / math.sqrt(3), step)
-    components = connected_components(_cell_links(tree, reach, steps=[0, 1] if step else [0]))
-    nodes = tree.roots().selectExpr("cell", "ordinal AS node")
-    groups = nodes.join(components, "node", "left").select("cell", F.coalesce("component", "node").alias("group"))
-    members = tree.members.withColumn("cell", F.col("path")[0])
-    return join_lookup(members, groups, ["cell"], [point_id]).select(*points.columns, "group")
+    side, steps = reach / math.sqrt(3), [0, 1] if step else [0]
+    own_step = (F.col(step) if step else F.lit(0)).alias("step")
+    numbered = materialize(points.withColumn("ordinal", F.monotonically_increasing_id()))
+    placed = numbered.withColumn("point", site_point()).withColumn("cell", F.struct(own_cube(side), own_step))
+    nodes = placed.groupBy("cell").agg(F.min("ordinal").alias("node"), (F.count("*") > _MOST_PAIRED).alias("in_crowd"))
+    members = materialize(join_lookup(placed, nodes, ["cell"], ["ordinal"]).select(*points.columns, "node", "in_crowd"))
+
+    located = members.select("node", "in_crowd", own_step, site_point().alias("point"))
+    links = _point_links(located.where("NOT in_crowd").drop("in_crowd"), reach, steps)
+    if not members.where("in_crowd").isEmpty():
+        links = links.unionByName(_crowd_links(located, reach, side, steps))
+    grouped = join_lookup(members, connected_components(links), ["node"], [point_id], "left")
+    return grouped.select(*points.columns, F.coalesce("component", "node").alias("group"))
+
+
+def _point_links(points: DataFrame, reach: float, steps: list[int]) -> DataFrame:
+    """Edges `a`, `b` that connect the nodes of points within reach of each other, thinned before any shuffle."""
+    onward = _at_steps(points.withColumn("own_step", F.col("step")), steps)
+    pairs = join_points(points, onward, reach, ["step"], widening=2).where("near.own_step < step OR node < near.node")
+    return spanning_edges(pairs.selectExpr("node AS a", "near.node AS b"))
+
+
+def _crowd_links(points: DataFrame, reach: float, side: float, steps: list[int]) -> DataFrame:
+    """Edges `a`, `b` between nodes, among them all those of the nodes whose points are `in_crowd`."""
+    cubes = to_cubes_in_reach(points.where("in_crowd"), reach, reach).select("cube", "step").distinct()
+    reached = materialize(_at_steps(cubes, range(-max(steps), max(steps) + 1)).distinct())
+    around = join_lookup(points.withColumn("cube", own_cube(reach)), reached, ["cube", "step"], ["point"], "left_semi")
+    tree = CellTree(around.select("node", "step", "point"), side, "step")
+    links = _cell_links(tree, reach, steps)
+    for end in ("a", "b"):
+        nodes = tree.members.select(F.col("ordinal").alias(end), "node")
+        links = links.join(nodes, end).drop(end).withColumnRenamed("node", end)
+    return links
+
+
+def _at_steps(rows: DataFrame, offsets: Sequence[int]) -> DataFrame:
+    """Repeat each row with its `step` moved by each of the offsets."""
+    return rows.withColumn("step", F.explode(F.array(*[F.col("step") + offset for offset in offsets])))
 
 
 def _cell_links(tree: CellTree, reach: float, steps: list[int]) -> DataFrame:
@@ -142,7 +177,7 @@ def _cell_links(tree: CellTree, reach: float, steps: list[int]) -> DataFrame:
     parts decide, and one linked pair of parts ends the search for the whole.
     """
     cells = tree.roots().withColumn("step", F.col("cell.step"))
-    onward = cells.withColumn("step", F.explode(F.array(*[F.col("step") + step for step in steps])))
+    onward = _at_steps(cells, steps)
     # Each cell's sample point lies within `reach` of all its points, hence three times the reach.
     pairs = (
         join_points(cells, onward, 3 * reach, ["step"])
