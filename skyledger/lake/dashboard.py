@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.measures import MEASURES, finite
+from skyledger.functions.measures import MEASURES, finite, is_finite
 from skyledger.functions.times import HOUR, floor_time
-from skyledger.lake.series import finite_values, observed_date, usable
+from skyledger.lake.series import observed_date, usable
 from skyledger.lake.store import scan_lake
 from skyledger.schemas import SITE, TABLES
 from skyledger.sources.folders import Folder
@@ -60,12 +60,20 @@ def downsample(readings: DataFrame, measures: Sequence[str] = CHARTED) -> DataFr
     """Each day's first, last, lowest and highest reading per site and measure. Ties go to the lowest id.
 
     A line through these four points per pixel column looks like the line through all of them (M4; Jugel
-    et al., VLDB 2014).
+    et al., VLDB 2014). A task sorts the rows that it reads, so a reading's measures stay side by side in one row
+    until the points are chosen.
     """
-    values = finite_values(usable(readings), ["reading_id", *SITE, "observed_at"], measures)
-    time, value = F.unix_micros("observed_at"), F.col("value")
-    point = F.struct("reading_id", "observed_at", value.alias("measure_value"))
-    corners = [F.min_by(point, F.struct(rank, "reading_id")) for rank in (time, -time, value, -value)]
-    days = values.groupBy(*SITE, "measure", observed_date()).agg(F.array(*corners).alias("corners"))
-    points = days.select("measure", *SITE, F.inline(F.array_distinct("corners")))
-    return points.select("measure", "reading_id", *SITE, "observed_at", "measure_value")
+    time = F.unix_micros("observed_at")
+
+    def corners(measure: str) -> Column:
+        value = F.col(measure)
+        point = F.struct("reading_id", "observed_at", value.alias("measure_value"))
+        ranks = [F.when(is_finite(measure), F.struct(rank, "reading_id")) for rank in (time, -time, value, -value)]
+        chosen = F.array(*[F.min_by(point, rank) for rank in ranks])
+        return F.struct(F.lit(measure).alias("measure"), chosen.alias("corners"))
+
+    days = usable(readings).groupBy(*SITE, observed_date()).agg(F.array(*map(corners, measures)).alias("series"))
+    points = days.select(*SITE, F.inline("series")).withColumn("point", F.explode(F.array_distinct("corners")))
+    return points.where(F.isnotnull("point")).select(
+        "measure", "point.reading_id", *SITE, "point.observed_at", "point.measure_value"
+    )
